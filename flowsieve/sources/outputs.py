@@ -1,0 +1,128 @@
+"""All-or-nothing job outputs.
+
+Each run of a job writes into a new numbered version inside its output folder and marks that version
+complete as its very last act. Readers take the newest complete version. So a rerun replaces the
+earlier results in one step, a stopped run is never mistaken for a finished one, and nothing that
+already lies in the folder is overwritten or deleted.
+"""
+
+import logging
+import re
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from flowsieve.sources import storage
+
+log = logging.getLogger(__name__)
+
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}, "parquet": {}, "text": {}}
+_MARKER = "_COMPLETE"
+_MARKER_END = "."
+_CONCURRENT_EXPORTS = 6
+
+
+class Output:
+    """One version of a job's output while it is being written."""
+
+    def __init__(self, spark: SparkSession, path: str, pool: ThreadPoolExecutor) -> None:
+        self.spark = spark
+        self.path = path
+        self._pool = pool
+        self._names: list[str] = []
+        self._exports: list[Future] = []
+
+    def table(self, frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write the Parquet table ``name`` now, and return its stored rows."""
+        return storage.write_and_read(frame, self._claim(f"{name}.parquet"), partition_by)
+
+    def export(self, frame: DataFrame, file_name: str, partition_by: Sequence[str] = ()) -> None:
+        """Write ``frame`` alongside the job's further work, in the format that ``file_name`` ends with."""
+        kind = file_name.rpartition(".")[2].replace("txt", "text")
+        writer = frame.write.format(kind).options(**_FORMAT_OPTIONS[kind]).partitionBy(*partition_by)
+        save = inheritable_thread_target(self.spark)(writer.save)
+        self._exports.append(self._pool.submit(save, self._claim(file_name)))
+
+    def report(self, frame: DataFrame, file_name: str, order_by: Sequence[Column | str] = ()) -> None:
+        """Export a table with a row per feature, class or epoch as a single ordered file."""
+        single = frame.repartition(1)
+        self.export(single.sortWithinPartitions(*order_by) if order_by else single, file_name)
+
+    def wait(self) -> None:
+        """Block until every export so far is written; raises if one failed."""
+        for export in self._exports:
+            export.result()
+
+    def complete(self) -> None:
+        """Finish the exports, then mark this version complete."""
+        self.wait()
+        storage.write_note(self.spark, f"{self.path}/{_MARKER}", "\n".join([*self._names, _MARKER_END]))
+
+    def _claim(self, file_name: str) -> str:
+        self._names.append(file_name)
+        return f"{self.path}/{file_name}"
+
+
+@contextmanager
+def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Output]:
+    """Write a new version into ``output_dir``, by default a fresh folder inside the shared one."""
+    output_dir = output_dir or storage.fresh_path(spark, "output")
+    number = max(_version_numbers(spark, output_dir), default=0) + 1
+    with ThreadPoolExecutor(_CONCURRENT_EXPORTS) as pool:
+        output = Output(spark, _version_path(output_dir, number), pool)
+        yield output
+        output.complete()
+    log.info("Published %s", output.path)
+
+
+def published(spark: SparkSession, output_dir: str) -> str | None:
+    """The path of the newest version that was completed; None if there is none."""
+    for number in sorted(_version_numbers(spark, output_dir), reverse=True):
+        path = _version_path(output_dir, number)
+        if _listed_outputs(spark, path) is not None:
+            return path
+    return None
+
+
+class StageResult(NamedTuple):
+    """Where a stage's complete output lies, and whether it was there already."""
+
+    path: str
+    skipped: bool
+
+
+def run_once(
+    spark: SparkSession, output_dir: str | None, work: Callable[[Output], object], rerun: bool = False
+) -> StageResult:
+    """Publish what ``work`` writes, unless a completed version still has every one of its outputs."""
+    path = published(spark, output_dir) if output_dir and not rerun else None
+    if path and all(storage.child_names(spark, f"{path}/{name}") for name in _listed_outputs(spark, path)):
+        log.info("Skipping: %s is complete", path)
+        return StageResult(path, skipped=True)
+    with publish(spark, output_dir) as output:
+        work(output)
+    return StageResult(output.path, skipped=False)
+
+
+def _listed_outputs(spark: SparkSession, path: str) -> list[str] | None:
+    marker = f"{path}/{_MARKER}"
+    lines = storage.read_note(spark, marker).splitlines() if storage.exists(spark, marker) else []
+    return lines[:-1] if lines[-1:] == [_MARKER_END] else None
+
+
+def _version_numbers(spark: SparkSession, output_dir: str) -> list[int]:
+    return [int(name[1:]) for name in storage.child_names(spark, output_dir) if re.fullmatch(r"v\d+", name)]
+
+
+def _version_path(output_dir: str, number: int) -> str:
+    return f"{output_dir}/v{number:04d}"

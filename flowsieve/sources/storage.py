@@ -1,0 +1,95 @@
+"""The cluster's shared folder, and the few file operations that jobs need beside reading and writing."""
+
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may do without the setting."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if folder:
+        return folder.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flowsieve-"))
+    return context.getCheckpointDir()
+
+
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/flowsieve/{name}-{uuid.uuid4().hex}"
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new folder for intermediate data, removed again when the application ends."""
+    path = fresh_path(spark, "scratch")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``frame`` once into the shared folder.
+
+    The result outlives any executor, has no lineage, and lets later passes read single columns.
+    """
+    return write_and_read(frame, f"{scratch_path(frame.sparkSession)}/rows", partition_by)
+
+
+def write_and_read(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``frame`` as a new Parquet table and return the stored rows."""
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an encoded URI with its scheme, the way file scans report it."""
+    file_system, location = _locate(spark, path)
+    return _locate(spark, file_system.makeQualified(location).toString())[1].toUri().toString()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if it exists."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
