@@ -5,14 +5,13 @@ for the JVM to compile, however many features there are.
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowsieve.functions.numeric import is_finite
-
 
 def constant(values: Sequence | np.ndarray, element_type: str = "double") -> Column:
     """An array literal, sent to the JVM in one call and folded by the optimizer."""
@@ -25,14 +24,20 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a new column that later filters read, rather than being pushed below it and repeating it."""
+    return F.explode(F.array(value))
+
+
 def all_finite(vector: Column | str) -> Column:
     """True if no element is null, NaN or infinite."""
-    return F.coalesce(F.forall(vector, is_finite), F.lit(False))
+    # NaN sorts above infinity, and a search that meets a null without finding anything answers null.
+    return F.coalesce((F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf), F.lit(False))
 
 
 def narrow(vector: Column | str) -> Column:
     """Round every element to the nearest 32-bit float."""
-    return F.transform(vector, lambda value: value.cast("float"))
+    return (F.col(vector) if isinstance(vector, str) else vector).cast("array<float>")
 
 
 def dot(vector: Column | str, weights: np.ndarray) -> Column:

@@ -10,9 +10,14 @@ from flowsieve.settings import ATTACK_THRESHOLD
 SHOWN_DECIMALS = 6
 
 
+def sigmoid(logit: Column) -> Column:
+    """1 / (1 + e^-logit)."""
+    return 1.0 / (1.0 + F.exp(-logit))
+
+
 def probability(logit: Column, scale: float = 1.0) -> Column:
     """The sigmoid of ``scale`` x ``logit``; null if the logit is not finite, because an input was not."""
-    return bind(logit, lambda z: F.when(is_finite(z), 1.0 / (1.0 + F.exp(-scale * z))))
+    return bind(logit, lambda z: F.when(is_finite(z), sigmoid(scale * z)))
 
 
 def is_flagged(attack_probability: Column) -> Column:

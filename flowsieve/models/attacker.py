@@ -11,16 +11,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.frames import collect_bounded, local_frame
 from flowsieve.functions.arrays import bind, collect_in_order, constant
 from flowsieve.functions.draws import normal_vector
 from flowsieve.functions.verdicts import predicted_label
 from flowsieve.models.detectors import LinearModel
 from flowsieve.models.stealth import FIRST_WEIGHT, next_weight
+from flowsieve.operators.census import Census
 from flowsieve.operators.centroids import BENIGN_ERROR_WEIGHT, CLASS_ERROR_WEIGHT
 from flowsieve.operators.sampling import draw_labels
 from flowsieve.operators.statistics import feature_values
-from flowsieve.settings import MAX_MODEL_ROWS
-from flowsieve.sources.tables import collect_bounded, local_frame
+from flowsieve.schema import VALIDATION
+from flowsieve.settings import MAX_MODEL_ROWS, TrainOptions
 
 # Keeps the samples of a class with a single row, or with constant features, apart.
 _LEAST_DEVIATION = 0.02
@@ -145,17 +147,12 @@ class FeedbackRound:
 
 
 def play_rounds(
-    spark: SparkSession,
-    attacker: Attacker,
-    detector: LinearModel,
-    shares: Mapping[int, int],
-    count: int,
-    rounds: int,
-    seed: int,
+    spark: SparkSession, attacker: Attacker, detector: LinearModel, census: Census, options: TrainOptions
 ) -> list[FeedbackRound]:
-    """Let the attacker adapt, sample and be judged, ``rounds`` times. The detector never changes."""
+    """Let the attacker adapt, sample like the validation attacks, and be judged. The detector never changes."""
+    shares, count, seed = census.rows[VALIDATION].attack_classes, census.synthetic_rows(VALIDATION), options.seed
     played = []
-    for round_id in range(1, rounds + 1):
+    for round_id in range(1, options.feedback_rounds + 1):
         attacker = attacker.adapted_to(detector, attacker.sample(spark, count, seed, f"probe {round_id}", shares))
         samples = attacker.sample(spark, count, seed, f"feedback {round_id}", shares).select(
             F.lit(round_id).alias("round_id"), "*", detector.probability("features").alias("attack_probability")

@@ -1,8 +1,6 @@
 """Training a row detector and a window detector together, epoch by epoch, with their loss history.
 
-Examples are rows of a ``series`` with a gapless ``row_no``, ``features``, ``label_binary`` and two flags:
-``is_row`` if the row is an example itself, ``ends_window`` if the window up to it is one. Windows are
-never built as data: a task reads them in place from consecutive rows.
+Windows are never built as data: a task reads them in place from consecutive rows of a series.
 """
 
 from collections.abc import Iterator
@@ -14,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.frames import local_frame
 from flowsieve.functions.matrices import to_matrix
 from flowsieve.models.detectors import Detector, LinearModel
 from flowsieve.models.epochs import Learner, log_loss, mini_batches, sharded
-from flowsieve.operators.windows import ends_window, overlapping_stretches
+from flowsieve.operators.windows import overlapping_stretches
 from flowsieve.schema import LOSSES, VALIDATION
-from flowsieve.settings import TrainOptions, WindowShape
-from flowsieve.sources.tables import local_frame
+from flowsieve.settings import TrainOptions
 
 _FLAGS = ("is_row", "ends_window")
 _STRETCH_ROWS = 128
@@ -32,18 +30,6 @@ _PRIOR_EXAMPLES = 1.0
 _CONTEXT_SCALE = 0.1
 
 
-def real_examples(numbered: DataFrame, shape: WindowShape) -> DataFrame:
-    """Prepared rows, numbered within their split, as examples whose series is the split."""
-    return numbered.select(
-        F.col("split_name").alias("series"),
-        "row_no",
-        "features",
-        "label_binary",
-        F.lit(True).alias("is_row"),
-        ends_window(shape).alias("ends_window"),
-    )
-
-
 @dataclass(frozen=True)
 class TrainedDetector:
     """A detector and its ``losses``: one row per epoch, with the columns of ``LOSSES``."""

@@ -7,13 +7,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from flowsieve.frames import local_frame
 from flowsieve.functions.arrays import dot, quoted
 from flowsieve.functions.matrices import map_vectors
-from flowsieve.functions.verdicts import probability
+from flowsieve.functions.verdicts import predicted_label, probability, shown
 from flowsieve.operators.scaling import Scaler
 from flowsieve.operators.windows import look_back
 from flowsieve.schema import table_schema
-from flowsieve.sources.tables import local_frame
+
+SCORE_COLUMNS = ("attack_probability", "predicted_binary_label", "window_probability", "window_label")
 
 # Raw flows are summed at a scale this much smaller, where no finite input can overflow.
 _HEADROOM = 2.0**100
@@ -39,6 +41,11 @@ class LinearModel:
         """The attack probability; null if an input is infinite."""
         return probability(self.logit(values))
 
+    def for_raw_values(self, scaler: Scaler) -> "LinearModel":
+        """The same model with the scaling folded into its weights."""
+        weights = self.weights / scaler.spread
+        return LinearModel(self.bias - float((weights * scaler.center).sum()), weights)
+
     def raw_flow_probability(self, scaler: Scaler) -> Column:
         """The probability of an unscaled flow, from its columns; null unless all of them are finite."""
         factors = (self.weights.ravel() / scaler.spread / _HEADROOM).tolist()
@@ -57,17 +64,17 @@ class LinearModel:
         return map_vectors(features, lambda rows: np.einsum("rf,sf->rs", rows, weights))
 
 
-def sum_step_terms(numbered: DataFrame, by: Sequence[str], models: Mapping[str, LinearModel]) -> DataFrame:
-    """Replace each named column of step terms by the logit of the window that ends at the row.
+def with_logits(numbered: DataFrame, by: Sequence[str], models: Mapping[str, LinearModel]) -> DataFrame:
+    """Add a column per model with the logit of the input that ends at each row of a numbered group.
 
     It is null for the rows that have too few before them.
     """
-    length = max(model.length for model in models.values())
+    terms = numbered.withColumns({name: model.step_terms("features") for name, model in models.items()})
 
     def logits(in_order: WindowSpec) -> dict[str, Column]:
         return {name: trailing_logit(model, name, in_order) for name, model in models.items()}
 
-    return look_back(numbered, by, length, logits)
+    return look_back(terms, by, max(model.length for model in models.values()), logits)
 
 
 def trailing_logit(model: LinearModel, terms: str, in_order: WindowSpec) -> Column:
@@ -83,6 +90,18 @@ class Detector:
     row: LinearModel
     window: LinearModel
 
+    def for_raw_values(self, scaler: Scaler) -> "Detector":
+        """The same detector for inputs that are not scaled yet."""
+        return Detector(self.row.for_raw_values(scaler), self.window.for_raw_values(scaler))
+
+    def score(self, numbered: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Add ``SCORE_COLUMNS``: the verdicts on each row of a numbered group, and on the window it ends."""
+        logits = with_logits(numbered, by, {"row_logit": self.row, "window_logit": self.window})
+        of_row, of_window = probability(F.col("row_logit")), probability(F.col("window_logit"))
+        window_label = F.when(F.col("row_no") >= self.window.length - 1, predicted_label(of_window))
+        scores = (shown(of_row), predicted_label(of_row), shown(of_window), window_label)
+        return logits.withColumns(dict(zip(SCORE_COLUMNS, scores, strict=True))).drop("row_logit", "window_logit")
+
 
 def detector_table(spark: SparkSession, detectors: Mapping[str, Detector]) -> DataFrame:
     """Detectors by stage, in the layout of the ``detectors`` table."""

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flowsieve.frames import cached
 from flowsieve.functions.draws import draw
 from flowsieve.operators.folding import fold_partitions
 
@@ -91,11 +92,8 @@ def sharded(
     """
     count = math.isqrt(rows) // 32 + 2
     arranged = examples.repartition(count, *unit).sortWithinPartitions(draw(seed, "shard", *unit), *unit, *order)
-    cached = arranged.drop(*unit, *order).persist()
-    try:
-        yield Shards(cached, count, seed)
-    finally:
-        cached.unpersist()
+    with cached(arranged.drop(*unit, *order)) as kept:
+        yield Shards(kept, count, seed)
 
 
 def mini_batches(

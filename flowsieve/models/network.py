@@ -8,9 +8,9 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from flowsieve.frames import local_frame
 from flowsieve.functions.matrices import map_vectors
 from flowsieve.schema import table_schema
-from flowsieve.sources.tables import local_frame
 
 _NORM_EPSILON = 1e-5
 _GRID_STEP, _GRID_END = 1 / 256, 9.0

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.frames import local_frame
 from flowsieve.functions.arrays import constant
 from flowsieve.functions.draws import normal_vector
 from flowsieve.functions.matrices import to_matrix
@@ -18,7 +19,6 @@ from flowsieve.operators.census import Examples
 from flowsieve.operators.centroids import CLASS_ERROR_WEIGHT
 from flowsieve.operators.sampling import draw_labels
 from flowsieve.settings import TrainOptions
-from flowsieve.sources.tables import local_frame
 
 ATTACKER_EPOCHS = 40
 NOISE_SIZE = 32
@@ -65,6 +65,14 @@ class AttackerNetworks:
     generator: Network
     discriminator: Network
 
+    def to_frames(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The tables of a checkpoint, by name: both networks, and the classes that their inputs stand for."""
+        return {
+            "generator": self.generator.to_frame(spark),
+            "discriminator": self.discriminator.to_frame(spark),
+            "attack_classes": local_frame(spark, self.class_rows.items(), "label_id bigint, class_rows bigint"),
+        }
+
     def sample(self, spark: SparkSession, count: int, seed: int) -> DataFrame:
         """(sample_no, label_id, label_binary, features): generated attacks with values from -1 to 1."""
         draws = draw_labels(spark, self.class_rows, count, seed, "generator")
@@ -83,8 +91,8 @@ def train_attacker_pair(train: DataFrame, epochs: int, seed: int) -> tuple[Attac
     """Train generator and discriminator against each other on the attacks of ``train``; also the log."""
     classes = Attacker.learn(train)
     label_ids, centroids = np.array(list(classes.class_rows)), classes.centroid.astype(np.float32)
-    width = centroids.shape[1]
-    shapes = [(NOISE_SIZE + len(label_ids), *_GENERATOR_UNITS, width), (width + len(label_ids), *_DISCRIMINATOR_UNITS, 1)]
+    width, kinds = centroids.shape[1], len(label_ids)
+    shapes = [(NOISE_SIZE + kinds, *_GENERATOR_UNITS, width), (width + kinds, *_DISCRIMINATOR_UNITS, 1)]
 
     def shard_pass(
         batches: Iterator[pa.RecordBatch], learners: list[Learner], generator: np.random.Generator
@@ -140,5 +148,5 @@ def _duel(
     at_fake = backward(slopes / count)[1][:, : fake.shape[1]] + CLASS_ERROR_WEIGHT * 2 * offset / offset.size
     learners[0].step(through_generator(at_fake * (1 - fake * fake))[0], _ATTACKER_RATE, count)
 
-    error = np.square(offset).mean()
-    return np.array([fooling_cost.mean() + CLASS_ERROR_WEIGHT * error, judging_cost.mean(), error, (logits >= 0).mean()])
+    error, fooled = np.square(offset).mean(), (logits >= 0).mean()
+    return np.array([fooling_cost.mean() + CLASS_ERROR_WEIGHT * error, judging_cost.mean(), error, fooled])

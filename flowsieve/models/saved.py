@@ -3,20 +3,28 @@
 import numpy as np
 from pyspark.sql import Row, SparkSession
 
+from flowsieve.frames import collect_bounded
 from flowsieve.models.detectors import Detector, LinearModel
+from flowsieve.models.network import Network
 from flowsieve.operators.scaling import Scaler
+from flowsieve.schema import ROBUST, table_schema
 from flowsieve.settings import MAX_CLASSES, MAX_MODEL_ROWS
-from flowsieve.sources.tables import collect_bounded, read_table
+from flowsieve.sources.tables import table_path
 
 
-def model_rows(spark: SparkSession, model_dir: str, table: str, limit: int = MAX_MODEL_ROWS) -> list[Row]:
+def _model_rows(spark: SparkSession, model_dir: str, table: str, name: str | None = None) -> list[Row]:
     """All rows of a table of saved state, which never grows with the data."""
-    return collect_bounded(read_table(spark, model_dir, table), limit, f"rows in {table}")
+    path = table_path(model_dir, name or table)
+    stored = spark.read.schema(table_schema(table)).parquet(path)
+    rows = collect_bounded(stored.coalesce(1), MAX_CLASSES if table == "label_names" else MAX_MODEL_ROWS, "model rows")
+    if any(value is None for row in rows for value in row):
+        raise ValueError(f"{path} lacks a column or a value.")
+    return rows
 
 
 def load_scaler(spark: SparkSession, model_dir: str) -> Scaler:
     """The model's ordered feature list with its scaling. Fails if it is missing or empty."""
-    features = sorted(model_rows(spark, model_dir, "model_features"), key=lambda row: row.feature_no)
+    features = sorted(_model_rows(spark, model_dir, "model_features"), key=lambda row: row.feature_no)
     if not features:
         raise ValueError(f"The feature list in {model_dir} is empty.")
     return Scaler(
@@ -29,7 +37,7 @@ def load_scaler(spark: SparkSession, model_dir: str) -> Scaler:
 
 def load_detectors(spark: SparkSession, model_dir: str, *stages: str) -> dict[str, Detector]:
     """The detectors of ``stages``, by default of all. Fails if a stage is missing."""
-    saved = {row.stage: row for row in model_rows(spark, model_dir, "detectors")}
+    saved = {row.stage: row for row in _model_rows(spark, model_dir, "detectors")}
     missing = [stage for stage in stages if stage not in saved]
     if missing or not saved:
         raise ValueError(f"{model_dir} holds no {' or '.join(missing) or 'saved'} detector.")
@@ -44,12 +52,17 @@ def load_detectors(spark: SparkSession, model_dir: str, *stages: str) -> dict[st
     return {stage: detector(saved[stage]) for stage in stages or sorted(saved)}
 
 
-def load_detector(spark: SparkSession, model_dir: str, stage: str) -> Detector:
-    """The detector of one stage."""
-    return load_detectors(spark, model_dir, stage)[stage]
+def load_serving_model(spark: SparkSession, model_dir: str) -> tuple[Scaler, Detector]:
+    """What scores new traffic: the feature list with its scaling, and the robust detector."""
+    return load_scaler(spark, model_dir), load_detectors(spark, model_dir, ROBUST)[ROBUST]
+
+
+def load_network(spark: SparkSession, model_dir: str, name: str = "network_units") -> Network:
+    """The network whose units lie in the table ``name``."""
+    return Network.from_units(_model_rows(spark, model_dir, "network_units", name))
 
 
 def load_label_names(spark: SparkSession, model_dir: str) -> dict[int, str]:
     """Label names by id, in id order."""
-    rows = model_rows(spark, model_dir, "label_names", MAX_CLASSES)
+    rows = _model_rows(spark, model_dir, "label_names")
     return dict(sorted((row.label_id, row.label) for row in rows))

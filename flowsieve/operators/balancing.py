@@ -5,23 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.frames import local_frame
 from flowsieve.functions.arrays import collect_in_order
 from flowsieve.functions.draws import below, uniform
+from flowsieve.operators.labels import class_sizes
 from flowsieve.operators.neighbours import nearest_neighbours
 from flowsieve.operators.ordering import number_at_random
 from flowsieve.operators.sampling import sample_rows, tasks_for_new_rows
-from flowsieve.settings import MAX_CLASSES
-from flowsieve.sources.storage import materialize
-from flowsieve.sources.tables import collect_bounded, local_frame
+from flowsieve.storage import materialize
 
 _LAPS_PER_CHUNK = 1024
 
 
-def class_sizes(rows: DataFrame, group: str) -> dict[int, int]:
-    """The row count of each value of ``group``."""
-    return dict(collect_bounded(rows.groupBy(group).count(), MAX_CLASSES, "classes"))
-
-
 def interpolate_rows(
     rows: DataFrame, group: str, sizes: Mapping[int, int], targets: Mapping[int, int], seed: int
 ) -> DataFrame:
@@ -38,17 +33,19 @@ def interpolate_rows(
 
     itself = F.array(F.struct("row_id", "features"))
     last_lap = F.expr("(_needed - _turn - 1) div _size")
+    laps_of_chunk = F.sequence("_chunk", F.least(F.col("_chunk") + _LAPS_PER_CHUNK - 1, last_lap))
+    tasks = tasks_for_new_rows(rows.sparkSession, sum(needed for _, _, needed in orders))
     laps = (
         members.where("_is_base")
         .join(_partners(members, group), "row_id", "left")
         .withColumn("_partners", F.coalesce("_partners", itself))
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_lap, F.lit(_LAPS_PER_CHUNK))))
-        .repartition(tasks_for_new_rows(rows.sparkSession, sum(order[2] for order in orders)), "row_id", "_chunk")
-        .withColumn("_lap", F.explode(F.sequence("_chunk", F.least(F.col("_chunk") + _LAPS_PER_CHUNK - 1, last_lap))))
+        .repartition(tasks, "row_id", "_chunk")
+        .withColumn("_lap", F.explode(laps_of_chunk))
         .withColumn("sample_no", F.col("_lap") * F.col("_size") + F.col("_turn") + 1)
     )
-    choice = below(F.size("_partners"), seed, "partner", group, "sample_no").cast("int")
-    drawn = laps.withColumns({"_partner": F.col("_partners")[choice], "gap": uniform(seed, "gap", group, "sample_no")})
+    partner = F.col("_partners")[below(F.size("_partners"), seed, "partner", group, "sample_no").cast("int")]
+    drawn = laps.withColumns({"_partner": partner, "gap": uniform(seed, "gap", group, "sample_no")})
     between = F.zip_with(
         "features",
         "_partner.features",
@@ -59,10 +56,15 @@ def interpolate_rows(
     )
 
 
-def oversample(rows: DataFrame, group: str, seed: int) -> DataFrame:
-    """The synthetic rows that raise every class to the size of the largest."""
-    sizes = class_sizes(rows, group)
-    return interpolate_rows(rows, group, sizes, dict.fromkeys(sizes, max(sizes.values(), default=0)), seed)
+def oversample(rows: DataFrame, sizes: Mapping[int, int], seed: int) -> DataFrame:
+    """Every class of ``label_id`` raised to the size of the largest. Real rows have ``sample_no`` 0."""
+    synthetic = interpolate_rows(rows, "label_id", sizes, oversampled_sizes(sizes), seed)
+    return synthetic.unionByName(rows.withColumn("sample_no", F.lit(0)), allowMissingColumns=True)
+
+
+def oversampled_sizes[Class](sizes: Mapping[Class, int]) -> dict[Class, int]:
+    """The class sizes after oversampling."""
+    return dict.fromkeys(sizes, max(sizes.values(), default=0))
 
 
 def rebalance_binary(
@@ -75,7 +77,7 @@ def rebalance_binary(
     sizes = {0: 0, 1: 0} | class_sizes(rows, "label_binary")
     attacks = max(sizes[1], int(sizes[0] * oversampled_ratio)) if sizes[1] > 1 else sizes[1]
     is_attack = F.col("label_binary") == 1
-    benign, _ = sample_rows(rows.where(~is_attack), ["row_id"], int(attacks * (1 / final_ratio)), seed)
+    benign = sample_rows(rows.where(~is_attack), ["row_id"], sizes[0], int(attacks * (1 / final_ratio)), seed)
     synthetic = interpolate_rows(rows, "label_binary", sizes, {1: attacks}, seed)
     real = rows.where(is_attack).unionByName(benign)
     return synthetic.withColumn("origin", F.lit("synthetic")).unionByName(

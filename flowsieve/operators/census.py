@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.frames import collect_bounded
 from flowsieve.schema import SPLITS
 from flowsieve.settings import MAX_CLASSES
-from flowsieve.sources.tables import collect_bounded
 
 FEWEST_SYNTHETIC_ROWS = 4
 FEWEST_SYNTHETIC_WINDOWS = 2
@@ -67,3 +67,11 @@ class Census:
     def synthetic_windows(self, split: str, per_attack: float = 1.0) -> int:
         """How many synthetic windows to make for a split."""
         return max(FEWEST_SYNTHETIC_WINDOWS, int(per_attack * self.windows[split].attacks))
+
+
+def feature_count(prepared: DataFrame) -> int:
+    """The length of the feature vectors, read from a single row."""
+    first = prepared.select(F.size("features")).first()
+    if first is None:
+        raise ValueError("There is no row to learn from.")
+    return first[0]

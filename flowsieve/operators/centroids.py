@@ -15,7 +15,7 @@ CLASS_ERROR_WEIGHT = 0.15
 BENIGN_ERROR_WEIGHT = 0.05
 
 
-def class_centroids(rows: DataFrame) -> DataFrame:
+def mean_vectors(rows: DataFrame) -> DataFrame:
     """Per class, its mean vector and that vector's mean squared distance from the benign mean."""
     return (
         _class_means(rows)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from flowsieve.functions.arrays import all_finite, narrow, quoted
+from flowsieve.functions.arrays import all_finite, computed_once, narrow, quoted
 from flowsieve.functions.numeric import or_zero
 from flowsieve.operators.labels import clean_label
 from flowsieve.schema import FEATURE_COLUMNS
@@ -26,7 +26,8 @@ def numeric_columns(rows: DataFrame, ignore: Sequence[str] = ()) -> tuple[list[s
 def pack_features(flows: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Replace the feature columns by one ``features`` array of doubles."""
     values = ", ".join(f"double({quoted(column)})" for column in columns)
-    return flows.withColumn("features", F.expr(f"array({values})")).drop(*columns)
+    others = [quoted(column) for column in flows.columns if column not in columns]
+    return flows.select(*others, computed_once(F.expr(f"array({values})")).alias("features"))
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
@@ -34,9 +35,14 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
     return rows.where(all_finite("features"))
 
 
+def labelled_flows(flows: DataFrame) -> DataFrame:
+    """All flows, packed, with clean labels."""
+    return pack_features(flows).withColumn("label", clean_label())
+
+
 def complete_flows(flows: DataFrame) -> DataFrame:
     """The flows whose features are all finite, packed, with clean labels. Repeats stay."""
-    return drop_incomplete(pack_features(flows)).withColumn("label", clean_label())
+    return drop_incomplete(labelled_flows(flows))
 
 
 def first_of_each_content(rows: DataFrame, *key: str) -> DataFrame:
@@ -50,6 +56,11 @@ def first_of_each_content(rows: DataFrame, *key: str) -> DataFrame:
     return contents.agg(F.min(F.struct(*key)).alias("first")).select("first.*", "label", "features")
 
 
+def clean_rows(rows: DataFrame, *key: str) -> DataFrame:
+    """The first complete row of each content. Features narrow to 32 bits only after they were compared."""
+    return first_of_each_content(drop_incomplete(rows), *key).withColumn("features", narrow("features"))
+
+
 def fingerprint() -> Column:
     """128 bits that stand for a row's features and label where old rows are too many to compare."""
     lanes = [F.xxhash64(F.lit(lane), "label", "features").alias(lane) for lane in ("high", "low")]

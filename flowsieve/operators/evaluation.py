@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numeric import ratio
-from flowsieve.functions.verdicts import is_flagged, predicted_label
+from flowsieve.functions.verdicts import predicted_label
 from flowsieve.schema import BASELINE, METRICS, ROBUST
-from flowsieve.sources.storage import materialize
+from flowsieve.storage import materialize
 
 COUNTS = ("tn", "fp", "fn", "tp")
-EXAMPLE_KEY = ("run_id", "stage", "eval_set", "example_id")
+GROUP_KEY = ("run_id", "stage", "eval_set")
+EXAMPLE_KEY = (*GROUP_KEY, "example_id")
 
 _EXACT_BANDS_PER_LOGIT = 4096
 _ROUGH_BANDS_PER_LOGIT = 64

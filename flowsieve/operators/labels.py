@@ -1,12 +1,14 @@
 """Cleaning, counting, encoding and decoding class labels."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Hashable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowsieve.frames import collect_bounded, local_frame
 from flowsieve.functions.text import strip
-from flowsieve.operators.joins import look_up, salt_of
-from flowsieve.schema import BENIGN, MISSING_LABEL, table_schema
-from flowsieve.sources.tables import local_frame
+from flowsieve.schema import BENIGN, MISSING_LABEL
+from flowsieve.settings import MAX_CLASSES
 
 
 def clean_label(label: Column | str = "label") -> Column:
@@ -29,28 +31,27 @@ def largest_first() -> list[Column]:
     return [F.desc("row_count"), F.col("label")]
 
 
-def label_dictionary(rows: DataFrame) -> DataFrame:
-    """(label_id, label, label_binary, row_count), with ids from 0 in code-point order of the labels."""
-    label_id = F.row_number().over(Window.orderBy("label")) - 1
-    return label_counts(rows).select(
-        label_id.cast("bigint").alias("label_id"),
-        "label",
-        binary_label(F.col("label")).alias("label_binary"),
-        "row_count",
-    )
+def class_sizes(rows: DataFrame, column: str) -> dict[Hashable, int]:
+    """The row count of each class, in class order. Fails if ``column`` has too many values to be a class."""
+    return dict(sorted(collect_bounded(rows.groupBy(column).count(), MAX_CLASSES, "classes")))
+
+
+def label_dictionary(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """(label_id, label, row_count, label_binary), with ids from 0 in code-point order of the labels."""
+    entries = [(label_id, label, sizes[label]) for label_id, label in enumerate(sorted(sizes))]
+    dictionary = local_frame(spark, entries, "label_id bigint, label string, row_count bigint")
+    return dictionary.withColumn("label_binary", binary_label(F.col("label")))
 
 
-def encode(rows: DataFrame, dictionary: DataFrame, *key: str) -> DataFrame:
-    """Add ``label_id`` and ``label_binary`` from a stored dictionary. ``key`` identifies a row."""
-    entries = dictionary.select("label", "label_id", "label_binary")
-    size = entries.agg(F.sum(F.octet_length("label") + 50)).first()[0] or 0
-    return look_up(rows, entries, ["label"], salt_of(*key), size)
+def encode(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Add ``label_id`` and ``label_binary`` for the labels that ``class_sizes`` found."""
+    return rows.join(F.broadcast(label_dictionary(rows.sparkSession, sizes).drop("row_count")), "label")
 
 
-def decode(rows: DataFrame, names: dict[int, str]) -> DataFrame:
-    """Add the ``label`` that a model's label names give to each ``label_id``; null if they have none."""
-    entries = local_frame(rows.sparkSession, names.items(), table_schema("label_names"))
-    return rows.join(F.broadcast(entries), "label_id", "left")
+def decode(rows: DataFrame, names: Mapping[int, str], prefix: str = "") -> DataFrame:
+    """Add the ``label`` that a model's names give to each ``label_id``, or null. Both may have a ``prefix``."""
+    entries = local_frame(rows.sparkSession, names.items(), f"{prefix}label_id bigint, {prefix}label string")
+    return rows.join(F.broadcast(entries), f"{prefix}label_id", "left")
 
 
 def top_labels_and_rest(counts: DataFrame, shown_labels: int) -> DataFrame:

@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.frames import collect_bounded, local_frame
 from flowsieve.functions.arrays import constant
 from flowsieve.functions.draws import below, uniform
 from flowsieve.functions.matrices import to_lists, to_matrix
 from flowsieve.operators.joins import look_up, salt_of
 from flowsieve.settings import MAX_CLASSES, SEED
-from flowsieve.sources.storage import materialize
-from flowsieve.sources.tables import collect_bounded, local_frame
+from flowsieve.storage import materialize
 
 NEIGHBOURS = 5
 TILE_ROWS = 32_768
@@ -33,6 +33,8 @@ _PIVOT_BUDGET = 10_000
 _DISTANCES_AT_ONCE = 1 << 19
 # Covers the rounding error of distances taken from a matrix product, relative to the squared norms.
 _SLACK = 1e-10
+_VISITOR_SCHEMA = "row_id bigint, group bigint, features array<float>, radius double, reach array<int>"
+_FIND_SCHEMA = "row_id bigint, group bigint, neighbour_row_id bigint, distance double"
 
 
 def nearest_neighbours(
@@ -192,17 +194,16 @@ def _search(
     visitors = (
         tiled.repartition(max(1, min(int(tiles.sum()), slots)), "cell", "tile")
         .groupBy("cell", "tile")
-        .applyInArrow(plan_visits, "row_id bigint, group bigint, features array<float>, radius double, reach array<int>")
+        .applyInArrow(plan_visits, _VISITOR_SCHEMA)
         .withColumn("cell", F.explode("reach"))
         .drop("reach")
         .withColumn("tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
         .withColumn("lane", below(lane_count, SEED, "lane", "row_id"))
     )
-    hosts = tiled.select("row_id", "features", "cell", "tile", F.explode(F.sequence(F.lit(0), lane_count - 1)).alias("lane"))
+    every_lane = F.explode(F.sequence(F.lit(0), lane_count - 1))
+    hosts = tiled.select("row_id", "features", "cell", "tile", every_lane.alias("lane"))
     visitors, hosts = (side.repartition(meeting_tasks, *meeting).groupBy(*meeting) for side in (visitors, hosts))
-    return visitors.cogroup(hosts).applyInArrow(
-        visit, "row_id bigint, group bigint, neighbour_row_id bigint, distance double"
-    )
+    return visitors.cogroup(hosts).applyInArrow(visit, _FIND_SCHEMA)
 
 
 def _closest(seekers: pa.Table, tile: pa.Table, count: int, radius: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -7,11 +7,14 @@ before it, so only the block counts ever come together.
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.frames import local_frame, shuffle_partitions
 from flowsieve.functions.draws import draw
+from flowsieve.operators.labels import class_sizes
 
 ID_BLOCK_BITS = 16
 LINE_BLOCK_BITS = 12
@@ -40,10 +43,11 @@ def number_rows(
     offsets = with_rows_before(counts, by, "_block") if few_blocks else _offsets_in_runs(counts, by)
     in_block = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     so_far = (F.row_number() if weight is None else F.sum(weight)).over(in_block)
+    number = F.col("_before") + F.col("_so_far") - 1
     return (
         blocked.withColumn("_so_far", so_far)
         .join(offsets.select(*keys, "_before"), keys)
-        .select(*rows.columns, (F.col("_before") + F.col("_so_far") - 1).alias(name))
+        .select(*[column for column in rows.columns if column != name], number.alias(name))
     )
 
 
@@ -52,17 +56,25 @@ def number_by_id(rows: DataFrame, by: Sequence[str], id_column: str, name: str =
     return number_rows(rows, by, [id_column], F.shiftright(id_column, ID_BLOCK_BITS), name)
 
 
+def number_by_group_then_id(rows: DataFrame, group: str, id_column: str) -> DataFrame:
+    """Number all rows by ``group``, a column with few values, and by a unique integer within it."""
+    sizes = class_sizes(rows, group)
+    schema = f"{group} {rows.schema[group].dataType.simpleString()}, _start bigint"
+    starts = local_frame(rows.sparkSession, zip(sizes, accumulate(sizes.values(), initial=0), strict=False), schema)
+    numbered = number_by_id(rows, [group], id_column).join(F.broadcast(starts), group)
+    return numbered.withColumn("row_no", F.col("_start") + F.col("row_no")).drop("_start")
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Number the remaining lines of each file."""
     return number_rows(lines, ["file_path"], ["line_no"], F.shiftright("line_no", LINE_BLOCK_BITS))
 
 
 def number_by_time(
-    rows: DataFrame, by: Sequence[str], time: str, tie_break: str, weight: Column | None = None
+    rows: DataFrame, by: Sequence[str], micros: Column, tie_break: str, weight: Column | None = None
 ) -> DataFrame:
-    """Number each group's rows by a timestamp. A block is 17 seconds of one group's traffic."""
-    block = F.shiftright(F.unix_micros(time), _TIME_BLOCK_BITS)
-    return number_rows(rows, by, [time, tie_break], block, weight=weight)
+    """Number each group's rows by a time in microseconds. A block is 17 seconds of one group's traffic."""
+    return number_rows(rows, by, [micros, tie_break], F.shiftright(micros, _TIME_BLOCK_BITS), weight=weight)
 
 
 def number_at_random(
@@ -70,14 +82,9 @@ def number_at_random(
 ) -> DataFrame:
     """Number each group's rows in a random order that depends on the seed and the unique ``key`` alone."""
     ticket = draw(seed, "order", *key)
-    block = ticket_block(rows.sparkSession, ticket)
-    return number_rows(rows, by, [ticket, *key], block, name, few_blocks=True)
-
-
-def ticket_block(spark: SparkSession, ticket: Column) -> Column:
-    """The leading bits of a 64-bit draw: equally full blocks, several for each shuffle partition."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return F.shiftright(ticket, 64 - math.ceil(math.log2(16 * partitions)))
+    # The leading bits of a draw give equally full blocks, several for each shuffle partition.
+    block_bits = math.ceil(math.log2(16 * shuffle_partitions(rows.sparkSession)))
+    return number_rows(rows, by, [ticket, *key], F.shiftright(ticket, 64 - block_bits), name, few_blocks=True)
 
 
 def with_rows_before(counts: DataFrame, by: Sequence[str], order: str) -> DataFrame:

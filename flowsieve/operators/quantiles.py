@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.frames import collect_bounded, local_frame
 from flowsieve.functions.arrays import constant
 from flowsieve.functions.matrices import to_matrix
 from flowsieve.operators.ordering import with_rows_before
 from flowsieve.operators.statistics import feature_values, moment_columns
-from flowsieve.sources.tables import collect_bounded, local_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

@@ -1,110 +1,124 @@
-"""Random samples of exact size per class, without sorting or shuffling the rows that are not drawn.
+"""Random samples of exact size per class, without sorting or shuffling the rows.
 
-Every row gets a random ticket from its key, and a sample is the rows with the lowest tickets. A
-histogram of the tickets' leading bits tells in which block each class's quota runs out. Blocks before
-it are taken whole, blocks after it are filtered away, and only that one block needs ranking.
+Every row gets a random ticket from its key, and a sample of k rows is those with the k lowest tickets.
+Tickets are uniform, so the k-th lowest lies in a narrow band that is known beforehand (Meng, ICML 2013).
+Rows below the band are only counted, the roughly sqrt(k) rows inside it are ranked, and with the last
+winning ticket known, the sample is a plain filter.
 """
 
-from collections.abc import Callable, Hashable, Mapping, Sequence
+import math
+from collections.abc import Hashable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from flowsieve.frames import collect_bounded, local_frame
 from flowsieve.functions.arrays import bind, constant
-from flowsieve.functions.draws import below, draw
-from flowsieve.operators.ordering import ticket_block, with_rows_before
+from flowsieve.functions.draws import below, uniform
 from flowsieve.settings import MAX_CLASSES
-from flowsieve.sources.storage import materialize
-from flowsieve.sources.tables import collect_bounded, local_frame
 
 ALL_ROWS = 0
+
+# The chance that the last winner lies outside a band this wide is below 1e-14.
+_BAND_DEVIATIONS = 8
+_LARGEST_SMALL_SAMPLE = 1_000_000
 _FEWEST_NEW_ROWS_PER_TASK = 500
 _MOST_NEW_ROWS_PER_TASK = 500_000
 
 
 class Lottery:
-    """The tickets of ``rows``, grouped by the never-null column ``stratum``, or all under ``ALL_ROWS``.
+    """Chooses exactly ``quotas[stratum]`` of the ``sizes[stratum]`` rows of each stratum, or all if fewer.
 
-    ``sizes`` holds each stratum's row count. As their number is checked, the tables with one row per
-    stratum that the methods broadcast are bounded.
+    ``key`` identifies a row. ``stratum`` is a column without nulls; without one, all rows belong to
+    ``ALL_ROWS``. Only these columns of ``rows`` are read, and the choice can then be applied to the same
+    rows with any further columns. What it broadcasts has one row per stratum, at most ``MAX_CLASSES``.
     """
 
     def __init__(
-        self, rows: DataFrame, key: Sequence[str], stratum: str | None, seed: int, purpose: str
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        stratum: str | None,
+        sizes: Mapping[Hashable, int],
+        quotas: Mapping[Hashable, int],
+        seed: int,
+        purpose: str,
     ) -> None:
-        number = draw(seed, purpose, *key)
+        if len(sizes) > MAX_CLASSES:
+            raise ValueError(f"Expected at most {MAX_CLASSES} classes, but there are {len(sizes)}.")
         self._columns = {
             "_stratum": F.col(stratum) if stratum else F.lit(ALL_ROWS),
-            "_block": ticket_block(rows.sparkSession, number),
-            "_ticket": F.struct(number.alias("_number"), *key),
+            "_ticket": F.struct(uniform(seed, purpose, *key).alias("_chance"), *key),
         }
-        self._rows = rows
-        counts = self._ticketed(rows).groupBy("_stratum", "_block").agg(F.count("*").alias("_rows"))
-        self._blocks = materialize(with_rows_before(counts, ["_stratum"], "_block"))
-        totals = self._blocks.groupBy("_stratum").agg(F.sum("_rows"))
-        self.sizes: dict[Hashable, int] = dict(sorted(collect_bounded(totals, MAX_CLASSES, "classes")))
-
-    def marker(self, quotas: Mapping[Hashable, int], name: str) -> Callable[[DataFrame], DataFrame]:
-        """A function that adds the flag ``name``, true for exactly ``quotas[stratum]`` rows of each stratum.
-
-        It applies to the lottery's own rows as well as to the same rows with further columns.
-        """
-        last_winners = F.broadcast(self._last_winners(quotas))
+        places = {name: min(size, quotas.get(name, 0)) for name, size in sizes.items()}
+        bands = [(name, count, *_band(count, sizes[name])) for name, count in places.items() if count]
+        self._last_winners = _last_winners(rows.withColumns(self._columns), bands)
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with the flag ``name``, true for the chosen ones."""
+        ticketed = rows.withColumns(self._columns).join(F.broadcast(self._last_winners), "_stratum", "left")
         won = F.coalesce(F.col("_ticket") <= F.col("_last_winner"), F.lit(False))
+        return ticketed.withColumn(name, won).drop(*self._columns, "_last_winner")
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The chosen ones among ``rows``."""
+        return self.mark(rows, "_won").where("_won").drop("_won")
+
+
+def _band(places: int, size: int) -> tuple[float, float]:
+    """The range that holds the ``places``-th lowest of ``size`` uniform tickets."""
+    margin = _BAND_DEVIATIONS * (math.sqrt(places) + _BAND_DEVIATIONS)
+    return (places - margin) / size, (places + margin) / size
+
+
+def _last_winners(ticketed: DataFrame, bands: list[tuple]) -> DataFrame:
+    spark, chance = ticketed.sparkSession, F.col("_ticket._chance")
+    kind = ticketed.schema["_stratum"].dataType.simpleString()
+    limits = local_frame(spark, bands, f"_stratum {kind}, _places bigint, _low double, _high double")
+    # The rows below the band merge into one entry without a ticket, which sorts first.
+    entries = (
+        ticketed.join(F.broadcast(limits), "_stratum")
+        .where(chance <= F.col("_high"))
+        .groupBy("_stratum", "_places", F.when(chance >= F.col("_low"), F.col("_ticket")).alias("_last_winner"))
+        .count()
+    )
+    place = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_last_winner"))
+    last = entries.withColumn("_place", place).where("_place = _places").select("_stratum", "_last_winner")
+    found = collect_bounded(last.dropna(), len(bands), "classes")
+    if len(found) < len(bands):
+        raise ValueError("The rows do not match their stated class sizes, or their keys repeat.")
+    return local_frame(spark, found, last.schema)
+
+
+def sample_rows(rows: DataFrame, key: Sequence[str], population: int, size: int, seed: int) -> DataFrame:
+    """A uniform sample of exactly ``size`` of the ``population`` rows, or all if there are fewer."""
+    return Lottery(rows, key, None, {ALL_ROWS: population}, {ALL_ROWS: size}, seed, "sample").winners(rows)
+
+
+def small_sample(rows: DataFrame, key: Sequence[str], population: int, size: int, seed: int) -> DataFrame:
+    """The rows of ``sample_rows`` with their ``sample_no``, in a single pass, if one task can hold them."""
+    if size > _LARGEST_SMALL_SAMPLE:
+        raise ValueError(f"A numbered sample holds at most {_LARGEST_SMALL_SAMPLE} rows; use sample_rows for more.")
+    chance = uniform(seed, "sample", *key)
+    shortlist = rows.where(chance <= _band(size, max(population, 1))[1])
+    sample_no = F.row_number().over(Window.orderBy(chance, *key))
+    return shortlist.withColumn("sample_no", sample_no).where(F.col("sample_no") <= size)
+
+
+def undersampling(
+    rows: DataFrame, key: Sequence[str], label: str, sizes: Mapping[Hashable, int], seed: int
+) -> Lottery:
+    """The lottery that cuts every class to the size of the rarest."""
+    return Lottery(rows, key, label, sizes, undersampled_sizes(sizes), seed, "undersample")
+
+
+def undersampled_sizes[Class](sizes: Mapping[Class, int]) -> dict[Class, int]:
+    """The class sizes after undersampling."""
+    return dict.fromkeys(sizes, min(sizes.values(), default=0))
+
 
-        def mark(rows: DataFrame) -> DataFrame:
-            ticketed = self._ticketed(rows).join(last_winners, "_stratum", "left")
-            return ticketed.select(*rows.columns, won.alias(name))
-
-        return mark
-
-    def winners(self, quotas: Mapping[Hashable, int]) -> DataFrame:
-        """Exactly ``quotas[stratum]`` rows of each stratum, or all of them if it has fewer."""
-        return self._rows.transform(self.marker(quotas, "_won")).where("_won").drop("_won")
-
-    def _ticketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(self._columns)
-
-    def _last_winners(self, quotas: Mapping[Hashable, int]) -> DataFrame:
-        spark = self._rows.sparkSession
-        schema = T.StructType([self._blocks.schema["_stratum"], T.StructField("_quota", T.LongType())])
-        reachable = [(stratum, min(size, quotas.get(stratum, 0))) for stratum, size in self.sizes.items()]
-        last_blocks = (
-            self._blocks.join(F.broadcast(local_frame(spark, reachable, schema)), "_stratum")
-            .withColumn("_places", F.col("_quota") - F.col("_before"))
-            .where(F.col("_places").between(1, F.col("_rows")))
-        )
-        place = F.row_number().over(Window.partitionBy("_stratum", "_block").orderBy("_ticket"))
-        last = (
-            self._ticketed(self._rows)
-            .join(F.broadcast(last_blocks), ["_stratum", "_block"])
-            .withColumn("_place", place)
-            .where(F.col("_place") == F.col("_places"))
-            .select("_stratum", F.col("_ticket").alias("_last_winner"))
-        )
-        return local_frame(spark, collect_bounded(last, MAX_CLASSES, "classes"), last.schema)
-
-
-def sample_rows(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> tuple[DataFrame, int]:
-    """A uniform sample of exactly ``size`` rows, or all if there are fewer, and the number of all rows."""
-    lottery = Lottery(rows, key, None, seed, "sample")
-    return lottery.winners({ALL_ROWS: size}), lottery.sizes.get(ALL_ROWS, 0)
-
-
-def undersample(
-    rows: DataFrame, key: Sequence[str], label: str, seed: int
-) -> tuple[DataFrame, dict[Hashable, int]]:
-    """Every class cut at random to the size of the rarest, and the class sizes before the cut."""
-    lottery = Lottery(rows, key, label, seed, "undersample")
-    rarest = min(lottery.sizes.values(), default=0)
-    return lottery.winners(dict.fromkeys(lottery.sizes, rarest)), lottery.sizes
-
-
-def draw_labels(
-    spark: SparkSession, class_rows: Mapping[int, int], count: int, seed: int, purpose: str
-) -> DataFrame:
+def draw_labels(spark: SparkSession, class_rows: Mapping[int, int], count: int, seed: int, purpose: str) -> DataFrame:
     """(draw_no, label_id): ``count`` independent draws, each class in proportion to its rows."""
     label_ids = sorted(class_rows)
     ends = list(accumulate(class_rows[label_id] for label_id in label_ids))
@@ -113,8 +127,9 @@ def draw_labels(
         passed = F.size(F.filter(constant(ends, "bigint"), lambda end: end <= row))
         return constant(label_ids, "bigint")[passed]
 
-    draws = spark.range(1, count + 1, numPartitions=tasks_for_new_rows(spark, count)).toDF("draw_no")
-    return draws.withColumn("label_id", bind(below(ends[-1], seed, f"{purpose} labels", "draw_no"), class_of))
+    drawn_row = below(max(ends, default=1), seed, f"{purpose} labels", "draw_no")
+    draws = spark.range(1, (count if ends else 0) + 1, numPartitions=tasks_for_new_rows(spark, count))
+    return draws.toDF("draw_no").withColumn("label_id", bind(drawn_row, class_of))
 
 
 def tasks_for_new_rows(spark: SparkSession, count: int) -> int:

@@ -11,12 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.frames import local_frame
 from flowsieve.functions.arrays import bind, constant
 from flowsieve.operators.statistics import CoMoments, Moments
 from flowsieve.schema import column_name, table_schema
-from flowsieve.sources.tables import local_frame
-
-STANDARD, MINMAX = "standard", "minmax"
+from flowsieve.settings import MINMAX, STANDARD
 
 
 @dataclass(frozen=True)

@@ -62,7 +62,7 @@ def with_largest_shifts(pairs: DataFrame, headers: Sequence[str]) -> DataFrame:
 def measures_by_class(explained: DataFrame, headers: Sequence[str]) -> DataFrame:
     """Per class and counter-measure: the calls for it, the samples making them, and the usual cause."""
     called = F.col("shifts.counter_measure")
-    calls = explained.select("label_id", called.alias("called"), F.inline("shifts")).dropna(
+    calls = explained.select("label_id", called.alias("called"), F.inline_outer("shifts")).dropna(
         subset="counter_measure"
     )
     # Counting only a sample's first call for a measure spares a distinct count over all samples.

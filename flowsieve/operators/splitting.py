@@ -2,34 +2,57 @@
 
 import math
 import random
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.operators.labels import class_sizes
 from flowsieve.operators.sampling import ALL_ROWS, Lottery
 from flowsieve.schema import TEST, TRAIN, VALIDATION
 from flowsieve.settings import PrepareOptions
-from flowsieve.sources.storage import materialize
 
 
-def assign_splits(
-    rows: DataFrame, key: Sequence[str], options: PrepareOptions = PrepareOptions()
-) -> tuple[DataFrame, bool]:
-    """``rows`` with a ``split_name``, and whether the test cut could respect the labels.
+class Splitter:
+    """Cuts the test rows from ``rows``, then the validation rows from the rest; ``sizes`` counts the labels.
 
-    The cuts are found on keys and labels alone; the full rows are only compared with them, unshuffled.
+    A cut keeps every label's share within one row, unless a label is too sparse for that. ``stratified``
+    tells whether the test cut could. The cuts are found on keys and labels alone.
     """
-    keys = materialize(rows.select(*key, "label"))
-    mark_test, stratified = _cut(keys, key, options.test_size, options.seed, TEST)
-    rest = mark_test(keys).where(~F.col(TEST))
-    mark_validation, _ = _cut(rest, key, options.validation_size, options.seed, VALIDATION)
-    split_name = F.when(F.col(TEST), TEST).when(F.col(VALIDATION), VALIDATION).otherwise(TRAIN)
-    return mark_validation(mark_test(rows)).select(*rows.columns, split_name.alias("split_name")), stratified
 
-
-def apportion(sizes: Mapping[Hashable, int], places: int, seed: int) -> dict[Hashable, int]:
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int], options: PrepareOptions
+    ) -> None:
+        self._key, self._seed = key, options.seed
+        self._test, quotas = self._cut(rows, sizes, options.test_size, TEST)
+        self.stratified = quotas is not None
+        rest = self._test.mark(rows, TEST).where(~F.col(TEST))
+        if self.stratified:
+            sizes = {label: size - quotas[label] for label, size in sizes.items() if size > quotas[label]}
+        else:
+            sizes = class_sizes(rest, "label")
+        self._validation, _ = self._cut(rest, sizes, options.validation_size, VALIDATION)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``split_name``. Nothing is shuffled."""
+        marked = self._validation.mark(self._test.mark(rows, TEST), VALIDATION)
+        split_name = F.when(F.col(TEST), TEST).when(F.col(VALIDATION), VALIDATION).otherwise(TRAIN)
+        return marked.withColumn("split_name", split_name).drop(TEST, VALIDATION)
+
+    def _cut(
+        self, rows: DataFrame, sizes: Mapping[str, int], share: float, name: str
+    ) -> tuple[Lottery, dict[str, int] | None]:
+        """The lottery of one cut, and its quota per label if it respects them."""
+        total = sum(sizes.values())
+        places = math.ceil(Fraction(str(share)) * total)
+        if 1 in sizes.values() or len(sizes) > min(places, total - places):
+            return Lottery(rows, self._key, None, {ALL_ROWS: total}, {ALL_ROWS: places}, self._seed, name), None
+        quotas = apportion(sizes, places, f"{name}:{self._seed}")
+        return Lottery(rows, self._key, "label", sizes, quotas, self._seed, name), quotas
+
+
+def apportion(sizes: Mapping[str, int], places: int, seed: int | str) -> dict[str, int]:
     """Share out ``places`` in proportion to ``sizes`` by largest remainder, ties falling at random."""
     total = sum(sizes.values())
     quotas = {label: size * places // total for label, size in sizes.items()}
@@ -38,21 +61,3 @@ def apportion(sizes: Mapping[Hashable, int], places: int, seed: int) -> dict[Has
     for label in labels[: places - sum(quotas.values())]:
         quotas[label] += 1
     return quotas
-
-
-def _cut(
-    keys: DataFrame, key: Sequence[str], share: float, seed: int, name: str
-) -> tuple[Callable[[DataFrame], DataFrame], bool]:
-    """A function that flags the chosen rows in the column ``name``, and whether it respects labels."""
-    if not 0 <= share <= 1:
-        raise ValueError(f"The {name} share must lie from 0 to 1, not {share}.")
-    lottery = Lottery(keys, key, "label", seed, name)
-    sizes = lottery.sizes
-    total = sum(sizes.values())
-    places = math.ceil(Fraction(str(share)) * total)
-    stratified = 1 not in sizes.values() and len(sizes) <= min(places, total - places)
-    if stratified:
-        quotas = apportion(sizes, places, seed)
-    else:
-        lottery, quotas = Lottery(keys, key, None, seed, name), {ALL_ROWS: places}
-    return lottery.marker(quotas, name), stratified

@@ -6,14 +6,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowsieve.frames import collect_bounded, local_frame
 from flowsieve.functions.matrices import to_matrix
 from flowsieve.functions.numeric import or_zero
 from flowsieve.operators.folding import fold_partitions
 from flowsieve.settings import MAX_MODEL_ROWS
-from flowsieve.sources.tables import collect_bounded, local_frame
 
 TIE_TOLERANCE = 1e-9
 
@@ -65,6 +65,11 @@ class Moments:
         """The positions whose variance exceeds ``threshold``; at 0, all that take two different values."""
         return np.flatnonzero(self.variance > threshold if threshold else self.low < self.high)
 
+    def to_frame(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """One row per feature: its mean, population deviation and extremes."""
+        rows = zip(names, self.mean, np.sqrt(self.variance), self.low, self.high, strict=bool(self.rows))
+        return local_frame(spark, rows, "feature string, mean double, deviation double, min double, max double")
+
 
 @dataclass(frozen=True)
 class CoMoments(Moments):
@@ -131,12 +136,39 @@ def most_variable(moments: Moments, limit: int) -> list[int]:
     return rank_descending(moments.sample_variance, limit)
 
 
+def variance_ranking(spark: SparkSession, moments: Moments, names: Sequence[str], limit: int) -> DataFrame:
+    """(spread_rank, feature, variance, std) of the most variable features."""
+    variance = moments.sample_variance
+    ranked = enumerate(most_variable(moments, limit), start=1)
+    rows = [(rank, names[position], variance[position], np.sqrt(variance[position])) for rank, position in ranked]
+    return local_frame(spark, rows, "spread_rank int, feature string, variance double, std double")
+
+
+def correlation_pairs(spark: SparkSession, moments: CoMoments, names: Sequence[str], limit: int) -> DataFrame:
+    """The correlation matrix of the most variable features, one row per cell."""
+    positions = most_variable(moments, limit)
+    cells = np.ndenumerate(moments.correlations()[np.ix_(positions, positions)])
+    rows = [(names[positions[a]], names[positions[b]], a + 1, b + 1, value) for (a, b), value in cells]
+    return local_frame(spark, rows, "feature_a string, feature_b string, rank_a int, rank_b int, correlation double")
+
+
+def label_correlation_ranking(rows: DataFrame, names: Sequence[str], limit: int) -> DataFrame:
+    """The features most correlated with ``label_binary``, each with its correlations to all of them."""
+    with_label = F.array_append(F.col("features").cast("array<double>"), F.col("label_binary").cast("double"))
+    moments = CoMoments.of(rows.select(with_label.alias("features")))
+    matrix = moments.correlations()
+    positions = rank_descending(np.abs(matrix[-1, :-1]), limit, relative=False) if moments.rows else []
+    ranking = [(rank, names[at], matrix[-1, at], matrix[at, positions]) for rank, at in enumerate(positions, start=1)]
+    schema = "feature_rank int, feature string, label_correlation double, correlations array<double>"
+    return local_frame(rows.sparkSession, ranking, schema)
+
+
 def missing_value_ranking(rows: DataFrame, feature_names: Sequence[str], top: int = 20) -> DataFrame:
     """Null (or NaN) and infinite values per feature and for ``label``, ranked by the nulls.
 
     ``in_top`` marks the first ``top`` columns that have nulls, or the first ``top`` if none has.
     """
-    with_label = F.array_append("features", F.when(F.col("label").isNotNull(), 0.0))
+    with_label = F.array_append(F.col("features").cast("array<double>"), F.when(F.col("label").isNotNull(), 0.0))
     value = F.col("value")
     counts = (
         feature_values(rows.withColumn("features", with_label))

@@ -9,10 +9,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flowsieve.frames import shuffle_partitions
 from flowsieve.functions.arrays import collect_in_order
 from flowsieve.settings import WindowShape
 
-STRETCH_ROWS = 1024
+STRETCH_ROWS = 256
 
 
 def ends_window(shape: WindowShape) -> Column:
@@ -37,8 +38,11 @@ def look_back(
 ) -> DataFrame:
     """Add window expressions that see, of the rows before their own, at most the last ``length`` - 1."""
     in_stretch = Window.partitionBy(*by, "stretch").orderBy("row_no")
-    extended = overlapping_stretches(numbered, length).withColumns(dict(columns(in_stretch)))
-    return extended.where(~F.col("borrowed")).drop("stretch", "borrowed")
+    # Windows multiply the data, so the partitions must not be merged for looking small beforehand.
+    stretches = overlapping_stretches(numbered, length).repartition(
+        shuffle_partitions(numbered.sparkSession), *by, "stretch"
+    )
+    return stretches.withColumns(dict(columns(in_stretch))).where(~F.col("borrowed")).drop("stretch", "borrowed")
 
 
 def sliding_windows(

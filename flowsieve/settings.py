@@ -7,6 +7,10 @@ from flowsieve.schema import FEATURE_HEADERS
 SEED = 42
 WINDOW_LENGTH = 10
 ATTACK_THRESHOLD = 0.5
+PLOT_SAMPLE_ROWS = 5000
+
+KEEP_ALL, UNDERSAMPLE, OVERSAMPLE = BALANCE_STRATEGIES = ("none", "undersample", "oversample")
+STANDARD, MINMAX = SCALERS = ("standard", "minmax")
 
 # Per-class and per-model tables are collected or broadcast only after a check against these sizes.
 MAX_CLASSES = 100_000
@@ -31,17 +35,29 @@ class WindowShape:
 
 @dataclass(frozen=True)
 class PrepareOptions:
-    """How captures become a training set. ``validation_size`` is a share of what the test cut leaves."""
+    """How captures become a training set.
+
+    ``validation_size`` is a share of what the test cut leaves. With ``fit_on_train``, feature selection
+    and scaling see the train split only.
+    """
 
     seed: int = SEED
     test_size: float = 0.20
     validation_size: float = 0.25
-    balance: str = "undersample"
+    balance: str = UNDERSAMPLE
     variance_threshold: float = 0.0
-    scaler: str = "standard"
+    scaler: str = STANDARD
+    fit_on_train: bool = False
     window: WindowShape = WindowShape()
     feature_headers: tuple[str, ...] = FEATURE_HEADERS
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.test_size <= 1 and 0 <= self.validation_size <= 1):
+            raise ValueError("The test and validation sizes must lie from 0 to 1.")
+        for chosen, known in ((self.balance, BALANCE_STRATEGIES), (self.scaler, SCALERS)):
+            if chosen not in known:
+                raise ValueError(f"Unknown option {chosen!r}; choose one of {', '.join(known)}.")
+
 
 @dataclass(frozen=True)
 class TrainOptions:
@@ -52,3 +68,7 @@ class TrainOptions:
     feedback_rounds: int = 2
     synthetic_ratio: float = 0.75
     window: WindowShape = WindowShape()
+
+    def __post_init__(self) -> None:
+        if self.epochs < 1 or self.feedback_rounds < 1:
+            raise ValueError("There must be at least one epoch and one feedback round.")

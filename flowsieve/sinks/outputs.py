@@ -11,12 +11,13 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from flowsieve.sources import storage
+from flowsieve import storage
 
 log = logging.getLogger(__name__)
 
@@ -44,19 +45,28 @@ class Output:
 
     def table(self, frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the Parquet table ``name`` now, and return its stored rows."""
-        return storage.write_and_read(frame, self._claim(f"{name}.parquet"), partition_by)
+        return storage.write_and_read(frame, self.claim(f"{name}.parquet"), partition_by)
 
-    def export(self, frame: DataFrame, file_name: str, partition_by: Sequence[str] = ()) -> None:
+    def export(self, frame: DataFrame, file_name: str, partition_by: Sequence[str] = (), **options: str) -> None:
         """Write ``frame`` alongside the job's further work, in the format that ``file_name`` ends with."""
         kind = file_name.rpartition(".")[2].replace("txt", "text")
-        writer = frame.write.format(kind).options(**_FORMAT_OPTIONS[kind]).partitionBy(*partition_by)
-        save = inheritable_thread_target(self.spark)(writer.save)
-        self._exports.append(self._pool.submit(save, self._claim(file_name)))
+        writer = frame.write.format(kind).options(**_FORMAT_OPTIONS[kind] | options).partitionBy(*partition_by)
+        self.alongside(partial(writer.save, self.claim(file_name)))
 
-    def report(self, frame: DataFrame, file_name: str, order_by: Sequence[Column | str] = ()) -> None:
-        """Export a table with a row per feature, class or epoch as a single ordered file."""
-        single = frame.repartition(1)
-        self.export(single.sortWithinPartitions(*order_by) if order_by else single, file_name)
+    def report(
+        self, frame: DataFrame, file_name: str, order_by: Sequence[Column | str] = (), per: Sequence[str] = ()
+    ) -> None:
+        """Export a table with a row per feature, class or epoch as one ordered file, or one ``per`` key."""
+        gathered = frame.repartition(*per) if per else frame.repartition(1)
+        self.export(gathered.sortWithinPartitions(*per, *order_by) if order_by else gathered, file_name, per)
+
+    def state(self, frame: DataFrame, name: str) -> None:
+        """Export a table of saved state, such as a scaler or a model, as a single Parquet file."""
+        self.export(frame.coalesce(1), f"{name}.parquet")
+
+    def alongside(self, work: Callable[[], object]) -> None:
+        """Run ``work``, which may write further outputs, while the job goes on."""
+        self._exports.append(self._pool.submit(inheritable_thread_target(self.spark)(work)))
 
     def wait(self) -> None:
         """Block until every export so far is written; raises if one failed."""
@@ -68,7 +78,8 @@ class Output:
         self.wait()
         storage.write_note(self.spark, f"{self.path}/{_MARKER}", "\n".join([*self._names, _MARKER_END]))
 
-    def _claim(self, file_name: str) -> str:
+    def claim(self, file_name: str) -> str:
+        """The path for an output, which from now on belongs to a complete version."""
         self._names.append(file_name)
         return f"{self.path}/{file_name}"
 
@@ -85,13 +96,27 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Output]:
     log.info("Published %s", output.path)
 
 
-def published(spark: SparkSession, output_dir: str) -> str | None:
-    """The path of the newest version that was completed; None if there is none."""
+def published_versions(spark: SparkSession, output_dir: str) -> Iterator[str]:
+    """The paths of the versions that were completed, newest first."""
     for number in sorted(_version_numbers(spark, output_dir), reverse=True):
         path = _version_path(output_dir, number)
         if _listed_outputs(spark, path) is not None:
-            return path
-    return None
+            yield path
+
+
+def published(spark: SparkSession, output_dir: str) -> str | None:
+    """The path of the newest completed version; None if there is none, or if it has lost an output."""
+    path = next(published_versions(spark, output_dir), None)
+    intact = path and all(storage.child_names(spark, f"{path}/{name}") for name in _listed_outputs(spark, path))
+    return path if intact else None
+
+
+def publish_table(
+    frame: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Publish a version that holds just the table ``name``, and return its stored rows."""
+    with publish(frame.sparkSession, output_dir) as output:
+        return output.table(frame, name, partition_by)
 
 
 class StageResult(NamedTuple):
@@ -106,7 +131,7 @@ def run_once(
 ) -> StageResult:
     """Publish what ``work`` writes, unless a completed version still has every one of its outputs."""
     path = published(spark, output_dir) if output_dir and not rerun else None
-    if path and all(storage.child_names(spark, f"{path}/{name}") for name in _listed_outputs(spark, path)):
+    if path:
         log.info("Skipping: %s is complete", path)
         return StageResult(path, skipped=True)
     with publish(spark, output_dir) as output:

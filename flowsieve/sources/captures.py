@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.arrays import computed_once
 from flowsieve.functions.text import strip, to_number
 from flowsieve.schema import FEATURE_HEADERS, LABEL_HEADER, MISSING_LABEL
 from flowsieve.sources.csv_lines import CsvFiles, HeaderRule, wanted_cells
@@ -34,7 +35,7 @@ def read_captures(
     rows = data_lines.where(F.col("surplus") <= 0).select(
         "file_path",
         "line_no",
-        F.transform(F.slice(wanted_cells(), 1, len(feature_headers)), to_number).alias("features"),
+        computed_once(F.transform(F.slice(wanted_cells(), 1, len(feature_headers)), to_number)).alias("features"),
         F.when(label != "", label).otherwise(MISSING_LABEL).alias("label"),
     )
     return rows, data_lines.where(F.col("surplus") > 0).select("file_path", "line_no", "line_text")

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.arrays import bind, constant
+from flowsieve.frames import spread
+from flowsieve.functions.arrays import bind, computed_once, constant
 from flowsieve.functions.text import is_blank, number_repeats, split_cells, strip
 from flowsieve.operators.joins import look_up
 from flowsieve.operators.ordering import LINE_BLOCK_BITS
-from flowsieve.sources.storage import materialize
-from flowsieve.sources.tables import spread
+from flowsieve.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,9 @@ class HeaderRule:
 class CsvFiles:
     """The files of a line table, with their headers found and resolved.
 
-    ``headers`` has one row per file: file_path, blank_lines, header_no, header_text, header_cells and
-    ``positions``, the cell position of each ``wanted`` name. A file of blank lines has no header text.
+    ``headers`` has one row per file: file_path, blank_lines, header_no, header_text, header_cells,
+    ``names`` and ``positions``, the cell position of each ``wanted`` name. A file of blank lines has no
+    header text.
     """
 
     def __init__(self, lines: DataFrame, rule: HeaderRule, wanted: Sequence[str]) -> None:
@@ -68,6 +69,7 @@ class CsvFiles:
                 F.col("header.line_no").alias("header_no"),
                 F.col("header.line_text").alias("header_text"),
                 F.size("names").alias("header_cells"),
+                "names",
                 rule.positions(F.col("names"), wanted).alias("positions"),
             )
         )
@@ -82,12 +84,10 @@ class CsvFiles:
         """
         lines = spread(self.lines.where(~is_blank("line_text")), "file_path", "line_no")
         block = F.shiftright("line_no", LINE_BLOCK_BITS)
-        joined = look_up(lines, self.headers, ["file_path"], block, self._header_bytes)
-        # The explode keeps later filters from being pushed down, where each would split the line again.
-        cells = F.explode(F.array(split_cells(F.col("line_text"))))
+        joined = look_up(lines, self.headers.drop("names"), ["file_path"], block, self._header_bytes)
         return (
             joined.where(F.col("line_no") > F.col("header_no"))
-            .withColumn("cells", cells)
+            .withColumn("cells", computed_once(split_cells(F.col("line_text"))))
             .withColumn("surplus", F.size("cells") - F.col("header_cells"))
         )
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.operators.ordering import number_rows
-from flowsieve.sources.storage import materialize, qualified_uri
+from flowsieve.sinks.outputs import published_versions
+from flowsieve.storage import materialize, qualified_uri
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -27,7 +28,7 @@ def read_line_folder(spark: SparkSession, folder: str, recursive: bool = True) -
 
 def read_request_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Request bodies stored as ``REQUEST_ID.json`` files, in the layout of the request log."""
-    files = _whole_files(spark, folder)
+    files = _whole_files(spark, folder, [folder])
     return files.select(
         F.regexp_extract("file_path", r"(?:^|/)(\d+)\.json$", 1).try_cast("bigint").alias("request_id"),
         F.lit(None).cast("bigint").alias("client_id"),
@@ -39,20 +40,22 @@ def read_request_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Result files stored as ``RUN_ID/FILE_NAME``, in the layout of the run file table.
 
-    A report that Spark wrote, ``RUN_ID/FILE_NAME/part-...``, counts as the file ``FILE_NAME``.
+    The output folder of the training job is such a folder too. Each of its completed versions is a run,
+    a report ``NAME/part-...`` is the file ``NAME``, and ``NAME/result=R/part-...`` is ``R_NAME``.
     """
-    layout = r"^(\d+)/([^/]+)(?:/part-[^/]+)?$"
-    files = _whole_files(spark, folder)
+    layout = r"^v?(\d+)/([^/]+)(?:/result=([^/]+))?(?:/part-[^/]+)?$"
+    run, name, result = (F.nullif(F.regexp_extract("file_path", layout, group), F.lit("")) for group in (1, 2, 3))
+    files = _whole_files(spark, folder, list(published_versions(spark, folder)) or [folder])
     return files.select(
-        F.regexp_extract("file_path", layout, 1).try_cast("bigint").alias("run_id"),
-        F.regexp_extract("file_path", layout, 2).alias("file_name"),
+        run.try_cast("bigint").alias("run_id"),
+        F.concat_ws("_", result, name).alias("file_name"),
         "written_at",
         "file_text",
     ).dropna(subset="run_id")
 
 
-def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{csv,json}")
+def _whole_files(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{csv,json}")
     return files.select(
         _relative_path(spark, folder).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("written_at"),

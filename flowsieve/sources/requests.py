@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.json_text import is_json_value, member_number
+from flowsieve.functions.arrays import computed_once
+from flowsieve.functions.json_text import is_json_value, member_number, member_texts
 from flowsieve.sources.uploads import zero_filled
 
 OK = "ok"
@@ -21,6 +22,25 @@ def request_status(body: Column, objects: Column) -> Column:
     return F.when(objects.isNotNull(), OK).when(is_json_value(body), "wrong_shape").otherwise("unreadable")
 
 
-def request_features(members: Column) -> Column:
-    """A detector's input from one object's member texts. Infinities stay; other non-numbers become 0."""
-    return zero_filled(F.transform(members, member_number))
+def parse_requests(requests: DataFrame, feature_headers: Sequence[str], first_only: bool = False) -> DataFrame:
+    """Replace ``body`` by ``status`` and ``vectors``, a detector's input per object; null unless ok.
+
+    Infinities stay, and other members that are missing or no number become 0.
+    """
+    objects = F.slice("objects", 1, 1) if first_only else F.col("objects")
+    vectors = F.transform(objects, lambda members: zero_filled(F.transform(members, member_number)))
+    return (
+        requests.withColumn("objects", computed_once(member_texts(F.col("body"), feature_headers)))
+        .withColumns({"status": request_status(F.col("body"), F.col("objects")), "vectors": vectors})
+        .drop("body", "objects")
+    )
+
+
+def request_rows(parsed: DataFrame) -> DataFrame:
+    """One row per object of the valid requests, with its ``row_no`` and ``features``."""
+    return parsed.select("*", F.posexplode("vectors").alias("row_no", "features")).drop("vectors", "status")
+
+
+def rejected_requests(parsed: DataFrame) -> DataFrame:
+    """(request_id, reason) of the invalid requests."""
+    return parsed.where(F.col("status") != OK).select("request_id", F.col("status").alias("reason"))

@@ -1,14 +1,24 @@
-"""Reading the Parquet tables of a data folder, and moving small tables in and out of Spark."""
+"""Reading the tables of a data folder.
 
-from collections.abc import Iterable, Sequence
+A table lies at ``NAME.parquet``. The tables that hold text files may instead be a folder of those files:
+``captures``, ``uploads``, ``requests`` or ``runs``.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowsieve.schema import TABLES
+from flowsieve.sources.folders import read_line_folder, read_request_folder, read_run_folder
+from flowsieve.storage import exists
+
+_FOLDERS = {
+    "capture_lines": ("captures", read_line_folder),
+    "upload_lines": ("uploads", partial(read_line_folder, recursive=False)),
+    "score_requests": ("requests", read_request_folder),
+    "run_files": ("runs", read_run_folder),
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,10 +26,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, failing at once if it lacks a declared column."""
-    frame = spark.read.parquet(table_path(data_dir, name))
-    missing = [column for column in TABLES.get(name, ()) if column not in frame.columns]
+def read_table(spark: SparkSession, data_dir: str, name: str, folder: str | None = None) -> DataFrame:
+    """Read a table, failing at once if it lacks a declared column. ``folder`` names its files elsewhere."""
+    path = table_path(data_dir, name)
+    if name in _FOLDERS and (folder or not exists(spark, path)):
+        usual_folder, read_folder = _FOLDERS[name]
+        return read_folder(spark, folder or f"{data_dir}/{usual_folder}")
+    frame = spark.read.parquet(path)
+    missing = [column for column in TABLES[name] if column not in frame.columns]
     if missing:
         raise ValueError(f"Table {name} lacks the column(s) {', '.join(missing)}.")
     return frame
@@ -28,24 +42,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_splits(spark: SparkSession, data_dir: str, *split_names: str) -> DataFrame:
     """The prepared rows of the named splits."""
     return read_table(spark, data_dir, "training_rows").where(F.col("split_name").isin(*split_names))
-
-
-def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Give every task slot a share of input that is costly per row but comes in too few files."""
-    slots = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(slots, *key) if len(frame.inputFiles()) < slots else frame
-
-
-def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table that is small by nature. Fails rather than fetch more than ``limit``."""
-    rows = frame.repartition(1).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"Expected at most {limit} {what}, but there are more.")
-    return rows
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | T.StructType) -> DataFrame:
-    """A small table from Python rows. Through Arrow it becomes part of the plan and needs no workers."""
-    struct = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
