@@ -6,14 +6,14 @@ for the JVM to compile, however many features there are.
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(values: Sequence | np.ndarray, element_type: str = "double") -> Column:
+def constant(values: Iterable | np.ndarray, element_type: str = "double") -> Column:
     """An array literal, sent to the JVM in one call and folded by the optimizer."""
     items = values.tolist() if isinstance(values, np.ndarray) else list(values)
     return F.from_json(F.lit(json.dumps(items)), f"array<{element_type}>")

@@ -4,11 +4,14 @@ Unlike ``rand()``, they do not depend on partitioning or row order, so a retried
 differently stored input draw the same values. Draws with different purposes are independent.
 """
 
-import math
-
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+_SPLITMIX_STEP = 0x9E3779B97F4A7C15
+_SPLITMIX_MIXES = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
 def draw(seed: int, purpose: str, *key: Column | str) -> Column:
     """A uniformly distributed 64-bit integer."""
@@ -25,12 +28,13 @@ def below(limit: Column | int, seed: int, purpose: str, *key: Column | str) -> C
     return F.pmod(draw(seed, purpose, *key), limit)
 
 
-def normal_vector(size: int, seed: int, purpose: str, *key: Column | str) -> Column:
-    """``size`` independent standard normal values, by the Box-Muller transform."""
-
-    def normal(bits: Column) -> Column:
-        radius = F.sqrt(-2.0 * F.log((F.shiftrightunsigned(bits, 32) + 0.5) * 2.0**-32))
-        return radius * F.cos(bits.bitwiseAND(0xFFFFFFFF) * (math.pi * 2.0**-32))
+def normal_rows(draws: np.ndarray, size: int) -> np.ndarray:
+    """A row of ``size`` independent standard normal values for each ``draw``, by the Box-Muller transform.
 
-    row_draws = F.array_repeat(draw(seed, purpose, *key), size)
-    return F.transform(F.transform(row_draws, lambda bits, position: F.xxhash64(bits, position)), normal)
+    Each draw seeds its own SplitMix64 sequence, so a row's values do not depend on the rest of its batch.
+    """
+    bits = draws.astype(np.uint64)[:, None] + np.arange(1, size + 1, dtype=np.uint64) * _SPLITMIX_STEP
+    for shift, factor in _SPLITMIX_MIXES:
+        bits = (bits ^ bits >> shift) * factor
+    radius = np.sqrt(-2.0 * np.log(((bits >> 32) + 0.5) * 2.0**-32))
+    return radius * np.cos((bits & 0xFFFFFFFF) * (np.pi * 2.0**-32))

@@ -1,7 +1,5 @@
 """Stripping, strict number parsing and CSV cell splitting."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +13,9 @@ _WHITE_SPACE_CODES = (
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 # A cast alone would also take Java's own spellings, such as 1.0d and 0x1p3.
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_INFINITY = r"\A[+-]?(?i:inf|infinity)\z"
+_DIGITS = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL = rf"\A[+-]?{_DIGITS}\z"
+NUMBER = rf"\A[+-]?(?:{_DIGITS}|(?i:inf|infinity))\z"
 
 _CELL_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"?+)*+)'
 _QUOTED_CELL = r'(?s)\A\s*+"(.*)"\s*+\z'
@@ -34,23 +33,18 @@ def is_blank(text: Column | str) -> Column:
 
 def to_decimal(text: Column) -> Column:
     """The value of a decimal, padded or not; null for anything else."""
-    return _parse(text, lambda bare: bare.rlike(_DECIMAL))
-
-
-def is_number(bare: Column) -> Column:
-    """Whether stripped text is a decimal or spells an infinity."""
-    return bare.rlike(_DECIMAL) | bare.rlike(_INFINITY)
+    return _parse(text, DECIMAL)
 
 
 def to_number(text: Column) -> Column:
     """The value of a decimal or an infinity text, padded or not; null for anything else."""
-    return _parse(text, is_number)
+    return _parse(text, NUMBER)
 
 
-def _parse(text: Column, accepts: Callable[[Column], Column]) -> Column:
-    """Nearly all cells are bare decimals; only the others pay for stripping and a second look."""
-    unusual = bind(strip(text), lambda bare: F.when(accepts(bare), bare.try_cast("double")))
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double")).otherwise(unusual)
+def _parse(text: Column, pattern: str) -> Column:
+    """Nearly all texts are bare numbers; only the others pay for stripping and a second look."""
+    unusual = bind(strip(text), lambda bare: F.when(bare.rlike(pattern), bare.try_cast("double")))
+    return F.when(text.rlike(pattern), text.try_cast("double")).otherwise(unusual)
 
 
 def to_count(text: Column) -> Column:
@@ -75,7 +69,8 @@ def number_repeats(names: Column) -> Column:
     def rename_all(header: Column) -> Column:
         def rename(name: Column, position: Column) -> Column:
             earlier = position - F.size(F.array_remove(F.slice(header, 1, position), name))
-            return F.when(earlier == 0, name).otherwise(F.concat_ws(".", name, earlier))
+            is_first = F.array_position(header, name) == position + 1
+            return F.when(is_first, name).otherwise(F.concat_ws(".", name, earlier))
 
         return F.transform(header, rename)
 

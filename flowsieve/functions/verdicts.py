@@ -15,9 +15,9 @@ def sigmoid(logit: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-logit))
 
 
-def probability(logit: Column, scale: float = 1.0) -> Column:
-    """The sigmoid of ``scale`` x ``logit``; null if the logit is not finite, because an input was not."""
-    return bind(logit, lambda z: F.when(is_finite(z), sigmoid(scale * z)))
+def probability(logit: Column) -> Column:
+    """The sigmoid of ``logit``; null if that is not finite, because an input was not."""
+    return bind(logit, lambda z: F.when(is_finite(z), sigmoid(z)))
 
 
 def is_flagged(attack_probability: Column) -> Column:

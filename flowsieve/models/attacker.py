@@ -1,31 +1,33 @@
 """An attacker that imitates each attack class and adapts to a detector over feedback rounds.
 
 It describes a class by the mean and deviation of each feature, clipped to the range -1 to 1 that
-synthetic attacks live in. Learning is one aggregate, and samples are plain column expressions.
+synthetic attacks live in. Learning is one aggregate, and every sample is generated from its number alone.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.frames import collect_bounded, local_frame
-from flowsieve.functions.arrays import bind, collect_in_order, constant
-from flowsieve.functions.draws import normal_vector
-from flowsieve.functions.verdicts import predicted_label
+from flowsieve.functions.arrays import collect_in_order, computed_once
+from flowsieve.functions.draws import draw, normal_rows
+from flowsieve.functions.matrices import to_lists
 from flowsieve.models.detectors import LinearModel
-from flowsieve.models.stealth import FIRST_WEIGHT, next_weight
-from flowsieve.operators.census import Census
+from flowsieve.models.stealth import FIRST_WEIGHT
 from flowsieve.operators.centroids import BENIGN_ERROR_WEIGHT, CLASS_ERROR_WEIGHT
 from flowsieve.operators.sampling import draw_labels
 from flowsieve.operators.statistics import feature_values
-from flowsieve.schema import VALIDATION
-from flowsieve.settings import MAX_MODEL_ROWS, TrainOptions
+from flowsieve.settings import MAX_MODEL_ROWS
+from flowsieve.sources.tables import table_path
 
 # Keeps the samples of a class with a single row, or with constant features, apart.
 _LEAST_DEVIATION = 0.02
+# A value beyond the range comes back in by at most this much, so that samples do not tie at the edge.
+_REBOUND = 0.05
 # Far finer than the samples, yet coarse enough to hide the order in which rows were summed.
 _DECIMALS = 9
 _STEP_SIZE = 4.0
@@ -49,7 +51,7 @@ class Attacker:
     @classmethod
     def learn(cls, train: DataFrame) -> "Attacker":
         """Describe the attack classes of ``train``. Fails if it has none."""
-        value = _clip(F.col("value").cast("double"))
+        value = F.least(F.greatest("value", F.lit(-1.0)), F.lit(1.0))
         attack_class = F.when(F.col("label_binary") == 1, F.col("label_id"))
         profile = (
             feature_values(train.withColumn("label_id", attack_class), "label_id")
@@ -77,23 +79,16 @@ class Attacker:
 
         A class that it never saw is imitated by the average attack.
         """
-        draws = draw_labels(spark, shares or self.class_rows, count, seed, purpose)
-        weights = list(self.class_rows.values())
-        mean, deviation = (
-            constant(np.vstack([np.average(table, axis=0, weights=weights), table]), "array<double>")
-            for table in (self.mean, self.deviation)
-        )
 
-        def imitate(index: Column) -> Column:
-            noise = normal_vector(self.mean.shape[1], seed, purpose, "draw_no")
-            return F.transform(noise, lambda z, at: _clip(mean[index][at] + deviation[index][at] * z).cast("float"))
+        @F.arrow_udf("array<float>")
+        def generate(labels: pa.Array, draws: pa.Array) -> pa.Array:
+            return to_lists(self._imitate(labels.to_numpy(), draws.to_numpy()).astype(np.float32))
 
-        index = F.array_position(constant(list(self.class_rows), "bigint"), F.col("label_id")).cast("int")
-        return draws.select(
+        return draw_labels(spark, shares or self.class_rows, count, seed, purpose).select(
             F.col("draw_no").alias("sample_no"),
             "label_id",
             F.lit(1).alias("label_binary"),
-            bind(index, imitate).alias("features"),
+            computed_once(generate("label_id", draw(seed, purpose, "draw_no"))).alias("features"),
         )
 
     def adapted_to(self, detector: LinearModel, probes: DataFrame) -> "Attacker":
@@ -116,60 +111,37 @@ class Attacker:
         drift = sum(weight * np.square(offset).mean() for weight, offset in self._offsets())
         return float(self.stealth_weight * mean_probability + drift)
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The attacker as a table with one row per class."""
+    def to_frames(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The tables of a checkpoint, by name. ``attacker`` has one row per class."""
         per_class = zip(self.class_rows.items(), self.centroid, self.mean, self.deviation, strict=True)
         rows = [(*entry, *vectors, self.benign_centroid, self.stealth_weight) for entry, *vectors in per_class]
-        return local_frame(spark, rows, _SCHEMA)
+        return {"attacker": local_frame(spark, rows, _SCHEMA)}
 
     @classmethod
-    def from_frame(cls, table: DataFrame) -> "Attacker":
-        """The attacker stored by ``to_frame``."""
+    def load(cls, spark: SparkSession, model_dir: str) -> "Attacker":
+        """The attacker whose checkpoint lies in a folder."""
+        table = spark.read.parquet(table_path(model_dir, "attacker"))
         rows = sorted(collect_bounded(table, MAX_MODEL_ROWS, "classes"))
         matrices = [np.array([row[name] for row in rows]) for name in ("centroid", "mean", "deviation")]
         benign = rows[0].benign_centroid and np.array(rows[0].benign_centroid)
         return cls({row.label_id: row.class_rows for row in rows}, *matrices, benign, rows[0].stealth_weight)
 
-    def _offsets(self) -> list[tuple[float, np.ndarray]]:
-        pulls = [(CLASS_ERROR_WEIGHT, self.centroid), (BENIGN_ERROR_WEIGHT, self.benign_centroid)]
-        return [(weight, self.mean - target) for weight, target in pulls if target is not None]
+    def _imitate(self, labels: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        variation = self._variation(labels, draws)
+        values = self._of_classes(self.mean, labels) + self._of_classes(self.deviation, labels) * variation
+        bounded = values.clip(-1.0, 1.0)
+        return bounded - _REBOUND * np.tanh(values - bounded)
 
+    def _variation(self, labels: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """How far each sample lies from its class's mean, in deviations."""
+        return normal_rows(draws, self.mean.shape[1])
 
-@dataclass(frozen=True)
-class FeedbackRound:
-    """A round's scored samples and outcome. ``attacker`` carries the stealth weight after the round."""
-
-    round_id: int
-    samples: DataFrame
-    detection_rate: float
-    loss: float
-    attacker: Attacker
-
-
-def play_rounds(
-    spark: SparkSession, attacker: Attacker, detector: LinearModel, census: Census, options: TrainOptions
-) -> list[FeedbackRound]:
-    """Let the attacker adapt, sample like the validation attacks, and be judged. The detector never changes."""
-    shares, count, seed = census.rows[VALIDATION].attack_classes, census.synthetic_rows(VALIDATION), options.seed
-    played = []
-    for round_id in range(1, options.feedback_rounds + 1):
-        attacker = attacker.adapted_to(detector, attacker.sample(spark, count, seed, f"probe {round_id}", shares))
-        samples = attacker.sample(spark, count, seed, f"feedback {round_id}", shares).select(
-            F.lit(round_id).alias("round_id"), "*", detector.probability("features").alias("attack_probability")
-        )
-        chance = F.col("attack_probability")
-        rate, mean_probability = samples.agg(F.avg(predicted_label(chance)), F.avg(chance)).first()
-        loss = attacker.loss(mean_probability)
-        attacker = replace(attacker, stealth_weight=next_weight(attacker.stealth_weight, rate))
-        played.append(FeedbackRound(round_id, samples, rate, loss, attacker))
-    return played
+    def _of_classes(self, table: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The row of ``table`` for each label; the average of its rows for an unknown one."""
+        label_ids, sizes = zip(*self.class_rows.items(), strict=True)
+        index = np.where(np.isin(labels, label_ids), np.searchsorted(label_ids, labels), -1)
+        return np.vstack([table, np.average(table, axis=0, weights=sizes)])[index]
 
-
-def feedback_log(spark: SparkSession, played: list[FeedbackRound]) -> DataFrame:
-    """One row per feedback round."""
-    rows = [(one.round_id, one.detection_rate, one.attacker.stealth_weight, one.loss) for one in played]
-    return local_frame(spark, rows, "round_id int, detection_rate double, stealth_weight double, attacker_loss double")
-
-
-def _clip(value: Column) -> Column:
-    return F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0))
+    def _offsets(self) -> list[tuple[float, np.ndarray]]:
+        pulls = [(CLASS_ERROR_WEIGHT, self.centroid), (BENIGN_ERROR_WEIGHT, self.benign_centroid)]
+        return [(weight, self.mean - target) for weight, target in pulls if target is not None]

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
-from flowsieve.functions.arrays import dot, quoted
+from flowsieve.functions.arrays import computed_once, dot, quoted
 from flowsieve.functions.matrices import map_vectors
-from flowsieve.functions.verdicts import predicted_label, probability, shown
+from flowsieve.functions.numeric import is_finite
+from flowsieve.functions.verdicts import predicted_label, probability, shown, sigmoid
 from flowsieve.operators.scaling import Scaler
 from flowsieve.operators.windows import look_back
 from flowsieve.schema import table_schema
@@ -46,14 +47,13 @@ class LinearModel:
         weights = self.weights / scaler.spread
         return LinearModel(self.bias - float((weights * scaler.center).sum()), weights)
 
-    def raw_flow_probability(self, scaler: Scaler) -> Column:
-        """The probability of an unscaled flow, from its columns; null unless all of them are finite."""
-        factors = (self.weights.ravel() / scaler.spread / _HEADROOM).tolist()
-        terms = [
-            f"({quoted(column)} - {center!r}D) * {factor!r}D"
-            for column, center, factor in zip(scaler.columns, scaler.center.tolist(), factors, strict=True)
-        ]
-        return probability(F.expr(" + ".join(terms)) + self.bias / _HEADROOM, scale=_HEADROOM)
+    def score_flows(self, flows: DataFrame, scaler: Scaler, name: str) -> DataFrame:
+        """Add the probability of each unscaled flow as ``name``; null unless the model's columns are all finite."""
+        raw = self.for_raw_values(scaler)
+        factors = zip(scaler.columns, (raw.weights.ravel() / _HEADROOM).tolist(), strict=True)
+        total = F.expr(" + ".join(f"{quoted(column)} * {factor!r}D" for column, factor in factors))
+        chance = F.when(is_finite(F.col(name)), sigmoid(raw.bias + F.col(name) * _HEADROOM))
+        return flows.withColumn(name, computed_once(total)).withColumn(name, chance)
 
     def step_terms(self, features: Column | str) -> Column:
         """What a row adds to the logit of a window in which it is the first, second, ... last step.

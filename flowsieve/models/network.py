@@ -105,4 +105,5 @@ def _standard_normal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         table.astype(values.dtype).take(index, mode="clip") for table in (_GRID, _GRID_CDF, _GRID_DENSITY)
     )
     step = clipped - point
-    return cdf + density * step * (1 + step * (step * (point * point - 1) / 6 - point / 2)), density
+    bend = step * (point * point - 1) / 2
+    return cdf + density * step * (1 + step * (bend / 3 - point / 2)), density * (1 + step * (bend - point))

@@ -1,33 +1,18 @@
-"""Training the neural models on Spark: the row detector, and the class-conditional attacker networks."""
+"""Training the neural row detector."""
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flowsieve.frames import local_frame
-from flowsieve.functions.arrays import constant
-from flowsieve.functions.draws import normal_vector
 from flowsieve.functions.matrices import to_matrix
-from flowsieve.models.attacker import Attacker
 from flowsieve.models.epochs import Learner, log_loss, mini_batches, sharded
 from flowsieve.models.network import Network
 from flowsieve.operators.census import Examples
-from flowsieve.operators.centroids import CLASS_ERROR_WEIGHT
-from flowsieve.operators.sampling import draw_labels
 from flowsieve.settings import TrainOptions
 
-ATTACKER_EPOCHS = 40
-NOISE_SIZE = 32
-
-_DETECTOR_RATE = 2e-3
-_ATTACKER_RATE = 2e-4
-_ATTACKER_MOMENTUM = 0.5
-_GENERATOR_UNITS = (256, 256)
-_DISCRIMINATOR_UNITS = (256, 128)
+_RATE = 2e-3
 _SMALLEST_BATCH, _LARGEST_BATCH = 64, 256
 
 
@@ -46,7 +31,7 @@ def train_network(train: DataFrame, examples: Examples, width: int, options: Tra
             for at in mini_batches(np.arange(len(rows)), _SMALLEST_BATCH, _LARGEST_BATCH, generator):
                 logits, backward = network.run(rows[at])
                 slopes = log_loss(logits, labels[at], attack_weight)[1] / len(at)
-                learner.step(backward(slopes)[0], _DETECTOR_RATE, len(at))
+                learner.step(backward(slopes)[0], _RATE, len(at))
         return np.zeros(0)
 
     learners = [Learner(Network.initial(sizes, np.random.default_rng(options.seed)).parameters)]
@@ -55,98 +40,3 @@ def train_network(train: DataFrame, examples: Examples, width: int, options: Tra
         for epoch in range(options.epochs):
             learners, _ = shards.run_epoch(epoch, learners, shard_pass)
     return Network(sizes, learners[0].parameters)
-
-
-@dataclass(frozen=True)
-class AttackerNetworks:
-    """A conditional GAN (Mirza and Osindero, 2014). Both networks get the class as a one-hot input."""
-
-    class_rows: Mapping[int, int]
-    generator: Network
-    discriminator: Network
-
-    def to_frames(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """The tables of a checkpoint, by name: both networks, and the classes that their inputs stand for."""
-        return {
-            "generator": self.generator.to_frame(spark),
-            "discriminator": self.discriminator.to_frame(spark),
-            "attack_classes": local_frame(spark, self.class_rows.items(), "label_id bigint, class_rows bigint"),
-        }
-
-    def sample(self, spark: SparkSession, count: int, seed: int) -> DataFrame:
-        """(sample_no, label_id, label_binary, features): generated attacks with values from -1 to 1."""
-        draws = draw_labels(spark, self.class_rows, count, seed, "generator")
-        label_ids = constant(sorted(self.class_rows), "bigint")
-        one_hot = F.transform(label_ids, lambda label_id: (label_id == F.col("label_id")).cast("double"))
-        inputs = F.concat(normal_vector(NOISE_SIZE, seed, "generator", "draw_no"), one_hot)
-        return draws.withColumn("sums", self.generator.outputs(inputs)).select(
-            F.col("draw_no").alias("sample_no"),
-            "label_id",
-            F.lit(1).alias("label_binary"),
-            F.transform("sums", lambda value: F.tanh(value).cast("float")).alias("features"),
-        )
-
-
-def train_attacker_pair(train: DataFrame, epochs: int, seed: int) -> tuple[AttackerNetworks, DataFrame]:
-    """Train generator and discriminator against each other on the attacks of ``train``; also the log."""
-    classes = Attacker.learn(train)
-    label_ids, centroids = np.array(list(classes.class_rows)), classes.centroid.astype(np.float32)
-    width, kinds = centroids.shape[1], len(label_ids)
-    shapes = [(NOISE_SIZE + kinds, *_GENERATOR_UNITS, width), (width + kinds, *_DISCRIMINATOR_UNITS, 1)]
-
-    def shard_pass(
-        batches: Iterator[pa.RecordBatch], learners: list[Learner], generator: np.random.Generator
-    ) -> np.ndarray:
-        networks = [Network(sizes, learner.parameters) for sizes, learner in zip(shapes, learners, strict=True)]
-        totals = np.zeros(4)
-        for batch in batches:
-            real = np.clip(to_matrix(batch["features"], np.float32), -1, 1)
-            class_of = np.searchsorted(label_ids, batch["label_id"].to_numpy())
-            for at in mini_batches(np.arange(len(real)), _SMALLEST_BATCH, _LARGEST_BATCH, generator):
-                noise = generator.standard_normal((len(at), NOISE_SIZE), np.float32)
-                one_hot = (class_of[at, None] == np.arange(len(label_ids))).astype(np.float32)
-                totals += len(at) * _duel(networks, learners, real[at], noise, one_hot, centroids[class_of[at]])
-        return totals
-
-    start = np.random.default_rng(seed)
-    learners = [Learner(Network.initial(sizes, start).parameters, _ATTACKER_MOMENTUM) for sizes in shapes]
-    attacks = train.where(F.col("label_binary") == 1).select("row_id", "label_id", "features")
-    count, log = sum(classes.class_rows.values()), []
-    with sharded(attacks, count, ["row_id"], [], seed) as shards:
-        for epoch in range(1, epochs + 1):
-            learners, totals = shards.run_epoch(epoch, learners, shard_pass)
-            log.append((epoch, count, *(totals / count)))
-    networks = [Network(sizes, learner.parameters) for sizes, learner in zip(shapes, learners, strict=True)]
-    schema = (
-        "epoch int, attack_rows bigint, generator_loss double, discriminator_loss double, "
-        "centroid_error double, fooled_share double"
-    )
-    return AttackerNetworks(classes.class_rows, *networks), local_frame(train.sparkSession, log, schema)
-
-
-def _duel(
-    networks: list[Network],
-    learners: list[Learner],
-    real: np.ndarray,
-    noise: np.ndarray,
-    one_hot: np.ndarray,
-    centroids: np.ndarray,
-) -> np.ndarray:
-    """One step for each network. Returns both losses, the centroid error and the share taken for real."""
-    (generator, discriminator), count = networks, len(real)
-    sums, through_generator = generator.run(np.hstack([noise, one_hot]))
-    fake = np.tanh(sums)
-
-    truth = np.repeat([1, 0], count)[:, None]
-    logits, backward = discriminator.run(np.block([[real, one_hot], [fake, one_hot]]))
-    judging_cost, slopes = log_loss(logits, truth)
-    learners[1].step(backward(slopes / len(truth))[0], _ATTACKER_RATE, count)
-
-    logits, backward = discriminator.run(np.hstack([fake, one_hot]))
-    fooling_cost, slopes = log_loss(logits, truth[:count])
-    offset = fake - centroids
-    at_fake = backward(slopes / count)[1][:, : fake.shape[1]] + CLASS_ERROR_WEIGHT * 2 * offset / offset.size
-    learners[0].step(through_generator(at_fake * (1 - fake * fake))[0], _ATTACKER_RATE, count)
-
-    error, fooled = np.square(offset).mean(), (logits >= 0).mean()
-    return np.array([fooling_cost.mean() + CLASS_ERROR_WEIGHT * error, judging_cost.mean(), error, fooled])

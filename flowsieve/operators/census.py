@@ -36,6 +36,14 @@ class Examples:
         """The loss weight that lets attacks count as much as benign traffic, and never less."""
         return max(1.0, self.benign / max(self.attacks, 1))
 
+    def synthetic_rows(self, per_attack: float = 1.0) -> int:
+        """How many synthetic rows go with these rows."""
+        return max(FEWEST_SYNTHETIC_ROWS, int(per_attack * self.attacks))
+
+    def synthetic_windows(self, per_attack: float = 1.0) -> int:
+        """How many synthetic windows go with these windows."""
+        return max(FEWEST_SYNTHETIC_WINDOWS, int(per_attack * self.attacks))
+
 
 @dataclass(frozen=True)
 class Census:
@@ -60,14 +68,6 @@ class Census:
 
         return cls(*({split: examples(split, kind) for split in SPLITS} for kind in ("rows", "windows")))
 
-    def synthetic_rows(self, split: str, per_attack: float = 1.0) -> int:
-        """How many synthetic rows to make for a split."""
-        return max(FEWEST_SYNTHETIC_ROWS, int(per_attack * self.rows[split].attacks))
-
-    def synthetic_windows(self, split: str, per_attack: float = 1.0) -> int:
-        """How many synthetic windows to make for a split."""
-        return max(FEWEST_SYNTHETIC_WINDOWS, int(per_attack * self.windows[split].attacks))
-
 
 def feature_count(prepared: DataFrame) -> int:
     """The length of the feature vectors, read from a single row."""

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from flowsieve.functions.arrays import all_finite, computed_once, narrow, quoted
 from flowsieve.functions.numeric import or_zero
@@ -14,15 +13,6 @@ from flowsieve.schema import FEATURE_COLUMNS
 _SKETCH_BITS = 14
 
 
-def numeric_columns(rows: DataFrame, ignore: Sequence[str] = ()) -> tuple[list[str], list[str]]:
-    """The columns that can serve as features, and those that cannot. Fails if none can."""
-    fields = [field for field in rows.schema if field.name not in ignore]
-    numeric = [field.name for field in fields if isinstance(field.dataType, NumericType)]
-    if not numeric:
-        raise ValueError("The table has no numeric column to use as a feature.")
-    return numeric, [field.name for field in fields if field.name not in numeric]
-
-
 def pack_features(flows: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Replace the feature columns by one ``features`` array of doubles."""
     values = ", ".join(f"double({quoted(column)})" for column in columns)
@@ -50,9 +40,10 @@ def first_of_each_content(rows: DataFrame, *key: str) -> DataFrame:
 
     As an aggregate it merges copies before the shuffle, so a very frequent flow burdens no single task.
     """
-    contents = rows.groupBy("label", "features")
     if len(key) == 1:
-        return contents.agg(F.min(*key).alias(*key)).select(*key, "label", "features")
+        return rows.groupBy("label", "features").agg(F.min(*key).alias(*key)).select(*key, "label", "features")
+    # The minimum of a struct is found by sorting, where a leading hash spares most comparisons of whole rows.
+    contents = rows.groupBy(F.xxhash64("features"), "label", "features")
     return contents.agg(F.min(F.struct(*key)).alias("first")).select("first.*", "label", "features")
 
 

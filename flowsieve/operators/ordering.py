@@ -12,9 +12,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.frames import local_frame, shuffle_partitions
-from flowsieve.functions.draws import draw
-from flowsieve.operators.labels import class_sizes
+from flowsieve.frames import collect_bounded, shuffle_partitions
+from flowsieve.functions.arrays import constant
+from flowsieve.functions.draws import draw, uniform
+from flowsieve.functions.numeric import or_zero
+from flowsieve.storage import materialize
 
 ID_BLOCK_BITS = 16
 LINE_BLOCK_BITS = 12
@@ -38,7 +40,8 @@ def number_rows(
     known to have ``few_blocks``, its blocks are summed in runs, so that no task gets all of them.
     """
     keys = [*by, "_block"]
-    blocked = rows.withColumn("_block", block)
+    # Told that blocks are never null, Spark adds no filters of its own and counts them only once.
+    blocked = rows.withColumn("_block", or_zero(block))
     counts = blocked.groupBy(*keys).agg((F.count("*") if weight is None else F.sum(weight)).alias("_rows"))
     offsets = with_rows_before(counts, by, "_block") if few_blocks else _offsets_in_runs(counts, by)
     in_block = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -56,25 +59,26 @@ def number_by_id(rows: DataFrame, by: Sequence[str], id_column: str, name: str =
     return number_rows(rows, by, [id_column], F.shiftright(id_column, ID_BLOCK_BITS), name)
 
 
-def number_by_group_then_id(rows: DataFrame, group: str, id_column: str) -> DataFrame:
-    """Number all rows by ``group``, a column with few values, and by a unique integer within it."""
-    sizes = class_sizes(rows, group)
-    schema = f"{group} {rows.schema[group].dataType.simpleString()}, _start bigint"
-    starts = local_frame(rows.sparkSession, zip(sizes, accumulate(sizes.values(), initial=0), strict=False), schema)
-    numbered = number_by_id(rows, [group], id_column).join(F.broadcast(starts), group)
-    return numbered.withColumn("row_no", F.col("_start") + F.col("row_no")).drop("_start")
+def number_by_sorting(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Number all rows by any unique order. The blocks are the partitions of a range sort.
+
+    Those come from a sample, so they are stored first: a retried task must not see other ones.
+    """
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return number_rows(ranges, [], order, F.col("_range"), few_blocks=True).drop("_range")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Number the remaining lines of each file."""
-    return number_rows(lines, ["file_path"], ["line_no"], F.shiftright("line_no", LINE_BLOCK_BITS))
+    return number_rows(lines, ["file_path"], ["line_no"], F.shiftright("line_no", LINE_BLOCK_BITS), few_blocks=True)
 
 
 def number_by_time(
     rows: DataFrame, by: Sequence[str], micros: Column, tie_break: str, weight: Column | None = None
 ) -> DataFrame:
     """Number each group's rows by a time in microseconds. A block is 17 seconds of one group's traffic."""
-    return number_rows(rows, by, [micros, tie_break], F.shiftright(micros, _TIME_BLOCK_BITS), weight=weight)
+    block = F.shiftright(micros, _TIME_BLOCK_BITS)
+    return number_rows(rows, by, [micros, tie_break], block, weight=weight, few_blocks=True)
 
 
 def number_at_random(
@@ -87,6 +91,16 @@ def number_at_random(
     return number_rows(rows, by, [ticket, *key], F.shiftright(ticket, 64 - block_bits), name, few_blocks=True)
 
 
+def shuffle_rows(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
+    """All rows numbered in a random order, and arranged in that order as ``in_order`` would, with one shuffle."""
+    partitions, ticket = shuffle_partitions(rows.sparkSession), uniform(seed, "shuffle", *key)
+    blocked = rows.withColumn("_block", (ticket * partitions).cast("int"))
+    sizes = dict(collect_bounded(blocked.groupBy("_block").count(), partitions, "blocks"))
+    starts = constant(accumulate((sizes.get(block, 0) for block in range(partitions)), initial=0), "bigint")
+    row_no = starts[F.col("_block")] + F.row_number().over(Window.partitionBy("_block").orderBy(ticket, *key)) - 1
+    return blocked.repartitionById(partitions, "_block").withColumn("row_no", row_no).drop("_block")
+
+
 def with_rows_before(counts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Add ``_before``, the sum of ``_rows`` over the group's earlier entries, to a table of counts."""
     so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(order))
@@ -95,12 +109,12 @@ def with_rows_before(counts: DataFrame, by: Sequence[str], order: str) -> DataFr
 
 def in_order(rows: DataFrame, *order: str) -> DataFrame:
     """Arrange rows for writing: the part files, read in name order, hold them sorted by ``order``."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
 
 
 def _offsets_in_runs(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     keys = [*by, "_run"]
-    blocks = counts.withColumn("_run", F.shiftright("_block", _RUN_BITS))
+    blocks = counts.withColumn("_run", F.shiftright("_block", _RUN_BITS)).repartition(*keys)
     runs = with_rows_before(blocks.groupBy(*keys).agg(F.sum("_rows").alias("_rows")), by, "_run")
     return (
         with_rows_before(blocks, keys, "_block")

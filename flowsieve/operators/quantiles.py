@@ -1,4 +1,4 @@
-"""Quartiles of every feature: exact by radix selection, or approximate by sketches.
+"""Exact quantiles of every feature, by radix selection.
 
 Spark's exact ``percentile`` gathers all distinct values of a column in one task. A 32-bit float is
 found with two histograms instead: one over the upper half of its bits, and one over the lower half
@@ -13,17 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.frames import collect_bounded, local_frame
-from flowsieve.functions.arrays import constant
 from flowsieve.functions.matrices import to_matrix
 from flowsieve.operators.ordering import with_rows_before
-from flowsieve.operators.statistics import feature_values, moment_columns
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 _HALF_BITS = 16
 _SIGN_BIT = np.uint32(1 << 31)
-_SKETCH_ACCURACY = 5000
-_SKETCHES_PER_SLOT = 2
 
 
 def exact_quantiles(rows: DataFrame, row_count: int, width: int, shares: Sequence[float]) -> np.ndarray:
@@ -79,21 +75,3 @@ def _sort_keys(values: np.ndarray) -> np.ndarray:
 def _value_of(sort_keys: np.ndarray) -> np.ndarray:
     monotone = sort_keys.astype(np.uint32)
     return np.where(monotone & _SIGN_BIT, monotone ^ _SIGN_BIT, ~monotone).view(np.float32).astype(float)
-
-
-def approximate_summary(rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
-    """Exact moments and sketched quartiles of every feature, in one pass; rank error at most 0.02%."""
-    # Every task sends one sketch per feature to be merged, so their number follows the cluster's size.
-    tasks = _SKETCHES_PER_SLOT * rows.sparkSession.sparkContext.defaultParallelism
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), _SKETCH_ACCURACY)
-    values = feature_values(rows.coalesce(tasks))
-    count = F.col("rows")
-    return values.groupBy("position").agg(*moment_columns(), quartiles.alias("quartiles")).select(
-        constant(feature_names, "string")[F.col("position")].alias("feature"),
-        count.alias("value_count"),
-        "mean",
-        F.sqrt(F.col("variance") * F.try_divide(count, count - 1)).alias("std"),
-        F.col("low").alias("min"),
-        *[F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)],
-        F.col("high").alias("max"),
-    )

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.arrays import constant
+from flowsieve.functions.matrices import to_lists, to_matrix
 from flowsieve.operators.joins import salt_of, salted_join
 
 SHIFTS_SHOWN = 5
@@ -40,8 +43,6 @@ def with_largest_shifts(pairs: DataFrame, headers: Sequence[str]) -> DataFrame:
 
     The ranking happens inside each row. Ties go to the later feature.
     """
-    gaps = F.zip_with("original", "morphed", lambda old, new: F.abs(new.cast("double") - old.cast("double")))
-    ranked = F.sort_array(F.transform(gaps, lambda gap, at: F.struct(gap.alias("gap"), at.alias("at"))), False)
     names = constant(headers, "string")
     measures = constant([counter_measure(header) for header in headers], "string")
 
@@ -56,7 +57,14 @@ def with_largest_shifts(pairs: DataFrame, headers: Sequence[str]) -> DataFrame:
             F.when(index < MEASURES_SHOWN, measures[position]).alias("counter_measure"),
         )
 
-    return pairs.withColumn("shifts", F.transform(F.slice(ranked, 1, SHIFTS_SHOWN)["at"], describe))
+    positions = F.arrow_udf(_largest_gaps, "array<int>")("original", "morphed")
+    return pairs.withColumn("shifts", positions).withColumn("shifts", F.transform("shifts", describe))
+
+
+def _largest_gaps(original: pa.Array, morphed: pa.Array) -> pa.Array:
+    """Spark has no argsort, and sorting an array of (gap, position) structs is several times slower."""
+    ascending = np.argsort(np.abs(to_matrix(morphed) - to_matrix(original)), kind="stable")
+    return to_lists(np.flip(ascending, axis=1)[:, :SHIFTS_SHOWN].astype(np.int32))
 
 
 def measures_by_class(explained: DataFrame, headers: Sequence[str]) -> DataFrame:

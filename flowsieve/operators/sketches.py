@@ -1,0 +1,99 @@
+"""Exact moments and approximate quartiles of every feature, from mergeable summaries.
+
+A summary keeps a fixed number of equally spaced order statistics. Cutting values down to those moves any
+rank by at most 1 / (2 x ``POINTS``) of the rows, and that happens three times whatever the data's size:
+per chunk of rows, per group of chunks, and per feature (after Agarwal et al., Mergeable Summaries, 2012).
+This is several times faster than feeding ``percentile_approx`` one value at a time.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowsieve.functions.arrays import constant
+from flowsieve.functions.matrices import to_lists, to_matrix
+from flowsieve.operators.quantiles import QUARTILES
+
+POINTS = 2048
+
+_CHUNK_ROWS = 100_000
+_TASKS_PER_GROUP = 512
+_SCHEMA = (
+    "position bigint, task_group bigint, rows bigint, mean double, variance double, "
+    "low double, high double, points array<double>"
+)
+
+
+def approximate_summary(rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles per feature; ranks are off by under 0.1%."""
+    summaries = rows.select("features").mapInArrow(_summarise, _SCHEMA)
+    for keys in (["position", "task_group"], ["position"]):
+        summaries = summaries.groupBy(keys).applyInArrow(_merge, _SCHEMA)
+    count, varies = F.col("rows"), F.col("low") < F.col("high")
+    return summaries.select(
+        constant(feature_names, "string")[F.col("position")].alias("feature"),
+        count.alias("value_count"),
+        F.when(varies, F.col("mean")).otherwise(F.col("low")).alias("mean"),
+        F.sqrt(F.when(varies, F.col("variance")).otherwise(0.0) * F.try_divide(count, count - 1)).alias("std"),
+        F.col("low").alias("min"),
+        *[F.col("points")[int(share * POINTS)].alias(name) for name, share in QUARTILES.items()],
+        F.col("high").alias("max"),
+    )
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    task_group = TaskContext.get().partitionId() // _TASKS_PER_GROUP
+    for chunk in _chunks(batches):
+        values = to_matrix(chunk["features"]).T.copy()
+        values.sort()
+        width, count = values.shape
+        yield pa.record_batch(
+            {
+                "position": np.arange(width),
+                "task_group": np.full(width, task_group),
+                "rows": np.full(width, count),
+                "mean": values.mean(axis=1),
+                "variance": values.var(axis=1),
+                "low": values[:, 0],
+                "high": values[:, -1],
+                "points": to_lists(values[:, _ranks(count).astype(np.int64)]),
+            }
+        )
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _CHUNK_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if sum(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
+def _merge(summaries: pa.Table) -> pa.Table:
+    rows, means, variances = (summaries[name].to_numpy() for name in ("rows", "mean", "variance"))
+    mean = np.average(means, weights=rows)
+    points = to_matrix(summaries["points"]).ravel()
+    order = np.argsort(points, kind="stable")
+    rows_up_to = np.cumsum(np.repeat(rows / POINTS, POINTS)[order])
+    merged = {
+        "position": summaries["position"][0].as_py(),
+        "task_group": 0,
+        "rows": rows.sum(),
+        "mean": mean,
+        "variance": np.average(variances + np.square(means - mean), weights=rows),
+        "low": summaries["low"].to_numpy().min(),
+        "high": summaries["high"].to_numpy().max(),
+        "points": points[order[np.searchsorted(rows_up_to, _ranks(rows.sum()))]],
+    }
+    return pa.Table.from_pylist([merged])
+
+
+def _ranks(count: int) -> np.ndarray:
+    return (np.arange(POINTS) + 0.5) * count / POINTS

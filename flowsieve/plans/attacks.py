@@ -5,11 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.models.attacker import Attacker, FeedbackRound, feedback_log, play_rounds
-from flowsieve.models.network_training import ATTACKER_EPOCHS, train_attacker_pair
+from flowsieve.models.attacker import Attacker
+from flowsieve.models.attacker_networks import learn_attacker, train_network_attacker
+from flowsieve.models.feedback import FeedbackRound, feedback_log, play_rounds
 from flowsieve.models.saved import load_detectors
-from flowsieve.operators.census import Census
-from flowsieve.operators.ordering import number_by_group_then_id, number_by_id
+from flowsieve.operators.census import Census, Examples
+from flowsieve.operators.ordering import number_by_id, number_by_sorting
 from flowsieve.schema import BASELINE, TRAIN
 from flowsieve.settings import TrainOptions
 from flowsieve.sinks.outputs import Output, publish
@@ -24,36 +25,38 @@ def synthesize_attacks(
 
     Values lie from -1 to 1. Writes the model as ``attacker`` and the samples as ``synthetic_rows``.
     """
-    train = read_splits(spark, data_dir, TRAIN)
-    attacker = Attacker.learn(train)
-    count = Census.of(train).synthetic_rows(TRAIN, options.synthetic_ratio)
+    attacker = learn_attacker(read_splits(spark, data_dir, TRAIN), options)
     with publish(spark, output_dir) as output:
-        output.state(attacker.to_frame(spark), "attacker")
-        return output.table(attacker.sample(spark, count, options.seed, TRAIN), "synthetic_rows")
+        _write_attacker(output, attacker)
+        return output.table(_training_samples(spark, attacker, options), "synthetic_rows")
 
 
 def train_attacker_networks(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    options: TrainOptions = TrainOptions(epochs=ATTACKER_EPOCHS),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: TrainOptions = TrainOptions()
 ) -> DataFrame:
     """Train a class-conditional generator and discriminator against each other on the train attacks.
 
     Returns one row per epoch with both losses, the samples' distance from their class centroids, and the
     share of them that passed as real. Writes both networks, their classes, this log and a set of samples.
     """
-    train = read_splits(spark, data_dir, TRAIN)
-    networks, log = train_attacker_pair(train, options.epochs, options.seed)
-    count = Census.of(train).synthetic_rows(TRAIN, options.synthetic_ratio)
+    attacker, log = train_network_attacker(read_splits(spark, data_dir, TRAIN), options)
     with publish(spark, output_dir) as output:
-        for name, table in networks.to_frames(spark).items():
-            output.state(table, name)
+        _write_attacker(output, attacker)
         output.report(log, "attacker_history.csv", ["epoch"])
-        output.export(networks.sample(spark, count, options.seed), "synthetic_rows.parquet")
+        output.export(_training_samples(spark, attacker, options), "synthetic_rows.parquet")
     return log
 
 
+def _write_attacker(output: Output, attacker: Attacker) -> None:
+    for name, table in attacker.to_frames(output.spark).items():
+        output.state(table, name)
+
+
+def _training_samples(spark: SparkSession, attacker: Attacker, options: TrainOptions) -> DataFrame:
+    count = Examples(0, attacker.class_rows).synthetic_rows(options.synthetic_ratio)
+    return attacker.sample(spark, count, options.seed, TRAIN)
+
+
 def attacker_feedback_rounds(
     spark: SparkSession,
     data_dir: str,
@@ -68,7 +71,7 @@ def attacker_feedback_rounds(
     """
     rows = read_table(spark, data_dir, "training_rows")
     baseline = load_detectors(spark, model_dir or data_dir, BASELINE)[BASELINE]
-    attacker = Attacker.learn(rows.where(F.col("split_name") == TRAIN))
+    attacker = learn_attacker(rows.where(F.col("split_name") == TRAIN), options)
     played = play_rounds(spark, attacker, baseline.row, Census.of(rows), options)
     with publish(spark, output_dir) as output:
         return write_feedback(output, played).drop("label_binary")
@@ -77,7 +80,7 @@ def attacker_feedback_rounds(
 def write_feedback(output: Output, played: list[FeedbackRound]) -> DataFrame:
     """Store the log, the last attacker and the samples of feedback rounds; returns the stored samples."""
     output.report(feedback_log(output.spark, played), FEEDBACK_FILE, ["round_id"])
-    output.state(played[-1].attacker.to_frame(output.spark), "attacker")
+    _write_attacker(output, played[-1].attacker)
     samples = [
         one.samples.withColumns(
             {"detection_rate": F.lit(one.detection_rate), "stealth_weight": F.lit(one.attacker.stealth_weight)}
@@ -96,13 +99,12 @@ def augment_training_rows(
     origin, so that the chosen synthetic rows can be read alone.
     """
     train = read_splits(spark, data_dir, TRAIN)
-    census = Census.of(train)
+    examples = Census.of(train).rows[TRAIN]
     real = number_by_id(train, [], "row_id").withColumns({"origin": F.lit("real"), "source_id": F.col("row_id")})
-    samples = read_table(spark, data_dir, "synthetic_attacks").withColumn("lateness", -F.col("round_id"))
     synthetic = (
-        number_by_group_then_id(samples, "lateness", "sample_id")
-        .where(F.col("row_no") < census.synthetic_rows(TRAIN, options.synthetic_ratio))
-        .withColumn("row_no", F.col("row_no") + census.rows[TRAIN].total)
+        number_by_sorting(read_table(spark, data_dir, "synthetic_attacks"), F.desc("round_id"), "sample_id")
+        .where(F.col("row_no") < examples.synthetic_rows(options.synthetic_ratio))
+        .withColumn("row_no", F.col("row_no") + examples.total)
         .withColumns({"origin": F.lit("synthetic"), "source_id": F.col("sample_id"), "label_binary": F.lit(1)})
     )
     columns = ["origin", "source_id", "row_no", "label_id", "label_binary", "features"]

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.arrays import as_columns, constant
+from flowsieve.functions.arrays import as_columns, computed_once, constant
+from flowsieve.functions.cells import MISSING, NUMERIC, TEXT, cell_kinds
 from flowsieve.functions.numeric import or_zero
-from flowsieve.functions.text import is_number, split_cells, strip
+from flowsieve.functions.text import split_cells, strip
 from flowsieve.operators.cleaning import pack_features
+from flowsieve.operators.ordering import number_by_sorting
 from flowsieve.schema import FEATURE_COLUMNS, FEATURE_HEADERS, LABEL_HEADER
 from flowsieve.sinks.outputs import publish
 from flowsieve.sources.captures import capture_files, read_captures
 from flowsieve.sources.tables import read_table
+from flowsieve.storage import materialize
 
 
 def inventory_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,28 +48,21 @@ def find_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = capture_files(read_table(spark, data_dir, "capture_lines"))
     lines = files.data_lines().where((F.col("surplus") <= 0) & (F.col("line_text") != F.col("header_text")))
-    padded = F.concat("cells", F.array_repeat(F.lit(""), -F.col("surplus")))
-    cell = F.col("cell")
+    kinds = F.concat(cell_kinds(F.col("cells")), F.array_repeat(F.lit(MISSING), -F.col("surplus")))
+    tallies = {"numeric_cells": NUMERIC, "missing_cells": MISSING, "text_cells": TEXT}
     counts = (
-        lines.select("file_path", F.posexplode(padded).alias("cell_no", "cell"))
-        .withColumn("cell", strip(cell))
+        lines.select("file_path", computed_once(kinds).alias("kinds"))
+        .select("file_path", F.posexplode("kinds").alias("cell_no", "kind"))
         .groupBy("file_path", "cell_no")
-        .agg(
-            F.count("*").alias("cells"),
-            F.count_if(is_number(cell)).alias("numeric"),
-            F.count_if(cell.isin("", "NaN")).alias("missing"),
-        )
+        .agg(*[F.count_if(F.col("kind") == kind).alias(name) for name, kind in tallies.items()])
     )
     header_cells = F.posexplode(split_cells(F.col("header_text"))).alias("cell_no", "cell")
-    text_cells = or_zero(F.col("cells") - F.col("numeric") - F.col("missing"))
     return files.headers.select("file_path", header_cells).join(counts, ["file_path", "cell_no"], "left").select(
         "file_path",
         "cell_no",
-        strip(cell).alias("column_name"),
-        or_zero("numeric").alias("numeric_cells"),
-        or_zero("missing").alias("missing_cells"),
-        text_cells.alias("text_cells"),
-        ((text_cells == 0) & (strip(cell) != LABEL_HEADER)).alias("is_numeric"),
+        strip("cell").alias("column_name"),
+        *[or_zero(name).alias(name) for name in tallies],
+        ((or_zero("text_cells") == 0) & (strip("cell") != LABEL_HEADER)).alias("is_numeric"),
     )
 
 
@@ -82,3 +78,25 @@ def merge_capture_files(spark: SparkSession, data_dir: str, output_dir: str | No
         wide = rows.select("file_path", "line_no", *as_columns("features", FEATURE_COLUMNS), "label")
         merged = output.table(wide, "merged_captures")
     return pack_features(merged).select("file_path", "line_no", "features", "label")
+
+
+def load_capture_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the captures as a ``flows`` table, so that the output is a data folder for all flow jobs.
+
+    Flow ids follow the order of files and lines, and the result tells each flow's origin. Captures name no
+    host or start, and all flows count as received now. Overlong lines go to ``quarantine``.
+    """
+    rows, overlong = read_captures(read_table(spark, data_dir, "capture_lines"))
+    flows = number_by_sorting(materialize(rows), "file_path", "line_no").select(
+        F.col("row_no").alias("flow_id"),
+        F.lit(None).cast("bigint").alias("host_id"),
+        F.lit(None).cast("timestamp").alias("started_at"),
+        F.current_timestamp().alias("received_at"),
+        *as_columns("features", FEATURE_COLUMNS),
+        "label",
+        "file_path",
+        "line_no",
+    )
+    with publish(spark, output_dir) as output:
+        output.export(overlong, "quarantine.parquet")
+        return output.table(flows, "flows").select("flow_id", "file_path", "line_no", "label")

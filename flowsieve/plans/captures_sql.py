@@ -50,3 +50,8 @@ SELECT file_path, line_no, list_transform(wanted, lambda cell: {decimal("cell",
     coalesce(nullif({stripped("label_cell")}, ''), 'nan') AS label
 FROM picked
 """
+
+LOAD_CAPTURE_FLOWS = f"""
+SELECT row_number() OVER (ORDER BY file_path, line_no) - 1 AS flow_id, file_path, line_no, label
+FROM ({MERGE_CAPTURE_FILES})
+"""

@@ -4,7 +4,8 @@ CONFUSION_COUNTS = """
     usable AS (
         SELECT DISTINCT run_id, stage, eval_set, example_id, scored_at, label_binary AS actual,
             attack_probability AS p, (attack_probability >= 0.5)::INT AS predicted
-        FROM predictions WHERE label_binary IN (0, 1) AND attack_probability BETWEEN 0 AND 1
+        FROM predictions
+        WHERE label_binary IN (0, 1) AND attack_probability BETWEEN 0 AND 1 AND NOT isnan(attack_probability)
     ),
     counts AS (
         SELECT run_id, stage, eval_set,

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from flowsieve.frames import concurrently
 from flowsieve.functions.verdicts import sigmoid
-from flowsieve.models.attacker import Attacker, play_rounds
+from flowsieve.models.attacker import Attacker
+from flowsieve.models.attacker_networks import learn_attacker
 from flowsieve.models.detector_training import train_detector
 from flowsieve.models.detectors import Detector, detector_table
 from flowsieve.models.examples import example_logits, real_examples, synthetic_examples
+from flowsieve.models.feedback import play_rounds
 from flowsieve.models.saved import load_label_names, load_scaler
-from flowsieve.operators.census import Census
+from flowsieve.operators.census import Census, Examples
 from flowsieve.operators.evaluation import evaluate
 from flowsieve.operators.ordering import number_by_id
 from flowsieve.operators.windows import ends_window
@@ -73,7 +75,7 @@ class _Run:
         prepared = read_table(spark, prepared_dir, "training_rows")
         self.attacker, numbered, scaler, label_names = concurrently(
             spark,
-            lambda: Attacker.learn(prepared.where(F.col("split_name") == TRAIN)),
+            lambda: learn_attacker(prepared.where(F.col("split_name") == TRAIN), options),
             lambda: materialize(number_by_id(prepared, ["split_name"], "row_id"), ["split_name"]),
             lambda: load_scaler(spark, prepared_dir),
             lambda: load_label_names(spark, prepared_dir),
@@ -121,14 +123,14 @@ class _Run:
 
     def _attack(self, attacker: Attacker, split: str, per_attack: float) -> DataFrame:
         """Store synthetic rows and windows in proportion to a split's attacks, and return them as examples."""
-        census, length, series = self.census, self.options.window.length, f"{split}_adversarial"
-        row_count = census.synthetic_rows(split, per_attack)
-        orders = {
-            f"{series}_rows": (row_count, census.rows[split]),
-            f"{series}_window_steps": (length * census.synthetic_windows(split, per_attack), census.windows[split]),
-        }
-        rows, steps = (
-            self.output.table(attacker.sample(self.spark, count, self.options.seed, name, like.attack_classes), name)
-            for name, (count, like) in orders.items()
-        )
-        return synthetic_examples(series, rows, row_count, steps, length)
+        series, length = f"{split}_adversarial", self.options.window.length
+        rows, windows = self.census.rows[split], self.census.windows[split]
+
+        def stored(name: str, count: int, like: Examples) -> DataFrame:
+            samples = attacker.sample(self.spark, count, self.options.seed, name, like.attack_classes)
+            return self.output.table(samples, name)
+
+        row_count = rows.synthetic_rows(per_attack)
+        singles = stored(f"{series}_rows", row_count, rows)
+        steps = stored(f"{series}_window_steps", length * windows.synthetic_windows(per_attack), windows)
+        return synthetic_examples(series, singles, row_count, steps, length)

@@ -25,7 +25,7 @@ from flowsieve.schema import FEATURE_HEADERS, SPLITS, TRAIN, table_schema
 from flowsieve.settings import KEEP_ALL, MINMAX, SCALERS, STANDARD, UNDERSAMPLE, PrepareOptions
 from flowsieve.sinks.datasets import write_feature_names, write_splits
 from flowsieve.sinks.outputs import Output, StageResult, publish, run_once
-from flowsieve.sources.captures import read_captures
+from flowsieve.sources.captures import discover_features, read_captures
 from flowsieve.sources.tables import read_table, table_path
 from flowsieve.storage import materialize
 
@@ -75,7 +75,7 @@ def prepare_once(
 
 def prepare_captures(lines: DataFrame, output: Output, options: PrepareOptions) -> None:
     """Write the training set made from the lines of capture files."""
-    spark, headers = output.spark, options.feature_headers
+    spark, headers = output.spark, options.feature_headers or discover_features(lines)
     rows, overlong = read_captures(lines, headers)
     output.export(overlong, "quarantine.parquet")
     clean = output.table(clean_rows(rows, *_LINE_KEY), "clean_rows")

@@ -10,8 +10,9 @@ from flowsieve.frames import concurrently, local_frame
 from flowsieve.models.saved import load_scaler
 from flowsieve.operators.cleaning import clean_rows, complete_flows, count_repeats, labelled_flows, pack_features
 from flowsieve.operators.labels import clean_label, label_counts, largest_first, top_labels_and_rest
-from flowsieve.operators.quantiles import QUARTILES, approximate_summary, exact_quantiles
+from flowsieve.operators.quantiles import QUARTILES, exact_quantiles
 from flowsieve.operators.sampling import small_sample
+from flowsieve.operators.sketches import approximate_summary
 from flowsieve.operators.statistics import (
     CoMoments,
     Moments,

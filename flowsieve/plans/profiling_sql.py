@@ -45,7 +45,8 @@ FROM ranked GROUP BY 1, 2
 _WIDEST = f"""
     {FLOW_MOMENTS},
     levels AS (
-        SELECT *, (SELECT max(near.variance) FROM moments near WHERE near.variance <= own.variance * (1 + 1e-9)) AS level
+        SELECT *,
+            (SELECT max(near.variance) FROM moments near WHERE near.variance <= own.variance * (1 + 1e-9)) AS level
         FROM moments own WHERE n > 1
     ),
     widest AS (

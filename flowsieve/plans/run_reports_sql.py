@@ -71,7 +71,8 @@ counted AS (
     SELECT run_id, matrix_name, line_no - 1 AS actual_no, (place - 1)::INT AS predicted_no,
         CASE WHEN starts_with(matrix_name, 'baseline_') THEN 'baseline'
             WHEN starts_with(matrix_name, 'robust_') THEN 'robust' END AS stage,
-        cells[1] AS actual, header[place + 1] AS predicted, ({decimal("cells[place + 1]", "[0-9]+")})::BIGINT AS examples
+        cells[1] AS actual, header[place + 1] AS predicted,
+        ({decimal("cells[place + 1]", "[0-9]+")})::BIGINT AS examples
     FROM placed
 )
 SELECT *, examples / greatest(1, max(examples) OVER (PARTITION BY run_id, matrix_name, actual_no)) AS intensity

@@ -10,7 +10,7 @@ from flowsieve.operators.census import Census
 from flowsieve.operators.cleaning import complete_flows, drop_incomplete, pack_features
 from flowsieve.operators.labels import class_sizes
 from flowsieve.operators.neighbours import nearest_neighbours
-from flowsieve.operators.ordering import in_order, number_at_random, number_by_id
+from flowsieve.operators.ordering import number_by_id, shuffle_rows
 from flowsieve.operators.sampling import draw_labels, small_sample, undersampling
 from flowsieve.schema import SPLITS, TRAIN
 from flowsieve.settings import PLOT_SAMPLE_ROWS, SEED, TrainOptions
@@ -33,9 +33,8 @@ def sample_flows(spark: SparkSession, data_dir: str, size: int = PLOT_SAMPLE_ROW
 
 def shuffle_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Give every flow its place in a random order. Writes ``shuffled_flows`` in that order."""
-    numbered = number_at_random(read_table(spark, data_dir, "flows"), [], ["flow_id"], seed)
-    shuffled = publish_table(in_order(numbered, "row_no"), output_dir, "shuffled_flows")
-    return shuffled.select("flow_id", "row_no", "label")
+    shuffled = shuffle_rows(read_table(spark, data_dir, "flows"), ["flow_id"], seed)
+    return publish_table(shuffled, output_dir, "shuffled_flows").select("flow_id", "row_no", "label")
 
 
 def undersample_classes(
@@ -49,7 +48,7 @@ def undersample_classes(
     keys = materialize(flows.select("flow_id", "label"))
     sizes = class_sizes(keys, "label")
     drawn = materialize(undersampling(keys, ["flow_id"], "label", sizes, seed).winners(flows))
-    numbered = number_at_random(drawn, [], ["flow_id"], seed) if len(sizes) > 1 else number_by_id(drawn, [], "flow_id")
+    numbered = shuffle_rows(drawn, ["flow_id"], seed) if len(sizes) > 1 else number_by_id(drawn, [], "flow_id")
     class_rows = F.lit(min(sizes.values(), default=0)).cast("bigint").alias("class_rows")
     return publish_table(numbered, output_dir, "balanced_flows").select("row_no", "flow_id", "label", class_rows)
 
@@ -100,7 +99,7 @@ def resample_attack_labels(spark: SparkSession, data_dir: str, options: TrainOpt
 
     def draws(split: str) -> DataFrame:
         shares = census.rows[split].attack_classes or census.rows[TRAIN].attack_classes
-        count = census.synthetic_rows(split, options.synthetic_ratio if split == TRAIN else 1.0)
+        count = census.rows[split].synthetic_rows(options.synthetic_ratio if split == TRAIN else 1.0)
         return draw_labels(spark, shares, count, options.seed, split).select(F.lit(split).alias("split_name"), "*")
 
     return reduce(DataFrame.unionByName, map(draws, SPLITS))

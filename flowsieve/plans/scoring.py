@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
-from flowsieve.functions.arrays import computed_once
 from flowsieve.functions.numeric import or_zero, percent, softplus
 from flowsieve.functions.times import HOUR, period_start
 from flowsieve.functions.verdicts import is_flagged, predicted_label, shown, sigmoid, threat_level
@@ -29,10 +28,11 @@ def score_raw_flows(
     A flow is ``scorable`` if all of the model's features are finite. The robust detector gives the label.
     """
     scaler = load_scaler(spark, model_dir or data_dir)
-    detectors = load_detectors(spark, model_dir or data_dir, *STAGES)
-    chances = [detector.row.raw_flow_probability(scaler).alias(stage) for stage, detector in detectors.items()]
+    flows = read_table(spark, data_dir, "flows")
+    for stage, detector in load_detectors(spark, model_dir or data_dir, *STAGES).items():
+        flows = detector.row.score_flows(flows, scaler, stage)
     scorable = F.col(ROBUST).isNotNull()
-    scored = read_table(spark, data_dir, "flows").select("flow_id", *chances).select(
+    scored = flows.select(
         "flow_id",
         scorable.alias("scorable"),
         *[shown(stage).alias(f"{stage}_probability") for stage in STAGES],
@@ -44,12 +44,8 @@ def score_raw_flows(
 def hourly_threat_level(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rate each UTC hour from LOW to CRITICAL by the share of its flows that the robust detector flags."""
     scaler, detector = load_serving_model(spark, model_dir or data_dir)
-    scored = (
-        read_table(spark, data_dir, "flows")
-        .where(F.col("started_at").isNotNull())
-        .select("started_at", "host_id", computed_once(detector.row.raw_flow_probability(scaler)).alias("chance"))
-        .where(F.col("chance").isNotNull())
-    )
+    timed = read_table(spark, data_dir, "flows").where(F.col("started_at").isNotNull())
+    scored = detector.row.score_flows(timed, scaler, "chance").where(F.col("chance").isNotNull())
     flagged = is_flagged(F.col("chance"))
     return (
         scored.groupBy(period_start("started_at", HOUR).alias("hour_start"))

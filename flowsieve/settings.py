@@ -11,6 +11,7 @@ PLOT_SAMPLE_ROWS = 5000
 
 KEEP_ALL, UNDERSAMPLE, OVERSAMPLE = BALANCE_STRATEGIES = ("none", "undersample", "oversample")
 STANDARD, MINMAX = SCALERS = ("standard", "minmax")
+PROFILE, NETWORK = ATTACKERS = ("profile", "network")
 
 # Per-class and per-model tables are collected or broadcast only after a check against these sizes.
 MAX_CLASSES = 100_000
@@ -38,7 +39,7 @@ class PrepareOptions:
     """How captures become a training set.
 
     ``validation_size`` is a share of what the test cut leaves. With ``fit_on_train``, feature selection
-    and scaling see the train split only.
+    and scaling see the train split only. Without ``feature_headers``, every column but the label is one.
     """
 
     seed: int = SEED
@@ -54,21 +55,32 @@ class PrepareOptions:
     def __post_init__(self) -> None:
         if not (0 <= self.test_size <= 1 and 0 <= self.validation_size <= 1):
             raise ValueError("The test and validation sizes must lie from 0 to 1.")
-        for chosen, known in ((self.balance, BALANCE_STRATEGIES), (self.scaler, SCALERS)):
-            if chosen not in known:
-                raise ValueError(f"Unknown option {chosen!r}; choose one of {', '.join(known)}.")
+        _check_choice(self.balance, BALANCE_STRATEGIES)
+        _check_choice(self.scaler, SCALERS)
 
 
 @dataclass(frozen=True)
 class TrainOptions:
-    """How detectors and the attacker learn. ``synthetic_ratio`` is synthetic attacks per real attack."""
+    """How detectors and the attacker learn.
+
+    The ``profile`` attacker needs one pass over the data, the ``network`` attacker ``attacker_epochs``
+    more. ``synthetic_ratio`` is the number of synthetic attacks per real one.
+    """
 
     seed: int = SEED
     epochs: int = 18
+    attacker: str = PROFILE
+    attacker_epochs: int = 40
     feedback_rounds: int = 2
     synthetic_ratio: float = 0.75
     window: WindowShape = WindowShape()
 
     def __post_init__(self) -> None:
-        if self.epochs < 1 or self.feedback_rounds < 1:
+        if min(self.epochs, self.attacker_epochs, self.feedback_rounds) < 1:
             raise ValueError("There must be at least one epoch and one feedback round.")
+        _check_choice(self.attacker, ATTACKERS)
+
+
+def _check_choice(chosen: str, known: tuple[str, ...]) -> None:
+    if chosen not in known:
+        raise ValueError(f"Unknown option {chosen!r}; choose one of {', '.join(known)}.")

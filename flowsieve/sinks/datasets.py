@@ -71,10 +71,10 @@ def write_manifest(
         "attack_rows bigint": train.attacks,
         "attack_windows bigint": census.windows[TRAIN].attacks,
         "attack_weight double": train.attack_weight,
-        "synthetic_rows bigint": census.synthetic_rows(TRAIN, options.synthetic_ratio),
-        "synthetic_windows bigint": census.synthetic_windows(TRAIN, options.synthetic_ratio),
+        "synthetic_rows bigint": train.synthetic_rows(options.synthetic_ratio),
+        "synthetic_windows bigint": census.windows[TRAIN].synthetic_windows(options.synthetic_ratio),
     }
     manifest = local_frame(output.spark, [tuple(figures.values())], ", ".join(figures))
-    settings = {"ids_epochs": options.epochs, "feedback_rounds": options.feedback_rounds, "seed": options.seed}
+    settings = {"ids_epochs": options.epochs, "attacker": options.attacker, "seed": options.seed}
     output.export(manifest.withColumns({name: F.lit(value) for name, value in settings.items()}), MANIFEST_FILE)
     return manifest

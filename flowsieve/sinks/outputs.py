@@ -18,6 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from flowsieve import storage
+from flowsieve.frames import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ class Output:
         self, frame: DataFrame, file_name: str, order_by: Sequence[Column | str] = (), per: Sequence[str] = ()
     ) -> None:
         """Export a table with a row per feature, class or epoch as one ordered file, or one ``per`` key."""
-        gathered = frame.repartition(*per) if per else frame.repartition(1)
+        gathered = frame.repartition(shuffle_partitions(self.spark) if per else 1, *per)
         self.export(gathered.sortWithinPartitions(*per, *order_by) if order_by else gathered, file_name, per)
 
     def state(self, frame: DataFrame, name: str) -> None:

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.frames import collect_bounded
 from flowsieve.functions.arrays import computed_once
-from flowsieve.functions.text import strip, to_number
+from flowsieve.functions.cells import cell_at, numbers_at
+from flowsieve.functions.text import strip
 from flowsieve.schema import FEATURE_HEADERS, LABEL_HEADER, MISSING_LABEL
-from flowsieve.sources.csv_lines import CsvFiles, HeaderRule, wanted_cells
+from flowsieve.settings import MAX_MODEL_ROWS
+from flowsieve.sources.csv_lines import CsvFiles, HeaderRule
 
 CAPTURE_HEADERS = HeaderRule(stripped=True)
 
@@ -22,6 +25,14 @@ def capture_files(lines: DataFrame, feature_headers: Sequence[str] = FEATURE_HEA
     return files
 
 
+def discover_features(lines: DataFrame) -> tuple[str, ...]:
+    """Every column but the label that any capture file names, in order of first appearance."""
+    names = capture_files(lines, ()).headers.select("file_path", F.posexplode("names").alias("cell_no", "name"))
+    firsts = names.groupBy("name").agg(F.min(F.struct("file_path", "cell_no")).alias("first"))
+    found = sorted(collect_bounded(firsts, MAX_MODEL_ROWS, "columns"), key=lambda row: row["first"])
+    return tuple(row.name for row in found if row.name != LABEL_HEADER)
+
+
 def read_captures(
     lines: DataFrame, feature_headers: Sequence[str] = FEATURE_HEADERS
 ) -> tuple[DataFrame, DataFrame]:
@@ -31,11 +42,12 @@ def read_captures(
     if files.headers.where(label_position.isNotNull()).isEmpty():
         raise ValueError(f"No capture file has a {LABEL_HEADER} column.")
     data_lines = files.data_lines()
-    label = strip(F.get("cells", label_position))
+    cells = F.col("cells")
+    label = strip(cell_at(cells, label_position))
     rows = data_lines.where(F.col("surplus") <= 0).select(
         "file_path",
         "line_no",
-        computed_once(F.transform(F.slice(wanted_cells(), 1, len(feature_headers)), to_number)).alias("features"),
+        computed_once(numbers_at(cells, F.slice("positions", 1, len(feature_headers)))).alias("features"),
         F.when(label != "", label).otherwise(MISSING_LABEL).alias("label"),
     )
     return rows, data_lines.where(F.col("surplus") > 0).select("file_path", "line_no", "line_text")

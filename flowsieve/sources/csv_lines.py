@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.frames import spread
 from flowsieve.functions.arrays import bind, computed_once, constant
+from flowsieve.functions.cells import cell_count, separate_cells
 from flowsieve.functions.text import is_blank, number_repeats, split_cells, strip
 from flowsieve.operators.joins import look_up
 from flowsieve.operators.ordering import LINE_BLOCK_BITS
@@ -34,16 +35,15 @@ class HeaderRule:
 
     def positions(self, names: Column, wanted: Sequence[str]) -> Column:
         """The 0-based cell position of each wanted name; null where the header lacks it."""
+        searched = F.reverse(names) if self.last_repeat_wins else names
 
-        def locate(header: Column, name: Column) -> Column:
+        def locate(header: Column) -> Column:
+            places = F.transform(constant(wanted, "string"), lambda name: F.array_position(header, name).cast("int"))
             if self.last_repeat_wins:
-                position = F.size(header) - F.array_position(F.reverse(header), name)
-            else:
-                position = F.array_position(header, name) - 1
-            return F.when(F.array_contains(header, name), position.cast("int"))
+                return F.transform(places, lambda place: F.when(place > 0, F.size(header) - place))
+            return F.transform(places, lambda place: F.when(place > 0, place - 1))
 
-        wanted_names = constant(wanted, "string")
-        return bind(names, lambda header: F.transform(wanted_names, lambda name: locate(header, name)))
+        return bind(searched, locate)
 
 
 class CsvFiles:
@@ -78,7 +78,7 @@ class CsvFiles:
         self._header_bytes = header_bytes or 0
 
     def data_lines(self) -> DataFrame:
-        """Every data line with its file's header columns, its ``cells``, and their ``surplus``.
+        """Every data line with its file's header columns, its separated ``cells`` and their ``surplus``.
 
         ``surplus`` is the number of cells beyond the header's, negative for a short line.
         """
@@ -87,11 +87,6 @@ class CsvFiles:
         joined = look_up(lines, self.headers.drop("names"), ["file_path"], block, self._header_bytes)
         return (
             joined.where(F.col("line_no") > F.col("header_no"))
-            .withColumn("cells", computed_once(split_cells(F.col("line_text"))))
-            .withColumn("surplus", F.size("cells") - F.col("header_cells"))
+            .withColumn("cells", computed_once(separate_cells(F.col("line_text"))))
+            .withColumn("surplus", cell_count(F.col("cells")) - F.col("header_cells"))
         )
-
-
-def wanted_cells() -> Column:
-    """A data line's cell for each wanted name; null if the header or a short line lacks it."""
-    return F.transform("positions", lambda position: F.get("cells", position))

@@ -22,7 +22,7 @@ def read_line_folder(spark: SparkSession, folder: str, recursive: bool = True) -
         F.monotonically_increasing_id().alias("read_order"),
         F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("line_text"),
     )
-    numbered = number_rows(lines, ["file_path"], ["read_order"], F.col("split_start"), name="line_no")
+    numbered = number_rows(lines, ["file_path"], ["read_order"], F.col("split_start"), name="line_no", few_blocks=True)
     return materialize(numbered.select("file_path", "line_no", "line_text"))
 
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.cells import numbers_at
 from flowsieve.functions.numeric import or_zero
-from flowsieve.functions.text import to_decimal, to_number
-from flowsieve.sources.csv_lines import CsvFiles, HeaderRule, wanted_cells
+from flowsieve.sources.csv_lines import CsvFiles, HeaderRule
 
 
 def read_upload_folder(lines: DataFrame, feature_headers: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -21,7 +21,7 @@ def read_upload_folder(lines: DataFrame, feature_headers: Sequence[str]) -> tupl
     present = F.size(F.array_compact("positions"))
     rows = (
         data_lines.where(F.col("surplus") <= 0)
-        .withColumn("values", F.transform(wanted_cells(), to_number))
+        .withColumn("values", numbers_at(F.col("cells"), F.col("positions")))
         .select(
             "file_path",
             "line_no",
@@ -40,7 +40,7 @@ def read_picked_files(lines: DataFrame, feature_headers: Sequence[str]) -> DataF
     not the header's are skipped, and whatever is not a decimal becomes 0.
     """
     files = CsvFiles(lines, HeaderRule(stripped=True, last_repeat_wins=True), feature_headers)
-    features = zero_filled(F.transform(wanted_cells(), to_decimal))
+    features = zero_filled(numbers_at(F.col("cells"), F.col("positions"), infinities=False))
     whole_lines = files.data_lines().where(F.col("surplus") == 0)
     return whole_lines.select("file_path", "line_no", features.alias("features"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.arrays import computed_once, narrow
+from flowsieve.functions.arrays import narrow
 from flowsieve.functions.times import period_start
 from flowsieve.functions.verdicts import is_flagged, shown
 from flowsieve.models.saved import load_serving_model
@@ -73,13 +73,14 @@ def stream_alert_counts(
 
     def plan(flows: DataFrame) -> list[Sink]:
         is_late = F.unix_micros("received_at") - F.unix_micros("started_at") > ALLOWED_DELAY_SECONDS * 1_000_000
+        on_time = flows.where(~is_late & F.col("host_id").isNotNull())
         # A start that lies ahead of its arrival must not push the watermark past flows that are on time.
         # Such a flow is counted under the time it was seen, and added to its own window on reading.
-        scored = flows.where(~is_late & F.col("host_id").isNotNull()).select(
+        scored = detector.row.score_flows(on_time, scaler, "chance").select(
             "host_id",
             period_start("started_at", ALERT_WINDOW_SECONDS).alias("window_start"),
             F.least("started_at", "received_at").alias("seen_at"),
-            computed_once(detector.row.raw_flow_probability(scaler)).alias("chance"),
+            "chance",
         )
         windows = (
             scored.where(F.col("chance").isNotNull())

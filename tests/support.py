@@ -2,13 +2,22 @@
 
 import math
 import os
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from flowsieve.schema import TABLES
+from flowsieve.schema import TABLES, table_schema
+from flowsieve.sinks.batches import AppendTable
 
 
 def data_folder(name: str) -> str:
@@ -16,6 +25,71 @@ def data_folder(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
+def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
+    """Store rows in the layout of the table ``name`` as one Parquet file."""
+    schema = to_arrow_schema(DataType.fromDDL(table_schema(name)))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+
+
+def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Make ``folder`` a data folder with these tables."""
+    for name, rows in tables.items():
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+def stored(data_dir: str, name: str) -> pd.DataFrame:
+    """A table as it lies on disk, read without Spark."""
+    return pd.read_parquet(f"{data_dir}/{name}.parquet")
+
+
+def part_lines(folder: str | Path) -> list[list[str]]:
+    """The lines of each part file that Spark wrote into ``folder``, in name order."""
+    return [part.read_text().splitlines() for part in sorted(Path(folder).glob("part-*"))]
+
+
+def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of all (attack, benign) pairs that the attack wins, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1, None] - scores[None, labels == 0]).mean() + 1) / 2)
+
+
+def assert_proportional(rows: pd.DataFrame) -> None:
+    """Test is a fifth and validation a quarter of the rest, with every label's share kept within one row."""
+    for name, parts in (("test", 5), ("validation", 4)):
+        chosen = rows.split_name == name
+        assert chosen.sum() == math.ceil(len(rows) / parts)
+        deviation = chosen.groupby(rows.label).sum() - rows.label.value_counts() * chosen.mean()
+        assert deviation.abs().max() < 1
+        rows = rows[~chosen]
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting while the block runs."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def crash_on_write(patch: pytest.MonkeyPatch, table_name: str, after_writing: bool = False) -> None:
+    """Make the next batch of a table fail, before or just after it is stored."""
+    write = AppendTable.write
+
+    def crashing(table: AppendTable, rows: DataFrame, batch_id: int) -> DataFrame:
+        if not table.path.endswith(table_name):
+            return write(table, rows, batch_id)
+        if after_writing:
+            write(table, rows, batch_id)
+        raise RuntimeError("made-up crash")
+
+    patch.setattr(AppendTable, "write", crashing)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -23,7 +97,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for name in TABLES:
             if (path := Path(data_dir, f"{name}.parquet")).exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
