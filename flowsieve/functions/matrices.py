@@ -16,12 +16,12 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) ->
     return values.reshape(len(vectors), -1).astype(dtype, copy=False)
 
 
-def to_lists(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.ListArray:
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | None = None) -> pa.ListArray:
     """The rows of a matrix, or consecutive runs of the given ``lengths``, as an Arrow list column."""
     if lengths is None:
-        lengths = np.full(len(values), values.shape[1])
+        values, lengths = values.ravel(), np.full(len(values), values.shape[1])
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values.ravel())
+    return pa.ListArray.from_arrays(offsets, values)
 
 
 def map_vectors(vectors: Column | str, function: Callable[[np.ndarray], np.ndarray]) -> Column:

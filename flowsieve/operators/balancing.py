@@ -14,6 +14,9 @@ from flowsieve.operators.ordering import number_at_random
 from flowsieve.operators.sampling import sample_rows, tasks_for_new_rows
 from flowsieve.storage import materialize
 
+# In very large classes, this share of the partners is among the true five nearest; the others are close.
+NEIGHBOUR_RECALL = 0.97
+
 _LAPS_PER_CHUNK = 1024
 
 
@@ -87,7 +90,7 @@ def rebalance_binary(
 
 def _partners(members: DataFrame, group: str) -> DataFrame:
     """Per base row, its nearest neighbours' ids and vectors."""
-    neighbours = nearest_neighbours(members, group, wanted=F.col("_is_base"))
+    neighbours = nearest_neighbours(members, group, wanted=F.col("_is_base"), recall=NEIGHBOUR_RECALL)
     # An equal neighbour's vector is fetched from the base itself: all copies name the same few neighbours.
     holder = F.when(F.col("distance") == 0, F.col("row_id")).otherwise(F.col("neighbour_row_id"))
     vectors = members.select(F.col("row_id").alias("holder"), "features")

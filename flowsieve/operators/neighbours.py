@@ -1,4 +1,4 @@
-"""Exact nearest neighbours within each class, as a pivot-partitioned join (Lu et al., VLDB 2012).
+"""Nearest neighbours within each class, as a pivot-partitioned join (Lu et al., VLDB 2012).
 
 1. Of equal vectors only the lowest few ids can be anyone's neighbour; the others sit the search out.
 2. Each class is divided into cells around sampled pivots, and overfull cells into tiles.
@@ -9,32 +9,32 @@ Pivots decide only how much work is saved, never the result. A task holds at mos
 candidates and one lane of visitors, whatever the size of the class.
 """
 
-import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.frames import collect_bounded, local_frame
+from flowsieve.frames import collect_bounded, shuffle_partitions
 from flowsieve.functions.arrays import constant
-from flowsieve.functions.draws import below, uniform
-from flowsieve.functions.matrices import to_lists, to_matrix
+from flowsieve.functions.distances import Finds, closest
+from flowsieve.functions.draws import below
+from flowsieve.functions.matrices import to_matrix
 from flowsieve.operators.joins import look_up, salt_of
+from flowsieve.operators.pivots import Cells
 from flowsieve.settings import MAX_CLASSES, SEED
 from flowsieve.storage import materialize
 
 NEIGHBOURS = 5
 TILE_ROWS = 32_768
 
-_PIVOT_BUDGET = 10_000
-_DISTANCES_AT_ONCE = 1 << 19
-# Covers the rounding error of distances taken from a matrix product, relative to the squared norms.
-_SLACK = 1e-10
-_VISITOR_SCHEMA = "row_id bigint, group bigint, features array<float>, radius double, reach array<int>"
-_FIND_SCHEMA = "row_id bigint, group bigint, neighbour_row_id bigint, distance double"
+_PILOT_ROWS = 2000
+_VISITOR_SCHEMA = (
+    "row_id bigint, group bigint, features array<float>, "
+    "radius double, visits array<struct<cell: bigint, depth: double>>"
+)
+_FIND_SCHEMA = "row_id bigint, group bigint, depth double, neighbour_row_id bigint, distance double"
 
 
 def nearest_neighbours(
@@ -42,97 +42,118 @@ def nearest_neighbours(
     group: str,
     count: int = NEIGHBOURS,
     wanted: Column | None = None,
+    recall: float = 1.0,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """(row_id, neighbour_rank, group, neighbour_row_id, distance) for the ``wanted`` rows, by default all.
 
     Candidates are the other rows with the same integer ``group``; ties go to the lower ``row_id``.
+
+    The result is exact unless ``recall`` is below 1. Then an exact search for some pilot rows shows, per
+    group larger than a tile, how deep rows must go to find that share of their neighbours. Most cells
+    within a radius only graze it, so leaving those out saves most of the work.
     """
-    is_wanted = F.lit(True) if wanted is None else wanted
-    points = rows.select("row_id", F.col(group).cast("bigint").alias("group"), "features", is_wanted.alias("wanted"))
-    cells = Cells.around_sample(points)
-    placed = materialize(_lowest_copies(points, count + 1).withColumn("cell", cells.home()))
-    crowded = F.size("copy_ids") > count
-    census = placed.groupBy("cell").agg(F.count("*"), F.count_if("wanted"), F.count_if(crowded))
-    sizes = np.zeros((3, cells.total), np.int64)
-    for cell, *counts in collect_bounded(census, cells.total, "cells"):
-        sizes[:, cell] = counts
-
-    finds = _search(placed.drop("copy_ids"), cells, sizes[0], sizes[1], count, tile_rows)
-    rank = F.row_number().over(Window.partitionBy("row_id").orderBy("distance", "neighbour_row_id"))
-    ranked = finds.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= count)
-    if sizes[2].any():
-        ranked = ranked.unionByName(_surplus_copies(points, placed.where(crowded), count))
+    points = rows.select(
+        "row_id",
+        F.col(group).cast("bigint").alias("group"),
+        "features",
+        (F.lit(True) if wanted is None else wanted).alias("wanted"),
+    )
+    search = _Search(points, count, tile_rows)
+    found = search.ranked(search.depths_for(recall) if recall < 1 else {})
+    if search.crowded_vectors:
+        found = found.unionByName(_surplus_copies(points, search.placed, count), allowMissingColumns=True)
     kind = rows.schema[group].dataType
-    return ranked.select(
+    return found.select(
         "row_id", "neighbour_rank", F.col("group").cast(kind).alias(group), "neighbour_row_id", "distance"
     )
 
 
-@dataclass(frozen=True)
-class Cells:
-    """The cells of every group, numbered consecutively. A group without pivots is a single cell."""
-
-    numbers: Mapping[int, range]
-    pivots: Mapping[int, np.ndarray]
-
-    @classmethod
-    def around_sample(cls, points: DataFrame) -> "Cells":
-        """Sample about sqrt(n) / 8 pivots from a group of n rows, within an overall budget."""
-        sizes = dict(collect_bounded(points.groupBy("group").count(), MAX_CLASSES, "classes"))
-        per_root = min(1 / 8, _PIVOT_BUDGET / max(1.0, sum(map(math.sqrt, sizes.values()))))
-        chances = [(group, per_root / math.sqrt(size)) for group, size in sizes.items()]
-        rates = local_frame(points.sparkSession, chances, "group bigint, chance double")
-        sample = points.join(F.broadcast(rates), "group").where(uniform(SEED, "pivot", "row_id") < F.col("chance"))
-        vectors: dict[int, list] = {}
-        for group, features in collect_bounded(sample.select("group", "features"), 2 * _PIVOT_BUDGET, "pivots"):
-            vectors.setdefault(group, []).append(features)
-        pivots = {group: np.unique(np.array(found), axis=0) for group, found in vectors.items()}
-        numbers, first = {}, 0
-        for group in sorted(sizes):
-            numbers[group] = range(first, first + (len(pivots[group]) if group in pivots else 1))
-            first = numbers[group].stop
-        return cls(numbers, pivots)
-
-    @property
-    def total(self) -> int:
-        """The number of cells in all groups."""
-        return sum(map(len, self.numbers.values()))
-
-    def home(self) -> Column:
-        """The cell of the pivot nearest to a row."""
-
-        @F.arrow_udf("int")
-        def nearest_pivot(groups: pa.Array, features: pa.Array) -> pa.Array:
-            group_of, vectors = groups.to_numpy(), to_matrix(features)
-            homes = np.zeros(len(vectors), np.int32)
-            for group in np.unique(group_of):
-                members = np.flatnonzero(group_of == group)
-                homes[members] = self.numbers[group].start
-                if group in self.pivots:
-                    for part in _parts(members, len(self.pivots[group])):
-                        homes[part] += _squared_distances(vectors[part], self.pivots[group]).argmin(axis=1)
-            return pa.array(homes)
-
-        return nearest_pivot("group", "features")
-
-    def within_reach(self, group: int, home: int, vectors: np.ndarray, radius: np.ndarray) -> pa.ListArray:
-        """For rows of the cell ``home``, the cells that may hold a point within each row's ``radius``.
-
-        Every point of another cell lies beyond the plane halfway between its pivot and the home pivot.
-        """
-        first = self.numbers[group].start
-        pivots = self.pivots.get(group, vectors[:1])
-        gaps = np.linalg.norm(pivots - pivots[home - first], axis=1)
-        reached = []
-        for part in _parts(np.arange(len(vectors)), len(pivots)):
-            squared = _squared_distances(vectors[part], pivots)
-            beyond_home = squared - squared[:, [home - first]]
-            slack = _SLACK * (squared + (np.square(vectors[part]).sum(axis=1) + radius[part] ** 2)[:, None])
-            with np.errstate(invalid="ignore"):
-                reach = ~(beyond_home - slack > 2 * gaps * radius[part, None])
-            reached.append(to_lists((first + reach.nonzero()[1]).astype(np.int32), reach.sum(axis=1)))
-        return pa.concat_arrays(reached)
+class _Search:
+    """The points in their cells, stored once and then searched."""
+
+    def __init__(self, points: DataFrame, count: int, tile_rows: int) -> None:
+        self.count, self.tile_rows = count, tile_rows
+        self.cells = cells = Cells.around_sample(points)
+        self.placed = materialize(_lowest_copies(points, count + 1).withColumn("cell", cells.home()))
+        tallies = [F.count("*"), F.count_if("wanted"), F.count_if(F.size("copy_ids") > count)]
+        census = np.zeros((len(tallies), cells.total), np.int64)
+        for cell, *counts in collect_bounded(self.placed.groupBy("cell").agg(*tallies), cells.total, "cells"):
+            census[:, cell] = counts
+        self.cell_rows, self.crowded_vectors = census[0], census[2].sum()
+        self.group_rows, self.group_seekers = map(cells.group_totals, census[:2])
+
+    def ranked(self, max_depths: Mapping[int, float]) -> DataFrame:
+        """The neighbours of the wanted rows. A group without a maximal depth is searched in full."""
+        return self._search(self.placed, self.group_seekers, max_depths)
+
+    def depths_for(self, recall: float) -> dict[int, float]:
+        """For each large group, the depth within which that share of its pilot rows' neighbours lies."""
+        pilots = np.where(self.group_rows > self.tile_rows, np.minimum(self.group_rows, _PILOT_ROWS), 0)
+        if not pilots.any():
+            return {}
+        is_pilot = below(_of_cell(self.group_rows), SEED, "pilot", "row_id") < _of_cell(pilots)
+        exact = self._search(self.placed.withColumn("wanted", is_pilot), pilots, {})
+        return dict(collect_bounded(exact.groupBy("group").agg(F.percentile("depth", recall)), MAX_CLASSES, "classes"))
+
+    def _search(self, placed: DataFrame, group_seekers: np.ndarray, max_depths: Mapping[int, float]) -> DataFrame:
+        cells, count = self.cells, self.count
+        tiles, lanes = self.cell_rows // self.tile_rows + 1, group_seekers // self.tile_rows + 1
+
+        def plan_visits(tile: pa.Table) -> pa.Table:
+            seekers = tile.filter(tile["wanted"]).select(["row_id", "group", "features"])
+            if not seekers.num_rows:
+                return pa.table({})
+            radius = np.full(seekers.num_rows, np.inf)
+            finds = _closest(seekers, tile, count, radius)
+            last = finds.rank == count - 1
+            radius[finds.seeker[last]] = finds.distance[last]
+            group, home = tile["group"][0].as_py(), tile["cell"][0].as_py()
+            visits = cells.within_reach(group, home, to_matrix(seekers["features"]), radius, max_depths.get(group, 1))
+            return seekers.append_column("radius", pa.array(radius)).append_column("visits", visits)
+
+        def visit(visitors: pa.Table, tile: pa.Table) -> pa.Table:
+            if not (visitors.num_rows and tile.num_rows):
+                return pa.table({})
+            finds = _closest(visitors, tile, count, visitors["radius"].to_numpy())
+            return (
+                visitors.select(["row_id", "group", "depth"])
+                .take(finds.seeker)
+                .append_column("neighbour_row_id", tile["row_id"].take(finds.point))
+                .append_column("distance", pa.array(finds.distance))
+            )
+
+        # The work per row is heavy, so the number of tasks follows the tiles and not the shuffled bytes.
+        partitions = shuffle_partitions(placed.sparkSession)
+        tiled = placed.drop("copy_ids").withColumn("tile", below(_of_cell(tiles), SEED, "tile", "row_id"))
+        visitors = (
+            tiled.repartition(int(np.clip(tiles.sum(), 1, partitions)), "cell", "tile")
+            .groupBy("cell", "tile")
+            .applyInArrow(plan_visits, _VISITOR_SCHEMA)
+            .select("row_id", "group", "features", "radius", F.inline("visits"))
+            .withColumn("tile", _each_of(tiles))
+            .withColumn("lane", below(_of_cell(lanes), SEED, "lane", "row_id"))
+        )
+        hosts = tiled.select("row_id", "features", "cell", "tile", _each_of(lanes).alias("lane"))
+        meeting = ["cell", "tile", "lane"]
+        tasks = int(np.clip((tiles * lanes).sum(), 1, partitions * (2 * lanes.max(initial=1) - 1)))
+        visitors, hosts = (side.repartition(tasks, *meeting).groupBy(*meeting) for side in (visitors, hosts))
+        rank = F.row_number().over(Window.partitionBy("row_id").orderBy("distance", "neighbour_row_id"))
+        finds = visitors.cogroup(hosts).applyInArrow(visit, _FIND_SCHEMA)
+        return finds.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= count)
+
+
+def _of_cell(values: np.ndarray) -> Column:
+    return constant(values, "bigint")[F.col("cell")]
+
+
+def _each_of(counts: np.ndarray) -> Column:
+    return F.explode(F.sequence(F.lit(0), _of_cell(counts) - 1))
+
+
+def _closest(seekers: pa.Table, tile: pa.Table, count: int, radius: np.ndarray) -> Finds:
+    vectors, points = ((to_matrix(table["features"]), table["row_id"].to_numpy()) for table in (seekers, tile))
+    return closest(*vectors, *points, count, radius)
 
 
 def _lowest_copies(points: DataFrame, kept: int) -> DataFrame:
@@ -140,14 +161,15 @@ def _lowest_copies(points: DataFrame, kept: int) -> DataFrame:
 
     Spark applies such a rank limit before the shuffle too, so a very frequent vector stays harmless.
     """
-    copies = Window.partitionBy("group", "features").orderBy("row_id")
-    lowest = points.withColumn("copy_no", F.row_number().over(copies)).where(F.col("copy_no") <= kept)
-    return lowest.withColumn("copy_ids", F.collect_list("row_id").over(copies)).drop("copy_no")
+    copies = Window.partitionBy("hash", "group", "features").orderBy("row_id")
+    ranked = points.withColumn("hash", F.xxhash64("features")).withColumn("copy_no", F.row_number().over(copies))
+    lowest = ranked.where(F.col("copy_no") <= kept)
+    return lowest.withColumn("copy_ids", F.collect_list("row_id").over(copies)).drop("hash", "copy_no")
 
 
-def _surplus_copies(points: DataFrame, crowded: DataFrame, count: int) -> DataFrame:
+def _surplus_copies(points: DataFrame, placed: DataFrame, count: int) -> DataFrame:
     """The neighbours of the copies that sat the search out: the lowest ids of their own vector."""
-    lowest = crowded.select("group", "features", "copy_ids")
+    lowest = placed.where(F.size("copy_ids") > count).select("group", "features", "copy_ids")
     size = lowest.agg(F.sum(4 * F.size("features") + 8 * count + 100)).first()[0]
     copies = look_up(points.where("wanted"), lowest, ["group", "features"], salt_of("row_id"), size)
     return (
@@ -156,92 +178,3 @@ def _surplus_copies(points: DataFrame, crowded: DataFrame, count: int) -> DataFr
         .withColumns({"neighbour_rank": F.col("index") + 1, "distance": F.lit(0.0)})
         .drop("index")
     )
-
-
-def _search(
-    placed: DataFrame, cells: Cells, cell_rows: np.ndarray, cell_wanted: np.ndarray, count: int, tile_rows: int
-) -> DataFrame:
-    """(row_id, group, neighbour_row_id, distance): the best finds of each wanted row in each tile."""
-    lanes = np.ones(cells.total, np.int64)
-    for numbers in cells.numbers.values():
-        lanes[numbers] = cell_wanted[numbers].sum() // tile_rows + 1
-    tiles = cell_rows // tile_rows + 1
-    tile_count, lane_count = (constant(values, "bigint")[F.col("cell")] for values in (tiles, lanes))
-    tiled = placed.withColumn("tile", below(tile_count, SEED, "tile", "row_id"))
-
-    def plan_visits(tile: pa.Table) -> pa.Table:
-        seekers = tile.filter(tile["wanted"]).select(["row_id", "group", "features"])
-        radius = np.full(seekers.num_rows, np.inf)
-        reach = pa.array([], pa.list_(pa.int32()))
-        if seekers.num_rows:
-            seeker, _, distance, rank = _closest(seekers, tile, count, radius)
-            radius[seeker[rank == count - 1]] = distance[rank == count - 1]
-            group, home = tile["group"][0].as_py(), tile["cell"][0].as_py()
-            reach = cells.within_reach(group, home, to_matrix(seekers["features"]), radius)
-        return seekers.append_column("radius", pa.array(radius)).append_column("reach", reach)
-
-    def visit(visitors: pa.Table, tile: pa.Table) -> pa.Table:
-        visitor, found, distance, _ = _closest(visitors, tile, count, visitors["radius"].to_numpy())
-        finds = visitors.select(["row_id", "group"]).take(visitor)
-        return finds.append_column("neighbour_row_id", tile["row_id"].take(found)).append_column(
-            "distance", pa.array(distance)
-        )
-
-    # The work per row is heavy, so the task count follows the tiles and not the shuffled bytes.
-    slots = placed.sparkSession.sparkContext.defaultParallelism
-    meeting = ["cell", "tile", "lane"]
-    meeting_tasks = max(1, min(int((tiles * lanes).sum()), slots * int(lanes.max(initial=1))))
-    visitors = (
-        tiled.repartition(max(1, min(int(tiles.sum()), slots)), "cell", "tile")
-        .groupBy("cell", "tile")
-        .applyInArrow(plan_visits, _VISITOR_SCHEMA)
-        .withColumn("cell", F.explode("reach"))
-        .drop("reach")
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
-        .withColumn("lane", below(lane_count, SEED, "lane", "row_id"))
-    )
-    every_lane = F.explode(F.sequence(F.lit(0), lane_count - 1))
-    hosts = tiled.select("row_id", "features", "cell", "tile", every_lane.alias("lane"))
-    visitors, hosts = (side.repartition(meeting_tasks, *meeting).groupBy(*meeting) for side in (visitors, hosts))
-    return visitors.cogroup(hosts).applyInArrow(visit, _FIND_SCHEMA)
-
-
-def _closest(seekers: pa.Table, tile: pa.Table, count: int, radius: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(seeker index, tile index, distance, rank) of each seeker's nearest other rows within its radius.
-
-    A matrix product draws up a generous shortlist; only that is then measured exactly.
-    """
-    none = np.empty(0, np.int64)
-    if not seekers.num_rows or not tile.num_rows:
-        return none, none, np.empty(0), none
-    vectors, points = to_matrix(seekers["features"]), to_matrix(tile["features"])
-    seeker_ids, point_ids = seekers["row_id"].to_numpy(), tile["row_id"].to_numpy()
-    results = []
-    for part in _parts(np.arange(len(vectors)), len(points)):
-        squared = _squared_distances(vectors[part], points)
-        norms, limit = np.square(vectors[part]).sum(axis=1), radius[part] ** 2
-        loose = np.count_nonzero(squared <= limit[:, None], axis=1) > 4 * count
-        if loose.any():
-            limit[loose] = np.partition(squared[loose], count, axis=1)[:, count]
-        row, point = np.nonzero(squared <= (limit + _SLACK * (limit + norms))[:, None])
-        others = seeker_ids[part[row]] != point_ids[point]
-        seeker, point = part[row[others]], point[others]
-        distance = np.linalg.norm(vectors[seeker] - points[point], axis=1)
-        order = np.lexsort((point_ids[point], distance, seeker))
-        rank = np.arange(len(seeker)) - np.searchsorted(seeker, seeker)
-        best = order[rank < count]
-        results.append((seeker[best], point[best], distance[best], rank[rank < count]))
-    return tuple(map(np.concatenate, zip(*results, strict=True)))
-
-
-def _squared_distances(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
-    squared = (-2 * vectors) @ points.T
-    squared += np.einsum("ij,ij->i", points, points)
-    squared += np.einsum("ij,ij->i", vectors, vectors)[:, None]
-    return squared
-
-
-def _parts(indexes: np.ndarray, partners: int) -> Iterator[np.ndarray]:
-    """``indexes`` in pieces whose distances to ``partners`` points fit a small matrix."""
-    size = max(64, _DISTANCES_AT_ONCE // partners)
-    return (indexes[start : start + size] for start in range(0, len(indexes), size))

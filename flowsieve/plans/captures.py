@@ -11,7 +11,7 @@ from flowsieve.operators.cleaning import pack_features
 from flowsieve.operators.ordering import number_by_sorting
 from flowsieve.schema import FEATURE_COLUMNS, FEATURE_HEADERS, LABEL_HEADER
 from flowsieve.sinks.outputs import publish
-from flowsieve.sources.captures import capture_files, read_captures
+from flowsieve.sources.captures import capture_files, read_captures, require_files
 from flowsieve.sources.tables import read_table
 from flowsieve.storage import materialize
 
@@ -22,7 +22,7 @@ def inventory_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per CSV file: its line counts, the lines with too few or too many cells, the features that
     its header lacks and the columns that loading would ignore.
     """
-    files = capture_files(read_table(spark, data_dir, "capture_lines"))
+    files = require_files(capture_files(read_table(spark, data_dir, "capture_lines")))
     shapes = files.data_lines().groupBy("file_path").agg(
         F.count("*").alias("data_lines"),
         F.count_if(F.col("surplus") < 0).alias("short_lines"),

@@ -19,7 +19,11 @@ CAPTURE_HEADERS = HeaderRule(stripped=True)
 def capture_files(lines: DataFrame, feature_headers: Sequence[str] = FEATURE_HEADERS) -> CsvFiles:
     """The files ending in ``.csv``, in any case. Their wanted names are the features, then the label."""
     csv_lines = lines.where(F.lower("file_path").endswith(".csv"))
-    files = CsvFiles(csv_lines, CAPTURE_HEADERS, [*feature_headers, LABEL_HEADER])
+    return CsvFiles(csv_lines, CAPTURE_HEADERS, [*feature_headers, LABEL_HEADER])
+
+
+def require_files(files: CsvFiles) -> CsvFiles:
+    """``files``, unless there are none, which nearly always means a wrong folder."""
     if not files.file_count:
         raise ValueError("The captures hold no CSV file.")
     return files
@@ -37,7 +41,7 @@ def read_captures(
     lines: DataFrame, feature_headers: Sequence[str] = FEATURE_HEADERS
 ) -> tuple[DataFrame, DataFrame]:
     """The merged rows (file_path, line_no, features, label), and the lines with surplus cells."""
-    files = capture_files(lines, feature_headers)
+    files = require_files(capture_files(lines, feature_headers))
     label_position = F.element_at("positions", -1)
     if files.headers.where(label_position.isNotNull()).isEmpty():
         raise ValueError(f"No capture file has a {LABEL_HEADER} column.")

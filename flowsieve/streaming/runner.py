@@ -10,11 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsieve.schema import table_schema
+from flowsieve.session import default_settings
 from flowsieve.sinks.batches import AppendTable, UpsertTable
 from flowsieve.sources.tables import read_table
 from flowsieve.storage import fresh_path
 
 _POLL_SECONDS = 1
+_QUERY_SETTINGS = {
+    # The streams remember every key they have passed on; RocksDB keeps that state off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so a batch without new files has nothing to store.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -87,7 +97,8 @@ class Stream:
         try:
             for sink in sinks:
                 writer = sink.rows.writeStream.outputMode(sink.mode).foreachBatch(sink.take)
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{sink.table.path}.checkpoint"))
+                with default_settings(self.spark, _QUERY_SETTINGS):
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{sink.table.path}.checkpoint"))
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

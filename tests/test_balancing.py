@@ -38,6 +38,17 @@ def test_neighbours_match_brute_force(spark, tile_rows):
     assert_same_rows(found, local_frame(spark, expected, found.schema))
 
 
+def test_a_calibrated_search_reaches_its_recall(spark):
+    vectors = np.random.default_rng(3).normal(size=(12_000, 12))
+    rows = local_frame(spark, enumerate(vectors), "row_id long, features array<float>").withColumn("kind", F.lit(0))
+    exact, quick = (
+        set(nearest_neighbours(rows, "kind", recall=recall, tile_rows=5000).select("row_id", "distance").collect())
+        for recall in (1.0, 0.95)
+    )
+    assert len(quick) == len(exact) == 5 * len(vectors)
+    assert 0.93 < len(quick & exact) / len(exact) < 0.97
+
+
 def assert_interpolated(synthetic: pd.DataFrame, base_column: str, real: pd.DataFrame) -> None:
     """Every row lies between its base and one of that base's five nearest rows in ``real``."""
     vectors = real.set_index("row_id").features.map(lambda vector: vector.astype(float))
