@@ -6,7 +6,7 @@ for the JVM to compile, however many features there are.
 
 import json
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column
@@ -19,6 +19,11 @@ def constant(values: Iterable | np.ndarray, element_type: str = "double") -> Col
     return F.from_json(F.lit(json.dumps(items)), f"array<{element_type}>")
 
 
+def constant_map(entries: Mapping, key_type: str, value_type: str) -> Column:
+    """A map literal, for looking up a value per class without a join."""
+    return F.map_from_arrays(constant(entries, key_type), constant(entries.values(), value_type))
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``use`` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
@@ -48,7 +53,7 @@ def dot(vector: Column | str, weights: np.ndarray) -> Column:
 
 def as_columns(vector: str, names: Sequence[str]) -> list[Column]:
     """One named column per element of the array column ``vector``."""
-    return [F.expr(f"{vector}[{position}] AS {quoted(name)}") for position, name in enumerate(names)]
+    return [F.expr(f"get({vector}, {position}) AS {quoted(name)}") for position, name in enumerate(names)]
 
 
 def quoted(name: str) -> str:

@@ -31,8 +31,8 @@ def interpolate_rows(
     """
     orders = [(key, sizes[key], target - sizes[key]) for key, target in targets.items() if target > sizes[key]]
     plan = local_frame(rows.sparkSession, orders, f"{group} bigint, _size bigint, _needed bigint")
-    members = number_at_random(rows.join(F.broadcast(plan), group), [group], ["row_id"], seed, "_turn")
-    members = materialize(members.withColumn("_is_base", F.col("_turn") < F.col("_needed")))
+    shuffled = number_at_random(rows.join(F.broadcast(plan), group), [group], ["row_id"], seed)
+    members = materialize(shuffled.withColumns({"_turn": F.col("row_no"), "_is_base": F.expr("row_no < _needed")}))
 
     itself = F.array(F.struct("row_id", "features"))
     last_lap = F.expr("(_needed - _turn - 1) div _size")

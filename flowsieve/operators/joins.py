@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 64 << 20
 _SALTS = 1024
 
 

@@ -2,7 +2,7 @@
 
 ``row_number()`` alone sorts a whole group in one task. Here a group is cut into blocks that follow the
 order, such as ranges of ids. Rows are numbered within their block and shifted by the size of the blocks
-before it, so only the block counts ever come together.
+before it, so only the block counts ever come together. Every function adds the column ``row_no``, from 0.
 """
 
 import math
@@ -18,77 +18,57 @@ from flowsieve.functions.draws import draw, uniform
 from flowsieve.functions.numeric import or_zero
 from flowsieve.storage import materialize
 
-ID_BLOCK_BITS = 16
 LINE_BLOCK_BITS = 12
-_TIME_BLOCK_BITS = 24
-_RUN_BITS = 24
-
-
-def number_rows(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column,
-    name: str = "row_no",
-    weight: Column | None = None,
-    few_blocks: bool = False,
-) -> DataFrame:
-    """Number the rows of each group from 0 by ``order``.
 
-    ``block`` is an integer that never decreases along the order; like the ``by`` columns it is never
-    null. A row of ``weight`` w stands for w rows and gets the last of their numbers. Unless a group is
-    known to have ``few_blocks``, its blocks are summed in runs, so that no task gets all of them.
-    """
-    keys = [*by, "_block"]
-    # Told that blocks are never null, Spark adds no filters of its own and counts them only once.
-    blocked = rows.withColumn("_block", or_zero(block))
-    counts = blocked.groupBy(*keys).agg((F.count("*") if weight is None else F.sum(weight)).alias("_rows"))
-    offsets = with_rows_before(counts, by, "_block") if few_blocks else _offsets_in_runs(counts, by)
-    in_block = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = (F.row_number() if weight is None else F.sum(weight)).over(in_block)
-    number = F.col("_before") + F.col("_so_far") - 1
-    return (
-        blocked.withColumn("_so_far", so_far)
-        .join(offsets.select(*keys, "_before"), keys)
-        .select(*[column for column in rows.columns if column != name], number.alias(name))
-    )
+_ID_BLOCK_BITS = 16
+_RUN_BITS = 24
 
 
-def number_by_id(rows: DataFrame, by: Sequence[str], id_column: str, name: str = "row_no") -> DataFrame:
+def number_by_id(rows: DataFrame, by: Sequence[str], id_column: str) -> DataFrame:
     """Number each group's rows by an integer that is unique within the group."""
-    return number_rows(rows, by, [id_column], F.shiftright(id_column, ID_BLOCK_BITS), name)
-
-
-def number_by_sorting(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Number all rows by any unique order. The blocks are the partitions of a range sort.
-
-    Those come from a sample, so they are stored first: a retried task must not see other ones.
-    """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    return number_rows(ranges, [], order, F.col("_range"), few_blocks=True).drop("_range")
+    block = _leading_bits(id_column, _ID_BLOCK_BITS)
+    return _number_in_blocks(rows, by, [id_column], block, run=F.shiftright(block, _RUN_BITS))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Number the remaining lines of each file."""
-    return number_rows(lines, ["file_path"], ["line_no"], F.shiftright("line_no", LINE_BLOCK_BITS), few_blocks=True)
+    return _number_in_blocks(lines, ["file_path"], ["line_no"], _leading_bits("line_no", LINE_BLOCK_BITS))
 
 
 def number_by_time(
-    rows: DataFrame, by: Sequence[str], micros: Column, tie_break: str, weight: Column | None = None
+    rows: DataFrame, by: Sequence[str], micros: Column, id_column: str, weight: Column | None = None
 ) -> DataFrame:
-    """Number each group's rows by a time in microseconds. A block is 17 seconds of one group's traffic."""
-    block = F.shiftright(micros, _TIME_BLOCK_BITS)
-    return number_rows(rows, by, [micros, tie_break], block, weight=weight, few_blocks=True)
+    """Number each group's rows by a time in microseconds, then by id. Even a burst at one instant is split.
 
+    A row of ``weight`` w stands for w rows and gets the last of their numbers.
+    """
+    block = F.struct(micros.alias("time"), _leading_bits(id_column, _ID_BLOCK_BITS).alias("ids"))
+    return _number_in_blocks(rows, by, [id_column], block, _leading_bits(micros, _RUN_BITS), weight)
 
-def number_at_random(
-    rows: DataFrame, by: Sequence[str], key: Sequence[str], seed: int, name: str = "row_no"
-) -> DataFrame:
+
+def number_at_random(rows: DataFrame, by: Sequence[str], key: Sequence[str], seed: int) -> DataFrame:
     """Number each group's rows in a random order that depends on the seed and the unique ``key`` alone."""
     ticket = draw(seed, "order", *key)
     # The leading bits of a draw give equally full blocks, several for each shuffle partition.
     block_bits = math.ceil(math.log2(16 * shuffle_partitions(rows.sparkSession)))
-    return number_rows(rows, by, [ticket, *key], F.shiftright(ticket, 64 - block_bits), name, few_blocks=True)
+    return _number_in_blocks(rows, by, [ticket, *key], F.shiftright(ticket, 64 - block_bits))
+
+
+def number_by_sorting(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Number all rows by any unique order. The blocks are the partitions of a range sort."""
+    return number_as_they_lie(in_order(rows, *order), [], F.spark_partition_id())
+
+
+def number_as_they_lie(rows: DataFrame, by: Sequence[str], block: Column) -> DataFrame:
+    """Number rows that already lie together and in order within each ``block``, without moving them.
+
+    Their places are stored before they are counted, so that a retried task cannot see other ones.
+    """
+    keys = [*by, "_block"]
+    placed = materialize(rows.withColumns({"_block": block, "_place": F.monotonically_increasing_id()}))
+    counts = placed.groupBy(keys).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    shifts = materialize(with_rows_before(counts, by, "_block").selectExpr(*keys, "_before - _first AS _shift"))
+    return placed.join(shifts, keys).select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("row_no"))
 
 
 def shuffle_rows(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
@@ -101,23 +81,55 @@ def shuffle_rows(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
     return blocked.repartitionById(partitions, "_block").withColumn("row_no", row_no).drop("_block")
 
 
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Arrange rows for writing: the part files, read in name order, hold them sorted by ``order``."""
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+
+
 def with_rows_before(counts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Add ``_before``, the sum of ``_rows`` over the group's earlier entries, to a table of counts."""
-    so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(order))
+    so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
     return counts.withColumn("_before", so_far - F.col("_rows"))
 
 
-def in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Arrange rows for writing: the part files, read in name order, hold them sorted by ``order``."""
-    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+def _leading_bits(value: Column | str, dropped_bits: int) -> Column:
+    # Knowing that this is never null, Spark adds no filters of its own and so counts the blocks only once.
+    return or_zero(F.shiftright(value, dropped_bits))
+
+
+def _number_in_blocks(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+    run: Column | None = None,
+    weight: Column | None = None,
+) -> DataFrame:
+    """Number each group by ``block``, and by ``order`` within a block. The ``by`` columns are never null.
+
+    Where a group may have too many blocks for one task, they are summed by the coarser ``run`` first.
+    """
+    keys = [*by, "_block"]
+    blocked = rows.withColumn("_block", block)
+    size = (F.count("*") if weight is None else F.sum(weight)).alias("_rows")
+    if run is None:
+        offsets = with_rows_before(blocked.groupBy(keys).agg(size), by, "_block")
+    else:
+        offsets = _offsets_in_runs(blocked.groupBy(*keys, run.alias("_run")).agg(size), by)
+    in_block = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        blocked.withColumn("row_no", (F.row_number() if weight is None else F.sum(weight)).over(in_block))
+        .join(offsets.select(*keys, "_before"), keys)
+        .withColumn("row_no", F.col("_before") + F.col("row_no") - 1)
+        .drop("_block", "_before")
+    )
 
 
 def _offsets_in_runs(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     keys = [*by, "_run"]
-    blocks = counts.withColumn("_run", F.shiftright("_block", _RUN_BITS)).repartition(*keys)
-    runs = with_rows_before(blocks.groupBy(*keys).agg(F.sum("_rows").alias("_rows")), by, "_run")
+    runs = with_rows_before(counts.groupBy(keys).agg(F.sum("_rows").alias("_rows")), by, "_run")
     return (
-        with_rows_before(blocks, keys, "_block")
+        with_rows_before(counts, keys, "_block")
         .join(runs.select(*keys, F.col("_before").alias("_before_run")), keys)
         .withColumn("_before", F.col("_before") + F.col("_before_run"))
     )

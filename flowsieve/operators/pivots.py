@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.frames import collect_bounded, local_frame
+from flowsieve.frames import collect_bounded
+from flowsieve.functions.arrays import constant_map
 from flowsieve.functions.distances import SLACK, squared_distances
 from flowsieve.functions.draws import uniform
 from flowsieve.functions.matrices import to_lists, to_matrix
@@ -31,9 +32,8 @@ class Cells:
         """Sample about sqrt(n) / 8 pivots from a ``group`` of n rows, within an overall budget."""
         sizes = class_sizes(points, "group")
         per_root = min(1 / 8, _PIVOT_BUDGET / max(1.0, sum(map(math.sqrt, sizes.values()))))
-        chances = [(group, per_root / math.sqrt(size)) for group, size in sizes.items()]
-        rates = local_frame(points.sparkSession, chances, "group bigint, chance double")
-        sample = points.join(F.broadcast(rates), "group").where(uniform(SEED, "pivot", "row_id") < F.col("chance"))
+        rates = constant_map({group: per_root / math.sqrt(size) for group, size in sizes.items()}, "bigint", "double")
+        sample = points.where(uniform(SEED, "pivot", "row_id") < rates[F.col("group")])
         vectors: dict[int, list] = {}
         for group, features in collect_bounded(sample.select("group", "features"), 2 * _PIVOT_BUDGET, "pivots"):
             vectors.setdefault(group, []).append(features)

@@ -13,10 +13,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.frames import collect_bounded, local_frame
-from flowsieve.functions.arrays import bind, constant
+from flowsieve.frames import collect_bounded
+from flowsieve.functions.arrays import bind, constant, constant_map
 from flowsieve.functions.draws import below, uniform
-from flowsieve.settings import MAX_CLASSES
 
 ALL_ROWS = 0
 
@@ -27,73 +26,53 @@ _FEWEST_NEW_ROWS_PER_TASK = 500
 _MOST_NEW_ROWS_PER_TASK = 500_000
 
 
-class Lottery:
-    """Chooses exactly ``quotas[stratum]`` of the ``sizes[stratum]`` rows of each stratum, or all if fewer.
+def lottery(
+    rows: DataFrame,
+    key: Sequence[str],
+    stratum: str | None,
+    sizes: Mapping[Hashable, int],
+    quotas: Mapping[Hashable, int],
+    seed: int,
+    purpose: str,
+) -> Column:
+    """A condition that holds for exactly ``quotas[stratum]`` of the ``sizes[stratum]`` rows, or all if fewer.
 
     ``key`` identifies a row. ``stratum`` is a column without nulls; without one, all rows belong to
-    ``ALL_ROWS``. Only these columns of ``rows`` are read, and the choice can then be applied to the same
-    rows with any further columns. What it broadcasts has one row per stratum, at most ``MAX_CLASSES``.
+    ``ALL_ROWS``. Only these columns of ``rows`` are read, and the condition needs no others.
     """
+    of_row = F.col(stratum) if stratum else F.lit(ALL_ROWS)
+    ticket = F.struct(uniform(seed, purpose, *key).alias("_chance"), *key)
+    tickets = rows.select(of_row.alias("stratum"), ticket.alias("ticket"))
+    places = {name: min(size, quotas.get(name, 0)) for name, size in sizes.items()}
+    bands = {name: _band(count, sizes[name]) for name, count in places.items() if count}
+    types = dict(tickets.dtypes)
+    last_winners = constant_map(_last_winners(tickets, bands), types["stratum"], types["ticket"])
+    return F.coalesce(ticket <= last_winners[of_row], F.lit(False))
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        stratum: str | None,
-        sizes: Mapping[Hashable, int],
-        quotas: Mapping[Hashable, int],
-        seed: int,
-        purpose: str,
-    ) -> None:
-        if len(sizes) > MAX_CLASSES:
-            raise ValueError(f"Expected at most {MAX_CLASSES} classes, but there are {len(sizes)}.")
-        self._columns = {
-            "_stratum": F.col(stratum) if stratum else F.lit(ALL_ROWS),
-            "_ticket": F.struct(uniform(seed, purpose, *key).alias("_chance"), *key),
-        }
-        places = {name: min(size, quotas.get(name, 0)) for name, size in sizes.items()}
-        bands = [(name, count, *_band(count, sizes[name])) for name, count in places.items() if count]
-        self._last_winners = _last_winners(rows.withColumns(self._columns), bands)
-
-    def mark(self, rows: DataFrame, name: str) -> DataFrame:
-        """``rows`` with the flag ``name``, true for the chosen ones."""
-        ticketed = rows.withColumns(self._columns).join(F.broadcast(self._last_winners), "_stratum", "left")
-        won = F.coalesce(F.col("_ticket") <= F.col("_last_winner"), F.lit(False))
-        return ticketed.withColumn(name, won).drop(*self._columns, "_last_winner")
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The chosen ones among ``rows``."""
-        return self.mark(rows, "_won").where("_won").drop("_won")
-
-
-def _band(places: int, size: int) -> tuple[float, float]:
+
+def _band(places: int, size: int) -> dict[str, float]:
     """The range that holds the ``places``-th lowest of ``size`` uniform tickets."""
     margin = _BAND_DEVIATIONS * (math.sqrt(places) + _BAND_DEVIATIONS)
-    return (places - margin) / size, (places + margin) / size
+    return {"places": places, "low": (places - margin) / size, "high": (places + margin) / size}
 
 
-def _last_winners(ticketed: DataFrame, bands: list[tuple]) -> DataFrame:
-    spark, chance = ticketed.sparkSession, F.col("_ticket._chance")
-    kind = ticketed.schema["_stratum"].dataType.simpleString()
-    limits = local_frame(spark, bands, f"_stratum {kind}, _places bigint, _low double, _high double")
+def _last_winners(tickets: DataFrame, bands: Mapping[Hashable, dict]) -> dict[Hashable, dict]:
+    band_type = "struct<places: bigint, low: double, high: double>"
+    band = constant_map(bands, dict(tickets.dtypes)["stratum"], band_type)[F.col("stratum")]
+    chance = F.col("ticket._chance")
     # The rows below the band merge into one entry without a ticket, which sorts first.
-    entries = (
-        ticketed.join(F.broadcast(limits), "_stratum")
-        .where(chance <= F.col("_high"))
-        .groupBy("_stratum", "_places", F.when(chance >= F.col("_low"), F.col("_ticket")).alias("_last_winner"))
-        .count()
-    )
-    place = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_last_winner"))
-    last = entries.withColumn("_place", place).where("_place = _places").select("_stratum", "_last_winner")
-    found = collect_bounded(last.dropna(), len(bands), "classes")
-    if len(found) < len(bands):
+    in_band = F.when(chance >= band["low"], F.col("ticket")).alias("ticket")
+    entries = tickets.where(chance <= band["high"]).groupBy("stratum", in_band).count()
+    placed = entries.withColumn("place", F.sum("count").over(Window.partitionBy("stratum").orderBy("ticket")))
+    last = collect_bounded(placed.where(F.col("place") == band["places"]).dropna(), len(bands), "classes")
+    if len(last) < len(bands):
         raise ValueError("The rows do not match their stated class sizes, or their keys repeat.")
-    return local_frame(spark, found, last.schema)
+    return {row.stratum: row.ticket.asDict() for row in last}
 
 
 def sample_rows(rows: DataFrame, key: Sequence[str], population: int, size: int, seed: int) -> DataFrame:
     """A uniform sample of exactly ``size`` of the ``population`` rows, or all if there are fewer."""
-    return Lottery(rows, key, None, {ALL_ROWS: population}, {ALL_ROWS: size}, seed, "sample").winners(rows)
+    return rows.where(lottery(rows, key, None, {ALL_ROWS: population}, {ALL_ROWS: size}, seed, "sample"))
 
 
 def small_sample(rows: DataFrame, key: Sequence[str], population: int, size: int, seed: int) -> DataFrame:
@@ -101,16 +80,16 @@ def small_sample(rows: DataFrame, key: Sequence[str], population: int, size: int
     if size > _LARGEST_SMALL_SAMPLE:
         raise ValueError(f"A numbered sample holds at most {_LARGEST_SMALL_SAMPLE} rows; use sample_rows for more.")
     chance = uniform(seed, "sample", *key)
-    shortlist = rows.where(chance <= _band(size, max(population, 1))[1])
+    shortlist = rows.where(chance <= _band(size, max(population, 1))["high"])
     sample_no = F.row_number().over(Window.orderBy(chance, *key))
     return shortlist.withColumn("sample_no", sample_no).where(F.col("sample_no") <= size)
 
 
 def undersampling(
     rows: DataFrame, key: Sequence[str], label: str, sizes: Mapping[Hashable, int], seed: int
-) -> Lottery:
-    """The lottery that cuts every class to the size of the rarest."""
-    return Lottery(rows, key, label, sizes, undersampled_sizes(sizes), seed, "undersample")
+) -> Column:
+    """The condition that cuts every class at random to the size of the rarest."""
+    return lottery(rows, key, label, sizes, undersampled_sizes(sizes), seed, "undersample")
 
 
 def undersampled_sizes[Class](sizes: Mapping[Class, int]) -> dict[Class, int]:

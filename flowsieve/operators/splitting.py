@@ -4,52 +4,49 @@ import math
 import random
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.operators.labels import class_sizes
-from flowsieve.operators.sampling import ALL_ROWS, Lottery
+from flowsieve.operators.sampling import ALL_ROWS, lottery
 from flowsieve.schema import TEST, TRAIN, VALIDATION
 from flowsieve.settings import PrepareOptions
 
 
-class Splitter:
-    """Cuts the test rows from ``rows``, then the validation rows from the rest; ``sizes`` counts the labels.
+class Split(NamedTuple):
+    """A row's split as an expression of its key and label, and whether the test cut respected the labels."""
 
-    A cut keeps every label's share within one row, unless a label is too sparse for that. ``stratified``
-    tells whether the test cut could. The cuts are found on keys and labels alone.
-    """
+    name: Column
+    stratified: bool
+
+
+def draw_split(rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int], options: PrepareOptions) -> Split:
+    """Cut the test rows from ``rows``, then the validation rows from the rest; ``sizes`` counts the labels.
 
-    def __init__(
-        self, rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int], options: PrepareOptions
-    ) -> None:
-        self._key, self._seed = key, options.seed
-        self._test, quotas = self._cut(rows, sizes, options.test_size, TEST)
-        self.stratified = quotas is not None
-        rest = self._test.mark(rows, TEST).where(~F.col(TEST))
-        if self.stratified:
-            sizes = {label: size - quotas[label] for label, size in sizes.items() if size > quotas[label]}
-        else:
-            sizes = class_sizes(rest, "label")
-        self._validation, _ = self._cut(rest, sizes, options.validation_size, VALIDATION)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their ``split_name``. Nothing is shuffled."""
-        marked = self._validation.mark(self._test.mark(rows, TEST), VALIDATION)
-        split_name = F.when(F.col(TEST), TEST).when(F.col(VALIDATION), VALIDATION).otherwise(TRAIN)
-        return marked.withColumn("split_name", split_name).drop(TEST, VALIDATION)
-
-    def _cut(
-        self, rows: DataFrame, sizes: Mapping[str, int], share: float, name: str
-    ) -> tuple[Lottery, dict[str, int] | None]:
-        """The lottery of one cut, and its quota per label if it respects them."""
-        total = sum(sizes.values())
-        places = math.ceil(Fraction(str(share)) * total)
-        if 1 in sizes.values() or len(sizes) > min(places, total - places):
-            return Lottery(rows, self._key, None, {ALL_ROWS: total}, {ALL_ROWS: places}, self._seed, name), None
-        quotas = apportion(sizes, places, f"{name}:{self._seed}")
-        return Lottery(rows, self._key, "label", sizes, quotas, self._seed, name), quotas
+    A cut keeps every label's share within one row, unless a label is too sparse for that.
+    """
+    is_test, quotas = _cut(rows, key, sizes, options.test_size, options.seed, TEST)
+    rest = rows.where(~is_test)
+    if quotas is None:
+        sizes = class_sizes(rest, "label")
+    else:
+        sizes = {label: size - quotas[label] for label, size in sizes.items() if size > quotas[label]}
+    is_validation, _ = _cut(rest, key, sizes, options.validation_size, options.seed, VALIDATION)
+    return Split(F.when(is_test, TEST).when(is_validation, VALIDATION).otherwise(TRAIN), quotas is not None)
+
+
+def _cut(
+    rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int], share: float, seed: int, name: str
+) -> tuple[Column, dict[str, int] | None]:
+    """The condition that chooses a ``share`` of the rows, and its quota per label if it respects them."""
+    total = sum(sizes.values())
+    places = math.ceil(Fraction(str(share)) * total)
+    if 1 in sizes.values() or len(sizes) > min(places, total - places):
+        return lottery(rows, key, None, {ALL_ROWS: total}, {ALL_ROWS: places}, seed, name), None
+    quotas = apportion(sizes, places, f"{name}:{seed}")
+    return lottery(rows, key, "label", sizes, quotas, seed, name), quotas
 
 
 def apportion(sizes: Mapping[str, int], places: int, seed: int | str) -> dict[str, int]:

@@ -95,8 +95,8 @@ def augment_training_rows(
 ) -> DataFrame:
     """Append stored synthetic attacks to the train rows, three for every four real attacks.
 
-    Those of the latest feedback rounds, which are the hardest, come first. Writes ``augmented_train`` by
-    origin, so that the chosen synthetic rows can be read alone.
+    Those of the latest feedback rounds, which are the hardest, come first. Writes ``augmented_train``, and
+    the chosen attacks alone as ``synthetic_rows``.
     """
     train = read_splits(spark, data_dir, TRAIN)
     examples = Census.of(train).rows[TRAIN]
@@ -109,4 +109,5 @@ def augment_training_rows(
     )
     columns = ["origin", "source_id", "row_no", "label_id", "label_binary", "features"]
     with publish(spark, output_dir) as output:
-        return output.table(real.select(columns).union(synthetic.select(columns)), "augmented_train", ["origin"])
+        chosen = output.table(synthetic.select(columns), "synthetic_rows")
+        return output.table(real.select(columns).union(chosen), "augmented_train")

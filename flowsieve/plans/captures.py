@@ -47,7 +47,7 @@ def find_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     cell makes a column unfit as a feature. Overlong lines and repeats of the header are not looked at.
     """
     files = capture_files(read_table(spark, data_dir, "capture_lines"))
-    lines = files.data_lines().where((F.col("surplus") <= 0) & (F.col("line_text") != F.col("header_text")))
+    lines = files.data_lines().where((F.col("surplus") <= 0) & ~F.col("repeats_header"))
     kinds = F.concat(cell_kinds(F.col("cells")), F.array_repeat(F.lit(MISSING), -F.col("surplus")))
     tallies = {"numeric_cells": NUMERIC, "missing_cells": MISSING, "text_cells": TEXT}
     counts = (

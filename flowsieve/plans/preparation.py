@@ -14,10 +14,10 @@ from flowsieve.functions.arrays import constant, narrow
 from flowsieve.operators.balancing import oversample, oversampled_sizes, rebalance_binary
 from flowsieve.operators.cleaning import clean_rows, complete_flows, first_of_each_content
 from flowsieve.operators.labels import class_sizes, encode, label_dictionary
-from flowsieve.operators.ordering import number_at_random
+from flowsieve.operators.ordering import number_at_random, shuffle_rows
 from flowsieve.operators.sampling import undersampled_sizes, undersampling
 from flowsieve.operators.scaling import Scaler, select_features, varying_features
-from flowsieve.operators.splitting import Splitter
+from flowsieve.operators.splitting import draw_split
 from flowsieve.operators.statistics import Moments, label_correlation_ranking, variance_ranking
 from flowsieve.plans.profiling import write_profile
 from flowsieve.plans.windows import windows_by_split, write_class_windows
@@ -84,7 +84,7 @@ def prepare_captures(lines: DataFrame, output: Output, options: PrepareOptions)
     output.state(label_dictionary(spark, sizes), "label_names")
 
     balanced, sizes = _balance(encode(clean, sizes), sizes, options)
-    split = Splitter(balanced, _ROW_KEY, sizes, options).assign(balanced)
+    split = balanced.withColumn("split_name", draw_split(balanced, _ROW_KEY, sizes, options).name)
     moments = Moments.of(split.where(F.col("split_name") == TRAIN) if options.fit_on_train else balanced)
     kept = varying_features(moments, options.variance_threshold)
     scaler = Scaler.fit(options.scaler, moments, headers, kept)
@@ -107,9 +107,9 @@ def _balance(rows: DataFrame, sizes: Mapping[str, int], options: PrepareOptions)
     if options.balance == KEEP_ALL:
         return real, sizes
     if options.balance == UNDERSAMPLE:
-        lottery = undersampling(rows, _LINE_KEY, "label", sizes, options.seed)
-        return materialize(lottery.winners(real)), undersampled_sizes(sizes)
-    identified = materialize(number_at_random(rows, [], _LINE_KEY, options.seed, "row_id"))
+        is_drawn = undersampling(rows, _LINE_KEY, "label", sizes, options.seed)
+        return materialize(real.where(is_drawn)), undersampled_sizes(sizes)
+    identified = materialize(shuffle_rows(rows, _LINE_KEY, options.seed).withColumnRenamed("row_no", "row_id"))
     return materialize(oversample(identified, dict(enumerate(sizes.values())), options.seed)), oversampled_sizes(sizes)
 
 
@@ -124,7 +124,7 @@ def prepare_train_fitted_set(
     labelled = read_table(spark, data_dir, "flows").where(F.col("label").isNotNull())
     clean = materialize(first_of_each_content(complete_flows(labelled), "flow_id"))
     sizes = class_sizes(clean, "label")
-    split = Splitter(clean, ["flow_id"], sizes, options).assign(encode(clean, sizes))
+    split = encode(clean, sizes).withColumn("split_name", draw_split(clean, ["flow_id"], sizes, options).name)
     is_train = F.col("split_name") == TRAIN
     overall, of_train = concurrently(spark, lambda: Moments.of(clean), lambda: Moments.of(split.where(is_train)))
     if overall.rows and not of_train.rows:

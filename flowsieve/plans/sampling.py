@@ -47,7 +47,7 @@ def undersample_classes(
     flows = complete_flows(read_table(spark, data_dir, "flows"))
     keys = materialize(flows.select("flow_id", "label"))
     sizes = class_sizes(keys, "label")
-    drawn = materialize(undersampling(keys, ["flow_id"], "label", sizes, seed).winners(flows))
+    drawn = materialize(flows.where(undersampling(keys, ["flow_id"], "label", sizes, seed)))
     numbered = shuffle_rows(drawn, ["flow_id"], seed) if len(sizes) > 1 else number_by_id(drawn, [], "flow_id")
     class_rows = F.lit(min(sizes.values(), default=0)).cast("bigint").alias("class_rows")
     return publish_table(numbered, output_dir, "balanced_flows").select("row_no", "flow_id", "label", class_rows)

@@ -9,7 +9,7 @@ from flowsieve.operators.census import Census
 from flowsieve.operators.cleaning import complete_flows
 from flowsieve.operators.labels import class_sizes, decode
 from flowsieve.operators.ordering import number_by_id
-from flowsieve.operators.splitting import Splitter
+from flowsieve.operators.splitting import draw_split
 from flowsieve.operators.windows import ends_window
 from flowsieve.schema import SPLITS
 from flowsieve.settings import PrepareOptions, TrainOptions
@@ -29,11 +29,11 @@ def stratified_split(
     """
     flows = complete_flows(read_table(spark, data_dir, "flows"))
     keys = materialize(flows.select("flow_id", "label"))
-    splitter = Splitter(keys, ["flow_id"], class_sizes(keys, "label"), options)
+    split = draw_split(keys, ["flow_id"], class_sizes(keys, "label"), options)
     with publish(spark, output_dir) as output:
-        output.report(splitter.assign(keys).groupBy("split_name").count(), "split_sizes.csv", ["split_name"])
-        stored = output.table(splitter.assign(flows), "split_flows", ["split_name"])
-    return stored.select("flow_id", "label", "split_name", F.lit(splitter.stratified).alias("stratified"))
+        output.report(keys.groupBy(split.name.alias("split_name")).count(), "split_sizes.csv", ["split_name"])
+        stored = output.table(flows.withColumn("split_name", split.name), "split_flows", ["split_name"])
+    return stored.select("flow_id", "label", "split_name", F.lit(split.stratified).alias("stratified"))
 
 
 def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def compare_balance_strategies(spark: SparkSession, data_dir: str, seed: int = S
     def fit(strategy: str) -> tuple[tuple[str, int, int], LinearModel]:
         rows = train
         if strategy == UNDERSAMPLE:
-            rows = materialize(undersampling(train, ["row_id"], "label_id", sizes, seed).winners(train))
+            rows = materialize(train.where(undersampling(train, ["row_id"], "label_id", sizes, seed)))
         elif strategy == OVERSAMPLE:
             rows = materialize(oversample(train, sizes, seed))
         examples = Census.of(rows).rows[TRAIN]

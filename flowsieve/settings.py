@@ -14,7 +14,7 @@ STANDARD, MINMAX = SCALERS = ("standard", "minmax")
 PROFILE, NETWORK = ATTACKERS = ("profile", "network")
 
 # Per-class and per-model tables are collected or broadcast only after a check against these sizes.
-MAX_CLASSES = 100_000
+MAX_CLASSES = 10_000
 MAX_MODEL_ROWS = 10_000
 
 

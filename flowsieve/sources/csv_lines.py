@@ -73,20 +73,24 @@ class CsvFiles:
                 rule.positions(F.col("names"), wanted).alias("positions"),
             )
         )
-        row_bytes = F.octet_length(F.concat_ws("", "file_path", "header_text")) + 4 * len(wanted) + 100
+        row_bytes = F.octet_length("file_path") + 4 * len(wanted) + 100
         self.file_count, header_bytes = self.headers.agg(F.count("*"), F.sum(row_bytes)).first()
         self._header_bytes = header_bytes or 0
 
     def data_lines(self) -> DataFrame:
-        """Every data line with its file's header columns, its separated ``cells`` and their ``surplus``.
+        """Every data line with its file's ``positions``, its separated ``cells`` and their ``surplus``.
 
-        ``surplus`` is the number of cells beyond the header's, negative for a short line.
+        ``surplus`` is the number of cells beyond the header's, negative for a short line, and
+        ``repeats_header`` marks a line that has the header's text.
         """
         lines = spread(self.lines.where(~is_blank("line_text")), "file_path", "line_no")
         block = F.shiftright("line_no", LINE_BLOCK_BITS)
-        joined = look_up(lines, self.headers.drop("names"), ["file_path"], block, self._header_bytes)
+        digest = F.sha2("header_text", 256).alias("header_digest")
+        layouts = self.headers.select("file_path", "header_no", "header_cells", "positions", digest)
+        joined = look_up(lines, layouts, ["file_path"], block, self._header_bytes)
         return (
             joined.where(F.col("line_no") > F.col("header_no"))
             .withColumn("cells", computed_once(separate_cells(F.col("line_text"))))
             .withColumn("surplus", cell_count(F.col("cells")) - F.col("header_cells"))
+            .withColumn("repeats_header", F.sha2("line_text", 256) == F.col("header_digest"))
         )

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.operators.ordering import number_rows
+from flowsieve.operators.ordering import number_as_they_lie
 from flowsieve.sinks.outputs import published_versions
-from flowsieve.storage import materialize, qualified_uri
+from flowsieve.storage import qualified_uri
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -19,11 +19,10 @@ def read_line_folder(spark: SparkSession, folder: str, recursive: bool = True) -
     lines = spark.read.text(folder, recursiveFileLookup=recursive).select(
         _relative_path(spark, folder).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
         F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("line_text"),
     )
-    numbered = number_rows(lines, ["file_path"], ["read_order"], F.col("split_start"), name="line_no", few_blocks=True)
-    return materialize(numbered.select("file_path", "line_no", "line_text"))
+    numbered = number_as_they_lie(lines, ["file_path"], F.col("split_start"))
+    return numbered.select("file_path", F.col("row_no").alias("line_no"), "line_text")
 
 
 def read_request_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsieve.frames import spread
 from flowsieve.schema import table_schema
 from flowsieve.session import default_settings
 from flowsieve.sinks.batches import AppendTable, UpsertTable
@@ -88,7 +89,7 @@ class Stream:
         inbox = self.append_table("replayed", table_schema(table))
         rows = read_table(self.spark, self.data_dir, table)
         for number, delivery in enumerate(_deliveries(rows, arrival, self.options.replay_batches)):
-            inbox.write(delivery, number)
+            inbox.write(spread(delivery), number)
             self._process(plan(reader.parquet(inbox.path)))
 
     def _process(self, sinks: Sequence[Sink], trigger_seconds: int | None = None) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
 from flowsieve.operators.joins import BROADCAST_BYTES, look_up, salt_of
-from flowsieve.operators.ordering import number_at_random, number_by_id
+from flowsieve.operators.ordering import number_at_random, number_by_id, number_by_time
 from flowsieve.operators.windows import sliding_windows, tumbling_windows
 from flowsieve.settings import WindowShape
 
@@ -25,6 +25,15 @@ def test_ids_of_any_spread_are_numbered_without_gaps(spark):
         assert [row_no for _, row_no in sorted(members)] == list(range(len(members)))
 
 
+def test_a_burst_at_one_instant_is_ordered_by_id(spark):
+    generator = random.Random(2)
+    times = [5] * 700 + [generator.randrange(-(10**9), 10**9) for _ in range(300)]
+    events = list(zip(times, generator.sample(range(10**7), 1000), strict=True))
+    numbered = number_by_time(local_frame(spark, events, "time bigint, id bigint"), [], F.col("time"), "id")
+    assert [(row.time, row.id) for row in numbered.orderBy("row_no").collect()] == sorted(events)
+    assert numbered.agg(F.max("row_no")).first()[0] == 999
+
+
 def test_random_numbers_depend_on_the_seed_alone(spark):
     def order(partitions, seed):
         return dict(number_at_random(spark.range(500, numPartitions=partitions), [], ["id"], seed).collect())

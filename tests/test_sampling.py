@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
-from flowsieve.operators.sampling import Lottery, sample_rows, small_sample
-from flowsieve.operators.splitting import Splitter
+from flowsieve.operators.sampling import lottery, sample_rows, small_sample
+from flowsieve.operators.splitting import draw_split
 from flowsieve.plans.sampling import resample_attack_labels, sample_flows, shuffle_flows, undersample_classes
 from flowsieve.plans.shared_sql import COMPLETE_FLOWS
 from flowsieve.plans.splits import stratified_split
@@ -26,7 +26,7 @@ def complete(sample_dir):
 def test_lottery_fills_every_quota_exactly(spark):
     rows = spark.range(60_000).withColumn("kind", F.expr("CASE WHEN id < 5 THEN id WHEN id < 100 THEN 5 ELSE 6 END"))
     sizes = {**dict.fromkeys(range(5), 1), 5: 95, 6: 59_900}
-    winners = Lottery(rows, ["id"], "kind", sizes, {0: 1, 1: 0, 2: 9, 5: 94, 6: 20_000}, 1, "test").winners(rows)
+    winners = rows.where(lottery(rows, ["id"], "kind", sizes, {0: 1, 1: 0, 2: 9, 5: 94, 6: 20_000}, 1, "test"))
     assert dict(winners.groupBy("kind").count().collect()) == {0: 1, 2: 1, 5: 94, 6: 20_000}
     assert winners.agg(F.avg("id")).first()[0] == pytest.approx(30_000, abs=600)
 
@@ -91,11 +91,10 @@ def test_stratified_split(spark, sample_dir, complete):
 )
 def test_split_sizes_and_fallback(spark, sizes, stratified, expected):
     rows = local_frame(spark, enumerate(Counter(sizes).elements()), "id bigint, label string")
-    splitter = Splitter(rows, ["id"], sizes, PrepareOptions())
-    assigned = sorted(splitter.assign(rows).collect())
-    counts = Counter(row.split_name for row in assigned)
-    assert (splitter.stratified, (counts["train"], counts["validation"], counts["test"])) == (stratified, expected)
-    assert assigned == sorted(Splitter(rows.repartition(5), ["id"], sizes, PrepareOptions()).assign(rows).collect())
+    split, again = (draw_split(table, ["id"], sizes, PrepareOptions()) for table in (rows, rows.repartition(5)))
+    counts = Counter(name for (name,) in rows.select(split.name).collect())
+    assert (split.stratified, (counts["train"], counts["validation"], counts["test"])) == (stratified, expected)
+    assert rows.where(split.name != again.name).isEmpty()
 
 
 def test_resampled_labels_follow_the_attack_shares(spark, sample_dir):
