@@ -16,7 +16,7 @@ from flowsieve.frames import collect_bounded, local_frame
 from flowsieve.functions.arrays import collect_in_order, computed_once
 from flowsieve.functions.draws import draw, normal_rows
 from flowsieve.functions.matrices import to_lists
-from flowsieve.models.detectors import LinearModel
+from flowsieve.models.heads import Head
 from flowsieve.models.stealth import FIRST_WEIGHT
 from flowsieve.operators.centroids import BENIGN_ERROR_WEIGHT, CLASS_ERROR_WEIGHT
 from flowsieve.operators.sampling import draw_labels
@@ -91,7 +91,7 @@ class Attacker:
             computed_once(generate("label_id", draw(seed, purpose, "draw_no"))).alias("features"),
         )
 
-    def adapted_to(self, detector: LinearModel, probes: DataFrame) -> "Attacker":
+    def adapted_to(self, detector: Head, probes: DataFrame) -> "Attacker":
         """One gradient step on stealth weight x attack probability plus the drift penalties.
 
         ``probes`` are current samples; they tell how strongly each class's probability responds.
@@ -100,8 +100,9 @@ class Attacker:
         scored = probes.select("label_id", detector.probability("features").alias("attack_probability"))
         slopes = scored.groupBy("label_id").agg(F.round(F.avg(chance * (1 - chance)), _DECIMALS))
         response = dict(collect_bounded(slopes, MAX_MODEL_ROWS, "classes"))
-        direction = detector.weights.ravel() / max(1.0, np.linalg.norm(detector.weights))
-        evasion = np.outer([response.get(label_id, 0.0) for label_id in self.class_rows], direction)
+        ascent = detector.slopes(self.mean)
+        direction = ascent / np.maximum(1.0, np.linalg.norm(ascent, axis=1, keepdims=True))
+        evasion = direction * [[response.get(label_id, 0.0)] for label_id in self.class_rows]
         drift = sum(weight * 2 * offset / offset.shape[1] for weight, offset in self._offsets())
         moved = self.mean - _STEP_SIZE * (self.stealth_weight * evasion + drift)
         return replace(self, mean=np.clip(moved, -1.0, 1.0))

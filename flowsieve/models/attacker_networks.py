@@ -28,7 +28,6 @@ _RATE = 5e-4
 _MOMENTUM = 0.5
 _GENERATOR_UNITS = (128, 128)
 _DISCRIMINATOR_UNITS = (128, 64)
-_SMALLEST_BATCH, _LARGEST_BATCH = 16, 256
 _LOG_SCHEMA = (
     "epoch int, attack_rows bigint, generator_loss double, discriminator_loss double, "
     "centroid_error double, fooled_share double"
@@ -96,7 +95,7 @@ def train_network_attacker(train: DataFrame, options: TrainOptions) -> tuple[Net
         duel, totals = partial(attacker(learners).duel, learners), np.zeros(4)
         for batch in batches:
             real, labels = to_matrix(batch["features"], np.float32).clip(-1, 1), batch["label_id"].to_numpy()
-            for at in mini_batches(np.arange(len(real)), _SMALLEST_BATCH, _LARGEST_BATCH, generator):
+            for at in mini_batches(np.arange(len(real)), generator):
                 noise = generator.standard_normal((len(at), _NOISE_SIZE), np.float32)
                 totals += len(at) * duel(real[at], labels[at], noise)
         return totals

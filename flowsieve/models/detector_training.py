@@ -1,9 +1,9 @@
-"""Training a row detector and a window detector together, epoch by epoch, with their loss history.
+"""Training row and window detectors epoch by epoch, with their loss history.
 
 Windows are never built as data: a task reads them in place from consecutive rows of a series.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,118 +14,137 @@ from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
 from flowsieve.functions.matrices import to_matrix
-from flowsieve.models.detectors import Detector, LinearModel
+from flowsieve.models.detectors import Detector
 from flowsieve.models.epochs import Learner, log_loss, mini_batches, sharded
+from flowsieve.models.examples import EXAMPLE_FLAGS
+from flowsieve.models.heads import Head, LinearHead, NetworkHead
+from flowsieve.models.network import Network
+from flowsieve.operators.census import Examples
 from flowsieve.operators.windows import overlapping_stretches
-from flowsieve.schema import LOSSES, VALIDATION
-from flowsieve.settings import TrainOptions
+from flowsieve.schema import HEADS, SEQUENCE, TABULAR, TRAIN, VALIDATION
+from flowsieve.settings import NETWORK, TrainOptions
 
-_FLAGS = ("is_row", "ends_window")
 _STRETCH_ROWS = 128
-_SMALLEST_BATCH, _LARGEST_BATCH = 16, 256
-_FIRST_RATE = 0.04
-# The ridge penalty weighs as much as this many examples. A window carries its last row's label, so the
-# weights of the rows before it are held back much harder, and learn more slowly.
+_FIRST_LINEAR_RATE, _FIRST_NETWORK_RATE = 0.04, 0.004
+# The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 1.0
+# A window carries its last row's label, so the terms of the rows before it start smaller and learn slower.
 _CONTEXT_SCALE = 0.1
+# Windows that follow each other share most rows, so a mini-batch takes them in short runs.
+_WINDOWS_PER_RUN = 8
 
 
 @dataclass(frozen=True)
-class TrainedDetector:
-    """A detector and its ``losses``: one row per epoch, with the columns of ``LOSSES``."""
+class Training:
+    """Trained ``heads`` by name, and their ``losses`` by epoch, side (train, validation) and head."""
 
-    detector: Detector
+    heads: Mapping[str, Head]
     attack_weight: float
     losses: np.ndarray
 
+    @property
+    def detector(self) -> Detector:
+        """Both heads together."""
+        return Detector(self.heads[TABULAR], self.heads[SEQUENCE])
+
     def history(self, spark: SparkSession) -> DataFrame:
-        """The losses as a table with ``epoch`` and ``attack_weight``."""
-        rows = [(epoch, self.attack_weight, *losses) for epoch, losses in enumerate(self.losses, start=1)]
-        schema = ", ".join(["epoch int", "attack_weight double", *(f"{name} double" for name in LOSSES)])
-        return local_frame(spark, rows, schema)
+        """One row per epoch, with the attack weight and every loss."""
+        rows = [(epoch, self.attack_weight, *losses.ravel()) for epoch, losses in enumerate(self.losses, start=1)]
+        columns = [f"{head}_{side}_loss double" for side in (TRAIN, VALIDATION) for head in self.heads]
+        return local_frame(spark, rows, ", ".join(["epoch int", "attack_weight double", *columns]))
 
 
-def train_detector(
-    examples: DataFrame, train_rows: int, width: int, attack_weight: float, options: TrainOptions
-) -> TrainedDetector:
-    """Learn from every series but ``validation``, which is only measured."""
-    if not train_rows:
+def train_heads(
+    examples: DataFrame, train: Examples, width: int, options: TrainOptions, heads: Sequence[str] = HEADS
+) -> Training:
+    """Learn from every series but ``validation``, which is only measured. ``train`` gives the attack weight."""
+    if not train.total:
         raise ValueError("The train split holds no row to learn from.")
-    stretches = overlapping_stretches(examples, options.window.length, _STRETCH_ROWS).select(
+    hidden = (max(64, 2 * width), max(32, width)) if options.detector == NETWORK else ()
+    lengths = {TABULAR: 1, SEQUENCE: options.window.length}
+    fits = [_Fit(EXAMPLE_FLAGS[head], (width, *hidden, lengths[head]), train) for head in heads]
+    stretches = overlapping_stretches(examples, max(fit.length for fit in fits), _STRETCH_ROWS).select(
         "series",
         "stretch",
         "row_no",
         "features",
         "label_binary",
         (F.col("series") == VALIDATION).alias("held_out"),
-        *[(F.col(flag) & ~F.col("borrowed")).alias(flag) for flag in _FLAGS],
+        *[(F.col(fit.flag) & ~F.col("borrowed")).alias(fit.flag) for fit in fits],
     )
-    heads = [_Head(length, width, attack_weight, _PRIOR_EXAMPLES / train_rows) for length in (1, options.window.length)]
-    learners = [Learner(np.zeros(head.length * width + 1)) for head in heads]
-    losses = []
-    with sharded(stretches, train_rows, ["series", "stretch"], ["row_no"], options.seed) as shards:
+    start, losses = np.random.default_rng(options.seed), []
+    learners = [Learner(Network.initial(fit.sizes, start).parameters) for fit in fits]
+    with sharded(stretches, train.total, ["series", "stretch"], ["row_no"], options.seed) as shards:
         # A pass measures the model it starts from while it trains, so the last pass only measures.
         for epoch in range(options.epochs + 1):
-            rate = _FIRST_RATE * (1 - epoch / options.epochs)
-            learners, (cost, count) = shards.run_epoch(epoch, learners, partial(_shard_pass, heads, rate))
-            losses.append((cost / np.maximum(count, 1)).ravel())
-    models = [head.model(learner.parameters) for head, learner in zip(heads, learners, strict=True)]
-    return TrainedDetector(Detector(*models), attack_weight, np.array(losses[1:]))
+            rate = (_FIRST_NETWORK_RATE if hidden else _FIRST_LINEAR_RATE) * (1 - epoch / options.epochs)
+            learners, (cost, count) = shards.run_epoch(epoch, learners, partial(_shard_pass, fits, rate))
+            losses.append(cost / np.maximum(count, 1))
+    trained = [fit.head(learner.parameters) for fit, learner in zip(fits, learners, strict=True)]
+    return Training(dict(zip(heads, trained, strict=True)), train.attack_weight, np.array(losses[1:]))
 
 
 @dataclass(frozen=True)
-class _Head:
-    """A logistic model over the ``length`` rows up to an example's own. The last parameter is its bias."""
+class _Fit:
+    """A head in training, on the examples that ``flag`` marks. A linear one is a network without hidden layers."""
 
-    length: int
-    width: int
-    attack_weight: float
-    ridge: float
+    flag: str
+    sizes: tuple[int, ...]
+    train: Examples
+
+    @property
+    def length(self) -> int:
+        return self.sizes[-1]
 
     @property
     def step_scales(self) -> np.ndarray:
-        return np.append(np.full(self.length - 1, _CONTEXT_SCALE), 1.0)[:, None]
+        return np.append(np.full(self.length - 1, _CONTEXT_SCALE), 1.0)
 
-    def model(self, parameters: np.ndarray) -> LinearModel:
-        return LinearModel(float(parameters[-1]), parameters[:-1].reshape(-1, self.width) * self.step_scales)
+    def head(self, parameters: np.ndarray) -> Head:
+        network = Network(self.sizes, parameters.astype(float))
+        *hidden, last = network.layers
+        last.weights[:] *= self.step_scales[:, None]
+        last.bias[:] *= self.step_scales
+        return NetworkHead(network) if hidden else LinearHead(float(last.bias.sum()), last.weights)
 
-    def cost(self, parameters: np.ndarray, rows: np.ndarray, ends: np.ndarray, labels: np.ndarray) -> float:
-        model = self.model(parameters)
-        terms = (rows @ model.weights.T)[self._window_rows(ends), np.arange(self.length)]
-        return log_loss(terms.sum(axis=1) + model.bias, labels, self.attack_weight)[0].sum()
+    def cost(
+        self, network: Network, rows: np.ndarray, ends: np.ndarray, labels: np.ndarray
+    ) -> tuple[float, Callable[[], np.ndarray]]:
+        """The summed loss of the examples that end at the rows ``ends``, and a function for its mean gradient."""
+        steps = np.arange(self.length)
+        used, places = np.unique(ends[:, None] + steps - steps[-1], return_inverse=True)
+        terms, backward = network.run(rows[used])
+        costs, slopes = log_loss(terms[places, steps] @ self.step_scales, labels, self.train.attack_weight)
 
-    def gradient(self, parameters: np.ndarray, rows: np.ndarray, ends: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        model = self.model(parameters)
-        inputs = rows[self._window_rows(ends)].reshape(len(ends), -1)
-        slopes = log_loss(inputs @ model.weights.ravel() + model.bias, labels, self.attack_weight)[1] / len(ends)
-        by_weight = (slopes @ inputs).reshape(-1, self.width) * self.step_scales
-        return np.append(by_weight.ravel() + self.ridge * parameters[:-1], slopes.sum())
+        def gradient() -> np.ndarray:
+            at_terms = np.zeros_like(terms)
+            at_terms[places, steps] = np.outer(slopes / len(ends), self.step_scales)
+            return backward(at_terms)[0] + network.parameters * (_PRIOR_EXAMPLES / self.train.total)
 
-    def _window_rows(self, ends: np.ndarray) -> np.ndarray:
-        return ends[:, None] + np.arange(1 - self.length, 1)
+        return costs.sum(), gradient
 
 
 def _shard_pass(
-    heads: list[_Head],
+    fits: list[_Fit],
     rate: float,
     batches: Iterator[pa.RecordBatch],
     learners: list[Learner],
     generator: np.random.Generator,
 ) -> np.ndarray:
     """Train on one shard. Returns the starting model's (cost, examples) by (train, held out) and head."""
-    starts = [learner.parameters.copy() for learner in learners]
-    totals = np.zeros((2, 2, len(heads)))
-    carried = heads[-1].length - 1
-    rows = np.zeros((carried, heads[-1].width))
+    networks = [Network(fit.sizes, learner.parameters) for fit, learner in zip(fits, learners, strict=True)]
+    starts = [Network(network.sizes, network.parameters.copy()) for network in networks]
+    totals = np.zeros((2, 2, len(fits)))
+    carried = max(fit.length for fit in fits) - 1
+    rows = np.zeros((carried, fits[0].sizes[0]), np.float32)
     for batch in batches:
-        rows = np.concatenate([rows[len(rows) - carried :], to_matrix(batch["features"])])
-        labels, held_out, *flags = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("label_binary", "held_out", *_FLAGS)
-        )
-        for index, (head, learner, is_example) in enumerate(zip(heads, learners, flags, strict=True)):
-            sides = [np.flatnonzero(is_example & (held_out == side)) for side in (False, True)]
+        rows = np.concatenate([rows[len(rows) - carried :], to_matrix(batch["features"], np.float32)])
+        labels, held_out = np.asarray(batch["label_binary"]), np.asarray(batch["held_out"])
+        for index, fit in enumerate(fits):
+            sides = [np.flatnonzero(np.asarray(batch[fit.flag]) & (held_out == side)) for side in (False, True)]
             for side, at in enumerate(sides):
-                totals[:, side, index] += head.cost(starts[index], rows, at + carried, labels[at]), len(at)
-            for at in mini_batches(sides[0], _SMALLEST_BATCH, _LARGEST_BATCH, generator) if rate else ():
-                learner.step(head.gradient(learner.parameters, rows, at + carried, labels[at]), rate, len(at))
+                totals[:, side, index] += fit.cost(starts[index], rows, at + carried, labels[at])[0], len(at)
+            for at in mini_batches(sides[0], generator, min(fit.length, _WINDOWS_PER_RUN)) if rate else ():
+                _, gradient = fit.cost(networks[index], rows, at + carried, labels[at])
+                learners[index].step(gradient(), rate, len(at))
     return totals

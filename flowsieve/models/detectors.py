@@ -1,70 +1,21 @@
-"""Linear attack detectors over single rows and over windows of rows."""
+"""A detector: a row head and a window head, applied to numbered rows."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from flowsieve.frames import local_frame
-from flowsieve.functions.arrays import computed_once, dot, quoted
-from flowsieve.functions.matrices import map_vectors
-from flowsieve.functions.numeric import is_finite
-from flowsieve.functions.verdicts import predicted_label, probability, shown, sigmoid
+from flowsieve.functions.verdicts import predicted_label, probability, shown
+from flowsieve.models.heads import Head
 from flowsieve.operators.scaling import Scaler
 from flowsieve.operators.windows import look_back
-from flowsieve.schema import table_schema
+from flowsieve.schema import HEADS
 
 SCORE_COLUMNS = ("attack_probability", "predicted_binary_label", "window_probability", "window_label")
 
-# Raw flows are summed at a scale this much smaller, where no finite input can overflow.
-_HEADROOM = 2.0**100
 
-
-@dataclass(frozen=True)
-class LinearModel:
-    """logit = bias + sum of weight x value. ``weights`` has one row per step of the input, oldest first."""
-
-    bias: float
-    weights: np.ndarray
-
-    @property
-    def length(self) -> int:
-        """How many consecutive rows the model looks at."""
-        return len(self.weights)
-
-    def logit(self, values: Column | str) -> Column:
-        """The logit of a row, or of a window whose rows are joined end to end."""
-        return self.bias + dot(values, self.weights.ravel())
-
-    def probability(self, values: Column | str) -> Column:
-        """The attack probability; null if an input is infinite."""
-        return probability(self.logit(values))
-
-    def for_raw_values(self, scaler: Scaler) -> "LinearModel":
-        """The same model with the scaling folded into its weights."""
-        weights = self.weights / scaler.spread
-        return LinearModel(self.bias - float((weights * scaler.center).sum()), weights)
-
-    def score_flows(self, flows: DataFrame, scaler: Scaler, name: str) -> DataFrame:
-        """Add the probability of each unscaled flow as ``name``; null unless the model's columns are all finite."""
-        raw = self.for_raw_values(scaler)
-        factors = zip(scaler.columns, (raw.weights.ravel() / _HEADROOM).tolist(), strict=True)
-        total = F.expr(" + ".join(f"{quoted(column)} * {factor!r}D" for column, factor in factors))
-        chance = F.when(is_finite(F.col(name)), sigmoid(raw.bias + F.col(name) * _HEADROOM))
-        return flows.withColumn(name, computed_once(total)).withColumn(name, chance)
-
-    def step_terms(self, features: Column | str) -> Column:
-        """What a row adds to the logit of a window in which it is the first, second, ... last step.
-
-        With these few numbers, windows are scored without copying any row's features into them.
-        """
-        weights = self.weights
-        return map_vectors(features, lambda rows: np.einsum("rf,sf->rs", rows, weights))
-
-
-def with_logits(numbered: DataFrame, by: Sequence[str], models: Mapping[str, LinearModel]) -> DataFrame:
+def with_logits(numbered: DataFrame, by: Sequence[str], models: Mapping[str, Head]) -> DataFrame:
     """Add a column per model with the logit of the input that ends at each row of a numbered group.
 
     It is null for the rows that have too few before them.
@@ -77,7 +28,7 @@ def with_logits(numbered: DataFrame, by: Sequence[str], models: Mapping[str, Lin
     return look_back(terms, by, max(model.length for model in models.values()), logits)
 
 
-def trailing_logit(model: LinearModel, terms: str, in_order: WindowSpec) -> Column:
+def trailing_logit(model: Head, terms: str, in_order: WindowSpec) -> Column:
     """The logit of the window that ends at the current row, from the step terms of its rows."""
     earlier = [F.lag(F.col(terms)[step], model.length - 1 - step).over(in_order) for step in range(model.length)]
     return sum(earlier, F.lit(model.bias))
@@ -87,8 +38,13 @@ def trailing_logit(model: LinearModel, terms: str, in_order: WindowSpec) -> Colu
 class Detector:
     """The two models of one training stage."""
 
-    row: LinearModel
-    window: LinearModel
+    row: Head
+    window: Head
+
+    @property
+    def heads(self) -> dict[str, Head]:
+        """Both models by the name of their head."""
+        return dict(zip(HEADS, (self.row, self.window), strict=True))
 
     def for_raw_values(self, scaler: Scaler) -> "Detector":
         """The same detector for inputs that are not scaled yet."""
@@ -101,25 +57,3 @@ class Detector:
         window_label = F.when(F.col("row_no") >= self.window.length - 1, predicted_label(of_window))
         scores = (shown(of_row), predicted_label(of_row), shown(of_window), window_label)
         return logits.withColumns(dict(zip(SCORE_COLUMNS, scores, strict=True))).drop("row_logit", "window_logit")
-
-
-def detector_table(spark: SparkSession, detectors: Mapping[str, Detector]) -> DataFrame:
-    """Detectors by stage, in the layout of the ``detectors`` table."""
-    rows = [
-        (stage, pair.row.bias, pair.row.weights.ravel(), pair.window.bias, pair.window.weights.ravel())
-        for stage, pair in detectors.items()
-    ]
-    return local_frame(spark, rows, table_schema("detectors"))
-
-
-def model_table(spark: SparkSession, model: LinearModel, attack_weight: float) -> DataFrame:
-    """A single model as one row, with the feature order, window length and attack weight it assumes."""
-    row = (range(model.weights.shape[1]), model.length, attack_weight, model.bias, model.weights.ravel())
-    schema = "feature_order array<int>, window_length int, attack_weight double, bias double, weights array<double>"
-    return local_frame(spark, [row], schema)
-
-
-def model_from_table(table: DataFrame) -> LinearModel:
-    """The model in a stored ``model_table``."""
-    row = table.first()
-    return LinearModel(row.bias, np.reshape(row.weights, (row.window_length, -1)))

@@ -20,6 +20,8 @@ from flowsieve.frames import cached
 from flowsieve.functions.draws import draw
 from flowsieve.operators.folding import fold_partitions
 
+_SMALLEST_BATCH, _LARGEST_BATCH = 16, 256
+
 
 class Learner:
     """A parameter vector with the state of its Adam optimizer (Kingma and Ba, 2015)."""
@@ -96,12 +98,12 @@ def sharded(
         yield Shards(kept, count, seed)
 
 
-def mini_batches(
-    indexes: np.ndarray, smallest: int, largest: int, generator: np.random.Generator
-) -> list[np.ndarray]:
-    """``indexes`` shuffled and cut evenly. Small sets get small batches, so that they still take steps."""
-    size = min(largest, max(smallest, len(indexes) // 32))
-    return np.array_split(generator.permutation(indexes), math.ceil(len(indexes) / size)) if len(indexes) else []
+def mini_batches(indexes: np.ndarray, generator: np.random.Generator, run: int = 1) -> list[np.ndarray]:
+    """``indexes`` shuffled in runs and cut evenly. Small sets get small batches, so that they still take steps."""
+    count = len(indexes)
+    shuffled = indexes[np.argsort(generator.random(count)[np.arange(count) // run], kind="stable")]
+    size = min(_LARGEST_BATCH, max(_SMALLEST_BATCH, count // 32))
+    return np.array_split(shuffled, math.ceil(count / size)) if count else []
 
 
 def log_loss(logits: np.ndarray, labels: np.ndarray, attack_weight: float = 1.0) -> tuple[np.ndarray, np.ndarray]:

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from flowsieve.models.detectors import Detector, with_logits
 from flowsieve.operators.windows import ends_window
+from flowsieve.schema import SEQUENCE, TABULAR
 from flowsieve.settings import WindowShape
 
+# Which flag marks the examples of which head.
+EXAMPLE_FLAGS = {TABULAR: "is_row", SEQUENCE: "ends_window"}
+
 
 def real_examples(numbered: DataFrame, shape: WindowShape) -> DataFrame:
     """Prepared rows, numbered within their split, as examples whose series is the split."""
@@ -43,10 +47,10 @@ def example_logits(examples: DataFrame, detectors: Mapping[str, Detector]) -> Da
     """
     models, verdicts = {}, []
     for stage, detector in detectors.items():
-        for head, model, flag in (("tabular", detector.row, "is_row"), ("sequence", detector.window, "ends_window")):
+        for head, model in detector.heads.items():
             name = f"logit_{len(models)}"
             models[name] = model
-            logit = F.when(F.col(flag), F.col(name)).alias("logit")
+            logit = F.when(F.col(EXAMPLE_FLAGS[head]), F.col(name)).alias("logit")
             verdicts.append(F.struct(F.lit(stage).alias("stage"), F.lit(head).alias("head"), logit))
     scored = with_logits(examples, ["series"], models)
     return scored.select("series", "label_binary", F.inline(F.array(*verdicts))).where(F.col("logit").isNotNull())

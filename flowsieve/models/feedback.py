@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsieve.frames import local_frame
 from flowsieve.functions.verdicts import predicted_label
 from flowsieve.models.attacker import Attacker
-from flowsieve.models.detectors import LinearModel
+from flowsieve.models.heads import Head
 from flowsieve.models.stealth import next_weight
 from flowsieve.operators.census import Census
 from flowsieve.schema import VALIDATION
@@ -27,7 +27,7 @@ class FeedbackRound:
 
 
 def play_rounds(
-    spark: SparkSession, attacker: Attacker, detector: LinearModel, census: Census, options: TrainOptions
+    spark: SparkSession, attacker: Attacker, detector: Head, census: Census, options: TrainOptions
 ) -> list[FeedbackRound]:
     """Let the attacker adapt, sample like the validation attacks, and be judged. The detector never changes."""
     validation = census.rows[VALIDATION]

@@ -6,10 +6,9 @@ from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from flowsieve.frames import local_frame
-from flowsieve.functions.matrices import map_vectors
 from flowsieve.schema import table_schema
 
 _NORM_EPSILON = 1e-5
@@ -36,8 +35,8 @@ class Network:
         self.parameters = parameters
         self.layers = []
         for inputs, units in pairwise(sizes):
-            weights, vectors, parameters = np.split(parameters, [units * inputs, units * (inputs + 3)])
-            self.layers.append(Layer(weights.reshape(units, inputs), *vectors.reshape(3, units)))
+            own, parameters = parameters[: units * (inputs + 3)], parameters[units * (inputs + 3) :]
+            self.layers.append(Layer(own[: -3 * units].reshape(units, inputs), *own[-3 * units :].reshape(3, units)))
 
     @classmethod
     def initial(cls, sizes: Sequence[int], generator: np.random.Generator) -> "Network":
@@ -62,11 +61,6 @@ class Network:
         units = [(number, *unit) for number, layer in enumerate(exact.layers, 1) for unit in zip(*layer, strict=True)]
         return local_frame(spark, [(index, *unit) for index, unit in enumerate(units)], table_schema("network_units"))
 
-    def outputs(self, inputs: Column | str) -> Column:
-        """The output layer's sums for an array column, in double precision."""
-        sizes, parameters = self.sizes, self.parameters.astype(float)
-        return map_vectors(inputs, lambda batch: Network(sizes, parameters).run(batch)[0])
-
     def run(self, values: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]:
         """The outputs, and a function from a loss's slopes at them to its slopes at (parameters, inputs)."""
         trace = []

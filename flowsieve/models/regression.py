@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.arrays import constant
-from flowsieve.models.detectors import LinearModel
+from flowsieve.models.heads import LinearHead
 from flowsieve.operators.census import Examples
 
 _MAX_ITERATIONS = 50
@@ -18,12 +18,12 @@ _PRIOR_EXAMPLES = 2.0
 _LARGEST_BIAS = 30.0
 
 
-def fit_row_detector(train: DataFrame, examples: Examples) -> LinearModel:
+def fit_row_detector(train: DataFrame, examples: Examples) -> LinearHead:
     """Learn ``label_binary`` from ``features``, with attacks weighted up to match benign rows."""
     weight = F.when(F.col("label_binary") == 1, examples.attack_weight).otherwise(1.0)
     model = _fit(train, F.col("label_binary"), weight, examples.total, "binomial")
     bias = float(np.clip(model.intercept, -_LARGEST_BIAS, _LARGEST_BIAS))
-    return LinearModel(bias, model.coefficients.toArray().reshape(1, -1))
+    return LinearHead(bias, model.coefficients.toArray().reshape(1, -1))
 
 
 def fit_type_classifier(train: DataFrame, class_rows: dict[int, int]) -> LogisticRegressionModel:

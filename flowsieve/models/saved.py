@@ -1,15 +1,22 @@
-"""Loading a run's saved state: its feature list and scaler, its detectors and its label names."""
+"""A run's saved state: its feature list and scaler, its detectors and its label names."""
+
+from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from flowsieve.frames import collect_bounded
-from flowsieve.models.detectors import Detector, LinearModel
+from flowsieve.frames import collect_bounded, local_frame
+from flowsieve.models.detectors import Detector
+from flowsieve.models.heads import Head, LinearHead, NetworkHead
 from flowsieve.models.network import Network
 from flowsieve.operators.scaling import Scaler
-from flowsieve.schema import ROBUST, table_schema
+from flowsieve.schema import HEADS, ROBUST, table_schema
 from flowsieve.settings import MAX_CLASSES, MAX_MODEL_ROWS
+from flowsieve.sinks.outputs import Output
 from flowsieve.sources.tables import table_path
+from flowsieve.storage import exists
 
 
 def _model_rows(spark: SparkSession, model_dir: str, table: str, name: str | None = None) -> list[Row]:
@@ -37,19 +44,66 @@ def load_scaler(spark: SparkSession, model_dir: str) -> Scaler:
 
 def load_detectors(spark: SparkSession, model_dir: str, *stages: str) -> dict[str, Detector]:
     """The detectors of ``stages``, by default of all. Fails if a stage is missing."""
-    saved = {row.stage: row for row in _model_rows(spark, model_dir, "detectors")}
+    is_neural = exists(spark, table_path(model_dir, "detector_networks"))
+    saved = _network_detectors(spark, model_dir) if is_neural else _linear_detectors(spark, model_dir)
     missing = [stage for stage in stages if stage not in saved]
     if missing or not saved:
         raise ValueError(f"{model_dir} holds no {' or '.join(missing) or 'saved'} detector.")
+    return {stage: saved[stage] for stage in stages or sorted(saved)}
+
 
+def _linear_detectors(spark: SparkSession, model_dir: str) -> dict[str, Detector]:
     def detector(row: Row) -> Detector:
         shape = (-1, len(row.row_weights))
         return Detector(
-            LinearModel(row.row_bias, np.reshape(row.row_weights, shape)),
-            LinearModel(row.window_bias, np.reshape(row.window_weights, shape)),
+            LinearHead(row.row_bias, np.reshape(row.row_weights, shape)),
+            LinearHead(row.window_bias, np.reshape(row.window_weights, shape)),
         )
 
-    return {stage: detector(saved[stage]) for stage in stages or sorted(saved)}
+    return {row.stage: detector(row) for row in _model_rows(spark, model_dir, "detectors")}
+
+
+def _network_detectors(spark: SparkSession, model_dir: str) -> dict[str, Detector]:
+    units = _model_rows(spark, model_dir, "detector_networks")
+
+    def head(stage: str, name: str) -> NetworkHead:
+        return NetworkHead(Network.from_units([unit for unit in units if (unit.stage, unit.head) == (stage, name)]))
+
+    return {stage: Detector(*[head(stage, name) for name in HEADS]) for stage in {unit.stage for unit in units}}
+
+
+def save_detectors(output: Output, detectors: Mapping[str, Detector], prefix: str = "") -> None:
+    """Store detectors by stage: linear ones as ``detectors``, neural ones as ``detector_networks``."""
+    if all(isinstance(detector.row, LinearHead) for detector in detectors.values()):
+        rows = [
+            (stage, pair.row.bias, pair.row.weights.ravel(), pair.window.bias, pair.window.weights.ravel())
+            for stage, pair in detectors.items()
+        ]
+        output.state(local_frame(output.spark, rows, table_schema("detectors")), f"{prefix}detectors")
+        return
+    tables = [
+        head.network.to_frame(output.spark).withColumns({"stage": F.lit(stage), "head": F.lit(name)})
+        for stage, detector in detectors.items()
+        for name, head in detector.heads.items()
+    ]
+    output.state(reduce(DataFrame.union, tables), f"{prefix}detector_networks")
+
+
+def save_head(output: Output, head: Head, attack_weight: float) -> None:
+    """Store one model: a network as ``network_units``, a linear one with what it assumes as ``linear_head``."""
+    if isinstance(head, NetworkHead):
+        output.state(head.network.to_frame(output.spark), "network_units")
+        return
+    row = (range(head.weights.shape[1]), head.length, attack_weight, head.bias, head.weights.ravel())
+    output.state(local_frame(output.spark, [row], table_schema("linear_head")), "linear_head")
+
+
+def load_head(spark: SparkSession, model_dir: str) -> Head:
+    """The model that ``save_head`` stored."""
+    if not exists(spark, table_path(model_dir, "linear_head")):
+        return NetworkHead(load_network(spark, model_dir))
+    (row,) = _model_rows(spark, model_dir, "linear_head")
+    return LinearHead(row.bias, np.reshape(row.weights, (row.window_length, -1)))
 
 
 def load_serving_model(spark: SparkSession, model_dir: str) -> tuple[Scaler, Detector]:

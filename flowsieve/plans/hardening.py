@@ -10,11 +10,11 @@ from flowsieve.frames import concurrently
 from flowsieve.functions.verdicts import sigmoid
 from flowsieve.models.attacker import Attacker
 from flowsieve.models.attacker_networks import learn_attacker
-from flowsieve.models.detector_training import train_detector
-from flowsieve.models.detectors import Detector, detector_table
+from flowsieve.models.detector_training import train_heads
+from flowsieve.models.detectors import Detector
 from flowsieve.models.examples import example_logits, real_examples, synthetic_examples
 from flowsieve.models.feedback import play_rounds
-from flowsieve.models.saved import load_label_names, load_scaler
+from flowsieve.models.saved import load_label_names, load_scaler, save_detectors
 from flowsieve.operators.census import Census, Examples
 from flowsieve.operators.evaluation import evaluate
 from flowsieve.operators.ordering import number_by_id
@@ -102,7 +102,7 @@ class _Run:
         )
         reseeded = replace(self.options, seed=self.options.seed + _ROBUST_SEED_OFFSET)
         detectors = {BASELINE: baseline, ROBUST: self._train(ROBUST, known.unionByName(lessons), reseeded)}
-        self.output.state(detector_table(self.spark, detectors), "detectors")
+        save_detectors(self.output, detectors)
 
         predictions = example_logits(self._real(VALIDATION, TEST).unionByName(trials), detectors).withColumns(
             {"eval_set": F.concat_ws("_", "series", "head"), "attack_probability": sigmoid(F.col("logit"))}
@@ -114,10 +114,10 @@ class _Run:
 
     def _train(self, stage: str, examples: DataFrame, options: TrainOptions) -> Detector:
         """Train and save one stage. Both weigh attacks by their share of the real train rows."""
-        train = self.census.rows[TRAIN]
-        trained = train_detector(examples, train.total, self.width, train.attack_weight, options)
+        trained = train_heads(examples, self.census.rows[TRAIN], self.width, options)
         self.output.report(trained.history(self.spark), f"{stage}{HISTORY_SUFFIX}", ["epoch"])
-        self.output.table(detector_table(self.spark, {stage: trained.detector}), f"{stage}_detector")
+        save_detectors(self.output, {stage: trained.detector}, prefix=f"{stage}_")
+        self.output.wait()
         self.on_saved(stage)
         return trained.detector
 

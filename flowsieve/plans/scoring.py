@@ -10,11 +10,12 @@ from flowsieve.functions.numeric import or_zero, percent, softplus
 from flowsieve.functions.times import HOUR, period_start
 from flowsieve.functions.verdicts import is_flagged, predicted_label, shown, sigmoid, threat_level
 from flowsieve.models.examples import example_logits, real_examples
+from flowsieve.models.heads import NetworkHead
 from flowsieve.models.saved import load_detectors, load_label_names, load_network, load_scaler, load_serving_model
 from flowsieve.operators.census import Census
 from flowsieve.operators.labels import decode
 from flowsieve.operators.ordering import number_by_id
-from flowsieve.schema import ROBUST, SPLITS, STAGES, TEST, TRAIN, VALIDATION
+from flowsieve.schema import HEADS, ROBUST, SPLITS, STAGES, TEST, TRAIN, VALIDATION
 from flowsieve.settings import WindowShape
 from flowsieve.sinks.outputs import publish_table
 from flowsieve.sources.tables import read_splits, read_table
@@ -61,7 +62,7 @@ def hourly_threat_level(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 def score_with_network(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every prepared row with the saved neural row detector."""
-    logit = load_network(spark, model_dir or data_dir).outputs("features")[0]
+    logit = NetworkHead(load_network(spark, model_dir or data_dir)).logit("features")
     return (
         read_table(spark, data_dir, "training_rows")
         .select("row_id", "split_name", sigmoid(logit).alias("attack_probability"))
@@ -107,7 +108,7 @@ def weighted_log_loss(spark: SparkSession, data_dir: str, model_dir: str | None
         .groupBy("stage", "head", F.col("series").alias("split_name"))
         .agg(F.count("*").alias("examples"), F.avg(cost).alias("loss"))
     )
-    sets = product(detectors, ("tabular", "sequence"), SPLITS)
+    sets = product(detectors, HEADS, SPLITS)
     grid = local_frame(spark, sets, "stage string, head string, split_name string")
     return grid.join(losses, grid.columns, "left").select(
         *grid.columns,

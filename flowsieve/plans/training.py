@@ -1,5 +1,7 @@
 """Training single detectors on the prepared rows and trying them on the held-out splits."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +10,12 @@ from pyspark.sql import functions as F
 from flowsieve.frames import concurrently, local_frame
 from flowsieve.functions.numeric import or_zero
 from flowsieve.functions.verdicts import predicted_label, sigmoid
-from flowsieve.models.detector_training import TrainedDetector, train_detector
-from flowsieve.models.detectors import LinearModel, detector_table, model_from_table, model_table, with_logits
+from flowsieve.models.detector_training import Training, train_heads
+from flowsieve.models.detectors import with_logits
 from flowsieve.models.examples import real_examples
-from flowsieve.models.network_training import train_network
+from flowsieve.models.heads import Head
 from flowsieve.models.regression import fit_row_detector, fit_type_classifier, predict_types
-from flowsieve.models.saved import load_label_names, load_network
+from flowsieve.models.saved import load_head, load_label_names, save_detectors, save_head
 from flowsieve.operators.balancing import oversample
 from flowsieve.operators.census import Census, feature_count
 from flowsieve.operators.evaluation import COUNTS, evaluate
@@ -21,9 +23,9 @@ from flowsieve.operators.labels import class_sizes, decode
 from flowsieve.operators.ordering import number_by_id
 from flowsieve.operators.sampling import undersampling
 from flowsieve.operators.windows import ends_window
-from flowsieve.schema import BASELINE, TEST, TRAIN, VALIDATION
-from flowsieve.settings import BALANCE_STRATEGIES, OVERSAMPLE, SEED, UNDERSAMPLE, TrainOptions
-from flowsieve.sinks.outputs import publish, publish_table
+from flowsieve.schema import BASELINE, HEADS, SEQUENCE, TABULAR, TEST, TRAIN, VALIDATION
+from flowsieve.settings import BALANCE_STRATEGIES, NETWORK, OVERSAMPLE, SEED, UNDERSAMPLE, TrainOptions
+from flowsieve.sinks.outputs import publish
 from flowsieve.sources.tables import read_splits
 from flowsieve.storage import materialize
 
@@ -32,8 +34,7 @@ def train_row_detector(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Fit a class-weighted logistic detector on train rows, save it, and score the held-out rows with it."""
     train = read_splits(spark, data_dir, TRAIN)
     examples = Census.of(train).rows[TRAIN]
-    fitted = model_table(spark, fit_row_detector(train, examples), examples.attack_weight)
-    model = model_from_table(publish_table(fitted, output_dir, "row_detector"))
+    model = _save_and_reload(spark, output_dir, fit_row_detector(train, examples), examples.attack_weight)
     return _scores(read_splits(spark, data_dir, VALIDATION, TEST), model.logit("features"))
 
 
@@ -41,9 +42,8 @@ def train_window_detector(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: TrainOptions = TrainOptions()
 ) -> DataFrame:
     """Fit a class-weighted detector on train windows, save it, and score the held-out windows with it."""
-    trained = _train_by_epochs(read_splits(spark, data_dir, TRAIN), options)
-    fitted = model_table(spark, trained.detector.window, trained.attack_weight)
-    model = model_from_table(publish_table(fitted, output_dir, "window_detector"))
+    trained = _train_by_epochs(read_splits(spark, data_dir, TRAIN), options, [SEQUENCE])
+    model = _save_and_reload(spark, output_dir, trained.heads[SEQUENCE], trained.attack_weight)
     held_out = number_by_id(read_splits(spark, data_dir, VALIDATION, TEST), ["split_name"], "row_id")
     windows = with_logits(held_out, ["split_name"], {"logit": model}).where(ends_window(options.window))
     return _scores(windows, F.col("logit")).withColumnRenamed("row_id", "last_row_id")
@@ -56,12 +56,9 @@ def train_network_detector(
 
     It is saved as ``network_units``, the table that ``score_with_network`` applies.
     """
-    train = read_splits(spark, data_dir, TRAIN)
-    network = train_network(train, Census.of(train).rows[TRAIN], feature_count(train), options)
-    with publish(spark, output_dir) as output:
-        output.state(network.to_frame(spark), "network_units")
-    logit = load_network(spark, output.path).outputs("features")[0]
-    return _scores(read_splits(spark, data_dir, VALIDATION, TEST), logit)
+    trained = _train_by_epochs(read_splits(spark, data_dir, TRAIN), replace(options, detector=NETWORK), [TABULAR])
+    model = _save_and_reload(spark, output_dir, trained.heads[TABULAR], trained.attack_weight)
+    return _scores(read_splits(spark, data_dir, VALIDATION, TEST), model.logit("features"))
 
 
 def detector_loss_history(
@@ -75,7 +72,7 @@ def detector_loss_history(
     history = trained.history(spark)
     with publish(spark, output_dir) as output:
         output.report(history, "training_history.csv", ["epoch"])
-        output.state(detector_table(spark, {BASELINE: trained.detector}), "detectors")
+        save_detectors(output, {BASELINE: trained.detector})
     return history
 
 
@@ -103,7 +100,7 @@ def compare_balance_strategies(spark: SparkSession, data_dir: str, seed: int = S
     train = read_splits(spark, data_dir, TRAIN)
     sizes = class_sizes(train, "label_id")
 
-    def fit(strategy: str) -> tuple[tuple[str, int, int], LinearModel]:
+    def fit(strategy: str) -> tuple[tuple[str, int, int], Head]:
         rows = train
         if strategy == UNDERSAMPLE:
             rows = materialize(train.where(undersampling(train, ["row_id"], "label_id", sizes, seed)))
@@ -124,10 +121,16 @@ def compare_balance_strategies(spark: SparkSession, data_dir: str, seed: int = S
     )
 
 
-def _train_by_epochs(rows: DataFrame, options: TrainOptions) -> TrainedDetector:
-    train = Census.of(rows).rows[TRAIN]
+def _train_by_epochs(rows: DataFrame, options: TrainOptions, heads: Sequence[str] = HEADS) -> Training:
     examples = real_examples(number_by_id(rows, ["split_name"], "row_id"), options.window)
-    return train_detector(examples, train.total, feature_count(rows), train.attack_weight, options)
+    return train_heads(examples, Census.of(rows).rows[TRAIN], feature_count(rows), options, heads)
+
+
+def _save_and_reload(spark: SparkSession, output_dir: str | None, model: Head, attack_weight: float) -> Head:
+    """Scoring with the stored model proves that nothing it needs was left out."""
+    with publish(spark, output_dir) as output:
+        save_head(output, model, attack_weight)
+    return load_head(spark, output.path)
 
 
 def _scores(rows: DataFrame, logit: Column) -> DataFrame:

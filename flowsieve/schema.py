@@ -41,12 +41,21 @@ MISSING_LABEL = "nan"
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 BASELINE, ROBUST = STAGES = ("baseline", "robust")
+TABULAR, SEQUENCE = HEADS = ("tabular", "sequence")
 
 ERROR_RATES = ("false_positive_rate", "false_negative_rate")
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", *ERROR_RATES)
 LOSSES = ("tabular_train_loss", "sequence_train_loss", "tabular_validation_loss", "sequence_validation_loss")
 
 _LINES = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
+_UNITS = {
+    "unit_no": "bigint",
+    "layer_no": "int",
+    "weights": "array<double>",
+    "bias": "double",
+    "norm_gain": "double",
+    "norm_offset": "double",
+}
 
 TABLES = {
     "flows": {
@@ -108,14 +117,15 @@ TABLES = {
         "window_bias": "double",
         "window_weights": "array<double>",
     },
-    "network_units": {
-        "unit_no": "bigint",
-        "layer_no": "int",
-        "weights": "array<double>",
+    "linear_head": {
+        "feature_order": "array<int>",
+        "window_length": "int",
+        "attack_weight": "double",
         "bias": "double",
-        "norm_gain": "double",
-        "norm_offset": "double",
+        "weights": "array<double>",
     },
+    "network_units": _UNITS,
+    "detector_networks": {"stage": "string", "head": "string", **_UNITS},
     "label_names": {"label_id": "bigint", "label": "string"},
 }
 

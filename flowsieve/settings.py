@@ -11,7 +11,9 @@ PLOT_SAMPLE_ROWS = 5000
 
 KEEP_ALL, UNDERSAMPLE, OVERSAMPLE = BALANCE_STRATEGIES = ("none", "undersample", "oversample")
 STANDARD, MINMAX = SCALERS = ("standard", "minmax")
-PROFILE, NETWORK = ATTACKERS = ("profile", "network")
+LINEAR, NETWORK = DETECTORS = ("linear", "network")
+PROFILE = "profile"
+ATTACKERS = (PROFILE, NETWORK)
 
 # Per-class and per-model tables are collected or broadcast only after a check against these sizes.
 MAX_CLASSES = 10_000
@@ -63,11 +65,13 @@ class PrepareOptions:
 class TrainOptions:
     """How detectors and the attacker learn.
 
-    The ``profile`` attacker needs one pass over the data, the ``network`` attacker ``attacker_epochs``
-    more. ``synthetic_ratio`` is the number of synthetic attacks per real one.
+    ``network`` detectors are more accurate than ``linear`` ones, and cost more to train and to apply. The
+    ``profile`` attacker needs one pass over the data, the ``network`` attacker ``attacker_epochs`` more.
+    ``synthetic_ratio`` is the number of synthetic attacks per real one.
     """
 
     seed: int = SEED
+    detector: str = LINEAR
     epochs: int = 18
     attacker: str = PROFILE
     attacker_epochs: int = 40
@@ -78,6 +82,7 @@ class TrainOptions:
     def __post_init__(self) -> None:
         if min(self.epochs, self.attacker_epochs, self.feedback_rounds) < 1:
             raise ValueError("There must be at least one epoch and one feedback round.")
+        _check_choice(self.detector, DETECTORS)
         _check_choice(self.attacker, ATTACKERS)
 
 

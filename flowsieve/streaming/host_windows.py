@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from flowsieve.frames import cached
 from flowsieve.functions.arrays import collect_in_order
 from flowsieve.functions.verdicts import predicted_label, probability, shown
-from flowsieve.models.detectors import LinearModel, trailing_logit
+from flowsieve.models.detectors import trailing_logit
+from flowsieve.models.heads import Head
 from flowsieve.models.saved import load_serving_model
 from flowsieve.operators.cleaning import drop_incomplete, pack_features
 from flowsieve.operators.ordering import number_by_time
@@ -75,7 +76,7 @@ def _continue_numbering(recent: DataFrame, batch: DataFrame) -> DataFrame:
     return number_by_time(flows, ["host_id"], F.col("arrival"), "flow_id", F.col("weight")).drop("arrival", "weight")
 
 
-def _score_new_windows(numbered: DataFrame, model: LinearModel) -> DataFrame:
+def _score_new_windows(numbered: DataFrame, model: Head) -> DataFrame:
     def window_columns(in_order: WindowSpec) -> dict[str, Column]:
         oldest = F.lag("flow_id", model.length - 1).over(in_order)
         return {"logit": trailing_logit(model, "terms", in_order), "first_flow_id": oldest}
