@@ -15,26 +15,27 @@ from flowsieve.functions.text import DECIMAL, NUMBER, WHITE_SPACE, split_cells
 
 NUMERIC, MISSING, TEXT = range(3)
 
-# No cell holds a line break, so one can stand between cells that are already unquoted.
-_BREAK = "\n"
+# No cell holds a line break, so one can stand for a comma inside a cell.
+_INNER_COMMA = "\n"
+_PADDING = WHITE_SPACE.replace(_INNER_COMMA, "")
 _MISSING_TEXTS = ("", "NaN")
 
 
-def separate_cells(line: Column) -> Column:
-    """A CSV line as the one text of unquoted cells that the other functions here take as ``cells``."""
-    plain = F.replace(line, F.lit(","), F.lit(_BREAK))
-    return F.when(line.contains('"'), F.array_join(split_cells(line), _BREAK)).otherwise(plain)
+def plain_cells(line: Column) -> Column:
+    """A CSV line without quoting, in which every comma separates. The other functions take this as ``cells``."""
+    masked = F.transform(split_cells(line), lambda cell: F.replace(cell, F.lit(","), F.lit(_INNER_COMMA)))
+    return F.when(line.contains('"'), F.array_join(masked, ",")).otherwise(line)
 
 
 def cell_count(cells: Column) -> Column:
     """How many cells there are."""
-    return F.octet_length(cells) - F.octet_length(F.replace(cells, F.lit(_BREAK))) + 1
+    return F.octet_length(cells) - F.octet_length(F.replace(cells, F.lit(","))) + 1
 
 
 def cell_at(cells: Column, position: Column) -> Column:
     """The cell at a 0-based position; empty if the line is too short, and null for a null position."""
-    leading = F.call_function("substring_index", F.concat(cells, F.lit(_BREAK)), F.lit(_BREAK), position + 1)
-    return F.substring_index(leading, _BREAK, -1)
+    leading = F.call_function("substring_index", F.concat(cells, F.lit(",")), F.lit(","), position + 1)
+    return F.replace(F.substring_index(leading, ",", -1), F.lit(_INNER_COMMA), F.lit(","))
 
 
 def numbers_at(cells: Column, positions: Column, infinities: bool = True) -> Column:
@@ -43,12 +44,12 @@ def numbers_at(cells: Column, positions: Column, infinities: bool = True) -> Col
 
     @F.arrow_udf("array<double>")
     def parse(lines: pa.Array, wanted: pa.Array) -> pa.Array:
-        split = pc.split_pattern(lines, _BREAK)
+        split = pc.split_pattern(lines, ",")
         bounds = split.offsets.to_numpy()
         places = bounds[:-1, None] + to_matrix(wanted)
         absent = ~(places < bounds[1:, None]).ravel()
         picked = split.values.take(pa.array(np.nan_to_num(places).astype(np.int64).ravel(), mask=absent))
-        bare = pc.utf8_trim(picked, WHITE_SPACE)
+        bare = pc.utf8_trim(picked, _PADDING)
         values = pc.if_else(_matches(bare, pattern), bare, None).cast(pa.float64())
         return pa.FixedSizeListArray.from_arrays(values, places.shape[1]).cast(pa.list_(pa.float64()))
 
@@ -60,8 +61,8 @@ def cell_kinds(cells: Column) -> Column:
 
     @F.arrow_udf("array<tinyint>")
     def classify(lines: pa.Array) -> pa.Array:
-        split = pc.split_pattern(lines, _BREAK)
-        bare = pc.utf8_trim(split.values, WHITE_SPACE)
+        split = pc.split_pattern(lines, ",")
+        bare = pc.utf8_trim(split.values, _PADDING)
         missing = np.asarray(pc.is_in(bare, pa.array(_MISSING_TEXTS)))
         kinds = np.select([_matches(bare, NUMBER), missing], [NUMERIC, MISSING], TEXT)
         return pa.ListArray.from_arrays(split.offsets, kinds.astype(np.int8))

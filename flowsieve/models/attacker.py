@@ -121,7 +121,7 @@ class Attacker:
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "Attacker":
         """The attacker whose checkpoint lies in a folder."""
-        table = spark.read.parquet(table_path(model_dir, "attacker"))
+        table = spark.read.parquet(table_path(spark, model_dir, "attacker"))
         rows = sorted(collect_bounded(table, MAX_MODEL_ROWS, "classes"))
         matrices = [np.array([row[name] for row in rows]) for name in ("centroid", "mean", "deviation")]
         benign = rows[0].benign_centroid and np.array(rows[0].benign_centroid)

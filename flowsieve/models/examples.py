@@ -41,7 +41,7 @@ def synthetic_examples(series: str, rows: DataFrame, row_count: int, steps: Data
 
 
 def example_logits(examples: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame:
-    """(series, label_binary, stage, head, logit) of every example under every stage's detector.
+    """(series, row_no, label_binary, stage, head, logit) of every example under every stage's detector.
 
     ``head`` is ``tabular`` for single rows and ``sequence`` for windows.
     """
@@ -53,4 +53,5 @@ def example_logits(examples: DataFrame, detectors: Mapping[str, Detector]) -> Da
             logit = F.when(F.col(EXAMPLE_FLAGS[head]), F.col(name)).alias("logit")
             verdicts.append(F.struct(F.lit(stage).alias("stage"), F.lit(head).alias("head"), logit))
     scored = with_logits(examples, ["series"], models)
-    return scored.select("series", "label_binary", F.inline(F.array(*verdicts))).where(F.col("logit").isNotNull())
+    logits = scored.select("series", "row_no", "label_binary", F.inline(F.array(*verdicts)))
+    return logits.where(F.col("logit").isNotNull())

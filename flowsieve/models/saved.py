@@ -13,20 +13,15 @@ from flowsieve.models.heads import Head, LinearHead, NetworkHead
 from flowsieve.models.network import Network
 from flowsieve.operators.scaling import Scaler
 from flowsieve.schema import HEADS, ROBUST, table_schema
-from flowsieve.settings import MAX_CLASSES, MAX_MODEL_ROWS
+from flowsieve.settings import MAX_MODEL_ROWS
 from flowsieve.sinks.outputs import Output
 from flowsieve.sources.tables import table_path
 from flowsieve.storage import exists
 
 
-def _model_rows(spark: SparkSession, model_dir: str, table: str, name: str | None = None) -> list[Row]:
-    """All rows of a table of saved state, which never grows with the data."""
-    path = table_path(model_dir, name or table)
-    stored = spark.read.schema(table_schema(table)).parquet(path)
-    rows = collect_bounded(stored.coalesce(1), MAX_CLASSES if table == "label_names" else MAX_MODEL_ROWS, "model rows")
-    if any(value is None for row in rows for value in row):
-        raise ValueError(f"{path} lacks a column or a value.")
-    return rows
+def load_serving_model(spark: SparkSession, model_dir: str) -> tuple[Scaler, Detector]:
+    """What scores new traffic: the feature list with its scaling, and the robust detector."""
+    return load_scaler(spark, model_dir), load_detectors(spark, model_dir, ROBUST)[ROBUST]
 
 
 def load_scaler(spark: SparkSession, model_dir: str) -> Scaler:
@@ -42,9 +37,20 @@ def load_scaler(spark: SparkSession, model_dir: str) -> Scaler:
     )
 
 
+def load_label_names(spark: SparkSession, model_dir: str) -> dict[int, str]:
+    """Label names by id, in id order."""
+    rows = _model_rows(spark, model_dir, "label_names")
+    return dict(sorted((row.label_id, row.label) for row in rows))
+
+
+def load_network(spark: SparkSession, model_dir: str, name: str = "network_units") -> Network:
+    """The network whose units lie in the table ``name``."""
+    return Network.from_units(_model_rows(spark, model_dir, "network_units", name))
+
+
 def load_detectors(spark: SparkSession, model_dir: str, *stages: str) -> dict[str, Detector]:
     """The detectors of ``stages``, by default of all. Fails if a stage is missing."""
-    is_neural = exists(spark, table_path(model_dir, "detector_networks"))
+    is_neural = exists(spark, table_path(spark, model_dir, "detector_networks"))
     saved = _network_detectors(spark, model_dir) if is_neural else _linear_detectors(spark, model_dir)
     missing = [stage for stage in stages if stage not in saved]
     if missing or not saved:
@@ -52,26 +58,6 @@ def load_detectors(spark: SparkSession, model_dir: str, *stages: str) -> dict[st
     return {stage: saved[stage] for stage in stages or sorted(saved)}
 
 
-def _linear_detectors(spark: SparkSession, model_dir: str) -> dict[str, Detector]:
-    def detector(row: Row) -> Detector:
-        shape = (-1, len(row.row_weights))
-        return Detector(
-            LinearHead(row.row_bias, np.reshape(row.row_weights, shape)),
-            LinearHead(row.window_bias, np.reshape(row.window_weights, shape)),
-        )
-
-    return {row.stage: detector(row) for row in _model_rows(spark, model_dir, "detectors")}
-
-
-def _network_detectors(spark: SparkSession, model_dir: str) -> dict[str, Detector]:
-    units = _model_rows(spark, model_dir, "detector_networks")
-
-    def head(stage: str, name: str) -> NetworkHead:
-        return NetworkHead(Network.from_units([unit for unit in units if (unit.stage, unit.head) == (stage, name)]))
-
-    return {stage: Detector(*[head(stage, name) for name in HEADS]) for stage in {unit.stage for unit in units}}
-
-
 def save_detectors(output: Output, detectors: Mapping[str, Detector], prefix: str = "") -> None:
     """Store detectors by stage: linear ones as ``detectors``, neural ones as ``detector_networks``."""
     if all(isinstance(detector.row, LinearHead) for detector in detectors.values()):
@@ -89,6 +75,14 @@ def save_detectors(output: Output, detectors: Mapping[str, Detector], prefix: st
     output.state(reduce(DataFrame.union, tables), f"{prefix}detector_networks")
 
 
+def load_head(spark: SparkSession, model_dir: str) -> Head:
+    """The model that ``save_head`` stored."""
+    if not exists(spark, table_path(spark, model_dir, "linear_head")):
+        return NetworkHead(load_network(spark, model_dir))
+    (row,) = _model_rows(spark, model_dir, "linear_head")
+    return LinearHead(row.bias, np.reshape(row.weights, (row.window_length, -1)))
+
+
 def save_head(output: Output, head: Head, attack_weight: float) -> None:
     """Store one model: a network as ``network_units``, a linear one with what it assumes as ``linear_head``."""
     if isinstance(head, NetworkHead):
@@ -98,25 +92,31 @@ def save_head(output: Output, head: Head, attack_weight: float) -> None:
     output.state(local_frame(output.spark, [row], table_schema("linear_head")), "linear_head")
 
 
-def load_head(spark: SparkSession, model_dir: str) -> Head:
-    """The model that ``save_head`` stored."""
-    if not exists(spark, table_path(model_dir, "linear_head")):
-        return NetworkHead(load_network(spark, model_dir))
-    (row,) = _model_rows(spark, model_dir, "linear_head")
-    return LinearHead(row.bias, np.reshape(row.weights, (row.window_length, -1)))
+def _linear_detectors(spark: SparkSession, model_dir: str) -> dict[str, Detector]:
+    def detector(row: Row) -> Detector:
+        shape = (-1, len(row.row_weights))
+        return Detector(
+            LinearHead(row.row_bias, np.reshape(row.row_weights, shape)),
+            LinearHead(row.window_bias, np.reshape(row.window_weights, shape)),
+        )
 
+    return {row.stage: detector(row) for row in _model_rows(spark, model_dir, "detectors")}
 
-def load_serving_model(spark: SparkSession, model_dir: str) -> tuple[Scaler, Detector]:
-    """What scores new traffic: the feature list with its scaling, and the robust detector."""
-    return load_scaler(spark, model_dir), load_detectors(spark, model_dir, ROBUST)[ROBUST]
 
+def _network_detectors(spark: SparkSession, model_dir: str) -> dict[str, Detector]:
+    units = _model_rows(spark, model_dir, "detector_networks")
 
-def load_network(spark: SparkSession, model_dir: str, name: str = "network_units") -> Network:
-    """The network whose units lie in the table ``name``."""
-    return Network.from_units(_model_rows(spark, model_dir, "network_units", name))
+    def head(stage: str, name: str) -> NetworkHead:
+        return NetworkHead(Network.from_units([unit for unit in units if (unit.stage, unit.head) == (stage, name)]))
 
+    return {stage: Detector(*[head(stage, name) for name in HEADS]) for stage in {unit.stage for unit in units}}
 
-def load_label_names(spark: SparkSession, model_dir: str) -> dict[int, str]:
-    """Label names by id, in id order."""
-    rows = _model_rows(spark, model_dir, "label_names")
-    return dict(sorted((row.label_id, row.label) for row in rows))
+
+def _model_rows(spark: SparkSession, model_dir: str, table: str, name: str | None = None) -> list[Row]:
+    """All rows of a table of saved state, which never grows with the data."""
+    path = table_path(spark, model_dir, name or table)
+    stored = spark.read.schema(table_schema(table)).parquet(path)
+    rows = collect_bounded(stored.coalesce(1), MAX_MODEL_ROWS, f"rows in {path}")
+    if any(value is None for row in rows for value in row):
+        raise ValueError(f"{path} lacks a column or a value.")
+    return rows

@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.frames import collect_bounded
+from flowsieve.functions.arrays import constant_map
 from flowsieve.models.attacker import Attacker
 from flowsieve.models.attacker_networks import learn_attacker, train_network_attacker
 from flowsieve.models.feedback import FeedbackRound, feedback_log, play_rounds
@@ -12,7 +14,7 @@ from flowsieve.models.saved import load_detectors
 from flowsieve.operators.census import Census, Examples
 from flowsieve.operators.ordering import number_by_id, number_by_sorting
 from flowsieve.schema import BASELINE, TRAIN
-from flowsieve.settings import TrainOptions
+from flowsieve.settings import MAX_CLASSES, TrainOptions
 from flowsieve.sinks.outputs import Output, publish
 from flowsieve.sources.run_files import FEEDBACK_FILE
 from flowsieve.sources.tables import read_splits, read_table
@@ -67,27 +69,36 @@ def attacker_feedback_rounds(
     """Let an attacker adapt to the saved baseline detector, and return the samples of every feedback round.
 
     The more of them are caught, the higher the stealth weight with which the attacker seeks evasion next.
-    Writes ``feedback_samples`` per round, the feedback log and the final ``attacker``.
+    Writes them as ``synthetic_attacks``, the feedback log and the final ``attacker``.
     """
     rows = read_table(spark, data_dir, "training_rows")
     baseline = load_detectors(spark, model_dir or data_dir, BASELINE)[BASELINE]
-    attacker = learn_attacker(rows.where(F.col("split_name") == TRAIN), options)
-    played = play_rounds(spark, attacker, baseline.row, Census.of(rows), options)
+    train = rows.where(F.col("split_name") == TRAIN)
+    played = play_rounds(spark, learn_attacker(train, options), baseline.row, Census.of(rows), options)
     with publish(spark, output_dir) as output:
-        return write_feedback(output, played).drop("label_binary")
+        return write_feedback(output, played, train).drop("label_binary", "sample_id", "row_id")
 
 
-def write_feedback(output: Output, played: list[FeedbackRound]) -> DataFrame:
-    """Store the log, the last attacker and the samples of feedback rounds; returns the stored samples."""
+def write_feedback(output: Output, played: list[FeedbackRound], train: DataFrame) -> DataFrame:
+    """Store the log, the last attacker and the samples of feedback rounds; returns the stored samples.
+
+    They form a ``synthetic_attacks`` table, in which each is compared with the first train row of its class.
+    """
     output.report(feedback_log(output.spark, played), FEEDBACK_FILE, ["round_id"])
     _write_attacker(output, played[-1].attacker)
+    firsts = dict(collect_bounded(train.groupBy("label_id").agg(F.min("row_id")), MAX_CLASSES, "classes"))
     samples = [
         one.samples.withColumns(
-            {"detection_rate": F.lit(one.detection_rate), "stealth_weight": F.lit(one.attacker.stealth_weight)}
+            {
+                "detection_rate": F.lit(one.detection_rate),
+                "stealth_weight": F.lit(one.attacker.stealth_weight),
+                "sample_id": (F.col("sample_no") - 1) * len(played) + one.round_id,
+                "row_id": constant_map(firsts, "bigint", "bigint")[F.col("label_id")],
+            }
         )
         for one in played
     ]
-    return output.table(reduce(DataFrame.unionByName, samples), "feedback_samples", ["round_id"])
+    return output.table(reduce(DataFrame.unionByName, samples), "synthetic_attacks", ["round_id"])
 
 
 def augment_training_rows(

@@ -1,4 +1,7 @@
-"""Studying stored synthetic attacks: how often they slip through, how they drift, and what they change."""
+"""Studying stored synthetic attacks: how often they slip through, how they drift, and what they change.
+
+Where they are compared with prepared rows, ``sample_dir`` names their folder if it is another one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,23 +61,24 @@ def synthetic_attack_windows(
     return publish_table(windows, output_dir, "synthetic_windows")
 
 
-def synthetic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def synthetic_drift(spark: SparkSession, data_dir: str, sample_dir: str | None = None) -> DataFrame:
     """Measure per feedback round how far samples stray from their class, and how near they come to benign traffic."""
-    return drift_by_round(read_table(spark, data_dir, "synthetic_attacks"), read_splits(spark, data_dir, TRAIN))
+    samples = read_table(spark, sample_dir or data_dir, "synthetic_attacks")
+    return drift_by_round(samples, read_splits(spark, data_dir, TRAIN))
 
 
-def top_feature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_feature_shifts(spark: SparkSession, data_dir: str, sample_dir: str | None = None) -> DataFrame:
     """List the five features that each synthetic attack moved most from the real row it is compared with."""
-    explained = with_largest_shifts(_pairs(spark, data_dir), load_scaler(spark, data_dir).headers)
+    explained = with_largest_shifts(_pairs(spark, data_dir, sample_dir), load_scaler(spark, data_dir).headers)
     return explained.select("sample_id", F.inline_outer("shifts")).drop("counter_measure")
 
 
-def counter_measures_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_measures_by_class(spark: SparkSession, data_dir: str, sample_dir: str | None = None) -> DataFrame:
     """Count per attack class which counter-measures the largest shifts of its samples call for."""
     headers = load_scaler(spark, data_dir).headers
-    return measures_by_class(with_largest_shifts(_pairs(spark, data_dir), headers), headers)
+    return measures_by_class(with_largest_shifts(_pairs(spark, data_dir, sample_dir), headers), headers)
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples, real_rows = (read_table(spark, data_dir, name) for name in ("synthetic_attacks", "training_rows"))
-    return pair_with_originals(samples, real_rows)
+def _pairs(spark: SparkSession, data_dir: str, sample_dir: str | None) -> DataFrame:
+    samples = read_table(spark, sample_dir or data_dir, "synthetic_attacks")
+    return pair_with_originals(samples, read_table(spark, data_dir, "training_rows"))

@@ -1,6 +1,6 @@
 """The full training run: baseline detectors, an attacker that adapts to them, and robust detectors."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +43,12 @@ def train_and_harden_detectors(
     """Train baseline detectors, let an attacker adapt to them, retrain on its samples, and judge both stages.
 
     Returns the metrics per stage on the validation and test rows and windows, and on fresh synthetic
-    attacks. Writes the models, their histories, the samples and all result files; the output is a
-    ``model_dir`` for the scoring jobs. A complete result in ``output_dir`` is reused unless ``rerun`` is set.
+    attacks. Writes the models, their histories, the samples, the predictions and all result files, so the
+    output serves the scoring, evasion and evaluation jobs. A complete result in ``output_dir`` is reused
+    unless ``rerun`` is set.
     """
-    metrics = spark.read.parquet(table_path(harden_once(spark, data_dir, output_dir, options, rerun).path, "metrics"))
-    return metrics.selectExpr(
+    stage = harden_once(spark, data_dir, output_dir, options, rerun)
+    return spark.read.parquet(table_path(spark, stage.path, "metrics")).selectExpr(
         "stage", "eval_set", "tn + fp + fn + tp AS examples", "fn + tp AS attacks", "tp", "fp", *METRICS
     )
 
@@ -73,9 +74,10 @@ class _Run:
         self.spark = spark = output.spark
         self.output, self.options, self.on_saved = output, options, on_saved
         prepared = read_table(spark, prepared_dir, "training_rows")
+        self.train = prepared.where(F.col("split_name") == TRAIN)
         self.attacker, numbered, scaler, label_names = concurrently(
             spark,
-            lambda: learn_attacker(prepared.where(F.col("split_name") == TRAIN), options),
+            lambda: learn_attacker(self.train, options),
             lambda: materialize(number_by_id(prepared, ["split_name"], "row_id"), ["split_name"]),
             lambda: load_scaler(spark, prepared_dir),
             lambda: load_label_names(spark, prepared_dir),
@@ -88,11 +90,11 @@ class _Run:
         output.state(read_table(spark, prepared_dir, "label_names"), "label_names")
 
     def harden(self) -> None:
-        """Do and write everything."""
+        """Train, attack, retrain and judge."""
         known = self._real(TRAIN, VALIDATION)
         baseline = self._train(BASELINE, known, self.options)
         played = play_rounds(self.spark, self.attacker, baseline.row, self.census, self.options)
-        self.output.alongside(lambda: write_feedback(self.output, played))
+        self.output.alongside(lambda: write_feedback(self.output, played, self.train))
 
         attacker = played[-1].attacker
         lessons, trials = concurrently(
@@ -103,11 +105,7 @@ class _Run:
         reseeded = replace(self.options, seed=self.options.seed + _ROBUST_SEED_OFFSET)
         detectors = {BASELINE: baseline, ROBUST: self._train(ROBUST, known.unionByName(lessons), reseeded)}
         save_detectors(self.output, detectors)
-
-        predictions = example_logits(self._real(VALIDATION, TEST).unionByName(trials), detectors).withColumns(
-            {"eval_set": F.concat_ws("_", "series", "head"), "attack_probability": sigmoid(F.col("logit"))}
-        )
-        write_evaluation(self.output, evaluate(predictions, ["stage", "eval_set"]))
+        self._judge(detectors, self._real(VALIDATION, TEST).unionByName(trials))
 
     def _real(self, *splits: str) -> DataFrame:
         return self.examples.where(F.col("series").isin(*splits))
@@ -134,3 +132,16 @@ class _Run:
         singles = stored(f"{series}_rows", row_count, rows)
         steps = stored(f"{series}_window_steps", length * windows.synthetic_windows(per_attack), windows)
         return synthetic_examples(series, singles, row_count, steps, length)
+
+    def _judge(self, detectors: Mapping[str, Detector], examples: DataFrame) -> None:
+        """Store every score as ``predictions``, with the output's version as the run's id, and evaluate them."""
+        scores = example_logits(examples, detectors).select(
+            F.lit(self.output.version).cast("bigint").alias("run_id"),
+            "stage",
+            F.concat_ws("_", "series", "head").alias("eval_set"),
+            F.col("row_no").alias("example_id"),
+            "label_binary",
+            sigmoid(F.col("logit")).alias("attack_probability"),
+            F.current_timestamp().alias("scored_at"),
+        )
+        write_evaluation(self.output, evaluate(self.output.table(scores, "predictions"), ["stage", "eval_set"]))

@@ -52,7 +52,7 @@ def prepare_training_set(
     """
     stage = prepare_once(spark, data_dir, output_dir, capture_dir, options, rerun)
     schema = f"{table_schema('training_rows')}, row_no bigint, file_path string, line_no bigint, label string"
-    return spark.read.schema(schema).parquet(table_path(stage.path, "training_rows")).select(
+    return spark.read.schema(schema).parquet(table_path(spark, stage.path, "training_rows")).select(
         "split_name", "row_no", *_LINE_KEY, "label", F.col("label_id").cast("int"), "label_binary", "features"
     )
 

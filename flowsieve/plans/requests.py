@@ -85,7 +85,7 @@ def explain_evasion_requests(
     The attack is the first sample of the first class's latest feedback round. The four largest shifts come
     with a counter-measure. Writes ``explanations`` as JSON, and ``rejected_requests``.
     """
-    samples = read_table(spark, data_dir, "synthetic_attacks")
+    samples = read_table(spark, model_dir or data_dir, "synthetic_attacks")
     attack = samples.orderBy("label_id", F.desc("round_id"), "sample_id").first()
     if attack is None:
         raise ValueError("There is no synthetic attack to compare requests with.")

@@ -39,8 +39,7 @@ def end_to_end_run(
     output_dir = output_dir or fresh_path(spark, "output")
     prepared = prepare_once(spark, data_dir, f"{output_dir}/prepare", capture_dir, preparation, rerun).path
     metrics = train_and_harden_detectors(spark, prepared, f"{output_dir}/train", training, rerun)
-    model_dir = published(spark, f"{output_dir}/train")
-    scores = score_upload_folder(spark, data_dir, f"{output_dir}/score", model_dir, upload_dir)
+    scores = score_upload_folder(spark, data_dir, f"{output_dir}/score", f"{output_dir}/train", upload_dir)
     return metrics.select(
         "stage",
         "eval_set",
@@ -87,11 +86,15 @@ def resume_staged_run(
         except _Stopped:
             actions.append("stopped")
         for step, action in zip_longest(STEPS, actions, fillvalue="not_reached"):
-            path = published(spark, f"{output_dir}/{step}")
-            log.append((attempt, step, action, path and spark.read.parquet(table_path(path, STEPS[step])).count()))
+            log.append((attempt, step, action, _complete_rows(spark, f"{output_dir}/{step}", STEPS[step])))
     return local_frame(spark, log, "attempt int, step string, action string, output_rows bigint")
 
 
+def _complete_rows(spark: SparkSession, folder: str, table: str) -> int | None:
+    path = published(spark, folder)
+    return spark.read.parquet(table_path(spark, path, table)).count() if path else None
+
+
 class _Stopped(Exception):
     """Ends an attempt the way a crash would: nothing is tidied up or marked."""
 

@@ -25,7 +25,7 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark, self.path, self.schema = spark, path, T.DataType.fromDDL(schema)
-        markers = matching_paths(spark, f"{path}/batch-*/*/_SUCCESS")
+        markers = matching_paths(spark, path, "batch-*/*/_SUCCESS")
         found = (re.fullmatch(r"(.*/batch-(\d+)/[^/]+)/_SUCCESS", marker) for marker in markers)
         self._batches = {int(match[2]): match[1] for match in found}
 

@@ -37,9 +37,10 @@ _CONCURRENT_EXPORTS = 6
 class Output:
     """One version of a job's output while it is being written."""
 
-    def __init__(self, spark: SparkSession, path: str, pool: ThreadPoolExecutor) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, version: int, pool: ThreadPoolExecutor) -> None:
         self.spark = spark
-        self.path = path
+        self.version = version
+        self.path = _version_path(output_dir, version)
         self._pool = pool
         self._names: list[str] = []
         self._exports: list[Future] = []
@@ -91,7 +92,7 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Output]:
     output_dir = output_dir or storage.fresh_path(spark, "output")
     number = max(_version_numbers(spark, output_dir), default=0) + 1
     with ThreadPoolExecutor(_CONCURRENT_EXPORTS) as pool:
-        output = Output(spark, _version_path(output_dir, number), pool)
+        output = Output(spark, output_dir, number, pool)
         yield output
         output.complete()
     log.info("Published %s", output.path)
@@ -108,7 +109,7 @@ def published_versions(spark: SparkSession, output_dir: str) -> Iterator[str]:
 def published(spark: SparkSession, output_dir: str) -> str | None:
     """The path of the newest completed version; None if there is none, or if it has lost an output."""
     path = next(published_versions(spark, output_dir), None)
-    intact = path and all(storage.child_names(spark, f"{path}/{name}") for name in _listed_outputs(spark, path))
+    intact = path and all(storage.has_content(spark, f"{path}/{name}") for name in _listed_outputs(spark, path))
     return path if intact else None
 
 
@@ -147,7 +148,8 @@ def _listed_outputs(spark: SparkSession, path: str) -> list[str] | None:
 
 
 def _version_numbers(spark: SparkSession, output_dir: str) -> list[int]:
-    return [int(name[1:]) for name in storage.child_names(spark, output_dir) if re.fullmatch(r"v\d+", name)]
+    found = (re.search(r"/v(\d+)$", path) for path in storage.matching_paths(spark, output_dir, "v*"))
+    return [int(match[1]) for match in found if match]
 
 
 def _version_path(output_dir: str, number: int) -> str:

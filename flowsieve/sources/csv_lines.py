@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.frames import spread
 from flowsieve.functions.arrays import bind, computed_once, constant
-from flowsieve.functions.cells import cell_count, separate_cells
+from flowsieve.functions.cells import cell_count, plain_cells
 from flowsieve.functions.text import is_blank, number_repeats, split_cells, strip
 from flowsieve.operators.joins import look_up
 from flowsieve.operators.ordering import LINE_BLOCK_BITS
@@ -78,7 +78,7 @@ class CsvFiles:
         self._header_bytes = header_bytes or 0
 
     def data_lines(self) -> DataFrame:
-        """Every data line with its file's ``positions``, its separated ``cells`` and their ``surplus``.
+        """Every data line with its file's ``positions``, its plain ``cells`` and their ``surplus``.
 
         ``surplus`` is the number of cells beyond the header's, negative for a short line, and
         ``repeats_header`` marks a line that has the header's text.
@@ -90,7 +90,7 @@ class CsvFiles:
         joined = look_up(lines, layouts, ["file_path"], block, self._header_bytes)
         return (
             joined.where(F.col("line_no") > F.col("header_no"))
-            .withColumn("cells", computed_once(separate_cells(F.col("line_text"))))
-            .withColumn("surplus", cell_count(F.col("cells")) - F.col("header_cells"))
+            .withColumn("cells", computed_once(plain_cells(F.col("line_text"))))
+            .withColumn("surplus", computed_once(cell_count(F.col("cells")) - F.col("header_cells")))
             .withColumn("repeats_header", F.sha2("line_text", 256) == F.col("header_digest"))
         )

@@ -1,7 +1,7 @@
 """Reading the tables of a data folder.
 
 A table lies at ``NAME.parquet``. The tables that hold text files may instead be a folder of those files:
-``captures``, ``uploads``, ``requests`` or ``runs``.
+``captures``, ``uploads``, ``requests`` or ``runs``. The output folder of a job is a data folder too.
 """
 
 from functools import partial
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.schema import TABLES
+from flowsieve.sinks.outputs import published
 from flowsieve.sources.folders import read_line_folder, read_request_folder, read_run_folder
 from flowsieve.storage import exists
 
@@ -21,14 +22,15 @@ _FOLDERS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the table ``name`` lies in a data folder."""
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies: in the folder itself, or else in its newest complete version."""
+    own = f"{data_dir}/{name}.parquet"
+    return own if exists(spark, own) else f"{published(spark, data_dir) or data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, folder: str | None = None) -> DataFrame:
     """Read a table, failing at once if it lacks a declared column. ``folder`` names its files elsewhere."""
-    path = table_path(data_dir, name)
+    path = table_path(spark, data_dir, name)
     if name in _FOLDERS and (folder or not exists(spark, path)):
         usual_folder, read_folder = _FOLDERS[name]
         return read_folder(spark, folder or f"{data_dir}/{usual_folder}")

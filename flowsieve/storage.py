@@ -63,17 +63,15 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return _locate(spark, file_system.makeQualified(location).toString())[1].toUri().toString()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
+def has_content(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists and holds anything."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below ``folder`` that match a glob pattern."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 

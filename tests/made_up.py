@@ -127,7 +127,7 @@ def _captures() -> list[tuple]:
                 "",
                 header,
                 capture_line(2, "", "1.0d", "NaN", "nan", "-Infinity", "+INF", "0x1p3", "1e", "١"),
-                capture_line(3, '" Form ""x"", y"', '"12"', " 2.5E2\xa0", "+.5", "5.", "-0", '" 7 "', '"1,5"'),
+                capture_line(3, '" Form ""x"", y"', '"12"', " 2.5E2\xa0", "+.5", "5.", "-0", '" 7 "', '"1,"'),
                 capture_line(4, "BENIGN") + ",",
                 "1,2,3",
                 ",",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
-from flowsieve.functions.cells import cell_at, cell_count, numbers_at, separate_cells
+from flowsieve.functions.cells import cell_at, cell_count, numbers_at, plain_cells
 from flowsieve.functions.json_text import member_names
 from flowsieve.functions.text import number_repeats, split_cells, to_number
 from flowsieve.sources.requests import parse_requests, request_status
@@ -49,7 +49,7 @@ def test_cells_survive_a_round_trip_through_csv(spark):
     rows['1,"' + 'x, ""y""' * 20_000 + '",3'] = ["1", 'x, "y"' * 20_000, "3"]
 
     def count_and_third(text):
-        return F.struct(cell_count(separate_cells(text)), cell_at(separate_cells(text), F.lit(2)))
+        return F.struct(cell_count(plain_cells(text)), cell_at(plain_cells(text), F.lit(2)))
 
     for line, cells, (count, third) in apply(spark, rows, split_cells, count_and_third):
         assert (cells, count, third) == (rows[line], len(rows[line]), (rows[line] + [""])[2])

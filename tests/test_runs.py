@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from flowsieve.plans import uploads_sql
+from flowsieve.plans.evaluation import evaluate_predictions
+from flowsieve.plans.evasion import detection_by_round, top_feature_shifts
 from flowsieve.plans.hardening import train_and_harden_detectors
 from flowsieve.plans.run_reports import (
     collect_confusion_files,
@@ -54,6 +56,16 @@ def test_the_run_reports_read_a_training_output(spark, hardened):
     assert figures.robust_accuracy > 0.5
 
 
+def test_evaluation_and_evasion_jobs_read_a_training_output(spark, hardened, sample_dir):
+    metrics, run_dir = hardened[0], f"{hardened[1]}/runs"
+    columns = ["stage", "eval_set", *METRICS]
+    assert_same_rows(evaluate_predictions(spark, run_dir).select(columns), metrics.select(columns))
+    rates = {row.step_no: 100 * row.detection_rate for row in stealth_weight_schedule(spark, hardened[1]).collect()}
+    caught = {row.round_id: row for row in detection_by_round(spark, run_dir).collect()}
+    assert {step: caught[step].baseline_percent for step in (1, 2)} == pytest.approx(rates)
+    assert top_feature_shifts(spark, sample_dir, run_dir).count() == 5 * caught[0].samples
+
+
 def as_files(data_dir: str, table: str, folder: Path) -> str:
     for name, lines in stored(data_dir, table).sort_values("line_no").groupby("file_path"):
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -86,5 +98,5 @@ def test_a_stopped_run_resumes(spark, sample_dir, tmp_path):
         [("skipped", rows), ("ran", 12), ("ran", 12)],
         [("skipped", rows), ("skipped", 12), ("ran", 12)],
     ]
-    assert (tmp_path / "train" / "v0001" / "baseline_detector.parquet").exists()
+    assert (tmp_path / "train" / "v0001" / "baseline_detectors.parquet").exists()
     assert not (tmp_path / "train" / "v0001" / "_COMPLETE").exists()

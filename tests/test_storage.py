@@ -2,20 +2,23 @@
 
 import json
 import shutil
+from types import SimpleNamespace
 
 import pytest
 
 from flowsieve.frames import local_frame
+from flowsieve.models.saved import load_label_names
 from flowsieve.plans import daily_merge_sql
 from flowsieve.plans.cleaning import clean_flows
 from flowsieve.plans.daily_merge import merge_daily_flows
 from flowsieve.plans.requests import answer_score_requests, explain_evasion_requests
 from flowsieve.plans.splits import write_split_files
 from flowsieve.plans.uploads import export_upload_verdicts, score_upload_folder
+from flowsieve.schema import table_schema
 from flowsieve.sinks.batches import AppendTable, UpsertTable
-from flowsieve.sinks.outputs import published, run_once
+from flowsieve.sinks.outputs import publish_table, published, run_once
 from flowsieve.sources.tables import read_table
-from flowsieve.storage import materialize
+from flowsieve.storage import materialize, shared_folder
 from tests import made_up
 from tests.support import assert_same_rows, crash_on_write, part_lines, run_sql, session_setting, write_tables
 
@@ -87,6 +90,20 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_an_output_folder_is_read_at_its_newest_complete_version(spark, tmp_path):
+    folder = f"{tmp_path}/my output"
+    for label in ("old", "new"):
+        publish_table(local_frame(spark, [(0, label)], table_schema("label_names")), folder, "label_names")
+    write_tables(tmp_path / "my output" / "v0003", label_names=[(0, "unfinished")])
+    assert load_label_names(spark, folder) == {0: "new"}
+
+
 def test_a_stage_is_skipped_only_while_its_output_is_whole(spark, tmp_path):
     folder = str(tmp_path)
 
