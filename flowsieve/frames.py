@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from flowsieve.storage import file_size
+from flowsieve.storage import file_size, is_local
+
+PARTITION_SETTING = "spark.sql.shuffle.partitions"
 
 _FULL_TASK_BYTES = 32 << 20
 
@@ -43,8 +45,10 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions for a shuffle. A local session that sets none gets one per core, not 200."""
+    if spark.conf.get(PARTITION_SETTING, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITION_SETTING))
 
 
 @contextmanager

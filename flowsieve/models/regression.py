@@ -10,7 +10,7 @@ from flowsieve.functions.arrays import constant
 from flowsieve.models.heads import LinearHead
 from flowsieve.operators.census import Examples
 
-_MAX_ITERATIONS = 50
+_MAX_ITERATIONS = 30
 _TOLERANCE = 1e-4
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 2.0

@@ -97,7 +97,9 @@ def estimate_repeats(rows: DataFrame) -> DataFrame:
     """Per label, the row count and a HyperLogLog estimate of its distinct contents (error about 0.8%)."""
     sketch = F.hll_sketch_agg(F.xxhash64("features"), _SKETCH_BITS)
     counts = rows.groupBy("label").agg(F.count("*").alias("flow_count"), sketch.alias("sketch"))
-    distinct = F.greatest(F.lit(1), F.least("flow_count", F.hll_sketch_estimate("sketch")))
+    # A sketch that was never merged estimates from the order of its input; a union forgets that order.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    distinct = F.greatest(F.lit(1), F.least("flow_count", estimate))
     return counts.select(
         "label",
         "flow_count",

@@ -94,7 +94,8 @@ class _Search:
             return {}
         is_pilot = below(_of_cell(self.group_rows), SEED, "pilot", "row_id") < _of_cell(pilots)
         exact = self._search(self.placed.withColumn("wanted", is_pilot), pilots, {})
-        return dict(collect_bounded(exact.groupBy("group").agg(F.percentile("depth", recall)), MAX_CLASSES, "classes"))
+        depths = exact.groupBy("group").agg(F.round(F.percentile("depth", recall), 3))
+        return dict(collect_bounded(depths, MAX_CLASSES, "classes"))
 
     def _search(self, placed: DataFrame, group_seekers: np.ndarray, max_depths: Mapping[int, float]) -> DataFrame:
         cells, count = self.cells, self.count

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsieve.frames import spread
+from flowsieve.frames import PARTITION_SETTING, shuffle_partitions, spread
 from flowsieve.schema import table_schema
 from flowsieve.session import default_settings
 from flowsieve.sinks.batches import AppendTable, UpsertTable
@@ -94,11 +94,12 @@ class Stream:
 
     def _process(self, sinks: Sequence[Sink], trigger_seconds: int | None = None) -> None:
         trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
+        settings = {**_QUERY_SETTINGS, PARTITION_SETTING: str(shuffle_partitions(self.spark))}
         queries: list[StreamingQuery] = []
         try:
             for sink in sinks:
                 writer = sink.rows.writeStream.outputMode(sink.mode).foreachBatch(sink.take)
-                with default_settings(self.spark, _QUERY_SETTINGS):
+                with default_settings(self.spark, settings):
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{sink.table.path}.checkpoint"))
             running = queries
             while running:

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from flowsieve.models.epochs import Shards
 from flowsieve.models.network import Network
 from flowsieve.plans.scoring import score_raw_flows, score_with_network, weighted_log_loss
 from flowsieve.plans.training import (
@@ -98,6 +99,18 @@ def test_validation_rows_and_storage_order_leave_the_fit_alone(spark, tmp_path):
     assert (without.tabular_validation_loss == 0).all() and (with_validation.tabular_validation_loss > 0).all()
 
 
+def test_losing_the_cached_shards_changes_no_loss(spark, awkward_dir, monkeypatch):
+    options, run_epoch = TrainOptions(epochs=2), Shards.run_epoch
+
+    def after_loss(shards, *arguments):
+        spark.catalog.clearCache()
+        return run_epoch(shards, *arguments)
+
+    undisturbed = detector_loss_history(spark, awkward_dir, options=options).collect()
+    monkeypatch.setattr(Shards, "run_epoch", after_loss)
+    assert detector_loss_history(spark, awkward_dir, options=options).collect() == undisturbed
+
+
 def test_compare_balance_strategies(spark, sample_dir, prepared):
     sizes = prepared.query("split_name == 'train'").label_id.value_counts()
     result = compare_balance_strategies(spark, sample_dir).toPandas().set_index("strategy")

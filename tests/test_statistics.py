@@ -5,6 +5,7 @@ import pytest
 
 from flowsieve.frames import collect_bounded, local_frame
 from flowsieve.models.saved import load_scaler
+from flowsieve.operators.cleaning import estimate_repeats
 from flowsieve.operators.folding import FAN_IN
 from flowsieve.operators.quantiles import QUARTILES, exact_quantiles
 from flowsieve.operators.sketches import approximate_summary
@@ -61,6 +62,11 @@ def test_sketched_quartiles_keep_their_rank_error(spark):
     assert_summarises(approximate_summary(frame_of(spark, values), "abcde"), "abcde", values)
 
 
+def test_sketches_merge_across_the_chunks_of_one_task(spark):
+    rows = spark.range(250_000, numPartitions=1).selectExpr("array(double(id * id)) AS features")
+    assert_summarises(approximate_summary(rows, "a"), "a", np.square(np.arange(250_000.0))[:, None])
+
+
 def test_approx_feature_summary(spark, sample_dir):
     values = stored(sample_dir, "flows")[list(FEATURE_COLUMNS)].to_numpy()
     complete = values[np.isfinite(values).all(axis=1)]
@@ -92,6 +98,12 @@ def test_duplicate_estimates_are_close(spark, request, folder):
         assert abs(distinct - exact.clean_rows) <= max(2, 0.05 * exact.clean_rows)
 
 
+def test_duplicate_estimates_ignore_the_order_of_rows(spark):
+    layouts = [spark.range(30_000, numPartitions=1), spark.range(29_999, -1, -1, 1), spark.range(30_000)]
+    rows = [layout.selectExpr("'BENIGN' AS label", "array(double(id % 20000)) AS features") for layout in layouts]
+    assert len({estimate_repeats(table).first() for table in rows}) == 1
+
+
 def test_sampled_ranking_describes_the_sample(spark, sample_dir):
     variances = np.var([row.features for row in sample_flows(spark, sample_dir, 500).collect()], axis=0, ddof=1)
     ranking = sorted(sampled_variance_ranking(spark, sample_dir, size=500).collect())

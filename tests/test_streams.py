@@ -1,6 +1,8 @@
 """Streams fed through an inbox: redeliveries, disorder, and crashes in the middle of a batch."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -82,3 +84,25 @@ def test_replaying_into_the_same_folder_changes_nothing(spark, awkward_dir, tmp_
     for _ in range(2):
         table = stream_running_metrics(spark, awkward_dir, str(tmp_path), StreamOptions(replay_batches=2))
     assert_same_rows(table, run_sql(metrics_sql.STREAM_RUNNING_METRICS, awkward_dir))
+
+
+def test_a_watching_stream_takes_files_as_they_come(spark, awkward_dir, tmp_path):
+    def arrive(number):
+        write_table(tmp_path / "new.parquet", "run_files", [(number, "a_metrics.json", made_up.START, "{}")])
+        (tmp_path / "new.parquet").rename(tmp_path / "inbox" / f"{number}.parquet")
+
+    (tmp_path / "inbox").mkdir()
+    options = StreamOptions(inbox=f"{tmp_path}/inbox", trigger_seconds=1, files_per_batch=1)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_upsert_run_metrics, spark, awkward_dir, f"{tmp_path}/out", options)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number in range(3):
+                arrive(number)
+                while query.isActive and sum(batch.numInputRows for batch in query.recentProgress) <= number:
+                    time.sleep(0.1)
+        finally:
+            query.stop()
+    assert sorted(row.run_id for row in running.result().collect()) == [0, 1, 2]
