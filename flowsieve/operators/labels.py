@@ -56,6 +56,7 @@ def decode(rows: DataFrame, names: Mapping[int, str], prefix: str = "") -> DataF
 
 def top_labels_and_rest(counts: DataFrame, shown_labels: int) -> DataFrame:
     """The largest labels of ``label_counts`` with their percentage, and all others as one further row."""
+    # The unpartitioned windows here see one row per label.
     position = F.row_number().over(Window.orderBy(*largest_first()))
     lines = (
         counts.withColumn("label_rank", F.least(position, F.lit(shown_labels + 1)))

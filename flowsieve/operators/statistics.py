@@ -182,6 +182,7 @@ def missing_value_ranking(rows: DataFrame, feature_names: Sequence[str], top: in
     names = enumerate([*feature_names, "label"])
     columns = local_frame(rows.sparkSession, names, "position int, column_name string")
     nulls = or_zero("nulls")
+    # This unpartitioned window sees one row per column.
     worst_first = Window.orderBy(nulls.desc(), "position")
     rank = F.row_number().over(worst_first)
     return columns.join(counts, "position", "left").select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.frames import local_frame
+from flowsieve.frames import local_frame, spread
 from flowsieve.functions.arrays import constant, narrow
 from flowsieve.functions.verdicts import shown
 from flowsieve.models.saved import load_label_names, load_scaler
@@ -117,7 +117,7 @@ def unscale_synthetic_attacks(spark: SparkSession, data_dir: str, output_dir: st
         "sample_id", "label", F.lit(1).alias("label_binary"), scaler.unscale("features").alias("features")
     )
     with publish(spark, output_dir) as output:
-        write_samples(output, samples, "raw_attacks", scaler.headers)
+        write_samples(output, spread(samples), "raw_attacks", scaler.headers)
     return samples.withColumnRenamed("features", "raw_features")
 
 

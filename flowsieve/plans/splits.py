@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowsieve.frames import spread
 from flowsieve.functions.numeric import or_zero
 from flowsieve.models.saved import load_label_names, load_scaler
 from flowsieve.operators.census import Census
@@ -32,7 +33,7 @@ def stratified_split(
     split = draw_split(keys, ["flow_id"], class_sizes(keys, "label"), options)
     with publish(spark, output_dir) as output:
         output.report(keys.groupBy(split.name.alias("split_name")).count(), "split_sizes.csv", ["split_name"])
-        stored = output.table(flows.withColumn("split_name", split.name), "split_flows", ["split_name"])
+        stored = output.table(spread(flows).withColumn("split_name", split.name), "split_flows", ["split_name"])
     return stored.select("flow_id", "label", "split_name", F.lit(split.stratified).alias("stratified"))
 
 

@@ -50,12 +50,10 @@ def read_written_splits(spark: SparkSession, folder: str, headers: Sequence[str]
     return read(_LABEL_FILES, "label_id bigint, label_binary int").join(vectors, ["split_name", "row_no"])
 
 
-def write_samples(
-    output: Output, samples: DataFrame, name: str, headers: Sequence[str], partition_by: Sequence[str] = ()
-) -> None:
+def write_samples(output: Output, samples: DataFrame, name: str, headers: Sequence[str]) -> None:
     """Write samples as CSV, with a column per feature before their other columns."""
     others = [column for column in samples.columns if column != "features"]
-    output.export(samples.select(*as_columns("features", headers), *others), f"{name}.csv", partition_by)
+    output.export(samples.select(*as_columns("features", headers), *others), f"{name}.csv")
 
 
 def write_manifest(

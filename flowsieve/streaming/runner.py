@@ -88,9 +88,11 @@ class Stream:
             return
         inbox = self.append_table("replayed", table_schema(table))
         rows = read_table(self.spark, self.data_dir, table)
+        sinks = ()
         for number, delivery in enumerate(_deliveries(rows, arrival, self.options.replay_batches)):
             inbox.write(spread(delivery), number)
-            self._process(plan(reader.parquet(inbox.path)))
+            sinks = sinks or plan(reader.parquet(inbox.path))
+            self._process(sinks)
 
     def _process(self, sinks: Sequence[Sink], trigger_seconds: int | None = None) -> None:
         trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}

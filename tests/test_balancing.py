@@ -13,8 +13,9 @@ from flowsieve.plans.sampling import oversample_classes, rebalance_binary_train
 from tests.support import assert_same_rows, stored, write_tables
 
 
-@pytest.mark.parametrize("tile_rows", [64, 100_000])
-def test_neighbours_match_brute_force(spark, tile_rows):
+@pytest.mark.parametrize(("tile_rows", "broadcast_bytes"), [(64, 0), (100_000, 10**6)])
+def test_neighbours_match_brute_force(spark, monkeypatch, tile_rows, broadcast_bytes):
+    monkeypatch.setattr("flowsieve.operators.joins.BROADCAST_BYTES", broadcast_bytes)
     generator = np.random.default_rng(1)
     groups = {
         0: np.vstack([generator.normal(size=(900, 4)), np.ones((600, 4)), np.full((1, 4), 1e6)]),

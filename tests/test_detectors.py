@@ -20,7 +20,7 @@ from flowsieve.plans.training import (
 from flowsieve.schema import LOSSES
 from flowsieve.settings import TrainOptions
 from tests import made_up
-from tests.support import roc_area, stored, write_tables
+from tests.support import data_folder, roc_area, stored, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +111,15 @@ def test_losing_the_cached_shards_changes_no_loss(spark, awkward_dir, monkeypatc
     assert detector_loss_history(spark, awkward_dir, options=options).collect() == undisturbed
 
 
+def test_averaging_in_a_tree_changes_no_loss(spark, monkeypatch):
+    def history():
+        return detector_loss_history(spark, data_folder("sf0.1"), options=TrainOptions(epochs=1)).toPandas()
+
+    flat = history()
+    monkeypatch.setattr("flowsieve.operators.folding.FAN_IN", 2)
+    assert np.allclose(history(), flat)
+
+
 def test_compare_balance_strategies(spark, sample_dir, prepared):
     sizes = prepared.query("split_name == 'train'").label_id.value_counts()
     result = compare_balance_strategies(spark, sample_dir).toPandas().set_index("strategy")

@@ -26,6 +26,12 @@ def test_job_returns_what_its_statement_says(spark, request, name, folder):
     assert_same_rows(JOBS[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["merge_capture_files", "align_upload_features"])
+def test_headers_too_many_to_broadcast_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("flowsieve.operators.joins.BROADCAST_BYTES", 0)
+    assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(_statement(name), awkward_dir))
+
+
 @pytest.mark.parametrize("flows", [[], [made_up.flow(1)]], ids=["no flow", "one flow"])
 @pytest.mark.parametrize(
     "name",
