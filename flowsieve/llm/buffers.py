@@ -59,6 +59,13 @@ def regroup(values: pa.Array, edges: np.ndarray) -> pa.Array:
     return cut(data, offsets[edges])
 
 
+def interleave(is_first, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The values of ``first`` where ``is_first`` holds and those of ``second`` elsewhere, each in their order."""
+    is_first = np.asarray(is_first)
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of UTF-8 texts, and their edges."""
     codes = np.frombuffer(str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.buffers import bounded_slices, cut, edges_of, find_sorted, flat_bytes, part_at, regroup
+from flowsieve.llm.buffers import bounded_slices, cut, edges_of, find_sorted, flat_bytes, interleave, part_at, regroup
 from flowsieve.llm.corpus import Kernel, doc_id, map_slices, per_text, texts_of
 from flowsieve.llm.pieces import PACKED_ID, SLICE_BYTES, Vocabulary, load_byte_level, token_bytes
 from flowsieve.storage import materialize
@@ -174,10 +174,9 @@ def _encoding_kernel(vocabulary: Vocabulary, tokens: pa.Array, shared: Broadcast
         is_same = pc.equal(_spell(tokens, _without_flags(stored)), distinct.take(found))
         is_new = np.ones(len(distinct), bool)
         is_new[found] = ~is_same.to_numpy(zero_copy_only=False)
-        encodings = pa.concat_arrays([stored.filter(is_same), encode(distinct.filter(is_new))])
-        places = np.argsort(np.argsort(is_new, kind="stable"))
+        encodings = interleave(is_new, encode(distinct.filter(is_new)), stored.filter(is_same))
 
-        ids, _ = _unpack(encodings.take(places[numbers]))
+        ids, _ = _unpack(encodings.take(numbers))
         cuts = flat_bytes(chunks)[1]
         reused = np.diff(edges_of(np.diff(cuts) * ~is_new[numbers])[edges])
         return [reused, _without_flags(_repair_joins(texts, cuts, ids, token_sizes, encode, reach))]

@@ -3,12 +3,12 @@
 Token ids travel as *packed* binaries: little-endian unsigned 32-bit integers, end to end.
 """
 
+import codecs
 import json
 import os
-import re
 import sys
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 from functools import cache, partial
 from itertools import batched
 from pathlib import Path
@@ -16,14 +16,25 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tokenizers
 
-from flowsieve.llm.buffers import BLANK, all_characters, as_string, code_points, cut, edges_of, flat_bytes, regroup
+from flowsieve.llm.buffers import (
+    BLANK,
+    all_characters,
+    as_string,
+    code_points,
+    cut,
+    edges_of,
+    flat_bytes,
+    interleave,
+    regroup,
+)
 
 PACKED_ID = np.dtype("<u4")
 SLICE_BYTES = 2 << 20
 
-Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+Encoder = Callable[[pa.Array], pa.Array]
 
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # A character of each class but white space, which comes last: other, letter, number.
@@ -31,7 +42,12 @@ _CLASS_EXAMPLES = "!a1"
 _WHITE = len(_CLASS_EXAMPLES)
 # Unicode has no letters, numbers or white space from here on.
 _LAST_PLANES = 0x40000
-_PIECES_PER_CALL = 256
+# Token names show printable bytes as themselves and the others as the characters from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == BLANK]
+_BYTE_NAMES = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
+# Printable Latin, Greek and Cyrillic, on whose character classes all engines and Unicode versions agree.
+_PLAIN_WORD = "^[!-~\u00a1-\u052f]+$"
+_WORDS_PER_CALL = 256
 _MEMO_BYTES = 24 << 20
 
 
@@ -43,21 +59,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class PieceMemo:
     """Applies a function of pieces to those it has not seen yet, within a bounded amount of memory."""
 
-    def __init__(self, compute: Callable[[list[bytes]], pa.Array], capacity: int = _MEMO_BYTES) -> None:
+    def __init__(self, compute: Encoder, capacity: int = _MEMO_BYTES) -> None:
         self._compute, self._capacity = compute, capacity
-        self._pieces, self._values = pa.array([], pa.large_binary()), compute([])
+        self._pieces = pa.array([], pa.large_binary())
+        self._values = compute(self._pieces)
 
     def __call__(self, pieces: pa.Array) -> pa.Array:
-        while self._pieces.nbytes + self._values.nbytes > self._capacity:
+        while len(self._pieces) and self._pieces.nbytes + self._values.nbytes > self._capacity:
             # Frequent pieces turn up early, so the older half is the one worth keeping.
             half = len(self._pieces) // 2
             self._pieces, self._values = self._pieces[:half], self._values[:half]
         coded = pieces.cast(pa.large_binary()).dictionary_encode()
-        places = np.array(pc.index_in(coded.dictionary, self._pieces).fill_null(-1))
+        numbers = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[numbers[numbers >= 0]] = np.flatnonzero(numbers >= 0)
         unseen = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(unseen))
         self._pieces = pa.concat_arrays([self._pieces, unseen])
-        self._values = pa.concat_arrays([self._values, self._compute(unseen.to_pylist())])
+        self._values = pa.concat_arrays([self._values, self._compute(unseen)])
         return self._values.take(places).take(coded.indices)
 
 
@@ -104,7 +123,7 @@ class ByteLevelSplitter:
     def _special_spans(self, codes: np.ndarray, edges: np.ndarray) -> np.ndarray:
         joined, spans = as_string(codes), []
         if any(special in joined for special in self.specials):
-            pattern = re.compile("|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))))
+            pattern = regex.compile("|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True))))
             for start, stop in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
                 spans += [match.span() for match in pattern.finditer(joined, start, stop)]
         return np.array(spans, np.int64).reshape(-1, 2)
@@ -112,17 +131,16 @@ class ByteLevelSplitter:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a tokenizer file and a way to cut texts for it. Executors get it with their tasks."""
+    """The content of a byte-level BPE tokenizer file, with its pre-tokenizer. Executors get it with their tasks."""
 
-    definition: str
-    split: Splitter
+    definition: str = field(repr=False)
+    split: ByteLevelSplitter
 
-    def encoder(self, first_flag: int = 0) -> Callable[[pa.Array], pa.Array]:
+    def encoder(self, first_flag: int = 0) -> Encoder:
         """A function from texts to their packed ids, with ``first_flag`` set in the first id of each piece."""
         tokenizer = tokenizers.Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        memo = PieceMemo(partial(_encode_pieces, tokenizer, first_flag))
+        specials = {special.encode(): [tokenizer.token_to_id(special)] for special in self.split.specials}
+        memo = PieceMemo(partial(_apply_model, tokenizer.model, specials, first_flag))
 
         def encode(texts: pa.Array) -> pa.Array:
             pieces, edges = self.split(texts)
@@ -131,72 +149,145 @@ class Vocabulary:
         return encode
 
 
-def load_vocabulary(path: str) -> Vocabulary:
-    """Read a file of the tokenizers library. Texts are cut no finer than its tokenizer is known to allow."""
+def load_byte_level(path: str) -> Vocabulary:
+    """Read a byte-level BPE tokenizer from a file of the tokenizers library, refusing any other kind."""
     definition = Path(path).read_text("utf-8")
     config = json.loads(definition)
-    if _is_plain_byte_level(config):
-        specials = tuple(token["content"] for token in config["added_tokens"])
-        return Vocabulary(definition, ByteLevelSplitter(_byte_level_classes(), specials))
-    return Vocabulary(definition, _split_at_white_space if _ignores_white_space(definition) else _leave_whole)
+    if not _is_plain_byte_level(config):
+        raise ValueError(f"{path} is not a byte-level BPE tokenizer without normalisation.")
+    specials = tuple(token["content"] for token in config["added_tokens"])
+    return Vocabulary(definition, ByteLevelSplitter(_byte_level_classes(), specials))
 
 
-def load_byte_level(path: str) -> Vocabulary:
-    """Read a byte-level BPE tokenizer, refusing any other kind."""
-    vocabulary = load_vocabulary(path)
-    if not isinstance(vocabulary.split, ByteLevelSplitter):
-        raise ValueError(f"{path} is not a byte-level BPE tokenizer without normalisation.")
-    return vocabulary
+def encoder_maker(path: str) -> Callable[[], Encoder]:
+    """What a task calls to get a function from texts to packed ids, for any file of the tokenizers library.
+
+    Texts are cut into pieces only where the kind of tokenizer is known to allow it.
+    """
+    definition = Path(path).read_text("utf-8")
+    config = json.loads(definition)
+    if _is_plain_byte_level(config):
+        return load_byte_level(path).encoder
+    if (pattern := _word_pattern(config)) and _ignores_white_space(definition):
+        return partial(_word_encoder, definition, pattern)
+    return lambda: partial(_encode_whole, _tokenizer(definition))
 
 
 def token_bytes(vocabulary: Vocabulary) -> list[bytes]:
-    """The bytes that each id of a byte-level tokenizer stands for."""
+    """The bytes that each id stands for."""
     config = json.loads(vocabulary.definition)
-    # Token names show printable bytes as themselves and the others as the characters from U+0100 on.
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == BLANK]
-    to_bytes = dict(enumerate(hidden, 256))
+    to_bytes = {ord(name): byte for byte, name in enumerate(_BYTE_NAMES)}
     tokens = {number: name.translate(to_bytes).encode("latin-1") for name, number in config["model"]["vocab"].items()}
     tokens |= {token["id"]: token["content"].encode() for token in config["added_tokens"]}
     return [tokens.get(number, b"") for number in range(max(tokens) + 1)]
 
 
-def _encode_pieces(tokenizer: "tokenizers.Tokenizer", first_flag: int, pieces: list[bytes]) -> pa.Array:
-    ids, lengths = [], []
-    for group in batched(map(bytes.decode, pieces), _PIECES_PER_CALL):
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        lengths += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)).tolist()
-    packed, edges = np.array(ids, PACKED_ID), edges_of(lengths)
+def _tokenizer(definition: str) -> tokenizers.Tokenizer:
+    tokenizer = tokenizers.Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _pack(encodings: Iterable[list[int]], first_flag: int = 0) -> pa.Array:
+    ids, stops = [], []
+    for encoding in encodings:
+        ids += encoding
+        stops.append(len(ids))
+    packed, edges = np.array(ids, PACKED_ID), np.array([0, *stops])
     packed[edges[edges < len(packed)]] |= first_flag
     return cut(packed, edges)
 
 
-def _split_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    words = pc.ascii_split_whitespace(texts)
-    return words.flatten(), edges_of(pc.list_value_length(words))
+def _encode_whole(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.Array:
+    return _pack(tokenizer.encode(text, add_special_tokens=False).ids for text in _as_strings(texts).to_pylist())
 
 
-def _leave_whole(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return texts, np.arange(len(texts) + 1)
+def _apply_model(
+    model: tokenizers.models.Model, specials: dict[bytes, list[int]], first_flag: int, pieces: pa.Array
+) -> pa.Array:
+    """Encode finished pieces with the library's model alone, at a fraction of the cost of its whole pipeline."""
+    tokenize = model.tokenize
+    encodings = (
+        specials.get(piece) or [token.id for token in tokenize(codecs.charmap_decode(piece, "strict", _BYTE_NAMES)[0])]
+        for piece in pieces.to_pylist()
+    )
+    return _pack(encodings, first_flag)
+
+
+def _word_encoder(definition: str, pattern: str) -> Encoder:
+    """Encode each distinct word once. Plain words skip the library's pre-tokenizer, its slowest step."""
+    tokenizer = _tokenizer(definition)
+    find_pieces = regex.compile(pattern).findall
+    encode_pieces = PieceMemo(partial(_apply_model, tokenizer.model, {}, 0))
+
+    def encode_new_words(words: pa.Array) -> pa.Array:
+        words = _as_strings(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        for special in tokenizer.get_added_tokens_decoder().values():
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, special.content))
+        lines = map(" ".join, batched(words.filter(is_plain).to_pylist(), _WORDS_PER_CALL))
+        normal = (word for line in lines for word in tokenizer.normalizer.normalize_str(line).split(" "))
+        pieces, stops = [], []
+        for word in normal:
+            pieces += find_pieces(word)
+            stops.append(len(pieces))
+        plain_ids = regroup(encode_pieces(pa.array(pieces, pa.large_string())), np.array([0, *stops]))
+        return interleave(is_plain, plain_ids, _encode_whole(tokenizer, words.filter(pc.invert(is_plain))))
+
+    encode_words = PieceMemo(encode_new_words)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        return regroup(encode_words(words.flatten()), edges_of(pc.list_value_length(words)))
+
+    return encode
+
+
+def _as_strings(values: pa.Array) -> pa.Array:
+    return values.cast(pa.large_string(), safe=False)
+
+
+def _has_plain_model(config: dict) -> bool:
+    """Whether a tokenizer is BPE without dropout, and its special tokens are matched just as they are spelled."""
+    options = ("single_word", "lstrip", "rstrip", *(("normalized",) if config["normalizer"] else ()))
+    is_literal = not any(token[option] for token in config["added_tokens"] for option in options)
+    return config["model"]["type"] == "BPE" and not config["model"].get("dropout") and is_literal
 
 
 def _is_plain_byte_level(config: dict) -> bool:
-    model, splitter = config["model"], config["pre_tokenizer"] or {}
-    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    splitter = config["pre_tokenizer"] or {}
+    model_options = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
-        (model["type"], splitter.get("type"), config["normalizer"]) == ("BPE", "ByteLevel", None)
+        _has_plain_model(config)
+        and config["normalizer"] is None
+        and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(model.get(option) for option in model_options)
-        and not any(token[option] for token in config["added_tokens"] for option in ("single_word", "lstrip", "rstrip"))
+        and not any(config["model"].get(option) for option in model_options)
     )
 
 
+def _word_pattern(config: dict) -> str | None:
+    """The pattern of a tokenizer whose pieces are the bytes of that pattern's matches in the normalised text."""
+    match config["pre_tokenizer"]:
+        case {
+            "pretokenizers": [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]
+        } if config["normalizer"] and _has_plain_model(config):
+            return pattern
+    return None
+
+
 def _ignores_white_space(definition: str) -> bool:
-    """Whether a tokenizer gives words the same ids whatever white space parts them, and none to that."""
-    encode = partial(tokenizers.Tokenizer.from_str(definition).encode, add_special_tokens=False)
+    """Whether a tokenizer gives words the same ids whatever white space parts them, and leaves plain words whole."""
+    tokenizer = _tokenizer(definition)
+    encode = partial(tokenizer.encode, add_special_tokens=False)
     text = " One of the\tU.S. 's\n\n12 34 ,\r\ne \u0301\x0b(x)\x0c-  - "
-    return encode(text).ids == [number for word in text.split() for number in encode(word).ids]
+    plain = [character for character in all_characters(0x1000) if regex.match(_PLAIN_WORD, character)]
+    stay_words = len(tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")) == len(plain)
+    return stay_words and encode(text).ids == [number for word in text.split() for number in encode(word).ids]
 
 
 @cache

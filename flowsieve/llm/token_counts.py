@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from flowsieve.llm.buffers import edges_of
 from flowsieve.llm.corpus import Kernel, doc_id, per_text, texts_of
-from flowsieve.llm.pieces import SLICE_BYTES, PieceMemo, Splitter, Vocabulary, load_byte_level, token_bytes
+from flowsieve.llm.pieces import SLICE_BYTES, ByteLevelSplitter, PieceMemo, Vocabulary, load_byte_level, token_bytes
 
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
@@ -89,8 +89,8 @@ def merge_counter(vocabulary: Vocabulary) -> MergeCounter:
     )
 
 
-def _counting_kernel(split: Splitter, counter: MergeCounter) -> Kernel:
-    memo = PieceMemo(lambda pieces: pa.array([*map(counter.count, pieces)], pa.int32()))
+def _counting_kernel(split: ByteLevelSplitter, counter: MergeCounter) -> Kernel:
+    memo = PieceMemo(lambda pieces: pa.array([*map(counter.count, pieces.to_pylist())], pa.int32()))
 
     def count(texts: pa.Array) -> list:
         pieces, edges = split(texts)

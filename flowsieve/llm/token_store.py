@@ -15,7 +15,7 @@ successful attempts. A lost executor may leave an unused file, but never a damag
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, chain, pairwise
@@ -32,7 +32,7 @@ from flowsieve.frames import collect_bounded, shuffle_partitions
 from flowsieve.functions.arrays import constant
 from flowsieve.llm.buffers import cut, edges_of, flat_bytes
 from flowsieve.llm.corpus import doc_id, map_slices, text_key, whole_text
-from flowsieve.llm.pieces import PACKED_ID, SLICE_BYTES, Vocabulary, load_vocabulary
+from flowsieve.llm.pieces import PACKED_ID, SLICE_BYTES, Encoder, encoder_maker
 from flowsieve.storage import has_content, materialize, qualified_uri
 
 _INDEX = (
@@ -81,7 +81,7 @@ def write_token_store(
     and repeated rows are stored as often as they occur. An empty corpus gives an empty store, and other
     columns are ignored. Executors must be able to open ``path`` with PyArrow.
     """
-    spark, vocabulary = docs.sparkSession, load_vocabulary(tokenizer_path)
+    spark, make_encoder = docs.sparkSession, encoder_maker(tokenizer_path)
     if has_content(spark, path):
         raise FileExistsError(f"{path} is not empty.")
     shards = shuffle_partitions(spark)
@@ -93,7 +93,7 @@ def write_token_store(
         .sortWithinPartitions(*order)
         .select("doc_id", "text")
     )
-    write = partial(_write_shard, _shard_folder(spark, path), vocabulary, end_id, block_format or BlockFormat())
+    write = partial(_write_shard, _shard_folder(spark, path), make_encoder, end_id, block_format or BlockFormat())
     blocks = materialize(map_slices(ordered, write, _INDEX, SLICE_BYTES))
 
     sizes = dict(collect_bounded(blocks.groupBy("shard").sum("n_ids"), shards, "shards"))
@@ -134,10 +134,9 @@ def _shard_folder(spark: SparkSession, path: str) -> str:
 
 
 def _cut_blocks(
-    slices: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, block_ids: int
+    slices: Iterable[pa.RecordBatch], encode: Encoder, end_id: int, block_ids: int
 ) -> Iterator[tuple[np.ndarray, list, list]]:
     """Blocks of ids, each with the ids and lengths of the documents that end in it."""
-    encode = vocabulary.encoder()
     ids, ends, doc_ids, lengths = np.empty(0, PACKED_ID), np.empty(0, np.int64), [], []
     for batch in slices:
         data, edges = flat_bytes(encode(batch["text"]))
@@ -155,7 +154,11 @@ def _cut_blocks(
 
 
 def _write_shard(
-    folder: str, vocabulary: Vocabulary, end_id: int, block_format: BlockFormat, slices: Iterator[pa.RecordBatch]
+    folder: str,
+    make_encoder: Callable[[], Encoder],
+    end_id: int,
+    block_format: BlockFormat,
+    slices: Iterator[pa.RecordBatch],
 ) -> Iterator[list]:
     if (first := next(slices, None)) is None:
         return
@@ -164,9 +167,9 @@ def _write_shard(
     compressor = zstandard.ZstdCompressor(block_format.level, write_checksum=True)
     file_system, location = pyarrow.fs.FileSystem.from_uri(folder)
     file_system.create_dir(location)
-    start = 0
+    blocks, start = _cut_blocks(chain([first], slices), make_encoder(), end_id, block_format.block_ids), 0
     with file_system.open_output_stream(f"{location}/{name}") as file:
-        for ids, doc_ids, lengths in _cut_blocks(chain([first], slices), vocabulary, end_id, block_format.block_ids):
+        for ids, doc_ids, lengths in blocks:
             offset = file.tell()
             sizes = [file.write(compressor.compress(plane)) for plane in to_planes(ids, block_format.plane_bits)]
             entry = (shard, name, offset, block_format.plane_bits, sizes, start, len(ids), doc_ids, lengths)
