@@ -128,10 +128,10 @@ def _link_visitors(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _build_tree(fingerprints: np.ndarray) -> list[_Level]:
-    """The (ones, zeros) of a binary tree, leaves first. Odd levels are filled with a node that is close to none."""
-    levels = [(fingerprints, ~fingerprints)]
-    while (size := len(levels[-1][0])) > 1:
-        levels[-1] = tuple(np.append(bits, ~np.zeros(size % 2, np.uint64)) for bits in levels[-1])
+    """The (ones, zeros) of a full binary tree, leaves first. Its spare leaves differ from any other in every bit."""
+    spare = ~np.zeros((1 << (len(fingerprints) - 1).bit_length()) - len(fingerprints), np.uint64)
+    levels = [(np.append(fingerprints, spare), np.append(~fingerprints, spare))]
+    while len(levels[-1][0]) > 1:
         levels.append(tuple(bits[0::2] & bits[1::2] for bits in levels[-1]))
     return levels
 
