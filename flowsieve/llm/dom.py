@@ -67,6 +67,9 @@ _CLUTTER_CUES = sum(
     {*_WORD_CUES.values(), *(_TAG_CUES[tag] for tag in ("nav", "header", "footer", "aside", "form"))}
 ) & ~_CONTENT_CUES
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -84,7 +87,7 @@ def parse_pages(pages: list[str]) -> list[Node]:
     nodes: list[Node] = []
     for page in pages:
         parser = _BlockParser(nodes)
-        parser.feed(page)
+        parser.feed(_LONG_REFERENCE.sub(r"&#\1", page))
         parser.close()
     return nodes
 
@@ -103,7 +106,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     page_share = _ratio(chars, chars[tree.pages])
     titles = tree.below(cues & _TAG_CUES["h1"] > 0)
     articles = tree.below(cues & _TAG_CUES["article"] > 0)
-    # A header or a form that wraps both the title and other elements' paragraphs is layout, not clutter.
+    # Whatever it is called, an element around titled content is layout rather than clutter.
     is_content = (cues & _CONTENT_CUES > 0) & (cues & _CLUTTER_CUES == 0)
     wraps_story = tree.below(is_content & (titles > 0)) > 0
     is_clutter = (cues & _CLUTTER_CUES > 0) & ~wraps_story
@@ -211,7 +214,9 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        """End the page. A tag or comment that it leaves unfinished is no text."""
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            super().close()
         self._end_text()
 
     def _end_text(self) -> None:
