@@ -20,6 +20,11 @@ def probability(logit: Column) -> Column:
     return bind(logit, lambda z: F.when(is_finite(z), sigmoid(z)))
 
 
+def limit_probability(logit: Column) -> Column:
+    """The sigmoid of a logit that may have overflowed: 1 or 0 if it is infinite, null if it is undefined."""
+    return F.nanvl(sigmoid(logit), F.lit(None))
+
+
 def is_flagged(attack_probability: Column) -> Column:
     """Whether the detector calls the input an attack. An unknown probability flags nothing."""
     return F.coalesce(attack_probability >= ATTACK_THRESHOLD, F.lit(False))

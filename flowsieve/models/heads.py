@@ -8,11 +8,12 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.arrays import computed_once, dot, quoted
-from flowsieve.functions.matrices import map_vectors
+from flowsieve.functions.matrices import map_vectors, to_lists, to_matrix
 from flowsieve.functions.numeric import is_finite
 from flowsieve.functions.verdicts import probability, sigmoid
 from flowsieve.models.network import Network
@@ -33,8 +34,8 @@ class Head(ABC):
         """How many consecutive rows the model looks at."""
 
     @abstractmethod
-    def step_terms(self, features: Column | str) -> Column:
-        """What a row adds to the logit of a window in which it is the first, second, ... last step."""
+    def terms(self, rows: np.ndarray) -> np.ndarray:
+        """What each row adds to the logit of a window in which it is the first, second, ... last step."""
 
     @abstractmethod
     def logit(self, values: Column | str) -> Column:
@@ -48,6 +49,24 @@ class Head(ABC):
     def for_raw_values(self, scaler: Scaler) -> "Head":
         """The same model with the scaling folded into its weights."""
 
+    def step_terms(self, features: Column | str) -> Column:
+        """The ``terms`` of a column of rows."""
+        return map_vectors(features, self.terms)
+
+    def series_logits(self, series: Column | str) -> Column:
+        """For a non-empty array of rows, the logit of each of its whole windows, in order."""
+
+        @F.arrow_udf("array<double>")
+        def logits(batch: pa.Array) -> pa.Array:
+            sizes = batch.value_lengths().to_numpy()
+            steps = np.arange(self.length)
+            ends = np.flatnonzero(np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= steps[-1])
+            with np.errstate(invalid="ignore", over="ignore"):
+                sums = self.terms(to_matrix(batch.flatten()))[ends[:, None] + steps - steps[-1], steps].sum(axis=1)
+            return to_lists(self.bias + sums, np.maximum(sizes - steps[-1], 0))
+
+        return logits(series)
+
     def probability(self, values: Column | str) -> Column:
         """The attack probability; null if an input is infinite."""
         return probability(self.logit(values))
@@ -69,9 +88,8 @@ class LinearHead(Head):
     def length(self) -> int:
         return len(self.weights)
 
-    def step_terms(self, features: Column | str) -> Column:
-        weights = self.weights
-        return map_vectors(features, lambda rows: np.einsum("rf,sf->rs", rows, weights))
+    def terms(self, rows: np.ndarray) -> np.ndarray:
+        return np.einsum("rf,sf->rs", rows, self.weights)
 
     def logit(self, values: Column | str) -> Column:
         return self.bias + dot(values, self.weights.ravel())
@@ -103,9 +121,8 @@ class NetworkHead(Head):
     def length(self) -> int:
         return self.network.sizes[-1]
 
-    def step_terms(self, features: Column | str) -> Column:
-        network = self.network
-        return map_vectors(features, lambda rows: network.run(rows)[0])
+    def terms(self, rows: np.ndarray) -> np.ndarray:
+        return self.network.run(rows)[0]
 
     def logit(self, values: Column | str) -> Column:
         network, length = self.network, self.length

@@ -1,43 +1,38 @@
 """Oversampling by interpolation between near neighbours (SMOTE; Chawla et al., 2002)."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.frames import local_frame
 from flowsieve.functions.arrays import collect_in_order
 from flowsieve.functions.draws import below, uniform
-from flowsieve.operators.labels import class_sizes
+from flowsieve.operators.joins import Lookup, salt_of
+from flowsieve.operators.labels import Classes
 from flowsieve.operators.neighbours import nearest_neighbours
 from flowsieve.operators.ordering import number_at_random
+from flowsieve.operators.projection_trees import forest_search
 from flowsieve.operators.sampling import sample_rows, tasks_for_new_rows
 from flowsieve.storage import materialize
 
-# In very large classes, this share of the partners is among the true five nearest; the others are close.
-NEIGHBOUR_RECALL = 0.97
-
 _LAPS_PER_CHUNK = 1024
 
 
-def interpolate_rows(
-    rows: DataFrame, group: str, sizes: Mapping[int, int], targets: Mapping[int, int], seed: int
-) -> DataFrame:
-    """The synthetic rows that raise each group from its size to its target.
+def interpolate_rows(rows: DataFrame, classes: Classes, target: int, seed: int) -> DataFrame:
+    """The synthetic rows that raise each of the ``classes`` to ``target`` rows, which none of them exceeds.
 
     Each keeps the columns of its base row, gets new ``features``, and adds ``sample_no`` (from 1 in the
-    group), ``neighbour_row_id`` and ``gap``. The rows of a group take turns as base in a random order, so
+    class), ``neighbour_row_id`` and ``gap``. The rows of a class take turns as base in a random order, so
     new rows are generated beside their base and never joined, however rare the class.
     """
-    orders = [(key, sizes[key], target - sizes[key]) for key, target in targets.items() if target > sizes[key]]
-    plan = local_frame(rows.sparkSession, orders, f"{group} bigint, _size bigint, _needed bigint")
-    shuffled = number_at_random(rows.join(F.broadcast(plan), group), [group], ["row_id"], seed)
+    group = classes.column
+    plan = classes.sizes.selectExpr(group, "row_count AS _size", f"{target} - row_count AS _needed")
+    short = Lookup.of(plan.where("_needed > 0")).attach(rows, group, salt_of("row_id"))
+    shuffled = number_at_random(short, [group], ["row_id"], seed)
     members = materialize(shuffled.withColumns({"_turn": F.col("row_no"), "_is_base": F.expr("row_no < _needed")}))
 
     itself = F.array(F.struct("row_id", "features"))
     last_lap = F.expr("(_needed - _turn - 1) div _size")
     laps_of_chunk = F.sequence("_chunk", F.least(F.col("_chunk") + _LAPS_PER_CHUNK - 1, last_lap))
-    tasks = tasks_for_new_rows(rows.sparkSession, sum(needed for _, _, needed in orders))
+    tasks = tasks_for_new_rows(rows.sparkSession, classes.count * target - classes.rows)
     laps = (
         members.where("_is_base")
         .join(_partners(members, group), "row_id", "left")
@@ -59,17 +54,13 @@ def interpolate_rows(
     )
 
 
-def oversample(rows: DataFrame, sizes: Mapping[int, int], seed: int) -> DataFrame:
+def oversample(rows: DataFrame, seed: int) -> DataFrame:
     """Every class of ``label_id`` raised to the size of the largest. Real rows have ``sample_no`` 0."""
-    synthetic = interpolate_rows(rows, "label_id", sizes, oversampled_sizes(sizes), seed)
+    classes = Classes.of(rows, "label_id")
+    synthetic = interpolate_rows(rows, classes, classes.largest, seed)
     return synthetic.unionByName(rows.withColumn("sample_no", F.lit(0)), allowMissingColumns=True)
 
 
-def oversampled_sizes[Class](sizes: Mapping[Class, int]) -> dict[Class, int]:
-    """The class sizes after oversampling."""
-    return dict.fromkeys(sizes, max(sizes.values(), default=0))
-
-
 def rebalance_binary(
     rows: DataFrame, seed: int, oversampled_ratio: float = 0.5, final_ratio: float = 0.8
 ) -> DataFrame:
@@ -77,11 +68,11 @@ def rebalance_binary(
 
     Returns the rows of the balanced set with their ``origin``: benign, attack or synthetic.
     """
-    sizes = {0: 0, 1: 0} | class_sizes(rows, "label_binary")
-    attacks = max(sizes[1], int(sizes[0] * oversampled_ratio)) if sizes[1] > 1 else sizes[1]
     is_attack = F.col("label_binary") == 1
-    benign = sample_rows(rows.where(~is_attack), ["row_id"], sizes[0], int(attacks * (1 / final_ratio)), seed)
-    synthetic = interpolate_rows(rows, "label_binary", sizes, {1: attacks}, seed)
+    attacks, benign_rows = Classes.of(rows.where(is_attack), "label_binary"), rows.where(~is_attack).count()
+    target = max(attacks.rows, int(benign_rows * oversampled_ratio)) if attacks.rows > 1 else attacks.rows
+    benign = sample_rows(rows.where(~is_attack), ["row_id"], benign_rows, int(target * (1 / final_ratio)), seed)
+    synthetic = interpolate_rows(rows, attacks, target, seed)
     real = rows.where(is_attack).unionByName(benign)
     return synthetic.withColumn("origin", F.lit("synthetic")).unionByName(
         real.withColumn("origin", F.when(is_attack, "attack").otherwise("benign")), allowMissingColumns=True
@@ -90,7 +81,7 @@ def rebalance_binary(
 
 def _partners(members: DataFrame, group: str) -> DataFrame:
     """Per base row, its nearest neighbours' ids and vectors."""
-    neighbours = nearest_neighbours(members, group, wanted=F.col("_is_base"), recall=NEIGHBOUR_RECALL)
+    neighbours = nearest_neighbours(members, group, forest_search, wanted=F.col("_is_base"))
     # An equal neighbour's vector is fetched from the base itself: all copies name the same few neighbours.
     holder = F.when(F.col("distance") == 0, F.col("row_id")).otherwise(F.col("neighbour_row_id"))
     vectors = members.select(F.col("row_id").alias("holder"), "features")

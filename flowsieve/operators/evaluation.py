@@ -58,16 +58,15 @@ def with_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def evaluate(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def evaluate(predictions: DataFrame, by: Sequence[str], score: str = "attack_probability") -> DataFrame:
     """The confusion counts and all seven metrics of each group, with the exact area under the ROC curve.
 
-    The area is the share of (attack, benign) pairs that the attack wins. Wins are counted among equal
-    scores, then among the scores of each narrow band, then among the bands, so no task sorts a group.
+    The area is the share of (attack, benign) pairs in which the attack has the higher ``score``. Wins are counted
+    among equal scores, then among those of each narrow band, then among the bands, so no task sorts a group.
     """
-    score = F.col("attack_probability")
-    tally = _with_ties_won(confusion_counts(predictions, [*by, "attack_probability"]))
-    tally = tally.withColumn("band", _band(score, _EXACT_BANDS_PER_LOGIT))
-    tally = _count_wins(_count_wins(tally, [*by, "band"], "attack_probability"), by, "band")
+    tally = _with_ties_won(confusion_counts(predictions, [*by, score]))
+    tally = tally.withColumn("band", _band(F.col(score), _EXACT_BANDS_PER_LOGIT))
+    tally = _count_wins(_count_wins(tally, [*by, "band"], score), by, "band")
     metrics = with_rates(tally).withColumn("roc_auc", F.try_divide("wins", _pairs()))
     return metrics.select(*by, *COUNTS, *METRICS)
 

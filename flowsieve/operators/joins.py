@@ -1,29 +1,58 @@
 """Lookups that stay balanced when one key holds a large part of the rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.storage import materialize
+
 BROADCAST_BYTES = 64 << 20
+LOCAL_ROWS = 10_000
+
 _SALTS = 1024
 
 
+class Lookup(NamedTuple):
+    """A computed table of any size, such as one with a row per class, and its measured size."""
+
+    table: DataFrame
+    rows: int
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Compute ``table`` for repeated use. Up to ``LOCAL_ROWS`` rows become part of the plan; more are stored."""
+        head = table.limit(LOCAL_ROWS + 1).toArrow()
+        if head.num_rows <= LOCAL_ROWS:
+            return cls(table.sparkSession.createDataFrame(head, table.schema).coalesce(1), head.num_rows, head.nbytes)
+        stored = materialize(table)
+        return cls(stored, *stored.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first())
+
+    def attach(self, rows: DataFrame, key: str, salt: Column, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table, in which ``key`` is unique."""
+        return look_up(rows, self.table, [key], salt, self.size, how)
+
+
 def salt_of(*columns: Column | str) -> Column:
     """A repeatable salt from columns that tell the rows of one key apart."""
     return F.pmod(F.xxhash64(*columns), _SALTS)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], salt: Column) -> DataFrame:
-    """Inner join to a ``table`` with unique ``keys``, spreading each key's rows by ``salt``.
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], salt: Column, how: str = "inner") -> DataFrame:
+    """Join to a ``table`` with unique ``keys``, spreading each key's rows by ``salt``.
 
     A table row is copied only for the salts that its key really has, so cold keys cost nothing extra.
     """
     salted = rows.withColumn("_salt", salt)
     copies = salted.select(*keys, "_salt").distinct().join(table, keys)
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: list[str], salt: Column, table_bytes: int) -> DataFrame:
-    """Inner join by broadcast if the table's measured size allows it, else by a salted shuffle."""
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: list[str], salt: Column, table_bytes: int, how: str = "inner"
+) -> DataFrame:
+    """Join by broadcast if the table's measured size allows it, else by a salted shuffle."""
     if table_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), keys)
-    return salted_join(rows, table, keys, salt)
+        return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, salt, how)

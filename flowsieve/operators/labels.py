@@ -1,12 +1,15 @@
 """Cleaning, counting, encoding and decoding class labels."""
 
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.frames import collect_bounded, local_frame
 from flowsieve.functions.text import strip
+from flowsieve.operators.joins import Lookup, salt_of
+from flowsieve.operators.ordering import number_by_text
 from flowsieve.schema import BENIGN, MISSING_LABEL
 from flowsieve.settings import MAX_CLASSES
 
@@ -21,9 +24,9 @@ def binary_label(label: Column) -> Column:
     return (label != BENIGN).cast("int")
 
 
-def label_counts(rows: DataFrame) -> DataFrame:
+def label_counts(rows: DataFrame, column: str = "label") -> DataFrame:
     """(label, row_count) for every label."""
-    return rows.groupBy("label").agg(F.count("*").alias("row_count"))
+    return rows.groupBy(column).agg(F.count("*").alias("row_count"))
 
 
 def largest_first() -> list[Column]:
@@ -31,21 +34,56 @@ def largest_first() -> list[Column]:
     return [F.desc("row_count"), F.col("label")]
 
 
+@dataclass(frozen=True)
+class Classes:
+    """The ``sizes`` (class, row_count) of any number of classes, and the figures that sum them up.
+
+    A capture whose label column has slipped has as many labels as lines, so the sizes stay a table.
+    """
+
+    sizes: DataFrame
+    count: int
+    rows: int
+    smallest: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str = "label") -> "Classes":
+        """Count the values of a column without nulls."""
+        return cls.with_sizes(label_counts(rows, column))
+
+    @classmethod
+    def with_sizes(cls, sizes: DataFrame) -> "Classes":
+        """The classes of a table (class, row_count)."""
+        sizes = Lookup.of(sizes).table
+        figures = sizes.agg(*[measure("row_count") for measure in (F.count, F.sum, F.min, F.max)]).first()
+        return cls(sizes, *[figure or 0 for figure in figures])
+
+    @property
+    def column(self) -> str:
+        """The name of the column that holds the class."""
+        return self.sizes.columns[0]
+
+    def resized(self, size: int) -> "Classes":
+        """The same classes with ``size`` rows each."""
+        sizes = self.sizes.withColumn("row_count", F.lit(size).cast("bigint"))
+        return Classes(sizes, self.count, self.count * size, size, size)
+
+
 def class_sizes(rows: DataFrame, column: str) -> dict[Hashable, int]:
-    """The row count of each class, in class order. Fails if ``column`` has too many values to be a class."""
+    """The row count of each class in class order, for models that hold parameters per class and so need few."""
     return dict(sorted(collect_bounded(rows.groupBy(column).count(), MAX_CLASSES, "classes")))
 
 
-def label_dictionary(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+def label_dictionary(classes: Classes) -> Lookup:
     """(label_id, label, row_count, label_binary), with ids from 0 in code-point order of the labels."""
-    entries = [(label_id, label, sizes[label]) for label_id, label in enumerate(sorted(sizes))]
-    dictionary = local_frame(spark, entries, "label_id bigint, label string, row_count bigint")
-    return dictionary.withColumn("label_binary", binary_label(F.col("label")))
+    numbered = number_by_text(classes.sizes, "label").withColumn("label_binary", binary_label(F.col("label")))
+    return Lookup.of(numbered.select(F.col("row_no").alias("label_id"), "label", "row_count", "label_binary"))
 
 
-def encode(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """Add ``label_id`` and ``label_binary`` for the labels that ``class_sizes`` found."""
-    return rows.join(F.broadcast(label_dictionary(rows.sparkSession, sizes).drop("row_count")), "label")
+def encode(rows: DataFrame, key: Sequence[str], dictionary: Lookup) -> DataFrame:
+    """Add the ``label_id`` and ``label_binary`` of a ``label_dictionary`` to rows that ``key`` tells apart."""
+    return dictionary.attach(rows, "label", salt_of(*key)).drop("row_count")
 
 
 def decode(rows: DataFrame, names: Mapping[int, str], prefix: str = "") -> DataFrame:
@@ -56,10 +94,12 @@ def decode(rows: DataFrame, names: Mapping[int, str], prefix: str = "") -> DataF
 
 def top_labels_and_rest(counts: DataFrame, shown_labels: int) -> DataFrame:
     """The largest labels of ``label_counts`` with their percentage, and all others as one further row."""
-    # The unpartitioned windows here see one row per label.
-    position = F.row_number().over(Window.orderBy(*largest_first()))
+    # The unpartitioned windows here see at most one row more than there are labels to show.
+    position = F.row_number().over(Window.orderBy(*largest_first())).alias("label_rank")
+    shown = counts.orderBy(*largest_first()).limit(shown_labels).select("label", position)
     lines = (
-        counts.withColumn("label_rank", F.least(position, F.lit(shown_labels + 1)))
+        counts.join(F.broadcast(shown), "label", "left")
+        .fillna({"label_rank": shown_labels + 1})
         .groupBy("label_rank")
         .agg(
             F.min(F.when(F.col("label_rank") <= shown_labels, F.col("label"))).alias("label"),

@@ -1,57 +1,27 @@
-"""Nearest neighbours within each class, as a pivot-partitioned join (Lu et al., VLDB 2012).
+"""Nearest neighbours within each class. The searches themselves are in ``pivots`` and ``projection_trees``."""
 
-1. Of equal vectors only the lowest few ids can be anyone's neighbour; the others sit the search out.
-2. Each class is divided into cells around sampled pivots, and overfull cells into tiles.
-3. A row's own tile gives it a radius within which its neighbours must lie.
-4. The row visits just the cells whose border is nearer than that radius, and the best finds are kept.
+from collections.abc import Callable
 
-Pivots decide only how much work is saved, never the result. A task holds at most one tile of
-candidates and one lane of visitors, whatever the size of the class.
-"""
-
-from collections.abc import Mapping
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.frames import collect_bounded, shuffle_partitions
-from flowsieve.functions.arrays import constant
-from flowsieve.functions.distances import Finds, closest
-from flowsieve.functions.draws import below
-from flowsieve.functions.matrices import to_matrix
 from flowsieve.operators.joins import look_up, salt_of
-from flowsieve.operators.pivots import Cells
-from flowsieve.settings import MAX_CLASSES, SEED
 from flowsieve.storage import materialize
 
 NEIGHBOURS = 5
-TILE_ROWS = 32_768
+FIND_SCHEMA = "row_id bigint, group bigint, neighbour_row_id bigint, distance double"
 
-_PILOT_ROWS = 2000
-_VISITOR_SCHEMA = (
-    "row_id bigint, group bigint, features array<float>, "
-    "radius double, visits array<struct<cell: bigint, depth: double>>"
-)
-_FIND_SCHEMA = "row_id bigint, group bigint, depth double, neighbour_row_id bigint, distance double"
+# From stored points (row_id, group, features, wanted) and a count to the ``best_finds`` of the wanted ones.
+type Search = Callable[[DataFrame, int], DataFrame]
 
 
 def nearest_neighbours(
-    rows: DataFrame,
-    group: str,
-    count: int = NEIGHBOURS,
-    wanted: Column | None = None,
-    recall: float = 1.0,
-    tile_rows: int = TILE_ROWS,
+    rows: DataFrame, group: str, search: Search, count: int = NEIGHBOURS, wanted: Column | None = None
 ) -> DataFrame:
     """(row_id, neighbour_rank, group, neighbour_row_id, distance) for the ``wanted`` rows, by default all.
 
-    Candidates are the other rows with the same integer ``group``; ties go to the lower ``row_id``.
-
-    The result is exact unless ``recall`` is below 1. Then an exact search for some pilot rows shows, per
-    group larger than a tile, how deep rows must go to find that share of their neighbours. Most cells
-    within a radius only graze it, so leaving those out saves most of the work.
+    Candidates are the other rows with the same integer ``group``; ties go to the lower ``row_id``. Of equal
+    vectors only the lowest few ids can therefore be anyone's neighbour, and the others sit the search out.
     """
     points = rows.select(
         "row_id",
@@ -59,102 +29,22 @@ def nearest_neighbours(
         "features",
         (F.lit(True) if wanted is None else wanted).alias("wanted"),
     )
-    search = _Search(points, count, tile_rows)
-    found = search.ranked(search.depths_for(recall) if recall < 1 else {})
-    if search.crowded_vectors:
-        found = found.unionByName(_surplus_copies(points, search.placed, count), allowMissingColumns=True)
+    searched = materialize(_lowest_copies(points, count + 1))
+    found = search(searched.drop("copy_ids"), count)
+    crowded = searched.where(F.size("copy_ids") > count).select("group", "features", "copy_ids")
+    if size := crowded.agg(F.sum(4 * F.size("features") + 8 * count + 100)).first()[0]:
+        copies = look_up(points.where("wanted"), crowded, ["group", "features"], salt_of("row_id"), size)
+        found = found.unionByName(_equal_neighbours(copies, count))
     kind = rows.schema[group].dataType
     return found.select(
         "row_id", "neighbour_rank", F.col("group").cast(kind).alias(group), "neighbour_row_id", "distance"
     )
 
 
-class _Search:
-    """The points in their cells, stored once and then searched."""
-
-    def __init__(self, points: DataFrame, count: int, tile_rows: int) -> None:
-        self.count, self.tile_rows = count, tile_rows
-        self.cells = cells = Cells.around_sample(points)
-        self.placed = materialize(_lowest_copies(points, count + 1).withColumn("cell", cells.home()))
-        tallies = [F.count("*"), F.count_if("wanted"), F.count_if(F.size("copy_ids") > count)]
-        census = np.zeros((len(tallies), cells.total), np.int64)
-        for cell, *counts in collect_bounded(self.placed.groupBy("cell").agg(*tallies), cells.total, "cells"):
-            census[:, cell] = counts
-        self.cell_rows, self.crowded_vectors = census[0], census[2].sum()
-        self.group_rows, self.group_seekers = map(cells.group_totals, census[:2])
-
-    def ranked(self, max_depths: Mapping[int, float]) -> DataFrame:
-        """The neighbours of the wanted rows. A group without a maximal depth is searched in full."""
-        return self._search(self.placed, self.group_seekers, max_depths)
-
-    def depths_for(self, recall: float) -> dict[int, float]:
-        """For each large group, the depth within which that share of its pilot rows' neighbours lies."""
-        pilots = np.where(self.group_rows > self.tile_rows, np.minimum(self.group_rows, _PILOT_ROWS), 0)
-        if not pilots.any():
-            return {}
-        is_pilot = below(_of_cell(self.group_rows), SEED, "pilot", "row_id") < _of_cell(pilots)
-        exact = self._search(self.placed.withColumn("wanted", is_pilot), pilots, {})
-        depths = exact.groupBy("group").agg(F.round(F.percentile("depth", recall), 3))
-        return dict(collect_bounded(depths, MAX_CLASSES, "classes"))
-
-    def _search(self, placed: DataFrame, group_seekers: np.ndarray, max_depths: Mapping[int, float]) -> DataFrame:
-        cells, count = self.cells, self.count
-        tiles, lanes = self.cell_rows // self.tile_rows + 1, group_seekers // self.tile_rows + 1
-
-        def plan_visits(tile: pa.Table) -> pa.Table:
-            seekers = tile.filter(tile["wanted"]).select(["row_id", "group", "features"])
-            if not seekers.num_rows:
-                return pa.table({})
-            radius = np.full(seekers.num_rows, np.inf)
-            finds = _closest(seekers, tile, count, radius)
-            last = finds.rank == count - 1
-            radius[finds.seeker[last]] = finds.distance[last]
-            group, home = tile["group"][0].as_py(), tile["cell"][0].as_py()
-            visits = cells.within_reach(group, home, to_matrix(seekers["features"]), radius, max_depths.get(group, 1))
-            return seekers.append_column("radius", pa.array(radius)).append_column("visits", visits)
-
-        def visit(visitors: pa.Table, tile: pa.Table) -> pa.Table:
-            if not (visitors.num_rows and tile.num_rows):
-                return pa.table({})
-            finds = _closest(visitors, tile, count, visitors["radius"].to_numpy())
-            return (
-                visitors.select(["row_id", "group", "depth"])
-                .take(finds.seeker)
-                .append_column("neighbour_row_id", tile["row_id"].take(finds.point))
-                .append_column("distance", pa.array(finds.distance))
-            )
-
-        # The work per row is heavy, so the number of tasks follows the tiles and not the shuffled bytes.
-        partitions = shuffle_partitions(placed.sparkSession)
-        tiled = placed.drop("copy_ids").withColumn("tile", below(_of_cell(tiles), SEED, "tile", "row_id"))
-        visitors = (
-            tiled.repartition(int(np.clip(tiles.sum(), 1, partitions)), "cell", "tile")
-            .groupBy("cell", "tile")
-            .applyInArrow(plan_visits, _VISITOR_SCHEMA)
-            .select("row_id", "group", "features", "radius", F.inline("visits"))
-            .withColumn("tile", _each_of(tiles))
-            .withColumn("lane", below(_of_cell(lanes), SEED, "lane", "row_id"))
-        )
-        hosts = tiled.select("row_id", "features", "cell", "tile", _each_of(lanes).alias("lane"))
-        meeting = ["cell", "tile", "lane"]
-        tasks = int(np.clip((tiles * lanes).sum(), 1, partitions * (2 * lanes.max(initial=1) - 1)))
-        visitors, hosts = (side.repartition(tasks, *meeting).groupBy(*meeting) for side in (visitors, hosts))
-        rank = F.row_number().over(Window.partitionBy("row_id").orderBy("distance", "neighbour_row_id"))
-        finds = visitors.cogroup(hosts).applyInArrow(visit, _FIND_SCHEMA)
-        return finds.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= count)
-
-
-def _of_cell(values: np.ndarray) -> Column:
-    return constant(values, "bigint")[F.col("cell")]
-
-
-def _each_of(counts: np.ndarray) -> Column:
-    return F.explode(F.sequence(F.lit(0), _of_cell(counts) - 1))
-
-
-def _closest(seekers: pa.Table, tile: pa.Table, count: int, radius: np.ndarray) -> Finds:
-    vectors, points = ((to_matrix(table["features"]), table["row_id"].to_numpy()) for table in (seekers, tile))
-    return closest(*vectors, *points, count, radius)
+def best_finds(finds: DataFrame, count: int) -> DataFrame:
+    """Each row's ``count`` nearest finds with their ``neighbour_rank``. What was found twice counts once."""
+    rank = F.dense_rank().over(Window.partitionBy("row_id").orderBy("distance", "neighbour_row_id"))
+    return finds.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= count).distinct()
 
 
 def _lowest_copies(points: DataFrame, kept: int) -> DataFrame:
@@ -168,11 +58,8 @@ def _lowest_copies(points: DataFrame, kept: int) -> DataFrame:
     return lowest.withColumn("copy_ids", F.collect_list("row_id").over(copies)).drop("hash", "copy_no")
 
 
-def _surplus_copies(points: DataFrame, placed: DataFrame, count: int) -> DataFrame:
+def _equal_neighbours(copies: DataFrame, count: int) -> DataFrame:
     """The neighbours of the copies that sat the search out: the lowest ids of their own vector."""
-    lowest = placed.where(F.size("copy_ids") > count).select("group", "features", "copy_ids")
-    size = lowest.agg(F.sum(4 * F.size("features") + 8 * count + 100)).first()[0]
-    copies = look_up(points.where("wanted"), lowest, ["group", "features"], salt_of("row_id"), size)
     return (
         copies.where(F.col("row_id") > F.array_max("copy_ids"))
         .select("row_id", "group", F.posexplode(F.slice("copy_ids", 1, count)).alias("index", "neighbour_row_id"))

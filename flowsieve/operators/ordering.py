@@ -46,12 +46,22 @@ def number_by_time(
     return _number_in_blocks(rows, by, [id_column], block, _leading_bits(micros, _RUN_BITS), weight)
 
 
-def number_at_random(rows: DataFrame, by: Sequence[str], key: Sequence[str], seed: int) -> DataFrame:
-    """Number each group's rows in a random order that depends on the seed and the unique ``key`` alone."""
+def number_by_text(rows: DataFrame, column: str) -> DataFrame:
+    """Number rows by a unique text, in code-point order. The blocks are the texts' first characters."""
+    return _number_in_blocks(rows, [], [column], F.substring(column, 1, 6), run=F.substring(column, 1, 3))
+
+
+def number_at_random(
+    rows: DataFrame, by: Sequence[str], key: Sequence[str], seed: int, weight: Column | None = None
+) -> DataFrame:
+    """Number each group's rows in a random order that depends on the seed and the unique ``key`` alone.
+
+    A row of ``weight`` w stands for w rows and gets the last of their numbers.
+    """
     ticket = draw(seed, "order", *key)
     # The leading bits of a draw give equally full blocks, several for each shuffle partition.
     block_bits = math.ceil(math.log2(16 * shuffle_partitions(rows.sparkSession)))
-    return _number_in_blocks(rows, by, [ticket, *key], F.shiftright(ticket, 64 - block_bits))
+    return _number_in_blocks(rows, by, [ticket, *key], F.shiftright(ticket, 64 - block_bits), weight=weight)
 
 
 def number_by_sorting(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -1,23 +1,98 @@
-"""Dividing each group of vectors into the cells around sampled pivots, for the neighbour search."""
+"""Exact nearest neighbours as a pivot-partitioned join (Lu et al., VLDB 2012).
 
+1. Each class is divided into cells around sampled pivots, and overfull cells into tiles. A tile is one packed row.
+2. A row's own tile gives it a radius within which its neighbours must lie.
+3. A tile sends each cell one packed block of those rows whose radius reaches that cell's border, if there are any.
+4. The blocks that visit a tile stream past it, and the best finds are kept.
+
+Pivots decide only how much work is saved, never the result. Candidates are shipped once, and a task holds one
+tile and one block at a time. Where a class has no structure, no bound helps and nearly all tiles meet.
+"""
+
+import io
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.frames import collect_bounded
-from flowsieve.functions.arrays import constant_map
-from flowsieve.functions.distances import SLACK, squared_distances
-from flowsieve.functions.draws import uniform
-from flowsieve.functions.matrices import to_lists, to_matrix
+from flowsieve.frames import collect_bounded, shuffle_partitions
+from flowsieve.functions.arrays import constant, constant_map
+from flowsieve.functions.distances import SLACK, closest, squared_distances
+from flowsieve.functions.draws import below, uniform
+from flowsieve.functions.matrices import to_matrix
 from flowsieve.operators.labels import class_sizes
+from flowsieve.operators.neighbours import FIND_SCHEMA, best_finds
 from flowsieve.settings import SEED
+from flowsieve.storage import materialize
+
+TILE_ROWS = 32_768
 
 _PIVOT_BUDGET = 50_000
+_BLOCK_SCHEMA = "group bigint, cell bigint, tile bigint, is_visit boolean, block binary"
+
+
+def exact_search(points: DataFrame, count: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """A search for ``nearest_neighbours`` that finds the true neighbours."""
+    cells = Cells.around_sample(points)
+    placed = materialize(points.withColumn("cell", cells.home()))
+    tiles = np.zeros(cells.total, np.int64)
+    for cell, rows in collect_bounded(placed.groupBy("cell").count(), cells.total, "cells"):
+        tiles[cell] = math.ceil(rows / tile_rows)
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _plan_visits(cells, tiles, count, pa.Table.from_batches(batches))
+
+    # The work per row is heavy, so the number of tasks follows the tiles and not the shuffled bytes.
+    tasks = int(np.clip(tiles.sum(), 1, shuffle_partitions(points.sparkSession)))
+    finds = (
+        placed.withColumn("tile", below(constant(tiles, "bigint")[F.col("cell")], SEED, "tile", "row_id"))
+        .repartition(tasks, "cell", "tile")
+        .groupBy("cell", "tile")
+        .applyInArrow(plan, _BLOCK_SCHEMA)
+        .repartition(tasks, "cell", "tile")
+        .sortWithinPartitions("cell", "tile", "is_visit")
+        .mapInArrow(partial(_receive_visits, count), FIND_SCHEMA)
+    )
+    return best_finds(finds, count)
+
+
+def _plan_visits(cells: "Cells", tiles: np.ndarray, count: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A tile's own block, and a block of visitors for every tile within their reach."""
+    group, home, own_tile = (rows[name][0].as_py() for name in ("group", "cell", "tile"))
+
+    def block(cell: int, tile: int, is_visit: bool, *arrays: np.ndarray) -> pa.RecordBatch:
+        np.savez(packed := io.BytesIO(), *arrays)
+        entry = {"group": group, "cell": cell, "tile": tile, "is_visit": is_visit, "block": packed.getvalue()}
+        return pa.RecordBatch.from_pylist([entry])
+
+    points, point_ids = to_matrix(rows["features"], np.float32), rows["row_id"].to_numpy()
+    yield block(home, own_tile, False, points, point_ids)
+    if not (wanted := rows["wanted"].to_numpy()).any():
+        return
+    vectors, ids, radius = points[wanted].astype(float), point_ids[wanted], np.full(wanted.sum(), np.inf)
+    finds = closest(vectors, ids, points.astype(float), point_ids, count, radius)
+    last = finds.rank == count - 1
+    radius[finds.seeker[last]] = finds.distance[last]
+    for cell, near in cells.within_reach(group, home, vectors, radius):
+        for tile in range(tiles[cell]):
+            yield block(cell, tile, True, vectors[near].astype(np.float32), ids[near], radius[near])
+
+
+def _receive_visits(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    host, points, point_ids = None, None, None
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        vectors, ids, *radius = np.load(io.BytesIO(entry["block"])).values()
+        if not entry["is_visit"]:
+            host, points, point_ids = (entry["cell"], entry["tile"]), vectors.astype(float), ids
+        elif (entry["cell"], entry["tile"]) == host:
+            finds = closest(vectors.astype(float), ids, points, point_ids, count, *radius)
+            found = [ids[finds.seeker], np.full(len(finds.seeker), entry["group"]), point_ids[finds.point]]
+            yield pa.record_batch([*found, finds.distance], ["row_id", "group", "neighbour_row_id", "distance"])
 
 
 @dataclass(frozen=True)
@@ -49,13 +124,6 @@ class Cells:
         """The number of cells in all groups."""
         return sum(map(len, self.numbers.values()))
 
-    def group_totals(self, counts: np.ndarray) -> np.ndarray:
-        """For each cell, the sum of a count per cell over its whole group."""
-        totals = np.zeros_like(counts)
-        for numbers in self.numbers.values():
-            totals[numbers] = counts[numbers].sum()
-        return totals
-
     def home(self) -> Column:
         """The cell of the pivot nearest to a row."""
 
@@ -74,22 +142,18 @@ class Cells:
         return nearest_pivot("group", "features")
 
     def within_reach(
-        self, group: int, home: int, vectors: np.ndarray, radius: np.ndarray, max_depth: float
-    ) -> pa.ListArray:
-        """For rows of the cell ``home``, the (cell, depth) of every cell at most ``max_depth`` radii away.
+        self, group: int, home: int, vectors: np.ndarray, radius: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For rows of the cell ``home``, every cell that some of their radii reach, and which rows those are.
 
         Every point of another cell lies beyond the plane halfway between its pivot and the home pivot.
-        ``depth`` is the distance to that plane, so no cell deeper than 1 holds a point within the radius.
         """
         first = self.numbers[group].start
         pivots = self.pivots.get(group, vectors[:1])
-        gaps = np.linalg.norm(pivots - pivots[home - first], axis=1)
-        reached = []
-        for part, squared in squared_distances(vectors, pivots):
-            slack = SLACK * (squared + np.square(vectors[part]).sum(axis=1, keepdims=True))
-            with np.errstate(divide="ignore", invalid="ignore"):
-                depth = np.fmax((squared - squared[:, [home - first]] - slack) / (2 * gaps * radius[part, None]), 0)
-            near = depth <= max_depth
-            visits = pa.StructArray.from_arrays([first + near.nonzero()[1], depth[near]], ["cell", "depth"])
-            reached.append(to_lists(visits, near.sum(axis=1)))
-        return pa.concat_arrays(reached)
+        gaps = np.linalg.norm(pivots - pivots[home - first], axis=1, keepdims=True)
+        norms, to_home = (np.square(offsets).sum(axis=1) for offsets in (vectors, vectors - pivots[home - first]))
+        for part, squared in squared_distances(pivots, vectors):
+            reach = np.where(gaps[part] > 0, radius, 0) * 2 * gaps[part]
+            near = squared - to_home - SLACK * (squared + norms) <= reach
+            for cell in np.flatnonzero(near.any(axis=1)).tolist():
+                yield first + part.start + cell, near[cell]

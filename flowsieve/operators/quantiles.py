@@ -1,4 +1,4 @@
-"""Exact quantiles of every feature, by radix selection.
+"""Quantiles of every feature: approximate by Spark's sketch, or exact by radix selection.
 
 Spark's exact ``percentile`` gathers all distinct values of a column in one task. A 32-bit float is
 found with two histograms instead: one over the upper half of its bits, and one over the lower half
@@ -13,15 +13,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.frames import collect_bounded, local_frame
+from flowsieve.functions.arrays import constant
 from flowsieve.functions.matrices import to_matrix
 from flowsieve.operators.ordering import with_rows_before
+from flowsieve.operators.statistics import feature_values, moment_columns
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_SKETCH_ACCURACY = 2000
 _HALF_BITS = 16
 _SIGN_BIT = np.uint32(1 << 31)
 
 
+def approximate_summary(rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles per feature; ranks are off by at most 0.05%."""
+    quartiles = F.percentile_approx("value", list(QUARTILES.values()), _SKETCH_ACCURACY).alias("quartiles")
+    count = F.col("rows")
+    return feature_values(rows).groupBy("position").agg(*moment_columns(), quartiles).select(
+        constant(feature_names, "string")[F.col("position")].alias("feature"),
+        count.alias("value_count"),
+        "mean",
+        F.sqrt(F.col("variance") * F.try_divide(count, count - 1)).alias("std"),
+        F.col("low").alias("min"),
+        *[F.col("quartiles")[number].alias(name) for number, name in enumerate(QUARTILES)],
+        F.col("high").alias("max"),
+    )
+
+
 def exact_quantiles(rows: DataFrame, row_count: int, width: int, shares: Sequence[float]) -> np.ndarray:
     """A (feature, share) matrix of linearly interpolated quantiles of 32-bit ``features``."""
     places = np.array(shares) * (row_count - 1)

@@ -3,98 +3,98 @@
 Every row gets a random ticket from its key, and a sample of k rows is those with the k lowest tickets.
 Tickets are uniform, so the k-th lowest lies in a narrow band that is known beforehand (Meng, ICML 2013).
 Rows below the band are only counted, the roughly sqrt(k) rows inside it are ranked, and with the last
-winning ticket known, the sample is a plain filter.
+winning ticket known, the sample is a lookup and a filter.
 """
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.frames import collect_bounded
-from flowsieve.functions.arrays import bind, constant, constant_map
+from flowsieve.frames import local_frame
+from flowsieve.functions.arrays import bind, constant, quoted
 from flowsieve.functions.draws import below, uniform
-
-ALL_ROWS = 0
+from flowsieve.operators.joins import Lookup, salt_of
+from flowsieve.operators.labels import Classes
+from flowsieve.storage import materialize
 
 # The chance that the last winner lies outside a band this wide is below 1e-14.
 _BAND_DEVIATIONS = 8
-_LARGEST_SMALL_SAMPLE = 1_000_000
 _FEWEST_NEW_ROWS_PER_TASK = 500
 _MOST_NEW_ROWS_PER_TASK = 500_000
 
 
-def lottery(
-    rows: DataFrame,
-    key: Sequence[str],
-    stratum: str | None,
-    sizes: Mapping[Hashable, int],
-    quotas: Mapping[Hashable, int],
-    seed: int,
-    purpose: str,
-) -> Column:
-    """A condition that holds for exactly ``quotas[stratum]`` of the ``sizes[stratum]`` rows, or all if fewer.
-
-    ``key`` identifies a row. ``stratum`` is a column without nulls; without one, all rows belong to
-    ``ALL_ROWS``. Only these columns of ``rows`` are read, and the condition needs no others.
-    """
-    of_row = F.col(stratum) if stratum else F.lit(ALL_ROWS)
-    ticket = F.struct(uniform(seed, purpose, *key).alias("_chance"), *key)
-    tickets = rows.select(of_row.alias("stratum"), ticket.alias("ticket"))
-    places = {name: min(size, quotas.get(name, 0)) for name, size in sizes.items()}
-    bands = {name: _band(count, sizes[name]) for name, count in places.items() if count}
-    types = dict(tickets.dtypes)
-    last_winners = constant_map(_last_winners(tickets, bands), types["stratum"], types["ticket"])
-    return F.coalesce(ticket <= last_winners[of_row], F.lit(False))
-
-
-def _band(places: int, size: int) -> dict[str, float]:
-    """The range that holds the ``places``-th lowest of ``size`` uniform tickets."""
-    margin = _BAND_DEVIATIONS * (math.sqrt(places) + _BAND_DEVIATIONS)
-    return {"places": places, "low": (places - margin) / size, "high": (places + margin) / size}
-
-
-def _last_winners(tickets: DataFrame, bands: Mapping[Hashable, dict]) -> dict[Hashable, dict]:
-    band_type = "struct<places: bigint, low: double, high: double>"
-    band = constant_map(bands, dict(tickets.dtypes)["stratum"], band_type)[F.col("stratum")]
-    chance = F.col("ticket._chance")
-    # The rows below the band merge into one entry without a ticket, which sorts first.
-    in_band = F.when(chance >= band["low"], F.col("ticket")).alias("ticket")
-    entries = tickets.where(chance <= band["high"]).groupBy("stratum", in_band).count()
-    placed = entries.withColumn("place", F.sum("count").over(Window.partitionBy("stratum").orderBy("ticket")))
-    last = collect_bounded(placed.where(F.col("place") == band["places"]).dropna(), len(bands), "classes")
-    if len(last) < len(bands):
-        raise ValueError("The rows do not match their stated class sizes, or their keys repeat.")
-    return {row.stratum: row.ticket.asDict() for row in last}
+class Lottery(NamedTuple):
+    """A drawn sample: every row's class and ticket, and the last winning ticket of each class."""
+
+    stratum: Column
+    ticket: Column
+    last_winners: Lookup
+
+    @classmethod
+    def by_class(
+        cls, rows: DataFrame, key: Sequence[str], stratum: Column, quotas: DataFrame, seed: int, purpose: str
+    ) -> "Lottery":
+        """Draw exactly the places of ``quotas`` (class, row_count, places), or all rows of a class that has fewer.
+
+        ``key`` identifies a row, and ``stratum``, its class, is never null. No other columns of ``rows`` are read.
+        """
+        ticket = F.struct(uniform(seed, purpose, *key).alias("_chance"), *key)
+        size, places = F.col("_size"), F.least("_places", "_size")
+        margin = _BAND_DEVIATIONS * (F.sqrt(places) + _BAND_DEVIATIONS)
+        band = {"_places": places, "_low": (places - margin) / size, "_high": (places + margin) / size}
+        bands = Lookup.of(quotas.toDF("_stratum", "_size", "_places").where(places > 0).withColumns(band))
+
+        chance = F.col("_last._chance")
+        tickets = bands.attach(rows.select(stratum, ticket).toDF("_stratum", "_last"), "_stratum", salt_of(chance))
+        # The rows below the band merge into one entry without a ticket, which sorts first.
+        in_band = F.when(chance >= F.col("_low"), F.col("_last")).alias("_last")
+        entries = tickets.where(chance <= F.col("_high")).groupBy("_stratum", "_places", in_band).count()
+        placed = entries.withColumn("place", F.sum("count").over(Window.partitionBy("_stratum").orderBy("_last")))
+        last_winners = Lookup.of(placed.where("place = _places AND _last IS NOT NULL").select("_stratum", "_last"))
+        if last_winners.rows < bands.rows:
+            raise ValueError("The rows do not match their stated class sizes, or their keys repeat.")
+        return cls(stratum, ticket, last_winners)
+
+    @classmethod
+    def among_all(
+        cls, rows: DataFrame, key: Sequence[str], population: int, places: int, seed: int, purpose: str
+    ) -> "Lottery":
+        """Draw exactly ``places`` of the ``population`` rows, or all if there are fewer."""
+        quota = local_frame(rows.sparkSession, [(0, population, places)], "class int, row_count bigint, places bigint")
+        return cls.by_class(rows, key, F.lit(0), quota, seed, purpose)
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: whether a row has won. Any table with the same keys and classes will do."""
+        classed = rows.withColumn("_stratum", self.stratum)
+        met = self.last_winners.attach(classed, "_stratum", salt_of(self.ticket), "left")
+        has_won = F.coalesce(self.ticket <= F.col("_last"), F.lit(False))
+        return met.select(*map(quoted, rows.columns), has_won.alias(name))
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The rows that have won."""
+        return self.mark(rows, "_has_won").where("_has_won").drop("_has_won")
 
 
 def sample_rows(rows: DataFrame, key: Sequence[str], population: int, size: int, seed: int) -> DataFrame:
     """A uniform sample of exactly ``size`` of the ``population`` rows, or all if there are fewer."""
-    return rows.where(lottery(rows, key, None, {ALL_ROWS: population}, {ALL_ROWS: size}, seed, "sample"))
-
-
-def small_sample(rows: DataFrame, key: Sequence[str], population: int, size: int, seed: int) -> DataFrame:
-    """The rows of ``sample_rows`` with their ``sample_no``, in a single pass, if one task can hold them."""
-    if size > _LARGEST_SMALL_SAMPLE:
-        raise ValueError(f"A numbered sample holds at most {_LARGEST_SMALL_SAMPLE} rows; use sample_rows for more.")
-    chance = uniform(seed, "sample", *key)
-    shortlist = rows.where(chance <= _band(size, max(population, 1))["high"])
-    sample_no = F.row_number().over(Window.orderBy(chance, *key))
-    return shortlist.withColumn("sample_no", sample_no).where(F.col("sample_no") <= size)
+    return Lottery.among_all(rows, key, population, size, seed, "sample").winners(rows)
 
 
-def undersampling(
-    rows: DataFrame, key: Sequence[str], label: str, sizes: Mapping[Hashable, int], seed: int
-) -> Column:
-    """The condition that cuts every class at random to the size of the rarest."""
-    return lottery(rows, key, label, sizes, undersampled_sizes(sizes), seed, "undersample")
+def counted_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> tuple[DataFrame, int]:
+    """The rows of ``sample_rows`` and the population, for rows that are costly to read and not yet counted."""
+    keys = materialize(rows.select(*key))
+    population = keys.count()
+    return Lottery.among_all(keys, key, population, size, seed, "sample").winners(rows), population
 
 
-def undersampled_sizes[Class](sizes: Mapping[Class, int]) -> dict[Class, int]:
-    """The class sizes after undersampling."""
-    return dict.fromkeys(sizes, min(sizes.values(), default=0))
+def undersampling(rows: DataFrame, key: Sequence[str], classes: Classes, seed: int) -> Lottery:
+    """The lottery that cuts every class at random to the size of the rarest."""
+    quotas = classes.sizes.withColumn("places", F.lit(classes.smallest))
+    return Lottery.by_class(rows, key, F.col(classes.column), quotas, seed, "undersample")
 
 
 def draw_labels(spark: SparkSession, class_rows: Mapping[int, int], count: int, seed: int, purpose: str) -> DataFrame:

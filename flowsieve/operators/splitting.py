@@ -1,60 +1,66 @@
 """The two-step stratified split into train, validation and test."""
 
 import math
-import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.operators.labels import class_sizes
-from flowsieve.operators.sampling import ALL_ROWS, lottery
+from flowsieve.operators.labels import Classes
+from flowsieve.operators.ordering import number_at_random
+from flowsieve.operators.sampling import Lottery
 from flowsieve.schema import TEST, TRAIN, VALIDATION
 from flowsieve.settings import PrepareOptions
 
 
 class Split(NamedTuple):
-    """A row's split as an expression of its key and label, and whether the test cut respected the labels."""
+    """The two cuts of a split, and whether the first respected the labels."""
 
-    name: Column
+    test: Lottery
+    validation: Lottery
     stratified: bool
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``split_name``, which follows from its key and label."""
+        marked = self.validation.mark(self.test.mark(rows, "_is_test"), "_is_validation")
+        name = F.when(F.col("_is_test"), TEST).when(F.col("_is_validation"), VALIDATION).otherwise(TRAIN)
+        return marked.withColumn("split_name", name).drop("_is_test", "_is_validation")
 
-def draw_split(rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int], options: PrepareOptions) -> Split:
-    """Cut the test rows from ``rows``, then the validation rows from the rest; ``sizes`` counts the labels.
 
-    A cut keeps every label's share within one row, unless a label is too sparse for that.
+def draw_split(rows: DataFrame, key: Sequence[str], classes: Classes, options: PrepareOptions) -> Split:
+    """Cut the test rows from ``rows``, then the validation rows from the rest.
+
+    A cut keeps the share of each of the ``classes`` within one row, unless a class is too sparse for that.
     """
-    is_test, quotas = _cut(rows, key, sizes, options.test_size, options.seed, TEST)
-    rest = rows.where(~is_test)
+    test, quotas = _cut(rows, key, classes, options.test_size, options.seed, TEST)
+    rest = test.mark(rows, "_is_test").where(~F.col("_is_test"))
     if quotas is None:
-        sizes = class_sizes(rest, "label")
+        left = Classes.of(rest, classes.column)
     else:
-        sizes = {label: size - quotas[label] for label, size in sizes.items() if size > quotas[label]}
-    is_validation, _ = _cut(rest, key, sizes, options.validation_size, options.seed, VALIDATION)
-    return Split(F.when(is_test, TEST).when(is_validation, VALIDATION).otherwise(TRAIN), quotas is not None)
+        sizes = quotas.selectExpr(classes.column, "row_count - places AS row_count")
+        left = Classes.with_sizes(sizes.where("row_count > 0"))
+    validation, _ = _cut(rest, key, left, options.validation_size, options.seed, VALIDATION)
+    return Split(test, validation, quotas is not None)
 
 
 def _cut(
-    rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int], share: float, seed: int, name: str
-) -> tuple[Column, dict[str, int] | None]:
-    """The condition that chooses a ``share`` of the rows, and its quota per label if it respects them."""
-    total = sum(sizes.values())
-    places = math.ceil(Fraction(str(share)) * total)
-    if 1 in sizes.values() or len(sizes) > min(places, total - places):
-        return lottery(rows, key, None, {ALL_ROWS: total}, {ALL_ROWS: places}, seed, name), None
-    quotas = apportion(sizes, places, f"{name}:{seed}")
-    return lottery(rows, key, "label", sizes, quotas, seed, name), quotas
-
-
-def apportion(sizes: Mapping[str, int], places: int, seed: int | str) -> dict[str, int]:
-    """Share out ``places`` in proportion to ``sizes`` by largest remainder, ties falling at random."""
-    total = sum(sizes.values())
-    quotas = {label: size * places // total for label, size in sizes.items()}
-    labels = random.Random(seed).sample(sorted(sizes), len(sizes))
-    labels.sort(key=lambda label: sizes[label] * places % total, reverse=True)
-    for label in labels[: places - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
+    rows: DataFrame, key: Sequence[str], classes: Classes, share: float, seed: int, name: str
+) -> tuple[Lottery, DataFrame | None]:
+    """The lottery that chooses a ``share`` of the rows, and its quota per class if it respects them."""
+    places = math.ceil(Fraction(str(share)) * classes.rows)
+    if classes.smallest == 1 or classes.count > min(places, classes.rows - places):
+        return Lottery.among_all(rows, key, classes.rows, places, seed, name), None
+    quotas = _apportion(classes, places, seed)
+    return Lottery.by_class(rows, key, F.col(classes.column), quotas, seed, name), quotas
+
+
+def _apportion(classes: Classes, places: int, seed: int) -> DataFrame:
+    """Share out ``places`` in proportion to the class sizes, by rounding their running total in a random order."""
+    running = number_at_random(classes.sizes, [], [classes.column], seed, weight=F.col("row_count"))
+    so_far, before = (
+        F.expr(f"CAST({rows} AS DECIMAL(19)) * {places} div {max(classes.rows, 1)}")
+        for rows in ("row_no + 1", "row_no + 1 - row_count")
+    )
+    return running.select(classes.column, "row_count", (so_far - before).alias("places"))

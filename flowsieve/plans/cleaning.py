@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.operators.cleaning import audit_cleaning, clean_rows, complete_flows, estimate_repeats, labelled_flows
-from flowsieve.operators.labels import class_sizes, clean_label, encode, label_dictionary
+from flowsieve.operators.labels import Classes, clean_label, encode, label_dictionary
 from flowsieve.operators.ordering import number_by_id
-from flowsieve.sinks.outputs import publish
+from flowsieve.sinks.outputs import publish, publish_table
 from flowsieve.sources.tables import read_table
 
 
@@ -47,7 +47,7 @@ def approx_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every flow a class id and a binary attack label. Writes the dictionary as ``label_names``."""
     flows = read_table(spark, data_dir, "flows").select("flow_id", clean_label().alias("label"))
-    sizes = class_sizes(flows, "label")
-    with publish(spark, output_dir) as output:
-        output.state(label_dictionary(spark, sizes), "label_names")
-    return encode(flows, sizes).select("flow_id", "label", F.col("label_id").cast("int"), "label_binary")
+    dictionary = label_dictionary(Classes.of(flows))
+    publish_table(dictionary.table, output_dir, "label_names")
+    encoded = encode(flows, ["flow_id"], dictionary)
+    return encoded.select("flow_id", "label", F.col("label_id").cast("int"), "label_binary")

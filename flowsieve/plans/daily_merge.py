@@ -1,80 +1,99 @@
-"""Keeping the clean flow table current, one day of arrivals at a time."""
+"""Keeping the clean flow table current as flows arrive, with a log entry per day."""
 
-import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.frames import collect_bounded, local_frame
-from flowsieve.functions.arrays import all_finite, constant, narrow
+from flowsieve.frames import local_frame
+from flowsieve.functions.arrays import all_finite, narrow
 from flowsieve.functions.numeric import or_zero
 from flowsieve.functions.times import utc_day
 from flowsieve.operators.cleaning import fingerprint, labelled_flows
-from flowsieve.sinks.batches import AppendTable
+from flowsieve.sinks.outputs import publish, published_versions
 from flowsieve.sources.tables import read_table
 from flowsieve.storage import fresh_path, materialize
 
-CLEAN_SCHEMA = (
-    "load_day date, flow_id bigint, label string, features array<float>, "
-    "copies bigint, fingerprint struct<high: bigint, low: bigint>"
-)
-LOG_SCHEMA = (
-    "load_day date, received bigint, rejected bigint, known bigint, repeated bigint, inserted bigint, table_rows bigint"
-)
-_MAX_DAYS = 100 * 366
+_SCHEMAS = {
+    "clean_flows": (
+        "load_day date, flow_id bigint, label string, features array<float>, "
+        "fingerprint struct<high: bigint, low: bigint>"
+    ),
+    "loaded_flows": "load_day date, flow_id bigint, received_at timestamp",
+    "load_counts": "load_day date, received bigint, rejected bigint, known bigint, repeated bigint, inserted bigint",
+}
 
 
 def merge_daily_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each UTC day of arrivals into a clean table that never holds the same flow content twice.
 
     Returns the load log: per day the flows received, rejected as incomplete, known from earlier days,
-    repeated within the day and inserted, and the table's size afterwards. ``output_dir`` keeps the tables
-    ``clean_flows`` and ``load_log``. Logged days are not loaded again, so a stopped run can simply be repeated.
+    repeated otherwise and inserted, and the table's size up to that day.
+
+    A run loads exactly the flows, by id and arrival, that no earlier run into ``output_dir`` has loaded, so a
+    day may come in parts and a stopped run can simply be repeated. It publishes them as one version, with the
+    new rows of ``clean_flows``; ``read_merged`` gives the whole table.
     """
     output_dir = output_dir or fresh_path(spark, "output")
-    table = AppendTable(spark, f"{output_dir}/clean_flows", CLEAN_SCHEMA)
-    log = AppendTable(spark, f"{output_dir}/load_log", LOG_SCHEMA)
-    loaded = collect_bounded(log.read(), _MAX_DAYS, "days")
-    loaded_days = constant([entry.load_day.isoformat() for entry in loaded], "date")
-
-    flows = read_table(spark, data_dir, "flows").withColumn("load_day", utc_day("received_at"))
-    pending = flows.where(~F.array_contains(loaded_days, F.col("load_day")))
-    contents = materialize(_daily_contents(pending), ["load_day"])
-    is_rejected = F.col("fingerprint").isNull()
-    arrivals = contents.groupBy("load_day").agg(_flows(F.lit(True)), _flows(is_rejected))
-
-    table_rows = sum(entry.inserted for entry in loaded)
-    for day, received, rejected in sorted(collect_bounded(arrivals, _MAX_DAYS, "days")):
-        inserted, new_flows = _merge_day(table, contents.where(~is_rejected), day)
-        table_rows += inserted
-        entry = (day, received, rejected, received - rejected - new_flows, new_flows - inserted, inserted, table_rows)
-        log.write(local_frame(spark, [entry], LOG_SCHEMA), _batch_id(day))
-    return log.read()
-
-
-def _daily_contents(flows: DataFrame) -> DataFrame:
-    """Per day and content, its first flow and its ``copies``. A day's incomplete flows merge into one row."""
-    complete = all_finite("features")
-    content = [F.when(complete, F.col(name)).alias(name) for name in ("label", "features")]
-    return (
-        labelled_flows(flows)
-        .groupBy("load_day", *content)
-        .agg(F.min("flow_id").alias("flow_id"), F.count("*").alias("copies"))
-        .withColumn("fingerprint", F.when(F.col("label").isNotNull(), fingerprint()))
-        .withColumn("features", narrow("features"))
+    flows = labelled_flows(read_table(spark, data_dir, "flows")).withColumn("load_day", utc_day("received_at"))
+    arrivals = materialize(_new_arrivals(flows, read_merged(spark, output_dir, "loaded_flows")))
+    if not arrivals.isEmpty():
+        contents = materialize(_daily_contents(arrivals, read_merged(spark, output_dir)))
+        firsts = contents.where("is_inserted").select("flow_id", "fingerprint")
+        inserted = flows.select("load_day", "flow_id", "label", narrow("features").alias("features"))
+        with publish(spark, output_dir) as output:
+            output.export(arrivals.drop("fingerprint"), "loaded_flows.parquet")
+            output.export(_load_counts(contents), "load_counts.parquet")
+            output.export(inserted.join(firsts, "flow_id").sortWithinPartitions("load_day"), "clean_flows.parquet")
+    return _load_log(read_merged(spark, output_dir, "load_counts"))
+
+
+def read_merged(spark: SparkSession, output_dir: str, name: str = "clean_flows") -> DataFrame:
+    """The rows that all completed runs into ``output_dir`` have added to a table."""
+    paths = [f"{version}/{name}.parquet" for version in published_versions(spark, output_dir)]
+    return spark.read.schema(_SCHEMAS[name]).parquet(*paths) if paths else local_frame(spark, [], _SCHEMAS[name])
+
+
+def _new_arrivals(flows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The flows that are not loaded yet, with the fingerprints of the complete ones in place of their content."""
+    first_day, last_day = flows.agg(F.min("load_day"), F.max("load_day")).first()
+    arrivals = flows.select(
+        "load_day",
+        "flow_id",
+        F.col("received_at").cast("timestamp"),
+        F.when(all_finite("features"), fingerprint()).alias("fingerprint"),
     )
+    return arrivals.join(loaded.where(F.col("load_day").between(first_day, last_day)), loaded.columns, "anti")
+
 
+def _daily_contents(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per day and content, its first flow, its ``copies`` and its fate. The stored fingerprints are read once."""
+    daily = arrivals.groupBy("fingerprint", "load_day").agg(
+        F.min("flow_id").alias("flow_id"), F.count("*").alias("copies")
+    )
+    day, stored_day = F.col("load_day"), F.col("stored_day")
+    first_day = F.coalesce(stored_day, F.min(day).over(Window.partitionBy("fingerprint")))
+    is_complete = F.col("fingerprint").isNotNull()
+    return daily.join(stored.select("fingerprint", day.alias("stored_day")), "fingerprint", "left").withColumns(
+        {
+            "is_known": is_complete & (first_day < day),
+            "is_inserted": is_complete & stored_day.isNull() & (first_day == day),
+        }
+    )
 
-def _merge_day(table: AppendTable, contents: DataFrame, day: datetime.date) -> tuple[int, int]:
-    """Store the day's new contents, and count them and their flows. Of old rows only fingerprints are read."""
-    arrived = contents.where(F.col("load_day") == day)
-    stored = table.write(arrived.join(table.read().select("fingerprint"), "fingerprint", "anti"), _batch_id(day))
-    return stored.agg(F.count("*"), _flows(F.lit(True))).first()
 
+def _load_counts(contents: DataFrame) -> DataFrame:
+    def flows(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("copies"))))
 
-def _flows(condition: Column) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col("copies"))))
+    counts = contents.groupBy("load_day").agg(
+        F.sum("copies").alias("received"),
+        flows(F.col("fingerprint").isNull()).alias("rejected"),
+        flows(F.col("is_known")).alias("known"),
+        F.count_if("is_inserted").alias("inserted"),
+    )
+    return counts.withColumn("repeated", F.expr("received - rejected - known - inserted"))
 
 
-def _batch_id(day: datetime.date) -> int:
-    return int(f"{day:%Y%m%d}")
+def _load_log(counts: DataFrame) -> DataFrame:
+    days = counts.groupBy("load_day").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
+    # This unpartitioned window sees one row per day.
+    return days.withColumn("table_rows", F.sum("inserted").over(Window.orderBy("load_day")))

@@ -14,7 +14,7 @@ from flowsieve.operators.scaling import Scaler, redundant_features, varying_feat
 from flowsieve.operators.statistics import CoMoments, Moments, feature_values, moment_columns
 from flowsieve.schema import FEATURE_COLUMNS, FEATURE_HEADERS, TRAIN
 from flowsieve.settings import MINMAX, SCALERS, STANDARD
-from flowsieve.sinks.datasets import write_feature_names, write_samples
+from flowsieve.sinks.datasets import write_names, write_samples
 from flowsieve.sinks.outputs import publish, publish_table
 from flowsieve.sources.tables import read_splits, read_table
 
@@ -29,7 +29,7 @@ def variance_filter(
     moments = Moments.of(complete_flows(read_table(spark, data_dir, "flows")))
     kept = varying_features(moments, threshold)
     with publish(spark, output_dir) as output:
-        write_feature_names(output, [FEATURE_COLUMNS[position] for position in kept])
+        write_names(output, [FEATURE_COLUMNS[position] for position in kept])
     rows = [
         (FEATURE_COLUMNS[at], at, variance, at in kept, kept.index(at) if at in kept else None)
         for at, variance in enumerate(moments.variance)
@@ -46,7 +46,7 @@ def correlation_filter(
     """
     findings = redundant_features(CoMoments.of(complete_flows(read_table(spark, data_dir, "flows"))), threshold)
     with publish(spark, output_dir) as output:
-        write_feature_names(output, [FEATURE_COLUMNS[position] for position, _, match in findings if match is None])
+        write_names(output, [FEATURE_COLUMNS[position] for position, _, match in findings if match is None])
     rows = [
         (FEATURE_COLUMNS[position], strongest, match is not None, None if match is None else FEATURE_COLUMNS[match])
         for position, strongest, match in findings

@@ -4,18 +4,16 @@ Both jobs publish a folder with the tables ``training_rows``, ``model_features``
 so their output is a data folder for the training jobs.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.frames import concurrently
 from flowsieve.functions.arrays import constant, narrow
-from flowsieve.operators.balancing import oversample, oversampled_sizes, rebalance_binary
+from flowsieve.operators.balancing import oversample, rebalance_binary
 from flowsieve.operators.cleaning import clean_rows, complete_flows, first_of_each_content
-from flowsieve.operators.labels import class_sizes, encode, label_dictionary
+from flowsieve.operators.labels import Classes, encode, label_dictionary
 from flowsieve.operators.ordering import number_at_random, shuffle_rows
-from flowsieve.operators.sampling import undersampled_sizes, undersampling
+from flowsieve.operators.sampling import undersampling
 from flowsieve.operators.scaling import Scaler, select_features, varying_features
 from flowsieve.operators.splitting import draw_split
 from flowsieve.operators.statistics import Moments, label_correlation_ranking, variance_ranking
@@ -23,9 +21,9 @@ from flowsieve.plans.profiling import write_profile
 from flowsieve.plans.windows import windows_by_split, write_class_windows
 from flowsieve.schema import FEATURE_HEADERS, SPLITS, TRAIN, table_schema
 from flowsieve.settings import KEEP_ALL, MINMAX, SCALERS, STANDARD, UNDERSAMPLE, PrepareOptions
-from flowsieve.sinks.datasets import write_feature_names, write_splits
+from flowsieve.sinks.datasets import write_names, write_splits
 from flowsieve.sinks.outputs import Output, StageResult, publish, run_once
-from flowsieve.sources.captures import discover_features, read_captures
+from flowsieve.sources.captures import discover_columns, read_captures
 from flowsieve.sources.tables import read_table, table_path
 from flowsieve.storage import materialize
 
@@ -75,21 +73,25 @@ def prepare_once(
 
 def prepare_captures(lines: DataFrame, output: Output, options: PrepareOptions) -> None:
     """Write the training set made from the lines of capture files."""
-    spark, headers = output.spark, options.feature_headers or discover_features(lines)
+    spark, headers = output.spark, options.feature_headers
+    if not headers:
+        headers, dropped = discover_columns(lines)
+        write_names(output, dropped, "dropped_columns.txt")
     rows, overlong = read_captures(lines, headers)
     output.export(overlong, "quarantine.parquet")
     clean = output.table(clean_rows(rows, *_LINE_KEY), "clean_rows")
     output.alongside(lambda: write_profile(output, clean, headers))
-    sizes = class_sizes(clean, "label")
-    output.state(label_dictionary(spark, sizes), "label_names")
+    classes = Classes.of(clean)
+    dictionary = label_dictionary(classes)
+    output.export(dictionary.table, "label_names.parquet")
 
-    balanced, sizes = _balance(encode(clean, sizes), sizes, options)
-    split = balanced.withColumn("split_name", draw_split(balanced, _ROW_KEY, sizes, options).name)
+    balanced, classes = _balance(encode(clean, _LINE_KEY, dictionary), classes, options)
+    split = draw_split(balanced, _ROW_KEY, classes, options).assign(balanced)
     moments = Moments.of(split.where(F.col("split_name") == TRAIN) if options.fit_on_train else balanced)
     kept = varying_features(moments, options.variance_threshold)
     scaler = Scaler.fit(options.scaler, moments, headers, kept)
     output.state(scaler.to_frame(spark), "model_features")
-    write_feature_names(output, scaler.headers)
+    write_names(output, scaler.headers)
 
     scaled = split.withColumn("features", narrow(scaler.scale(select_features("features", kept))))
     split_no = F.array_position(constant(SPLITS, "string"), F.col("split_name")) - 1
@@ -101,16 +103,16 @@ def prepare_captures(lines: DataFrame, output: Output, options: PrepareOptions)
     output.export(windows_by_split(prepared, options.window), "windows.parquet", ["split_name"])
 
 
-def _balance(rows: DataFrame, sizes: Mapping[str, int], options: PrepareOptions) -> tuple[DataFrame, Mapping[str, int]]:
+def _balance(rows: DataFrame, classes: Classes, options: PrepareOptions) -> tuple[DataFrame, Classes]:
     """The rows after balancing, with their ``sample_no``, and the new size of each label."""
     real = rows.withColumn("sample_no", F.lit(0).cast("bigint"))
     if options.balance == KEEP_ALL:
-        return real, sizes
+        return real, classes
     if options.balance == UNDERSAMPLE:
-        is_drawn = undersampling(rows, _LINE_KEY, "label", sizes, options.seed)
-        return materialize(real.where(is_drawn)), undersampled_sizes(sizes)
+        drawn = undersampling(rows, _LINE_KEY, classes, options.seed).winners(real)
+        return materialize(drawn), classes.resized(classes.smallest)
     identified = materialize(shuffle_rows(rows, _LINE_KEY, options.seed).withColumnRenamed("row_no", "row_id"))
-    return materialize(oversample(identified, dict(enumerate(sizes.values())), options.seed)), oversampled_sizes(sizes)
+    return materialize(oversample(identified, options.seed)), classes.resized(classes.largest)
 
 
 def prepare_train_fitted_set(
@@ -123,8 +125,9 @@ def prepare_train_fitted_set(
     """
     labelled = read_table(spark, data_dir, "flows").where(F.col("label").isNotNull())
     clean = materialize(first_of_each_content(complete_flows(labelled), "flow_id"))
-    sizes = class_sizes(clean, "label")
-    split = encode(clean, sizes).withColumn("split_name", draw_split(clean, ["flow_id"], sizes, options).name)
+    classes = Classes.of(clean)
+    dictionary = label_dictionary(classes)
+    split = draw_split(clean, ["flow_id"], classes, options).assign(encode(clean, ["flow_id"], dictionary))
     is_train = F.col("split_name") == TRAIN
     overall, of_train = concurrently(spark, lambda: Moments.of(clean), lambda: Moments.of(split.where(is_train)))
     if overall.rows and not of_train.rows:
@@ -141,10 +144,10 @@ def prepare_train_fitted_set(
         *[scaler.scale("kept").alias(f"{kind}_features") for kind, scaler in scalers.items()],
     )
     with publish(spark, output_dir) as output:
-        output.state(label_dictionary(spark, sizes), "label_names")
+        output.export(dictionary.table, "label_names.parquet")
         output.state(scalers[STANDARD].to_frame(spark), "model_features")
         output.state(scalers[MINMAX].to_frame(spark), "minmax_scaler")
-        write_feature_names(output, headers)
+        write_names(output, headers)
         variances = variance_ranking(spark, of_train, FEATURE_HEADERS, _VARIANCES_SHOWN)
         output.report(variances, "top_variances.csv", ["spread_rank"])
 

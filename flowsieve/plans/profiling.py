@@ -10,9 +10,8 @@ from flowsieve.frames import concurrently, local_frame
 from flowsieve.models.saved import load_scaler
 from flowsieve.operators.cleaning import clean_rows, complete_flows, count_repeats, labelled_flows, pack_features
 from flowsieve.operators.labels import clean_label, label_counts, largest_first, top_labels_and_rest
-from flowsieve.operators.quantiles import QUARTILES, exact_quantiles
-from flowsieve.operators.sampling import small_sample
-from flowsieve.operators.sketches import approximate_summary
+from flowsieve.operators.quantiles import QUARTILES, approximate_summary, exact_quantiles
+from flowsieve.operators.sampling import counted_sample
 from flowsieve.operators.statistics import (
     CoMoments,
     Moments,
@@ -32,6 +31,10 @@ _SUMMARY_SCHEMA = (
     "feature string, clean_rows bigint, duplicate_rows bigint, "
     "mean double, std double, min double, p25 double, p50 double, p75 double, max double"
 )
+_OVERVIEW_SCHEMA = (
+    "rows bigint, columns int, duplicate_rows bigint, null_values bigint, columns_with_nulls int, "
+    "widest_features array<struct<feature: string, std: double>>"
+)
 _WIDEST_FEATURES_SHOWN = 10
 
 
@@ -49,13 +52,12 @@ def profile_clean_flows(spark: SparkSession, data_dir: str, output_dir: str | No
 def write_profile(output: Output, clean: DataFrame, names: Sequence[str]) -> DataFrame:
     """Write the exploratory report on stored clean rows, and return its numeric summary."""
     spark, count = output.spark, clean.count()
-    output.report(label_counts(clean), "label_distribution.csv", largest_first())
-    moments, quartiles, repeats, nulls = concurrently(
+    output.export(label_counts(clean).orderBy(*largest_first()), "label_distribution.csv")
+    moments, quartiles, repeats = concurrently(
         spark,
         lambda: Moments.of(clean),
         lambda: exact_quantiles(clean, count, len(names), list(QUARTILES.values())) if count else [],
         lambda: count_repeats(clean),
-        lambda: materialize(missing_value_ranking(clean, names)),
     )
     deviation = np.sqrt(moments.sample_variance)
     rows = [
@@ -63,20 +65,13 @@ def write_profile(output: Output, clean: DataFrame, names: Sequence[str]) -> Dat
         for at, found in enumerate(quartiles)
     ]
     summary = local_frame(spark, rows, _SUMMARY_SCHEMA)
-    widest = [
-        F.struct(F.lit(names[at]).alias("feature"), F.lit(deviation[at]).alias("std"))
-        for at in most_variable(moments, _WIDEST_FEATURES_SHOWN)
-    ]
-    overview = nulls.agg(
-        F.lit(count).alias("rows"),
-        F.count("*").alias("columns"),
-        F.lit(repeats).alias("duplicate_rows"),
-        F.sum("null_count").alias("null_values"),
-        F.count_if(F.col("null_count") > 0).alias("columns_with_nulls"),
-        F.array(*widest).alias("widest_features"),
-    )
+    # Cleaning leaves no gaps, so these counts need no pass over the rows.
+    columns = [(rank, name, 0) for rank, name in enumerate([*names, "label"], start=1)]
+    nulls = local_frame(spark, columns, "missing_rank int, column_name string, null_count bigint")
+    widest = [(names[at], deviation[at]) for at in most_variable(moments, _WIDEST_FEATURES_SHOWN)]
+    overview = local_frame(spark, [(count, len(columns), repeats, 0, 0, widest)], _OVERVIEW_SCHEMA)
     output.export(summary.coalesce(1), "numeric_summary.csv")
-    output.report(nulls.select("missing_rank", "column_name", "null_count"), "null_counts.csv", ["missing_rank"])
+    output.export(nulls.coalesce(1), "null_counts.csv")
     output.export(overview, "overview.json")
     return summary
 
@@ -103,7 +98,7 @@ def label_shares(spark: SparkSession, data_dir: str, output_dir: str | None = No
     labels = read_table(spark, data_dir, "flows").select(clean_label().alias("label"))
     with publish(spark, output_dir) as output:
         counts = output.table(label_counts(labels), "label_counts")
-        output.report(counts, "label_distribution.csv", largest_first())
+        output.export(counts.orderBy(*largest_first()), "label_distribution.csv")
     return top_labels_and_rest(counts, top)
 
 
@@ -118,7 +113,7 @@ def sampled_variance_ranking(
 ) -> DataFrame:
     """Rank the most variable features on the flows that ``sample_flows`` draws, to go with plots of them."""
     flows = complete_flows(read_table(spark, data_dir, "flows"))
-    moments = Moments.of(small_sample(flows, ["flow_id"], flows.count(), size, seed))
+    moments = Moments.of(counted_sample(flows, ["flow_id"], size, seed)[0])
     ranking = variance_ranking(spark, moments, FEATURE_COLUMNS, top)
     return ranking.withColumn("sample_rows", F.lit(moments.rows).cast("bigint"))
 

@@ -1,16 +1,19 @@
 """Checking, answering and explaining logged JSON requests. A request logged twice counts once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.arrays import collect_in_order, computed_once, constant
+from flowsieve.functions.arrays import computed_once, constant
 from flowsieve.functions.json_text import member_names
+from flowsieve.functions.verdicts import predicted_label, probability, shown
 from flowsieve.models.detectors import SCORE_COLUMNS
 from flowsieve.models.saved import load_scaler, load_serving_model
 from flowsieve.operators.shifts import with_largest_shifts
+from flowsieve.schema import SEQUENCE, TABULAR
 from flowsieve.settings import WINDOW_LENGTH
 from flowsieve.sinks.outputs import publish
 from flowsieve.sources.requests import (
+    OK,
     distinct_requests,
     parse_requests,
     rejected_requests,
@@ -53,28 +56,39 @@ def answer_score_requests(
     scaler, detector = load_serving_model(spark, model_dir or data_dir)
     requests = distinct_requests(read_table(spark, data_dir, "score_requests"))
     parsed = materialize(parse_requests(requests, scaler.headers))
-    scores = detector.score(request_rows(parsed), ["request_id"]).select("request_id", "row_no", *SCORE_COLUMNS)
+    # A request is a single row, so its windows and its response are made within that row.
+    responses = materialize(
+        parsed.where(F.col("status") == OK)
+        .withColumns({name: head.series_logits("vectors") for name, head in detector.heads.items()})
+        .select(
+            "request_id",
+            F.size("vectors").alias("input_rows"),
+            _predictions(TABULAR, "row_no", 0).alias("row_predictions"),
+            _predictions(SEQUENCE, "window_end_row", detector.window.length - 1).alias("window_predictions"),
+        )
+    )
     with publish(spark, output_dir) as output:
         output.export(rejected_requests(parsed), "rejected_requests.json")
-        stored = output.table(scores, "scores")
-        output.export(_responses(stored), "responses.json")
-    return stored
-
-
-def _responses(scores: DataFrame) -> DataFrame:
-    """One row per request. It is never larger than the body, which was a single value too."""
-    of_row = F.struct("row_no", "predicted_binary_label", "attack_probability")
-    of_window = F.struct(
-        F.col("row_no").alias("window_end_row"),
-        F.col("window_label").alias("predicted_binary_label"),
-        F.col("window_probability").alias("attack_probability"),
-    )
-    windows = collect_in_order(F.when(F.col("window_label").isNotNull(), of_window), "row_no")
-    return scores.groupBy("request_id").agg(
-        F.count("*").alias("input_rows"),
-        collect_in_order(of_row, "row_no").alias("row_predictions"),
-        F.array_compact(windows).alias("window_predictions"),
-    )
+        output.export(responses, "responses.json")
+
+    def with_window(row: Column) -> Column:
+        window = F.get("window_predictions", row.row_no - (detector.window.length - 1))
+        scores = [one[name] for one in (row, window) for name in ("attack_probability", "predicted_binary_label")]
+        named = [score.alias(name) for score, name in zip(scores, SCORE_COLUMNS, strict=True)]
+        return F.struct(row.row_no.alias("row_no"), *named)
+
+    return responses.select("request_id", F.inline_outer(F.transform("row_predictions", with_window)))
+
+
+def _predictions(logits: str, place: str, first_place: int) -> Column:
+    def prediction(logit: Column, index: Column) -> Column:
+        return F.struct(
+            (first_place + index).alias(place),
+            predicted_label(probability(logit)).alias("predicted_binary_label"),
+            shown(probability(logit)).alias("attack_probability"),
+        )
+
+    return F.transform(logits, prediction)
 
 
 def explain_evasion_requests(

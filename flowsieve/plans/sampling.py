@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from flowsieve.operators.balancing import oversample, rebalance_binary
 from flowsieve.operators.census import Census
 from flowsieve.operators.cleaning import complete_flows, drop_incomplete, pack_features
-from flowsieve.operators.labels import class_sizes
+from flowsieve.operators.labels import Classes
 from flowsieve.operators.neighbours import nearest_neighbours
-from flowsieve.operators.ordering import number_by_id, shuffle_rows
-from flowsieve.operators.sampling import draw_labels, small_sample, undersampling
+from flowsieve.operators.ordering import number_at_random, number_by_id, shuffle_rows
+from flowsieve.operators.pivots import exact_search
+from flowsieve.operators.sampling import counted_sample, draw_labels, undersampling
 from flowsieve.schema import SPLITS, TRAIN
 from flowsieve.settings import PLOT_SAMPLE_ROWS, SEED, TrainOptions
 from flowsieve.sinks.outputs import publish_table
@@ -25,9 +26,9 @@ def sample_flows(spark: SparkSession, data_dir: str, size: int = PLOT_SAMPLE_ROW
     ``population`` tells from how many they were drawn.
     """
     flows = drop_incomplete(pack_features(read_table(spark, data_dir, "flows")))
-    population = flows.count()
-    return small_sample(flows, ["flow_id"], population, size, seed).select(
-        "sample_no", "flow_id", "label", "features", F.lit(population).cast("bigint").alias("population")
+    sample, population = counted_sample(flows, ["flow_id"], size, seed)
+    return number_at_random(materialize(sample), [], ["flow_id"], seed).selectExpr(
+        "int(row_no + 1) AS sample_no", "flow_id", "label", "features", f"bigint({population}) AS population"
     )
 
 
@@ -46,16 +47,17 @@ def undersample_classes(
     """
     flows = complete_flows(read_table(spark, data_dir, "flows"))
     keys = materialize(flows.select("flow_id", "label"))
-    sizes = class_sizes(keys, "label")
-    drawn = materialize(flows.where(undersampling(keys, ["flow_id"], "label", sizes, seed)))
-    numbered = shuffle_rows(drawn, ["flow_id"], seed) if len(sizes) > 1 else number_by_id(drawn, [], "flow_id")
-    class_rows = F.lit(min(sizes.values(), default=0)).cast("bigint").alias("class_rows")
+    classes = Classes.of(keys)
+    drawn = materialize(undersampling(keys, ["flow_id"], classes, seed).winners(flows))
+    numbered = shuffle_rows(drawn, ["flow_id"], seed) if classes.count > 1 else number_by_id(drawn, [], "flow_id")
+    class_rows = F.lit(classes.smallest).cast("bigint").alias("class_rows")
     return publish_table(numbered, output_dir, "balanced_flows").select("row_no", "flow_id", "label", class_rows)
 
 
 def attack_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, exactly, the five nearest rows of the same class for every train attack."""
-    return nearest_neighbours(read_splits(spark, data_dir, TRAIN).where(F.col("label_binary") == 1), "label_id")
+    attacks = read_splits(spark, data_dir, TRAIN).where(F.col("label_binary") == 1)
+    return nearest_neighbours(attacks, "label_id", exact_search)
 
 
 def oversample_classes(
@@ -67,7 +69,7 @@ def oversample_classes(
     Writes them together with the real ones as ``balanced_train``.
     """
     train = read_splits(spark, data_dir, TRAIN)
-    balanced = publish_table(oversample(train, class_sizes(train, "label_id"), seed), output_dir, "balanced_train")
+    balanced = publish_table(oversample(train, seed), output_dir, "balanced_train")
     base = F.col("row_id").alias("base_row_id")
     return balanced.where(F.col("sample_no") > 0).select(
         "label_id", "sample_no", "label_binary", base, "neighbour_row_id", "gap", "features"

@@ -8,7 +8,7 @@ from flowsieve.functions.numeric import or_zero
 from flowsieve.models.saved import load_label_names, load_scaler
 from flowsieve.operators.census import Census
 from flowsieve.operators.cleaning import complete_flows
-from flowsieve.operators.labels import class_sizes, decode
+from flowsieve.operators.labels import Classes, decode
 from flowsieve.operators.ordering import number_by_id
 from flowsieve.operators.splitting import draw_split
 from flowsieve.operators.windows import ends_window
@@ -30,10 +30,10 @@ def stratified_split(
     """
     flows = complete_flows(read_table(spark, data_dir, "flows"))
     keys = materialize(flows.select("flow_id", "label"))
-    split = draw_split(keys, ["flow_id"], class_sizes(keys, "label"), options)
+    split = draw_split(keys, ["flow_id"], Classes.of(keys), options)
     with publish(spark, output_dir) as output:
-        output.report(keys.groupBy(split.name.alias("split_name")).count(), "split_sizes.csv", ["split_name"])
-        stored = output.table(spread(flows).withColumn("split_name", split.name), "split_flows", ["split_name"])
+        output.report(split.assign(keys).groupBy("split_name").count(), "split_sizes.csv", ["split_name"])
+        stored = output.table(split.assign(spread(flows)), "split_flows", ["split_name"])
     return stored.select("flow_id", "label", "split_name", F.lit(split.stratified).alias("stratified"))
 
 

@@ -19,7 +19,7 @@ from flowsieve.models.saved import load_head, load_label_names, save_detectors,
 from flowsieve.operators.balancing import oversample
 from flowsieve.operators.census import Census, feature_count
 from flowsieve.operators.evaluation import COUNTS, evaluate
-from flowsieve.operators.labels import class_sizes, decode
+from flowsieve.operators.labels import Classes, class_sizes, decode
 from flowsieve.operators.ordering import number_by_id
 from flowsieve.operators.sampling import undersampling
 from flowsieve.operators.windows import ends_window
@@ -98,14 +98,13 @@ def train_attack_type_classifier(spark: SparkSession, data_dir: str, output_dir:
 def compare_balance_strategies(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Fit the row detector on unbalanced, undersampled and oversampled train rows, and judge each on test."""
     train = read_splits(spark, data_dir, TRAIN)
-    sizes = class_sizes(train, "label_id")
 
     def fit(strategy: str) -> tuple[tuple[str, int, int], Head]:
         rows = train
         if strategy == UNDERSAMPLE:
-            rows = materialize(train.where(undersampling(train, ["row_id"], "label_id", sizes, seed)))
+            rows = materialize(undersampling(train, ["row_id"], Classes.of(train, "label_id"), seed).winners(train))
         elif strategy == OVERSAMPLE:
-            rows = materialize(oversample(train, sizes, seed))
+            rows = materialize(oversample(train, seed))
         examples = Census.of(rows).rows[TRAIN]
         return (strategy, examples.total, examples.attacks), fit_row_detector(rows, examples)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.arrays import as_columns
 from flowsieve.functions.numeric import percent
-from flowsieve.functions.verdicts import confidence_text, sigmoid, threat_level, verdict
-from flowsieve.models.detectors import SCORE_COLUMNS, Detector
+from flowsieve.functions.verdicts import confidence_text, is_flagged, limit_probability, threat_level, verdict
+from flowsieve.models.detectors import SCORE_COLUMNS, Detector, with_logits
 from flowsieve.models.saved import load_scaler, load_serving_model
 from flowsieve.operators.ordering import in_order, number_lines
+from flowsieve.schema import HEADS
 from flowsieve.sinks.outputs import publish
 from flowsieve.sources.tables import read_table
 from flowsieve.sources.uploads import read_picked_files, read_upload_folder
@@ -41,7 +42,7 @@ def score_upload_folder(
     rows, overlong = read_upload_folder(read_table(spark, data_dir, "upload_lines", upload_dir), headers)
     with publish(spark, output_dir) as output:
         output.export(overlong, "quarantine.parquet")
-        scored = output.table(_score_files(rows, detector), "scores")
+        scored = output.table(detector.score(_numbered(rows), ["file_path"]), "scores")
         scored_rows = in_order(scored, "file_path", "row_no").select(
             "file_path", *as_columns("features", headers), "predicted_binary_label", "attack_probability"
         )
@@ -66,11 +67,13 @@ def export_upload_verdicts(
     """Give every row of hand-picked files a readable verdict with its confidence.
 
     Writes ``verdicts`` as CSV per input file, and lists the files without a usable line in ``unusable_files``.
+    Decimals beyond the 32-bit range make a verdict certain. Where they pull both ways, the row is not flagged,
+    has no confidence, and is listed in ``undecided_rows``.
     """
     headers, detector = _load_model(spark, model_dir or data_dir, raw_values)
     lines = read_table(spark, data_dir, "upload_lines")
-    rows = read_picked_files(lines, headers).withColumn("chance", sigmoid(detector.row.logit("features")))
-    chance = F.nanvl("chance", F.lit(None))
+    rows = read_picked_files(lines, headers).withColumn("logit", detector.row.logit("features"))
+    chance = limit_probability(F.col("logit"))
     verdicts = number_lines(materialize(rows.drop("features"))).select(
         "file_path",
         (F.col("row_no") + 1).alias("row_no"),
@@ -82,6 +85,7 @@ def export_upload_verdicts(
         stored = output.table(verdicts, "verdicts")
         files = in_order(stored, "file_path", "row_no").toDF("file_path", "Row", "Prediction", "Confidence", "Status")
         output.export(files, "verdicts.csv", ["file_path"])
+        output.export(stored.where("confidence IS NULL").select("file_path", "row_no"), "undecided_rows.csv")
         usable = stored.where(F.col("row_no") == 1)
         output.export(lines.select("file_path").distinct().join(usable, "file_path", "anti"), "unusable_files.csv")
     return stored
@@ -90,15 +94,18 @@ def export_upload_verdicts(
 def upload_threat_summary(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, raw_values: bool = False
 ) -> DataFrame:
-    """Sum up each hand-picked file: its benign and attack rows, flagged windows and threat level."""
+    """Sum up each hand-picked file: its benign and attack rows, flagged windows and threat level.
+
+    Rows are judged exactly as ``export_upload_verdicts`` judges them.
+    """
     headers, detector = _load_model(spark, model_dir or data_dir, raw_values)
-    scored = _score_files(read_picked_files(read_table(spark, data_dir, "upload_lines"), headers), detector)
-    attacks = F.count_if(F.col("predicted_binary_label") == 1)
-    summary = scored.groupBy("file_path").agg(
+    rows = _numbered(read_picked_files(read_table(spark, data_dir, "upload_lines"), headers))
+    attacks, flagged_windows = (F.count_if(is_flagged(limit_probability(F.col(head)))) for head in HEADS)
+    summary = with_logits(rows, ["file_path"], detector.heads).groupBy("file_path").agg(
         (F.count("*") - attacks).alias("benign_rows"),
         attacks.alias("attack_rows"),
-        F.count("window_label").alias("windows"),
-        F.count_if(F.col("window_label") == 1).alias("flagged_windows"),
+        F.greatest(F.lit(0), F.count("*") - (detector.window.length - 1)).alias("windows"),
+        flagged_windows.alias("flagged_windows"),
         percent(attacks, F.count("*")).alias("attack_percent"),
     )
     return summary.withColumn("threat_level", threat_level(F.col("attack_percent")))
@@ -109,7 +116,6 @@ def _load_model(spark: SparkSession, model_dir: str, raw_values: bool) -> tuple[
     return scaler.headers, detector.for_raw_values(scaler) if raw_values else detector
 
 
-def _score_files(rows: DataFrame, detector: Detector) -> DataFrame:
+def _numbered(rows: DataFrame) -> DataFrame:
     # Numbering reads its input twice, which must not mean parsing twice.
-    parsed = materialize(rows.select("file_path", "line_no", "features"))
-    return detector.score(number_lines(parsed), ["file_path"])
+    return number_lines(materialize(rows.select("file_path", "line_no", "features")))

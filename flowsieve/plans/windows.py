@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.arrays import narrow
 from flowsieve.operators.cleaning import complete_flows
 from flowsieve.operators.labels import binary_label
-from flowsieve.operators.ordering import number_by_id, number_by_time
+from flowsieve.operators.ordering import in_order, number_as_they_lie, number_by_id
 from flowsieve.operators.scaling import Scaler
 from flowsieve.operators.statistics import Moments
 from flowsieve.operators.windows import sliding_windows
@@ -40,7 +40,9 @@ def strided_host_windows(spark: SparkSession, data_dir: str, window: WindowShape
     """
     placed = read_table(spark, data_dir, "flows").where("host_id IS NOT NULL AND started_at IS NOT NULL")
     flows = complete_flows(placed).withColumn("features", narrow("features"))
-    numbered = number_by_time(flows, ["host_id"], F.unix_micros("started_at"), "flow_id")
+    # A range sort cuts a busy host into stretches of time, and a burst at one instant into stretches of ids.
+    ordered = in_order(flows.drop("received_at"), "host_id", "started_at", "flow_id")
+    numbered = number_as_they_lie(ordered, ["host_id"], F.spark_partition_id())
     return sliding_windows(numbered, ["host_id"], window, flow_ids="flow_id").select(
         "host_id",
         "window_no",

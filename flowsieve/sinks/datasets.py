@@ -2,58 +2,82 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.frames import local_frame
-from flowsieve.functions.arrays import as_columns, quoted
+from flowsieve.frames import local_frame, shuffle_partitions
+from flowsieve.functions.arrays import as_columns, computed_once, constant, quoted
+from flowsieve.functions.text import split_cells
 from flowsieve.operators.census import Census
 from flowsieve.schema import SPLITS, TEST, TRAIN
 from flowsieve.settings import TrainOptions
-from flowsieve.sinks.outputs import CSV_OPTIONS, Output
+from flowsieve.sinks.outputs import Output
 from flowsieve.sources.run_files import MANIFEST_FILE
 
 _FEATURE_FILES = "features.csv"
 _LABEL_FILES = "labels.csv"
+_LABEL_COLUMNS = {"label_id": "bigint", "label_binary": "int"}
+_BLOCK_ROWS = 32_768
 _TEMPLATE_ROWS = 5
 
 
-def write_feature_names(output: Output, names: Sequence[str]) -> None:
-    """Write ``feature_names.txt``, one name per line, in order."""
+def write_names(output: Output, names: Sequence[str], file_name: str = "feature_names.txt") -> None:
+    """Write one name per line, in order."""
     lines = local_frame(output.spark, [("\n".join(names),)] if names else [], "value string")
-    output.export(lines, "feature_names.txt")
+    output.export(lines, file_name)
 
 
 def write_splits(output: Output, numbered: DataFrame, headers: Sequence[str]) -> None:
     """Write features and labels as separate CSV files per split, and a few test rows as an upload template.
 
-    A split may span many files, so both kinds lead with ``row_no``, which pairs them up again.
+    A split is cut into blocks of consecutive rows, each one sorted file ``split_name=NAME/block=N``, so a row's
+    number follows from its block and line.
     """
-    features = numbered.select("split_name", "row_no", *as_columns("features", headers))
-    output.export(features, _FEATURE_FILES, ["split_name"])
-    output.export(numbered.select("split_name", "row_no", "label_id", "label_binary"), _LABEL_FILES, ["split_name"])
-    template = features.where((F.col("split_name") == TEST) & (F.col("row_no") < _TEMPLATE_ROWS))
+    place = ["split_name", "block"]
+    blocked = numbered.withColumn("block", F.expr(f"row_no div {_BLOCK_ROWS}"))
+    files = blocked.repartition(shuffle_partitions(output.spark), *place).sortWithinPartitions(*place, "row_no")
+    output.export(files.select(*place, *as_columns("features", headers)), _FEATURE_FILES, place)
+    output.export(files.select(*place, *_LABEL_COLUMNS), _LABEL_FILES, place)
+    template = numbered.where((F.col("split_name") == TEST) & (F.col("row_no") < _TEMPLATE_ROWS))
     ordered = template.repartition(1).sortWithinPartitions("row_no")
-    output.export(ordered.drop("split_name", "row_no"), "upload_template.csv")
+    output.export(ordered.select(*as_columns("features", headers)), "upload_template.csv")
 
 
 def read_written_splits(spark: SparkSession, folder: str, headers: Sequence[str]) -> DataFrame:
     """The rows that ``write_splits`` stored. A filter on ``split_name`` opens only that split's files."""
 
-    def read(file_name: str, columns: str) -> DataFrame:
-        reader = spark.read.schema(f"row_no bigint, {columns}, split_name string")
-        return reader.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(f"{folder}/{file_name}")
-
-    names = [quoted(header) for header in headers]
-    features = read(_FEATURE_FILES, ", ".join(f"{name} float" for name in names))
-    vectors = features.selectExpr("split_name", "row_no", f"array({', '.join(names)}) AS features")
-    return read(_LABEL_FILES, "label_id bigint, label_binary int").join(vectors, ["split_name", "row_no"])
-
-
-def write_samples(output: Output, samples: DataFrame, name: str, headers: Sequence[str]) -> None:
+    def data_lines(file_name: str, names: Sequence[str]) -> DataFrame:
+        reader = spark.read.schema("value string, split_name string, block bigint")
+        files = reader.text(f"{folder}/{file_name}", wholetext=True)
+        has_header = split_cells(F.substring_index("value", "\n", 1)) == constant(names, "string")
+        lines = F.slice(F.split(F.rtrim("value", F.lit("\n")), "\n"), 2, _BLOCK_ROWS)
+        checked = F.when(has_header, lines).otherwise(F.raise_error(f"{file_name} has another header than declared."))
+        return files.select("split_name", "block", checked.alias(file_name.removesuffix(".csv")))
+
+    def parsed(line: str, columns: Mapping[str, str]) -> Column:
+        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+        return computed_once(F.from_csv(line, schema, {"mode": "FAILFAST"}))
+
+    blocks = data_lines(_FEATURE_FILES, headers).join(data_lines(_LABEL_FILES, _LABEL_COLUMNS), ["split_name", "block"])
+    return (
+        blocks.select("split_name", "block", F.posexplode_outer(F.arrays_zip("features", "labels")).alias("line", "of"))
+        .withColumn("labels", parsed("of.labels", _LABEL_COLUMNS))
+        .withColumn("cells", parsed("of.features", dict.fromkeys(headers, "float")))
+        .selectExpr(
+            "split_name",
+            f"block * {_BLOCK_ROWS} + line AS row_no",
+            "labels.*",
+            f"array({', '.join(f'cells.{quoted(header)}' for header in headers)}) AS features",
+        )
+    )
+
+
+def write_samples(
+    output: Output, samples: DataFrame, name: str, headers: Sequence[str], partition_by: Sequence[str] = ()
+) -> None:
     """Write samples as CSV, with a column per feature before their other columns."""
     others = [column for column in samples.columns if column != "features"]
-    output.export(samples.select(*as_columns("features", headers), *others), f"{name}.csv")
+    output.export(samples.select(*as_columns("features", headers), *others), f"{name}.csv", partition_by)
 
 
 def write_manifest(

@@ -22,13 +22,13 @@ from flowsieve.frames import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}, "parquet": {}, "text": {}}
+_FORMAT_OPTIONS = {"csv": _CSV_OPTIONS, "json": {"ignoreNullFields": "false"}, "parquet": {}, "text": {}}
 _MARKER = "_COMPLETE"
 _MARKER_END = "."
 _CONCURRENT_EXPORTS = 6
@@ -56,11 +56,17 @@ class Output:
         self.alongside(partial(writer.save, self.claim(file_name)))
 
     def report(
-        self, frame: DataFrame, file_name: str, order_by: Sequence[Column | str] = (), per: Sequence[str] = ()
+        self,
+        frame: DataFrame,
+        file_name: str,
+        order_by: Sequence[Column | str] = (),
+        per: Sequence[str] = (),
+        **options: str,
     ) -> None:
         """Export a table with a row per feature, class or epoch as one ordered file, or one ``per`` key."""
         gathered = frame.repartition(shuffle_partitions(self.spark) if per else 1, *per)
-        self.export(gathered.sortWithinPartitions(*per, *order_by) if order_by else gathered, file_name, per)
+        ordered = gathered.sortWithinPartitions(*per, *order_by) if order_by else gathered
+        self.export(ordered, file_name, per, **options)
 
     def state(self, frame: DataFrame, name: str) -> None:
         """Export a table of saved state, such as a scaler or a model, as a single Parquet file."""

@@ -14,20 +14,23 @@ from flowsieve.sources.run_files import SUMMARY_FILE
 def write_evaluation(output: Output, evaluation: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Store an evaluation by stage and set, or by those ``per`` run, and return the stored rows.
 
-    Metrics, class reports and confusion matrices get a folder ``result=STAGE_SET`` each. Runs share these
-    folders, a line each, so that many runs do not become a flood of tiny files.
+    Metrics, class report and confusion matrix are one file each in a folder ``result=STAGE_SET``, below that
+    of their run.
     """
     stored = output.table(evaluation, "metrics")
     named = stored.withColumns({"result": F.concat_ws("_", "stage", "eval_set"), "split": F.col("eval_set")})
-    keys = ["result", *per]
-    output.export(named.select(*keys, "split", "stage", *METRICS), "metrics.json", ["result"])
+    keys = [*per, "result"]
+    output.report(named.select(*keys, "split", "stage", *METRICS), "metrics.json", per=keys)
 
     reports = class_report(named, keys).select(
         *keys, _entry("0"), _entry("1"), "accuracy", _entry("macro avg"), _entry("weighted avg")
     )
-    output.export(reports, "classification_report.json", ["result"], ignoreNullFields="true")
-    matrices = confusion_rows(named, keys).withColumn("actual", F.format_string("actual_%d", "actual"))
-    output.export(matrices, "confusion_matrix.csv", ["result"])
+    output.report(reports, "classification_report.json", per=keys, ignoreNullFields="true")
+    # The column of a matrix's row names has no name itself.
+    matrices = confusion_rows(named, keys).select(
+        *keys, F.format_string("actual_%d", "actual").alias(""), "pred_0", "pred_1"
+    )
+    output.report(matrices, "confusion_matrix.csv", ["``"], keys, emptyValue="")
 
     for file_name in (SUMMARY_FILE, "final_report.csv"):
         output.report(named.select(*per, "split", "stage", *METRICS), file_name, ["stage", "split"], per)

@@ -1,19 +1,21 @@
 """Labelled capture files: CSV files at any depth whose columns are matched by stripped header name."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.frames import collect_bounded
 from flowsieve.functions.arrays import computed_once
-from flowsieve.functions.cells import cell_at, numbers_at
+from flowsieve.functions.cells import MISSING, NUMERIC, TEXT, cell_at, cell_kinds, numbers_at
 from flowsieve.functions.text import strip
 from flowsieve.schema import FEATURE_HEADERS, LABEL_HEADER, MISSING_LABEL
 from flowsieve.settings import MAX_MODEL_ROWS
 from flowsieve.sources.csv_lines import CsvFiles, HeaderRule
 
 CAPTURE_HEADERS = HeaderRule(stripped=True)
+CELL_COUNTS = {"numeric_cells": NUMERIC, "missing_cells": MISSING, "text_cells": TEXT}
 
 
 def capture_files(lines: DataFrame, feature_headers: Sequence[str] = FEATURE_HEADERS) -> CsvFiles:
@@ -29,29 +31,67 @@ def require_files(files: CsvFiles) -> CsvFiles:
     return files
 
 
-def discover_features(lines: DataFrame) -> tuple[str, ...]:
-    """Every column but the label that any capture file names, in order of first appearance."""
-    names = capture_files(lines, ()).headers.select("file_path", F.posexplode("names").alias("cell_no", "name"))
-    firsts = names.groupBy("name").agg(F.min(F.struct("file_path", "cell_no")).alias("first"))
-    found = sorted(collect_bounded(firsts, MAX_MODEL_ROWS, "columns"), key=lambda row: row["first"])
-    return tuple(row.name for row in found if row.name != LABEL_HEADER)
+class Columns(NamedTuple):
+    """The names in capture headers, apart from the label, in order of first appearance."""
+
+    features: tuple[str, ...]
+    dropped: tuple[str, ...]
+
+
+def count_cell_kinds(files: CsvFiles) -> DataFrame:
+    """The ``CELL_COUNTS`` per file and ``cell_no``. Overlong lines and repeats of the header do not count."""
+    lines = files.data_lines().where((F.col("surplus") <= 0) & ~F.col("repeats_header"))
+    kinds = F.concat(cell_kinds(F.col("cells")), F.array_repeat(F.lit(MISSING), -F.col("surplus")))
+    return (
+        lines.select("file_path", computed_once(kinds).alias("kinds"))
+        .select("file_path", F.posexplode("kinds").alias("cell_no", "kind"))
+        .groupBy("file_path", "cell_no")
+        .agg(*[F.count_if(F.col("kind") == kind).alias(name) for name, kind in CELL_COUNTS.items()])
+    )
+
+
+def discover_columns(lines: DataFrame) -> Columns:
+    """Tell features from text columns: over all files, a feature has more numeric cells than text cells."""
+    files = require_files(capture_files(lines, ()))
+    names = files.headers.select("file_path", F.posexplode("names").alias("cell_no", "name"))
+    columns = (
+        names.where(F.col("name") != LABEL_HEADER)
+        .join(count_cell_kinds(files), ["file_path", "cell_no"], "left")
+        .groupBy("name")
+        .agg(
+            F.min(F.struct("file_path", "cell_no")).alias("first"),
+            (F.sum("numeric_cells") > F.sum("text_cells")).alias("is_feature"),
+        )
+    )
+    found = sorted(collect_bounded(columns, MAX_MODEL_ROWS, "columns"), key=lambda column: column.first)
+    if not any(column.is_feature for column in found):
+        raise ValueError("The captures hold no numeric feature.")
+    return Columns(*(tuple(one.name for one in found if bool(one.is_feature) == kept) for kept in (True, False)))
 
 
 def read_captures(
     lines: DataFrame, feature_headers: Sequence[str] = FEATURE_HEADERS
 ) -> tuple[DataFrame, DataFrame]:
     """The merged rows (file_path, line_no, features, label), and the lines with surplus cells."""
-    files = require_files(capture_files(lines, feature_headers))
+    rows, overlong = parse_captures(capture_files(lines, feature_headers))
+    return rows.select("file_path", "line_no", "features", "label"), overlong
+
+
+def parse_captures(files: CsvFiles) -> tuple[DataFrame, DataFrame]:
+    """The data lines of ``capture_files`` with their ``features`` and ``label``, and those with surplus cells."""
     label_position = F.element_at("positions", -1)
-    if files.headers.where(label_position.isNotNull()).isEmpty():
+    if require_files(files).headers.where(label_position.isNotNull()).isEmpty():
         raise ValueError(f"No capture file has a {LABEL_HEADER} column.")
-    data_lines = files.data_lines()
-    cells = F.col("cells")
+    data_lines, cells = files.data_lines(), F.col("cells")
     label = strip(cell_at(cells, label_position))
     rows = data_lines.where(F.col("surplus") <= 0).select(
-        "file_path",
-        "line_no",
-        computed_once(numbers_at(cells, F.slice("positions", 1, len(feature_headers)))).alias("features"),
+        "*",
+        computed_once(numbers_at(cells, feature_positions())).alias("features"),
         F.when(label != "", label).otherwise(MISSING_LABEL).alias("label"),
     )
     return rows, data_lines.where(F.col("surplus") > 0).select("file_path", "line_no", "line_text")
+
+
+def feature_positions() -> Column:
+    """For a data line, the cell position of each feature; null where its file lacks one."""
+    return F.slice("positions", 1, F.size("positions") - 1)

@@ -1,13 +1,24 @@
 """Folders of real files, read into the table layouts that the jobs work on."""
 
+import io
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.frames import local_frame
 from flowsieve.operators.ordering import number_as_they_lie
+from flowsieve.schema import table_schema
 from flowsieve.sinks.outputs import published_versions
-from flowsieve.storage import qualified_uri
+from flowsieve.storage import arrow_location, list_files, qualified_uri
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# What Hadoop's writers leave beside the data.
+_BOOKKEEPING = {"_SUCCESS", "_temporary"}
+_LINES_PER_BATCH = 10_000
 
 
 def read_line_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
@@ -15,6 +26,9 @@ def read_line_folder(spark: SparkSession, folder: str, recursive: bool = True) -
 
     Large files are read in splits. Lines keep their order within a split and splits are ordered by
     their byte offset, which numbers a file's lines without bringing them together.
+
+    Spark's readers pass over names that begin with ``_`` or ``.``; such CSV files are streamed by a task each.
+    An empty file is one row without a text.
     """
     lines = spark.read.text(folder, recursiveFileLookup=recursive).select(
         _relative_path(spark, folder).alias("file_path"),
@@ -22,7 +36,24 @@ def read_line_folder(spark: SparkSession, folder: str, recursive: bool = True) -
         F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("line_text"),
     )
     numbered = number_as_they_lie(lines, ["file_path"], F.col("split_start"))
-    return numbered.select("file_path", F.col("row_no").alias("line_no"), "line_text")
+    found = numbered.select("file_path", F.col("row_no").alias("line_no"), "line_text")
+
+    empty, hidden, schema = [], [], table_schema("capture_lines")
+    for path, size in list_files(spark, folder, recursive):
+        is_hidden = any(name.startswith(("_", ".")) for name in path.split("/"))
+        if _BOOKKEEPING.intersection(path.split("/")) or (is_hidden and not path.lower().endswith(".csv")):
+            continue
+        if not size:
+            empty.append((path, 0, None))
+        elif is_hidden:
+            hidden.append((path,))
+    if empty:
+        found = found.union(local_frame(spark, empty, schema))
+    if hidden:
+        paths = local_frame(spark, hidden, "file_path string").join(found, "file_path", "anti")
+        read = partial(_stream_lines, qualified_uri(spark, folder))
+        found = found.union(paths.repartition(len(hidden), "file_path").mapInArrow(read, schema))
+    return found
 
 
 def read_request_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,17 +71,36 @@ def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Result files stored as ``RUN_ID/FILE_NAME``, in the layout of the run file table.
 
     The output folder of the training job is such a folder too. Each of its completed versions is a run,
-    a report ``NAME/part-...`` is the file ``NAME``, and ``NAME/result=R/part-...`` is ``R_NAME``.
+    a report ``NAME/part-...`` is the file ``NAME``, and ``NAME/result=R/part-...`` is ``R_NAME``. In the output
+    of an evaluation, ``NAME/run_id=N/...`` belongs to run N, and only the newest completed version counts.
     """
-    layout = r"^v?(\d+)/([^/]+)(?:/result=([^/]+))?(?:/part-[^/]+)?$"
-    run, name, result = (F.nullif(F.regexp_extract("file_path", layout, group), F.lit("")) for group in (1, 2, 3))
-    files = _whole_files(spark, folder, list(published_versions(spark, folder)) or [folder])
-    return files.select(
-        run.try_cast("bigint").alias("run_id"),
-        F.concat_ws("_", result, name).alias("file_name"),
-        "written_at",
-        "file_text",
-    ).dropna(subset="run_id")
+    versions = list(published_versions(spark, folder))
+    layout = rf"^{'v' if versions else ''}(\d+)/([^/]+)(?:/run_id=(-?\d+))?(?:/result=([^/]+))?(?:/part-[^/]+)?$"
+    top, name, run, result = (
+        F.nullif(F.regexp_extract("file_path", layout, group), F.lit("")) for group in (1, 2, 3, 4)
+    )
+    is_newest = F.col("file_path").startswith(f"{versions[0].rpartition('/')[2]}/" if versions else "")
+    return (
+        _whole_files(spark, folder, versions or [folder])
+        .where(run.isNull() | is_newest)
+        .select(
+            F.coalesce(run, top).try_cast("bigint").alias("run_id"),
+            F.concat_ws("_", result, name).alias("file_name"),
+            "written_at",
+            "file_text",
+        )
+        .dropna(subset="run_id")
+    )
+
+
+def _stream_lines(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = arrow_location(folder_uri)
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        with io.TextIOWrapper(file_system.open_input_stream(f"{folder}/{path}"), "utf-8-sig", "replace") as file:
+            for lines in batched(enumerate(file), _LINES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(
+                    [{"file_path": path, "line_no": number, "line_text": line.rstrip("\n")} for number, line in lines]
+                )
 
 
 def _whole_files(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:

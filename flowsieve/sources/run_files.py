@@ -15,6 +15,7 @@ CONFUSION_SUFFIX = "_confusion_matrix.csv"
 HISTORY_SUFFIX = "_training_history.csv"
 SUMMARY_FILE = "metrics_summary.csv"
 FEEDBACK_FILE = "attacker_feedback.csv"
+ATTACKER_STATE_FILE = "attacker_state.json"
 MANIFEST_FILE = "training_manifest.json"
 
 

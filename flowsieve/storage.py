@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -12,7 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,6 +81,21 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def list_files(spark: SparkSession, folder: str, recursive: bool) -> Iterator[tuple[str, int]]:
+    """The relative path and the size of every file in ``folder``, hidden and empty ones included."""
+    file_system, location = _locate(spark, folder)
+    root = file_system.makeQualified(location).toString().rstrip("/") + "/"
+    files = file_system.listFiles(location, recursive)
+    while files.hasNext():
+        status = files.next()
+        yield status.getPath().toString().removeprefix(root), status.getLen()
+
+
+def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and the path by which a task opens a ``qualified_uri``."""
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes of a file, named by the encoded URI that ``DataFrame.inputFiles`` gives."""
     file_system, location = _locate(spark, unquote(uri))

@@ -1,8 +1,9 @@
-"""Cleaning and watching flows as they arrive. Files are expected in order of ``received_at``."""
+"""Cleaning and watching flows as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowsieve.frames import cached
 from flowsieve.functions.arrays import narrow
 from flowsieve.functions.times import period_start
 from flowsieve.functions.verdicts import is_flagged, shown
@@ -16,10 +17,7 @@ ALERT_WINDOW_SECONDS = 600
 ALLOWED_DELAY_SECONDS = 600
 
 _CLEAN_SCHEMA = "flow_id bigint, received_at timestamp, label string, label_binary int, features array<float>"
-_COUNT_SCHEMA = (
-    "host_id bigint, window_start timestamp, seen_from timestamp, "
-    "flow_count bigint, alerts bigint, max_probability double"
-)
+_COUNT_SCHEMA = "host_id bigint, window_start timestamp, flow_count bigint, alerts bigint, max_probability double"
 
 
 def stream_clean_flows(
@@ -63,39 +61,32 @@ def stream_alert_counts(
 ) -> DataFrame:
     """Count the flows and the flagged flows of each host per ten minutes of event time.
 
-    Flows that arrive more than ten minutes after their start go to ``late_flows`` instead. Counts are
-    upserted into ``alert_counts`` after every batch, and a watermark frees the state of finished windows.
+    Flows that are received more than ten minutes after their start go to ``late_flows`` instead. Every batch adds
+    its own counts to ``alert_counts``, and reading sums them. There is no state and no watermark, so a file may be
+    delayed by any time without losing a flow.
     """
     scaler, detector = load_serving_model(spark, model_dir or data_dir)
     stream = Stream(spark, data_dir, output_dir, options)
-    counts = stream.upsert_table("alert_counts", _COUNT_SCHEMA, ["host_id", "window_start", "seen_from"])
+    counts = stream.append_table("alert_counts", _COUNT_SCHEMA)
     late = stream.append_table("late_flows", table_schema("flows"))
+    is_late = F.unix_micros("received_at") - F.unix_micros("started_at") > ALLOWED_DELAY_SECONDS * 1_000_000
 
-    def plan(flows: DataFrame) -> list[Sink]:
-        is_late = F.unix_micros("received_at") - F.unix_micros("started_at") > ALLOWED_DELAY_SECONDS * 1_000_000
-        on_time = flows.where(~is_late & F.col("host_id").isNotNull())
-        # A start that lies ahead of its arrival must not push the watermark past flows that are on time.
-        # Such a flow is counted under the time it was seen, and added to its own window on reading.
-        scored = detector.row.score_flows(on_time, scaler, "chance").select(
-            "host_id",
-            period_start("started_at", ALERT_WINDOW_SECONDS).alias("window_start"),
-            F.least("started_at", "received_at").alias("seen_at"),
-            "chance",
-        )
+    def store(flows: DataFrame, batch_id: int) -> None:
         windows = (
-            scored.where(F.col("chance").isNotNull())
-            .withWatermark("seen_at", f"{ALLOWED_DELAY_SECONDS} seconds")
-            .groupBy("host_id", "window_start", F.window("seen_at", f"{ALERT_WINDOW_SECONDS} seconds"))
+            detector.row.score_flows(flows.where(~is_late & F.col("host_id").isNotNull()), scaler, "chance")
+            .where(F.col("chance").isNotNull())
+            .groupBy("host_id", period_start("started_at", ALERT_WINDOW_SECONDS).alias("window_start"))
             .agg(
                 F.count("*").alias("flow_count"),
                 F.count_if(is_flagged(F.col("chance"))).alias("alerts"),
                 F.max("chance").alias("max_probability"),
             )
-            .withColumn("seen_from", F.col("window.start"))
         )
-        return [Sink(counts, windows, "update"), Sink(late, flows.where(is_late))]
+        with cached(flows):
+            late.write(flows.where(is_late), batch_id)
+            counts.write(windows, batch_id)
 
-    stream.run("flows", "received_at", plan)
+    stream.run("flows", "received_at", lambda flows: [Sink(counts, flows, store=store)])
     return counts.read().groupBy("host_id", "window_start").agg(
         F.sum("flow_count").alias("flow_count"),
         F.sum("alerts").alias("alerts"),

@@ -8,6 +8,7 @@ from flowsieve.functions.verdicts import is_flagged, predicted_label, shown
 from flowsieve.models.saved import load_detectors, load_scaler, load_serving_model
 from flowsieve.operators.shifts import pair_with_originals, with_largest_shifts
 from flowsieve.schema import STAGES
+from flowsieve.sinks.buckets import BucketedRows
 from flowsieve.sources.requests import parse_requests, rejected_requests, request_rows
 from flowsieve.sources.tables import read_table
 from flowsieve.streaming.runner import Sink, Stream, StreamOptions, drop_redeliveries
@@ -61,12 +62,13 @@ def stream_evasion_shifts(
 ) -> DataFrame:
     """Explain arriving synthetic attacks: which detectors they evade, their largest shifts, and what to do.
 
-    Each is compared with the prepared row that it names. Explanations are appended to ``explanations``.
+    Each is compared with the prepared row that it names. The first start stores those rows in buckets by id as
+    ``real_rows``, and a batch opens only the buckets it needs. Explanations are appended to ``explanations``.
     """
     headers = load_scaler(spark, model_dir or data_dir).headers
     detectors = load_detectors(spark, model_dir or data_dir, *STAGES)
-    real_rows = read_table(spark, data_dir, "training_rows")
     stream = Stream(spark, data_dir, output_dir, options)
+    real_rows = BucketedRows(read_table(spark, data_dir, "training_rows"), f"{stream.folder}/real_rows")
     explanations = stream.append_table("explanations", _EXPLANATION_SCHEMA)
     findings = {
         **{f"evades_{stage}": ~is_flagged(one.row.probability("morphed")) for stage, one in detectors.items()},
@@ -75,8 +77,9 @@ def stream_evasion_shifts(
     }
 
     def store(samples: DataFrame, batch_id: int) -> None:
-        explained = with_largest_shifts(pair_with_originals(samples, real_rows), headers)
-        explanations.write(explained.withColumns(findings), batch_id)
+        with cached(samples):
+            explained = with_largest_shifts(pair_with_originals(samples, real_rows.around(samples)), headers)
+            explanations.write(explained.withColumns(findings), batch_id)
 
     stream.run("synthetic_attacks", "sample_id", lambda samples: [Sink(explanations, samples, store=store)])
     return explanations.read()

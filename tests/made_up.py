@@ -67,6 +67,15 @@ def model_tables() -> dict[str, list[tuple]]:
     }
 
 
+def one_feature_model() -> dict[str, list[tuple]]:
+    """A model to compute by hand: every logit is the scaled duration, (raw - 10) / 2, of the last row."""
+    return {
+        "model_features": [(0, "Flow Duration", "flow_duration", 10.0, 2.0)],
+        "detectors": [(stage, 0.0, [1.0], 0.0, [0.0] * 9 + [1.0]) for stage in STAGES],
+        "label_names": [(0, "BENIGN"), (1, "Sweep")],
+    }
+
+
 def awkward_tables() -> dict[str, list[tuple]]:
     """Every table, small and full of the rows that jobs tend to get wrong."""
     return {

@@ -1,5 +1,6 @@
 """Helpers that the tests share: the data folders, DuckDB, and comparing rows."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
@@ -22,6 +23,8 @@ from flowsieve.sinks.batches import AppendTable
 
 def data_folder(name: str) -> str:
     """A folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -49,6 +52,17 @@ def part_lines(folder: str | Path) -> list[list[str]]:
     return [part.read_text().splitlines() for part in sorted(Path(folder).glob("part-*"))]
 
 
+def json_lines(folder: str | Path) -> list[dict]:
+    """The objects that Spark wrote into ``folder``."""
+    return [json.loads(line) for part in part_lines(folder) for line in part]
+
+
+def csv_table(folder: str | Path) -> pd.DataFrame:
+    """The rows of the CSV part files in ``folder``, in name order."""
+    parts = [pd.read_csv(part) for part in sorted(Path(folder).glob("part-*"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
 def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The share of all (attack, benign) pairs that the attack wins, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)

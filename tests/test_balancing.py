@@ -1,6 +1,7 @@
 """The neighbour search against brute force, and the oversampling that builds on it."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
 from flowsieve.operators.neighbours import nearest_neighbours
+from flowsieve.operators.pivots import exact_search
+from flowsieve.operators.projection_trees import forest_search
 from flowsieve.plans.sampling import oversample_classes, rebalance_binary_train
 from tests.support import assert_same_rows, stored, write_tables
 
@@ -35,19 +38,40 @@ def test_neighbours_match_brute_force(spark, monkeypatch, tile_rows, broadcast_b
         distances = np.linalg.norm(vectors[others].astype(float) - vectors[row], axis=1)
         nearest = sorted(zip(distances, ids[others], strict=True))[:5]
         expected += [(ids[row], rank, group_of[row], other, gap) for rank, (gap, other) in enumerate(nearest, 1)]
-    found = nearest_neighbours(rows, "kind", wanted=F.col("row_id") % 7 > 0, tile_rows=tile_rows)
+    found = nearest_neighbours(rows, "kind", partial(exact_search, tile_rows=tile_rows), wanted=F.col("row_id") % 7 > 0)
     assert_same_rows(found, local_frame(spark, expected, found.schema))
 
 
-def test_a_calibrated_search_reaches_its_recall(spark):
-    vectors = np.random.default_rng(3).normal(size=(12_000, 12))
+def fifth_distances(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How far the fifth nearest other vector is from each of ``rows``."""
+    return np.array([np.partition(np.linalg.norm(vectors - vectors[row], axis=1), 5)[5] for row in rows])
+
+
+def test_the_forest_grows_over_several_passes_until_it_reaches_its_recall(spark, monkeypatch):
+    monkeypatch.setattr("flowsieve.operators.projection_trees._MOST_BRANCHES", 4)
+    monkeypatch.setattr("flowsieve.operators.projection_trees._LANE_ROWS", 5000)
+    vectors = np.random.default_rng(3).normal(size=(12_000, 12)).astype(np.float32).astype(float)
     rows = local_frame(spark, enumerate(vectors), "row_id long, features array<float>").withColumn("kind", F.lit(0))
-    exact, quick = (
-        set(nearest_neighbours(rows, "kind", recall=recall, tile_rows=5000).select("row_id", "distance").collect())
-        for recall in (1.0, 0.95)
-    )
-    assert len(quick) == len(exact) == 5 * len(vectors)
-    assert 0.93 < len(quick & exact) / len(exact) < 0.97
+    found = nearest_neighbours(rows, "kind", partial(forest_search, leaf_rows=1500)).toPandas()
+    assert len(found) == len(found.drop_duplicates(["row_id", "neighbour_row_id"])) == 5 * len(vectors)
+    checked = found[found.row_id < 2000]
+    assert 0.93 < (checked.distance <= fifth_distances(vectors, range(2000))[checked.row_id] + 1e-9).mean() < 1
+
+
+@pytest.mark.parametrize(
+    ("job", "benign", "base"),
+    [(oversample_classes, 101_500, "base_row_id"), (rebalance_binary_train, 203_000, "row_id")],
+)
+def test_partners_in_a_large_class_are_nearly_always_among_the_nearest(spark, tmp_path, job, benign, base):
+    attacks = 101_000
+    vectors = np.random.default_rng(4).normal(size=(attacks + benign, 8)).astype(np.float32)
+    is_attack = (np.arange(len(vectors)) < attacks).astype(np.int32)
+    columns = {"split_name": "train", "label_id": is_attack.astype(int), "label_binary": is_attack}
+    rows = pd.DataFrame({"row_id": range(len(vectors)), **columns, "features": list(vectors)})
+    rows.to_parquet(tmp_path / "training_rows.parquet")
+    made = job(spark, str(tmp_path)).where("gap IS NOT NULL").toPandas()
+    distances = np.linalg.norm(vectors[made[base]] - vectors[made.neighbour_row_id], axis=1)
+    assert len(made) == 500 and (distances <= fifth_distances(vectors[:attacks], made[base]) + 1e-6).mean() >= 0.9
 
 
 def assert_interpolated(synthetic: pd.DataFrame, base_column: str, real: pd.DataFrame) -> None:

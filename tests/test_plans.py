@@ -6,9 +6,13 @@ import pytest
 
 from flowsieve.jobs import all_jobs
 from flowsieve.operators.sampling import sample_rows
+from flowsieve.plans.daily_merge import merge_daily_flows
 from flowsieve.plans.features import standard_scale_flows
 from flowsieve.plans.scoring import detection_by_class, hourly_threat_level
 from flowsieve.plans.splits import write_split_files
+from flowsieve.sinks.buckets import BucketedRows
+from tests.made_up import flow
+from tests.support import write_tables
 
 
 @pytest.fixture
@@ -41,4 +45,34 @@ def test_scoring_reads_only_the_model_columns_and_stays_in_the_jvm(spark, awkwar
 def test_split_filters_reach_the_scans(spark, awkward_dir, plan_of):
     assert "PushedFilters: [In(split_name" in plan_of(detection_by_class(spark, awkward_dir))
     plan = plan_of(write_split_files(spark, awkward_dir).where("split_name = 'test'"))
-    assert len(re.findall(r"PartitionFilters: .*= test", plan)) == 2
+    scans = re.findall(r"PartitionFilters: .*", plan)
+    assert len(scans) >= 2 and all("= test" in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles", "scans"),
+    [("strided_host_windows", 1, 2), ("answer_score_requests", 0, 1), ("approx_feature_summary", 1, 1)],
+)
+def test_shuffles_and_scans_are_few(spark, awkward_dir, plan_of, name, shuffles, scans):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(all_jobs()[name](spark, awkward_dir)), re.MULTILINE)
+    assert (steps.count("Exchange"), steps.count("Scan")) == (shuffles, scans)
+    assert not re.search("Python|Arrow", " ".join(steps))
+
+
+def test_a_backfill_takes_no_more_jobs_than_a_day(spark, tmp_path):
+    def jobs_for(days: int) -> int:
+        data_dir = write_tables(tmp_path / str(days), flows=[flow(day, received=86_400 * day) for day in range(days)])
+        spark.sparkContext.setJobGroup(f"merge of {days} days", "")
+        assert merge_daily_flows(spark, data_dir).count() == days
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"merge of {days} days"))
+
+    assert jobs_for(30) == jobs_for(1)
+
+
+def test_a_lookup_opens_only_the_buckets_it_needs(spark, tmp_path, monkeypatch, plan_of):
+    monkeypatch.setattr("flowsieve.sinks.buckets._BUCKET_ROWS", 100)
+    stored = BucketedRows(spark.range(2000).selectExpr("id AS row_id", "array(float(id)) AS features"), str(tmp_path))
+    fetched = stored.around(spark.range(7, 9).toDF("row_id"))
+    row_ids = {row.row_id for row in fetched.collect()}
+    assert {7, 8} <= row_ids and len(row_ids) < 300
+    assert re.search("PartitionFilters: .*array_contains", plan_of(fetched))

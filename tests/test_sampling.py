@@ -4,11 +4,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
-from flowsieve.operators.sampling import lottery, sample_rows, small_sample
+from flowsieve.operators.labels import Classes, encode, label_dictionary
+from flowsieve.operators.sampling import Lottery, counted_sample, sample_rows, undersampling
 from flowsieve.operators.splitting import draw_split
 from flowsieve.plans.sampling import resample_attack_labels, sample_flows, shuffle_flows, undersample_classes
 from flowsieve.plans.shared_sql import COMPLETE_FLOWS
@@ -25,8 +27,9 @@ def complete(sample_dir):
 
 def test_lottery_fills_every_quota_exactly(spark):
     rows = spark.range(60_000).withColumn("kind", F.expr("CASE WHEN id < 5 THEN id WHEN id < 100 THEN 5 ELSE 6 END"))
-    sizes = {**dict.fromkeys(range(5), 1), 5: 95, 6: 59_900}
-    winners = rows.where(lottery(rows, ["id"], "kind", sizes, {0: 1, 1: 0, 2: 9, 5: 94, 6: 20_000}, 1, "test"))
+    entries = [(0, 1, 1), (1, 1, 0), (2, 1, 9), (5, 95, 94), (6, 59_900, 20_000)]
+    quotas = local_frame(spark, entries, "kind bigint, row_count bigint, places bigint")
+    winners = Lottery.by_class(rows, ["id"], F.col("kind"), quotas, 1, "test").winners(rows)
     assert dict(winners.groupBy("kind").count().collect()) == {0: 1, 2: 1, 5: 94, 6: 20_000}
     assert winners.agg(F.avg("id")).first()[0] == pytest.approx(30_000, abs=600)
 
@@ -36,11 +39,27 @@ def test_lottery_refuses_wrong_sizes(spark):
         sample_rows(spark.range(100), ["id"], population=10**6, size=500, seed=1)
 
 
-def test_small_sample_draws_the_same_rows_in_one_pass(spark):
+def test_a_sample_ignores_how_its_rows_are_stored(spark):
     rows = spark.range(20_000)
-    numbered = dict(small_sample(rows.repartition(5), ["id"], 20_000, 1500, 3).collect())
-    assert sorted(numbered.values()) == list(range(1, 1501))
-    assert set(numbered) == {row.id for row in sample_rows(rows, ["id"], 20_000, 1500, 3).collect()}
+    sample, population = counted_sample(rows.repartition(5), ["id"], 1500, 3)
+    assert population == 20_000
+    assert sorted(sample.collect()) == sorted(sample_rows(rows, ["id"], 20_000, 1500, 3).collect())
+
+
+def test_a_sample_may_hold_millions(spark):
+    assert counted_sample(spark.range(1_500_000), ["id"], 1_200_000, 3)[0].count() == 1_200_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**8])
+def test_twenty_thousand_labels_are_encoded_split_and_balanced(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("flowsieve.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(180_000).withColumn("label", F.expr("if(id < 120000, string(id % 20000), 'BENIGN')"))
+    classes = Classes.of(rows)
+    split = draw_split(rows, ["id"], classes, PrepareOptions())
+    result = split.assign(encode(rows, ["id"], label_dictionary(classes))).toPandas()
+    assert split.stratified and list(result.label_id) == list(pd.factorize(result.label, sort=True)[0])
+    assert_proportional(result)
+    assert undersampling(rows, ["id"], classes, 1).winners(rows).count() == 6 * 20_001
 
 
 def test_sample_flows(spark, sample_dir, complete):
@@ -91,10 +110,11 @@ def test_stratified_split(spark, sample_dir, complete):
 )
 def test_split_sizes_and_fallback(spark, sizes, stratified, expected):
     rows = local_frame(spark, enumerate(Counter(sizes).elements()), "id bigint, label string")
-    split, again = (draw_split(table, ["id"], sizes, PrepareOptions()) for table in (rows, rows.repartition(5)))
-    counts = Counter(name for (name,) in rows.select(split.name).collect())
+    classes = Classes.of(rows)
+    split, again = (draw_split(table, ["id"], classes, PrepareOptions()) for table in (rows, rows.repartition(5)))
+    counts = Counter(row.split_name for row in split.assign(rows).collect())
     assert (split.stratified, (counts["train"], counts["validation"], counts["test"])) == (stratified, expected)
-    assert rows.where(split.name != again.name).isEmpty()
+    assert sorted(split.assign(rows).collect()) == sorted(again.assign(rows).collect())
 
 
 def test_resampled_labels_follow_the_attack_shares(spark, sample_dir):

@@ -7,8 +7,7 @@ from flowsieve.frames import collect_bounded, local_frame
 from flowsieve.models.saved import load_scaler
 from flowsieve.operators.cleaning import estimate_repeats
 from flowsieve.operators.folding import FAN_IN
-from flowsieve.operators.quantiles import QUARTILES, exact_quantiles
-from flowsieve.operators.sketches import approximate_summary
+from flowsieve.operators.quantiles import QUARTILES, approximate_summary, exact_quantiles
 from flowsieve.operators.statistics import CoMoments, rank_descending
 from flowsieve.plans import cleaning_sql
 from flowsieve.plans.cleaning import approx_duplicate_counts
@@ -62,7 +61,7 @@ def test_sketched_quartiles_keep_their_rank_error(spark):
     assert_summarises(approximate_summary(frame_of(spark, values), "abcde"), "abcde", values)
 
 
-def test_sketches_merge_across_the_chunks_of_one_task(spark):
+def test_sketched_quartiles_of_many_sorted_values(spark):
     rows = spark.range(250_000, numPartitions=1).selectExpr("array(double(id * id)) AS features")
     assert_summarises(approximate_summary(rows, "a"), "a", np.square(np.arange(250_000.0))[:, None])
 

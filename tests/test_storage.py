@@ -8,19 +8,21 @@ import pytest
 
 from flowsieve.frames import local_frame
 from flowsieve.models.saved import load_label_names
-from flowsieve.plans import daily_merge_sql
+from flowsieve.plans import daily_merge_sql, splits_sql
+from flowsieve.plans.captures import inventory_capture_files, merge_capture_files
 from flowsieve.plans.cleaning import clean_flows
-from flowsieve.plans.daily_merge import merge_daily_flows
+from flowsieve.plans.daily_merge import merge_daily_flows, read_merged
 from flowsieve.plans.requests import answer_score_requests, explain_evasion_requests
+from flowsieve.plans.run_reports import collect_run_metrics
 from flowsieve.plans.splits import write_split_files
 from flowsieve.plans.uploads import export_upload_verdicts, score_upload_folder
 from flowsieve.schema import table_schema
 from flowsieve.sinks.batches import AppendTable, UpsertTable
-from flowsieve.sinks.outputs import publish_table, published, run_once
+from flowsieve.sinks.outputs import Output, publish_table, published, run_once
 from flowsieve.sources.tables import read_table
 from flowsieve.storage import materialize, shared_folder
 from tests import made_up
-from tests.support import assert_same_rows, crash_on_write, part_lines, run_sql, session_setting, write_tables
+from tests.support import assert_same_rows, part_lines, run_sql, session_setting, write_tables
 
 
 def test_lines_of_a_large_file_keep_their_order_across_splits(spark, tmp_path):
@@ -34,6 +36,35 @@ def test_lines_of_a_large_file_keep_their_order_across_splits(spark, tmp_path):
     assert sorted(map(tuple, found)) == made_up.lines_of(files)
 
 
+def test_hidden_and_empty_files_are_not_passed_over(spark, tmp_path):
+    names = ("a.csv", "_b.csv", ".c.CSV", "_old/d e.csv", "_temporary/unfinished.csv", "_notes.txt")
+    texts = {name: f"Flow Duration,Label\r\n{number},x\r\n" for number, name in enumerate(names)}
+    for name, text in (texts | {"empty.csv": "", "_empty.csv": ""}).items():
+        (tmp_path / "captures" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "captures" / name).write_bytes(text.encode("utf-8-sig") if text else b"")
+    inventory = inventory_capture_files(spark, str(tmp_path)).collect()
+    found = {row.file_path: (row.header_cells, row.data_lines, row.blank_lines) for row in inventory}
+    assert found == dict.fromkeys(names[:4], (2, 1, 0)) | dict.fromkeys(["empty.csv", "_empty.csv"], (0, 0, 0))
+    merged = merge_capture_files(spark, str(tmp_path)).collect()
+    assert sorted((row.features[1], row.file_path) for row in merged) == list(enumerate(names[:4]))
+
+
+def test_an_unfinished_version_is_no_run(spark, tmp_path):
+    for run in ("v0001", "7"):
+        (tmp_path / "runs" / run).mkdir(parents=True)
+        (tmp_path / "runs" / run / "a_metrics.json").write_text("{}")
+    assert [row.run_id for row in collect_run_metrics(spark, str(tmp_path)).collect()] == [7]
+
+
+def test_split_files_have_just_the_feature_names_and_pair_up_across_blocks(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowsieve.sinks.datasets._BLOCK_ROWS", 16)
+    rows = write_split_files(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(rows, run_sql(splits_sql.WRITE_SPLIT_FILES, awkward_dir))
+    for name, header in (("features.csv", made_up.HEADERS), ("labels.csv", ["label_id", "label_binary"])):
+        (lines,) = part_lines(tmp_path / "v0001" / name / "split_name=train" / "block=2")
+        assert lines[0].split(",") == header and len(lines) == 17
+
+
 def test_requests_as_files_get_json_responses(spark, model_dir, tmp_path):
     (tmp_path / "requests").mkdir()
     for name, body in {"7.json": json.dumps([{}] * 11, indent=1), "8.json": "[]", "notes.json": "{}"}.items():
@@ -146,16 +177,30 @@ def test_upserts_reach_across_snapshots(spark, tmp_path):
         assert dict(table.read(before).collect()) == history[before]
 
 
-def test_daily_merge_resumes_between_a_load_and_its_log(spark, tmp_path, monkeypatch):
+def test_daily_merge_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+    def crash(output):
+        output.wait()
+        raise RuntimeError("made-up crash")
+
     flows = made_up.awkward_tables()["flows"]
     data_dir, output_dir = write_tables(tmp_path / "all", flows=flows), f"{tmp_path}/table"
     first_day = [row for row in flows if row[3] < made_up.at(86_400)]
     merge_daily_flows(spark, write_tables(tmp_path / "first", flows=first_day), output_dir)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
-        crash_on_write(patch, "load_log")
+        patch.setattr(Output, "complete", crash)
         merge_daily_flows(spark, data_dir, output_dir)
     for _ in range(2):
         log = merge_daily_flows(spark, data_dir, output_dir)
         assert_same_rows(log, run_sql(daily_merge_sql.MERGE_DAILY_FLOWS, data_dir))
-    clean = AppendTable(spark, f"{output_dir}/clean_flows", "flow_id bigint").read()
-    assert clean.count() == max(row.table_rows for row in log.collect())
+    assert read_merged(spark, output_dir).count() == max(row.table_rows for row in log.collect())
+
+
+def test_a_half_loaded_day_is_completed(spark, tmp_path):
+    morning = [made_up.flow(1, 1, received=10)]
+    afternoon = [made_up.flow(2, 1, received=50_000), made_up.flow(3, 2, received=50_001)]
+    # A later load of captures numbers its flows from the start again.
+    evening = [made_up.flow(1, 3, received=80_000), made_up.flow(2, 2, received=90_000)]
+    for name, flows in (("a", morning), ("b", morning + afternoon), ("c", evening)):
+        log = merge_daily_flows(spark, write_tables(tmp_path / name, flows=flows), f"{tmp_path}/table")
+    assert [row[1:] for row in sorted(log.collect())] == [(4, 0, 0, 1, 3, 3), (1, 0, 1, 0, 0, 3)]
+    assert read_merged(spark, f"{tmp_path}/table").count() == 3

@@ -12,7 +12,7 @@ from flowsieve.streaming import flows_sql, host_windows_sql, metrics_sql, reques
 from flowsieve.streaming.flows import stream_alert_counts, stream_clean_flows
 from flowsieve.streaming.host_windows import stream_host_windows
 from flowsieve.streaming.metrics import stream_running_metrics, stream_upsert_run_metrics
-from flowsieve.streaming.requests import stream_score_requests
+from flowsieve.streaming.requests import stream_evasion_shifts, stream_score_requests
 from flowsieve.streaming.runner import StreamOptions
 from tests import made_up
 from tests.made_up import flow
@@ -24,6 +24,7 @@ STREAMS = [
     (stream_alert_counts, "flows", "alert_counts", flows_sql.STREAM_ALERT_COUNTS),
     (stream_host_windows, "flows", "recent_flows", host_windows_sql.STREAM_HOST_WINDOWS),
     (stream_score_requests, "score_requests", "rejected_requests", requests_sql.STREAM_SCORE_REQUESTS),
+    (stream_evasion_shifts, "synthetic_attacks", "explanations", requests_sql.STREAM_EVASION_SHIFTS),
     (stream_running_metrics, "predictions", "running_metrics", metrics_sql.STREAM_RUNNING_METRICS),
     (stream_upsert_run_metrics, "run_files", "run_metrics", metrics_sql.STREAM_UPSERT_RUN_METRICS),
 ]
@@ -80,6 +81,12 @@ def test_an_early_flow_closes_no_window_and_a_late_one_is_set_aside(spark, deliv
     assert AppendTable(spark, f"{tmp_path}/out/late_flows", "flow_id bigint").read().collect() == [(4,)]
 
 
+def test_flows_of_a_delayed_file_still_count(deliver):
+    for flow_id, time_of_flow in ((1, 100), (2, 90_000), (3, 180_000), (4, 110)):
+        counts = deliver(stream_alert_counts, "flows", [flow(flow_id, started=time_of_flow, received=time_of_flow)])
+    assert [row.flow_count for row in counts.orderBy("window_start").collect()] == [2, 1, 1]
+
+
 def test_replaying_into_the_same_folder_changes_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         table = stream_running_metrics(spark, awkward_dir, str(tmp_path), StreamOptions(replay_batches=2))
