@@ -22,9 +22,9 @@ from flowsieve.models.network import Network
 from flowsieve.models.saved import load_network
 from flowsieve.operators.centroids import CLASS_ERROR_WEIGHT
 from flowsieve.settings import NETWORK, TrainOptions
+from flowsieve.sources.tables import table_path
+from flowsieve.storage import exists
 
-_NOISE_SIZE = 32
-_RATE = 5e-4
 _MOMENTUM = 0.5
 _GENERATOR_UNITS = (128, 128)
 _DISCRIMINATOR_UNITS = (128, 64)
@@ -52,7 +52,14 @@ class NetworkAttacker(Attacker):
         networks = {"generator": self.generator, "discriminator": self.discriminator}
         return Attacker.to_frames(self, spark) | {name: network.to_frame(spark) for name, network in networks.items()}
 
-    def duel(self, learners: list[Learner], real: np.ndarray, labels: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    @property
+    def noise_size(self) -> int:
+        """How many random values the generator makes a sample of."""
+        return self.generator.sizes[0] - len(self.class_rows)
+
+    def duel(
+        self, learners: list[Learner], rate: float, real: np.ndarray, labels: np.ndarray, noise: np.ndarray
+    ) -> np.ndarray:
         """One step for each network. Returns both losses, the centroid error and the share taken for real."""
         (forger, judge), (count, width) = learners, real.shape
         one_hot, deviation = self._one_hot(labels), self._of_classes(self.deviation, labels)
@@ -62,18 +69,18 @@ class NetworkAttacker(Attacker):
         truth = np.repeat([1, 0], count)[:, None]
         logits, backward = self.discriminator.run(np.block([[genuine, one_hot], [forged, one_hot]]))
         judging_cost, slopes = log_loss(logits, truth)
-        judge.step(backward(slopes / len(truth))[0], _RATE, count)
+        judge.step(backward(slopes / len(truth))[0], rate, count)
 
         logits, backward = self.discriminator.run(np.hstack([forged, one_hot]))
         fooling_cost, slopes = log_loss(logits, truth[:count])
         pull = CLASS_ERROR_WEIGHT * 2 * np.square(deviation) * forged / forged.size
-        forger.step(through_generator(backward(slopes / count)[1][:, :width] + pull)[0], _RATE, count)
+        forger.step(through_generator(backward(slopes / count)[1][:, :width] + pull)[0], rate, count)
 
         error, fooled = np.square(deviation * forged).mean(), (logits >= 0).mean()
         return np.array([fooling_cost.mean() + CLASS_ERROR_WEIGHT * error, judging_cost.mean(), error, fooled])
 
     def _variation(self, labels: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        return self.generator.run(np.hstack([normal_rows(draws, _NOISE_SIZE), self._one_hot(labels)]))[0]
+        return self.generator.run(np.hstack([normal_rows(draws, self.noise_size), self._one_hot(labels)]))[0]
 
     def _one_hot(self, labels: np.ndarray) -> np.ndarray:
         return (labels[:, None] == list(self.class_rows)).astype(np.float32)
@@ -83,7 +90,7 @@ def train_network_attacker(train: DataFrame, options: TrainOptions) -> tuple[Net
     """Train generator and discriminator against each other on the attacks of ``train``; also the log."""
     classes = Attacker.learn(train)
     kinds, width = classes.centroid.shape
-    shapes = [(_NOISE_SIZE + kinds, *_GENERATOR_UNITS, width), (width + kinds, *_DISCRIMINATOR_UNITS, 1)]
+    shapes = [(options.noise_size + kinds, *_GENERATOR_UNITS, width), (width + kinds, *_DISCRIMINATOR_UNITS, 1)]
 
     def attacker(learners: list[Learner]) -> NetworkAttacker:
         generator, discriminator = map(Network, shapes, [learner.parameters for learner in learners])
@@ -92,11 +99,11 @@ def train_network_attacker(train: DataFrame, options: TrainOptions) -> tuple[Net
     def shard_pass(
         batches: Iterator[pa.RecordBatch], learners: list[Learner], generator: np.random.Generator
     ) -> np.ndarray:
-        duel, totals = partial(attacker(learners).duel, learners), np.zeros(4)
+        duel, totals = partial(attacker(learners).duel, learners, options.attacker_learning_rate), np.zeros(4)
         for batch in batches:
             real, labels = to_matrix(batch["features"], np.float32).clip(-1, 1), batch["label_id"].to_numpy()
-            for at in mini_batches(np.arange(len(real)), generator):
-                noise = generator.standard_normal((len(at), _NOISE_SIZE), np.float32)
+            for at in mini_batches(np.arange(len(real)), options.batch_size, generator):
+                noise = generator.standard_normal((len(at), options.noise_size), np.float32)
                 totals += len(at) * duel(real[at], labels[at], noise)
         return totals
 
@@ -114,3 +121,9 @@ def train_network_attacker(train: DataFrame, options: TrainOptions) -> tuple[Net
 def learn_attacker(train: DataFrame, options: TrainOptions) -> Attacker:
     """The kind of attacker that ``options`` ask for."""
     return train_network_attacker(train, options)[0] if options.attacker == NETWORK else Attacker.learn(train)
+
+
+def load_attacker(spark: SparkSession, model_dir: str) -> Attacker:
+    """The attacker, of either kind, whose checkpoint lies in a folder."""
+    kind = NetworkAttacker if exists(spark, table_path(spark, model_dir, "generator")) else Attacker
+    return kind.load(spark, model_dir)

@@ -74,11 +74,12 @@ def train_heads(
     )
     start, losses = np.random.default_rng(options.seed), []
     learners = [Learner(Network.initial(fit.sizes, start).parameters) for fit in fits]
-    with sharded(stretches, train.total, ["series", "stretch"], ["row_no"], options.seed) as shards:
+    first_rate = options.learning_rate or (_FIRST_NETWORK_RATE if hidden else _FIRST_LINEAR_RATE)
+    with sharded(stretches, train.total, ["series", "stretch"], ["row_no"], options.seed, "held_out") as shards:
         # A pass measures the model it starts from while it trains, so the last pass only measures.
         for epoch in range(options.epochs + 1):
-            rate = (_FIRST_NETWORK_RATE if hidden else _FIRST_LINEAR_RATE) * (1 - epoch / options.epochs)
-            learners, (cost, count) = shards.run_epoch(epoch, learners, partial(_shard_pass, fits, rate))
+            shard_pass = partial(_shard_pass, fits, first_rate * (1 - epoch / options.epochs), options.batch_size)
+            learners, (cost, count) = shards.run_epoch(epoch, learners, shard_pass)
             losses.append(cost / np.maximum(count, 1))
     trained = [fit.head(learner.parameters) for fit, learner in zip(fits, learners, strict=True)]
     return Training(dict(zip(heads, trained, strict=True)), train.attack_weight, np.array(losses[1:]))
@@ -127,6 +128,7 @@ class _Fit:
 def _shard_pass(
     fits: list[_Fit],
     rate: float,
+    batch_size: int,
     batches: Iterator[pa.RecordBatch],
     learners: list[Learner],
     generator: np.random.Generator,
@@ -144,7 +146,7 @@ def _shard_pass(
             sides = [np.flatnonzero(np.asarray(batch[fit.flag]) & (held_out == side)) for side in (False, True)]
             for side, at in enumerate(sides):
                 totals[:, side, index] += fit.cost(starts[index], rows, at + carried, labels[at])[0], len(at)
-            for at in mini_batches(sides[0], generator, min(fit.length, _WINDOWS_PER_RUN)) if rate else ():
+            for at in mini_batches(sides[0], batch_size, generator, min(fit.length, _WINDOWS_PER_RUN)) if rate else ():
                 _, gradient = fit.cost(networks[index], rows, at + carried, labels[at])
                 learners[index].step(gradient(), rate, len(at))
     return totals

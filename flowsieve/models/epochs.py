@@ -20,7 +20,8 @@ from flowsieve.frames import cached
 from flowsieve.functions.draws import draw
 from flowsieve.operators.folding import fold_partitions
 
-_SMALLEST_BATCH, _LARGEST_BATCH = 16, 256
+# Mini-batches are drawn from this many consecutive rows of a shard.
+_CHUNK_ROWS = 8192
 
 
 class Learner:
@@ -76,7 +77,7 @@ class Shards:
             own = copy.deepcopy(list(learners))
             for learner in own:
                 learner.examples = 0
-            return own, shard_pass(batches, own, np.random.default_rng([seed, epoch, shard]))
+            return own, shard_pass(_even_chunks(batches), own, np.random.default_rng([seed, epoch, shard]))
 
         def merge(left: tuple, right: tuple) -> tuple:
             return [one.mixed_with(other) for one, other in zip(left[0], right[0], strict=True)], left[1] + right[1]
@@ -86,26 +87,40 @@ class Shards:
 
 @contextmanager
 def sharded(
-    examples: DataFrame, rows: int, unit: Sequence[str], order: Sequence[str], seed: int
+    examples: DataFrame, rows: int, unit: Sequence[str], order: Sequence[str], seed: int, *last: str
 ) -> Iterator[Shards]:
     """Cache about ``rows`` examples in random shards. Rows of one ``unit`` stay together, in ``order``.
 
+    Rows that a flag in ``last`` marks follow all others, and so cannot change how those are batched.
     Shards grow in number and in size alike: a billion rows make a thousand shards.
     """
     count = math.isqrt(rows) // 32 + 2
-    arranged = examples.repartition(count, *unit).sortWithinPartitions(draw(seed, "shard", *unit), *unit, *order)
+    place = [*last, draw(seed, "shard", *unit), *unit, *order]
+    arranged = examples.repartition(count, *unit).sortWithinPartitions(*place)
     with cached(arranged.drop(*unit, *order)) as kept:
         yield Shards(kept, count, seed)
 
 
-def mini_batches(indexes: np.ndarray, generator: np.random.Generator, run: int = 1) -> list[np.ndarray]:
-    """``indexes`` shuffled in runs and cut evenly. Small sets get small batches, so that they still take steps."""
+def mini_batches(indexes: np.ndarray, size: int, generator: np.random.Generator, run: int = 1) -> list[np.ndarray]:
+    """``indexes`` shuffled in runs and cut evenly into batches of at most ``size``."""
     count = len(indexes)
     shuffled = indexes[np.argsort(generator.random(count)[np.arange(count) // run], kind="stable")]
-    size = min(_LARGEST_BATCH, max(_SMALLEST_BATCH, count // 32))
     return np.array_split(shuffled, math.ceil(count / size)) if count else []
 
 
+def _even_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows cut anew, so that the session's Arrow batch size has no say in a fit."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= _CHUNK_ROWS:
+            joined = pa.concat_batches(waiting)
+            yield joined[:_CHUNK_ROWS]
+            waiting = [joined[_CHUNK_ROWS:]]
+    if sum(map(len, waiting)):
+        yield pa.concat_batches(waiting)
+
+
 def log_loss(logits: np.ndarray, labels: np.ndarray, attack_weight: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Each example's class-weighted log loss, and its derivative by the logit."""
     weights = np.where(labels == 1, attack_weight, 1.0).astype(logits.dtype)

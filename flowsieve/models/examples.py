@@ -18,10 +18,10 @@ from flowsieve.settings import WindowShape
 EXAMPLE_FLAGS = {TABULAR: "is_row", SEQUENCE: "ends_window"}
 
 
-def real_examples(numbered: DataFrame, shape: WindowShape) -> DataFrame:
-    """Prepared rows, numbered within their split, as examples whose series is the split."""
+def real_examples(numbered: DataFrame, shape: WindowShape, series: str = "split_name") -> DataFrame:
+    """Labelled rows, numbered within their ``series``, as examples."""
     return numbered.select(
-        F.col("split_name").alias("series"),
+        F.col(series).alias("series"),
         "row_no",
         "features",
         "label_binary",

@@ -1,5 +1,6 @@
 """Feedback rounds, in which an attacker adapts to a detector that stays as it is."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from flowsieve.models.stealth import next_weight
 from flowsieve.operators.census import Census
 from flowsieve.schema import VALIDATION
 from flowsieve.settings import TrainOptions
+from flowsieve.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,10 @@ def play_rounds(
     played = []
     for round_id in range(1, options.feedback_rounds + 1):
         attacker = attacker.adapted_to(detector, attacker.sample(spark, count, seed, f"probe {round_id}", shares))
-        samples = attacker.sample(spark, count, seed, f"feedback {round_id}", shares).select(
+        scored = attacker.sample(spark, count, seed, f"feedback {round_id}", shares).select(
             F.lit(round_id).alias("round_id"), "*", detector.probability("features").alias("attack_probability")
         )
+        samples = materialize(scored)
         chance = F.col("attack_probability")
         rate, mean_probability = samples.agg(F.avg(predicted_label(chance)), F.avg(chance)).first()
         loss = attacker.loss(mean_probability)
@@ -46,7 +49,7 @@ def play_rounds(
     return played
 
 
-def feedback_log(spark: SparkSession, played: list[FeedbackRound]) -> DataFrame:
+def feedback_log(spark: SparkSession, played: Sequence[FeedbackRound]) -> DataFrame:
     """One row per feedback round."""
     rows = [(one.round_id, one.detection_rate, one.attacker.stealth_weight, one.loss) for one in played]
     return local_frame(spark, rows, "round_id int, detection_rate double, stealth_weight double, attacker_loss double")

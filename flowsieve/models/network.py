@@ -16,6 +16,7 @@ _GRID_STEP, _GRID_END = 1 / 256, 9.0
 _GRID = np.arange(-_GRID_END, _GRID_END + _GRID_STEP, _GRID_STEP)
 _GRID_CDF = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in _GRID])
 _GRID_DENSITY = np.exp(-_GRID * _GRID / 2) / math.sqrt(2 * math.pi)
+_TABLES = {np.dtype(kind): np.array([_GRID, _GRID_CDF, _GRID_DENSITY], kind) for kind in (np.float32, np.float64)}
 
 
 class Layer(NamedTuple):
@@ -66,8 +67,9 @@ class Network:
         trace = []
         for layer in self.layers[:-1]:
             sums = values @ layer.weights.T + layer.bias
-            deviation = np.sqrt(sums.var(axis=1, keepdims=True) + _NORM_EPSILON)
-            normal = (sums - sums.mean(axis=1, keepdims=True)) / deviation
+            sums -= sums.mean(axis=1, keepdims=True)
+            deviation = np.sqrt(np.square(sums).mean(axis=1, keepdims=True) + _NORM_EPSILON)
+            normal = sums / deviation
             level = normal * layer.gain + layer.offset
             cdf, density = _standard_normal(level)
             trace.append((values, deviation, normal, cdf + level * density))
@@ -95,9 +97,7 @@ def _standard_normal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distribution function to 1e-12, by a Taylor step from a grid as NumPy has no erf, and the density."""
     clipped = np.clip(values, -_GRID_END, _GRID_END)
     index = np.rint((clipped + _GRID_END) / _GRID_STEP).astype(np.intp)
-    point, cdf, density = (
-        table.astype(values.dtype).take(index, mode="clip") for table in (_GRID, _GRID_CDF, _GRID_DENSITY)
-    )
+    point, cdf, density = (table.take(index, mode="clip") for table in _TABLES[values.dtype])
     step = clipped - point
     bend = step * (point * point - 1) / 2
     return cdf + density * step * (1 + step * (bend / 3 - point / 2)), density * (1 + step * (bend - point))

@@ -1,5 +1,7 @@
 """Class-weighted logistic regression on single rows, fitted with Spark ML."""
 
+import warnings
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,7 +12,7 @@ from flowsieve.functions.arrays import constant
 from flowsieve.models.heads import LinearHead
 from flowsieve.operators.census import Examples
 
-_MAX_ITERATIONS = 30
+_MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-4
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 2.0
@@ -56,6 +58,9 @@ def _fit(train: DataFrame, target: Column, weight: Column, rows: int, family: st
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     )
-    return estimator.fit(
+    model = estimator.fit(
         train.select(array_to_vector("features").alias("vector"), target.alias("target"), weight.alias("weight"))
     )
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        warnings.warn(f"The {family} fit has not converged in {_MAX_ITERATIONS} steps.", RuntimeWarning, stacklevel=3)
+    return model

@@ -1,23 +1,26 @@
 """Learning attackers, and adding their samples to the train set."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.frames import collect_bounded
-from flowsieve.functions.arrays import constant_map
+from flowsieve.functions.arrays import collect_in_order, constant_map
 from flowsieve.models.attacker import Attacker
-from flowsieve.models.attacker_networks import learn_attacker, train_network_attacker
+from flowsieve.models.attacker_networks import NetworkAttacker, learn_attacker, load_attacker, train_network_attacker
 from flowsieve.models.feedback import FeedbackRound, feedback_log, play_rounds
-from flowsieve.models.saved import load_detectors
+from flowsieve.models.saved import load_detectors, load_scaler
 from flowsieve.operators.census import Census, Examples
 from flowsieve.operators.ordering import number_by_id, number_by_sorting
-from flowsieve.schema import BASELINE, TRAIN
+from flowsieve.schema import BASELINE, TEST, TRAIN, VALIDATION
 from flowsieve.settings import MAX_CLASSES, TrainOptions
-from flowsieve.sinks.outputs import Output, publish
-from flowsieve.sources.run_files import FEEDBACK_FILE
+from flowsieve.sinks.datasets import write_samples
+from flowsieve.sinks.outputs import Output, publish, published
+from flowsieve.sources.run_files import ATTACKER_STATE_FILE, FEEDBACK_FILE
 from flowsieve.sources.tables import read_splits, read_table
+from flowsieve.storage import fresh_path
 
 
 def synthesize_attacks(
@@ -29,7 +32,7 @@ def synthesize_attacks(
     """
     attacker = learn_attacker(read_splits(spark, data_dir, TRAIN), options)
     with publish(spark, output_dir) as output:
-        _write_attacker(output, attacker)
+        _write_attacker(output, attacker, options)
         return output.table(_training_samples(spark, attacker, options), "synthetic_rows")
 
 
@@ -39,19 +42,71 @@ def train_attacker_networks(
     """Train a class-conditional generator and discriminator against each other on the train attacks.
 
     Returns one row per epoch with both losses, the samples' distance from their class centroids, and the
-    share of them that passed as real. Writes both networks, their classes, this log and a set of samples.
+    share of them that passed as real. Writes the checkpoint, its readable state, this log and some samples.
     """
     attacker, log = train_network_attacker(read_splits(spark, data_dir, TRAIN), options)
     with publish(spark, output_dir) as output:
-        _write_attacker(output, attacker)
+        _write_attacker(output, attacker, options)
         output.report(log, "attacker_history.csv", ["epoch"])
         output.export(_training_samples(spark, attacker, options), "synthetic_rows.parquet")
     return log
 
 
-def _write_attacker(output: Output, attacker: Attacker) -> None:
+def sample_saved_attacker(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    count: int | None = None,
+    classes: tuple[int, ...] = (),
+    options: TrainOptions = TrainOptions(),
+) -> DataFrame:
+    """Generate fresh adversarial validation and test sets from a saved attacker, without training it again.
+
+    ``checkpoint_dir`` is the output folder of any job that saves an attacker, and is only read. Only if it holds
+    no complete version, ``train_attacker_networks`` writes one first. Each split gets ``count`` samples, by default
+    one per real attack, of the label ids in ``classes``, by default all, in the split's own proportions.
+    Writes them as ``adversarial_samples``, in CSV per split.
+    """
+    checkpoint_dir = checkpoint_dir or fresh_path(spark, "attacker")
+    if not published(spark, checkpoint_dir):
+        train_attacker_networks(spark, data_dir, checkpoint_dir, options)
+    attacker, chosen = load_attacker(spark, checkpoint_dir), {int(label_id) for label_id in classes}
+    if unknown := chosen - set(attacker.class_rows):
+        raise ValueError(f"The attacker has not learned the classes {sorted(unknown)}.")
+    census = Census.of(read_table(spark, data_dir, "training_rows"))
+
+    def samples(split: str) -> DataFrame:
+        known = (census.rows[split].attack_classes, census.rows[TRAIN].attack_classes, attacker.class_rows)
+        allowed = ({one: rows for one, rows in sizes.items() if one in chosen or not chosen} for sizes in known)
+        size = census.rows[split].synthetic_rows() if count is None else count
+        drawn = attacker.sample(spark, size, options.seed, f"fresh {split}", next(filter(None, allowed)))
+        return drawn.select(F.lit(split).alias("split_name"), "*")
+
+    headers = load_scaler(spark, data_dir).headers
+    with publish(spark, output_dir) as output:
+        stored = output.table(samples(VALIDATION).union(samples(TEST)), "adversarial_samples")
+        write_samples(output, stored.drop("sample_no"), "adversarial_samples", headers, ["split_name"])
+    return stored
+
+
+def _write_attacker(
+    output: Output, attacker: Attacker, options: TrainOptions, played: Sequence[FeedbackRound] = ()
+) -> None:
+    """Store an attacker's tables, and beside them its state for people to read."""
     for name, table in attacker.to_frames(output.spark).items():
         output.state(table, name)
+    state = {"stealth_weight": attacker.stealth_weight}
+    if isinstance(attacker, NetworkAttacker):
+        state |= {
+            "noise_size": attacker.noise_size,
+            "epochs": options.attacker_epochs,
+            "batch_size": options.batch_size,
+            "learning_rate": options.attacker_learning_rate,
+        }
+    history = collect_in_order(F.struct("*"), "round_id").alias("feedback_history")
+    figures = [F.lit(value).alias(name) for name, value in state.items()]
+    output.export(feedback_log(output.spark, played).coalesce(1).agg(*figures, history), ATTACKER_STATE_FILE)
 
 
 def _training_samples(spark: SparkSession, attacker: Attacker, options: TrainOptions) -> DataFrame:
@@ -76,16 +131,16 @@ def attacker_feedback_rounds(
     train = rows.where(F.col("split_name") == TRAIN)
     played = play_rounds(spark, learn_attacker(train, options), baseline.row, Census.of(rows), options)
     with publish(spark, output_dir) as output:
-        return write_feedback(output, played, train).drop("label_binary", "sample_id", "row_id")
+        return write_feedback(output, played, train, options).drop("label_binary", "sample_id", "row_id")
 
 
-def write_feedback(output: Output, played: list[FeedbackRound], train: DataFrame) -> DataFrame:
+def write_feedback(output: Output, played: list[FeedbackRound], train: DataFrame, options: TrainOptions) -> DataFrame:
     """Store the log, the last attacker and the samples of feedback rounds; returns the stored samples.
 
     They form a ``synthetic_attacks`` table, in which each is compared with the first train row of its class.
     """
     output.report(feedback_log(output.spark, played), FEEDBACK_FILE, ["round_id"])
-    _write_attacker(output, played[-1].attacker)
+    _write_attacker(output, played[-1].attacker, options, played)
     firsts = dict(collect_bounded(train.groupBy("label_id").agg(F.min("row_id")), MAX_CLASSES, "classes"))
     samples = [
         one.samples.withColumns(

@@ -94,7 +94,7 @@ class _Run:
         known = self._real(TRAIN, VALIDATION)
         baseline = self._train(BASELINE, known, self.options)
         played = play_rounds(self.spark, self.attacker, baseline.row, self.census, self.options)
-        self.output.alongside(lambda: write_feedback(self.output, played, self.train))
+        self.output.alongside(lambda: write_feedback(self.output, played, self.train, self.options))
 
         attacker = played[-1].attacker
         lessons, trials = concurrently(

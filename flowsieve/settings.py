@@ -15,7 +15,7 @@ LINEAR, NETWORK = DETECTORS = ("linear", "network")
 PROFILE = "profile"
 ATTACKERS = (PROFILE, NETWORK)
 
-# Per-class and per-model tables are collected or broadcast only after a check against these sizes.
+# What a model holds per class, feature or unit is collected only after a check against these sizes.
 MAX_CLASSES = 10_000
 MAX_MODEL_ROWS = 10_000
 
@@ -41,7 +41,7 @@ class PrepareOptions:
     """How captures become a training set.
 
     ``validation_size`` is a share of what the test cut leaves. With ``fit_on_train``, feature selection
-    and scaling see the train split only. Without ``feature_headers``, every column but the label is one.
+    and scaling see the train split only. Without ``feature_headers``, every numeric column is one.
     """
 
     seed: int = SEED
@@ -65,23 +65,28 @@ class PrepareOptions:
 class TrainOptions:
     """How detectors and the attacker learn.
 
-    ``network`` detectors are more accurate than ``linear`` ones, and cost more to train and to apply. The
-    ``profile`` attacker needs one pass over the data, the ``network`` attacker ``attacker_epochs`` more.
-    ``synthetic_ratio`` is the number of synthetic attacks per real one.
+    ``linear`` detectors are cheaper to train and to apply than ``network`` ones, and raise far more false alarms.
+    The ``profile`` attacker needs one pass over the data, the ``network`` attacker ``attacker_epochs`` more, and
+    makes a sample of ``noise_size`` random values. The detectors' learning rate falls from ``learning_rate`` to 0;
+    without one, each kind starts at its own. ``synthetic_ratio`` is the number of synthetic attacks per real one.
     """
 
     seed: int = SEED
-    detector: str = LINEAR
+    detector: str = NETWORK
     epochs: int = 18
+    batch_size: int = 64
+    learning_rate: float | None = None
     attacker: str = PROFILE
     attacker_epochs: int = 40
+    attacker_learning_rate: float = 0.0002
+    noise_size: int = 32
     feedback_rounds: int = 2
     synthetic_ratio: float = 0.75
     window: WindowShape = WindowShape()
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.attacker_epochs, self.feedback_rounds) < 1:
-            raise ValueError("There must be at least one epoch and one feedback round.")
+        if min(self.epochs, self.attacker_epochs, self.feedback_rounds, self.batch_size, self.noise_size) < 1:
+            raise ValueError("Epochs, feedback rounds, batch size and noise size must be at least 1.")
         _check_choice(self.detector, DETECTORS)
         _check_choice(self.attacker, ATTACKERS)
 

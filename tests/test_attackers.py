@@ -1,14 +1,24 @@
 """Synthetic attacks: bounded, varied, like their class, and adapting to a detector."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from flowsieve.models.attacker_networks import NetworkAttacker
 from flowsieve.models.stealth import FIRST_WEIGHT, next_weight
-from flowsieve.plans.attacks import attacker_feedback_rounds, synthesize_attacks, train_attacker_networks
+from flowsieve.plans.attacks import (
+    attacker_feedback_rounds,
+    sample_saved_attacker,
+    synthesize_attacks,
+    train_attacker_networks,
+)
 from flowsieve.settings import TrainOptions
-from tests.support import assert_same_rows, data_folder, part_lines, stored, write_tables
+from tests.support import assert_same_rows, csv_table, data_folder, json_lines, part_lines, stored, write_tables
+
+# The sample data has so few attacks that it needs small batches and long steps.
+SMALL_DATA = TrainOptions(attacker="network", batch_size=16, attacker_learning_rate=0.0005)
 
 
 def assert_resemble_their_classes(samples: pd.DataFrame, attacks: pd.DataFrame) -> None:
@@ -41,8 +51,9 @@ def test_samples_repeat_and_differ_even_for_one_extreme_attack(spark, tmp_path):
 
 def test_an_attacker_needs_attacks(spark, tmp_path):
     data_dir = write_tables(tmp_path, training_rows=[(1, "train", 0, 0, [0.0]), (2, "test", 1, 1, [1.0])])
-    with pytest.raises(ValueError, match="no attack"):
-        synthesize_attacks(spark, data_dir)
+    for job in (synthesize_attacks, sample_saved_attacker):
+        with pytest.raises(ValueError, match="no attack"):
+            job(spark, data_dir)
 
 
 def test_stealth_weight_steps_and_limits():
@@ -73,7 +84,7 @@ def test_feedback_makes_attacks_harder_to_detect(spark, tmp_path):
 
 
 def test_attacker_networks_approach_their_classes(spark, sample_dir, tmp_path):
-    log = train_attacker_networks(spark, sample_dir, str(tmp_path), TrainOptions(attacker_epochs=15)).toPandas()
+    log = train_attacker_networks(spark, sample_dir, str(tmp_path), replace(SMALL_DATA, attacker_epochs=15)).toPandas()
     assert list(log.epoch) == list(range(1, 16)) and np.isfinite(log.to_numpy()).all()
     classes = [np.stack(rows.features).clip(-1, 1) for _, rows in train_attacks(sample_dir).groupby("label_id")]
     real_error = np.square(np.vstack([rows - rows.mean(axis=0) for rows in classes])).mean()
@@ -83,7 +94,33 @@ def test_attacker_networks_approach_their_classes(spark, sample_dir, tmp_path):
 
 
 def test_a_network_attacker_is_restored_from_its_checkpoint(spark, sample_dir, tmp_path):
-    samples = synthesize_attacks(spark, sample_dir, str(tmp_path), TrainOptions(attacker="network"))
+    samples = synthesize_attacks(spark, sample_dir, str(tmp_path), SMALL_DATA)
     restored = NetworkAttacker.load(spark, f"{tmp_path}/v0001")
     assert_same_rows(restored.sample(spark, samples.count(), 42, "train"), samples)
     assert_resemble_their_classes(restored.sample(spark, 3000, 1, "more").toPandas(), train_attacks(sample_dir))
+
+
+def test_a_saved_attacker_is_sampled_without_training_again(spark, sample_dir, tmp_path, monkeypatch):
+    checkpoint, rows = tmp_path / "attacker", stored(sample_dir, "training_rows")
+    first = sample_saved_attacker(spark, sample_dir, f"{tmp_path}/out", str(checkpoint))
+    files = {path: path.stat().st_mtime_ns for path in checkpoint.rglob("*")}
+    monkeypatch.delattr("flowsieve.plans.attacks.train_network_attacker")
+    assert_same_rows(sample_saved_attacker(spark.newSession(), sample_dir, None, str(checkpoint)), first)
+
+    samples = first.toPandas()
+    for split, attacks in rows.query("split_name != 'train' and label_binary == 1").groupby("split_name"):
+        assert sorted(samples.sample_no[samples.split_name == split]) == list(range(1, len(attacks) + 1))
+        written = csv_table(tmp_path / "out" / "v0001" / "adversarial_samples.csv" / f"split_name={split}")
+        assert written.shape == (len(attacks), 68) and list(written.columns[-2:]) == ["label_id", "label_binary"]
+    by_class = train_attacks(sample_dir).groupby("label_id").features
+    centres = by_class.apply(lambda vectors: np.stack(vectors).clip(-1, 1).mean(axis=0))
+    known = samples[samples.label_id.isin(centres.index)]
+    errors = np.square(np.stack(known.features)[:, None] - np.stack(centres[known.label_id])).sum(axis=2)
+    assert errors.diagonal().mean() <= 0.9 * errors.mean()
+
+    chosen = sample_saved_attacker(spark, sample_dir, None, str(checkpoint), 7, (int(centres.index[0]),)).toPandas()
+    assert list(chosen.label_id) == [centres.index[0]] * 14
+    assert files == {path: path.stat().st_mtime_ns for path in checkpoint.rglob("*")}
+    settings = {"noise_size": 32, "epochs": 40, "batch_size": 64, "learning_rate": 0.0002}
+    state = json_lines(checkpoint / "v0001" / "attacker_state.json")
+    assert state == [{"stealth_weight": 0.35, **settings, "feedback_history": []}]

@@ -20,7 +20,7 @@ from flowsieve.plans.training import (
 from flowsieve.schema import LOSSES
 from flowsieve.settings import TrainOptions
 from tests import made_up
-from tests.support import data_folder, roc_area, stored, write_tables
+from tests.support import data_folder, roc_area, session_setting, stored, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,13 @@ def test_network_detector_is_saved_for_scoring(spark, sample_dir, tmp_path):
     assert np.allclose(again.attack_probability[scores.index], scores.attack_probability)
 
 
+def test_a_fit_that_has_not_converged_says_so(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("flowsieve.models.regression._MAX_ITERATIONS", 2)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        train_row_detector(spark, awkward_dir)
+
+
+@pytest.mark.filterwarnings("error:.*not converged")
 def test_attack_type_classifier(spark, sample_dir):
     test = train_attack_type_classifier(spark, sample_dir).toPandas().query("split_name == 'test'")
     right = test.predicted_label_id == test.label_id
@@ -111,6 +118,12 @@ def test_losing_the_cached_shards_changes_no_loss(spark, awkward_dir, monkeypatc
     assert detector_loss_history(spark, awkward_dir, options=options).collect() == undisturbed
 
 
+def test_the_arrow_batch_size_changes_no_loss(spark, sample_dir):
+    usual = detector_loss_history(spark, sample_dir, options=TrainOptions(epochs=1)).collect()
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"):
+        assert detector_loss_history(spark, sample_dir, options=TrainOptions(epochs=1)).collect() == usual
+
+
 def test_averaging_in_a_tree_changes_no_loss(spark, monkeypatch):
     def history():
         return detector_loss_history(spark, data_folder("sf0.1"), options=TrainOptions(epochs=1)).toPandas()

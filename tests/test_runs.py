@@ -19,9 +19,9 @@ from flowsieve.plans.run_reports import (
 from flowsieve.plans.runs import end_to_end_run, resume_staged_run
 from flowsieve.schema import METRICS, STAGES
 from flowsieve.settings import TrainOptions
-from tests.support import assert_same_rows, run_sql, stored
+from tests.support import assert_same_rows, data_folder, run_sql, stored
 
-QUICK = TrainOptions(epochs=2, feedback_rounds=1)
+QUICK = TrainOptions(detector="linear", epochs=2, feedback_rounds=1)
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,14 @@ def test_hardening_keeps_clean_quality_and_catches_more_evasions(hardened, sampl
             assert adversarial.examples == adversarial.attacks == attacks
         caught = metrics.recall[:, f"test_adversarial_{head}"]
         assert caught["robust"] > caught["baseline"]
+        false_alarms = metrics.false_positive_rate[:, f"test_{head}"]
+        assert false_alarms["robust"] <= false_alarms["baseline"] + 0.02
+
+
+def test_the_default_run_on_balanced_captures_still_passes_benign_traffic(spark, tmp_path):
+    end_to_end_run(spark, data_folder("sf0.1"), str(tmp_path))
+    metrics = stored(tmp_path / "train" / "v0001", "metrics").query("eval_set in ('test_tabular', 'test_sequence')")
+    assert len(metrics) == 4 and (metrics.tn > 0).all()
 
 
 def test_the_run_reports_read_a_training_output(spark, hardened):
