@@ -1,17 +1,29 @@
 """Looking into capture files and merging them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.arrays import as_columns, computed_once, constant
-from flowsieve.functions.cells import MISSING, NUMERIC, TEXT, cell_kinds
-from flowsieve.functions.numeric import or_zero
+from flowsieve.functions.arrays import as_columns, constant, narrow, quoted
+from flowsieve.functions.numeric import is_finite, or_zero
 from flowsieve.functions.text import split_cells, strip
-from flowsieve.operators.cleaning import pack_features
+from flowsieve.operators.cleaning import first_of_each_content, pack_features
+from flowsieve.operators.joins import Lookup, salt_of
 from flowsieve.operators.ordering import number_by_sorting
 from flowsieve.schema import FEATURE_COLUMNS, FEATURE_HEADERS, LABEL_HEADER
+from flowsieve.sinks.datasets import write_names
 from flowsieve.sinks.outputs import publish
-from flowsieve.sources.captures import capture_files, read_captures, require_files
+from flowsieve.sources.captures import (
+    CELL_COUNTS,
+    capture_files,
+    count_cell_kinds,
+    discover_columns,
+    feature_positions,
+    parse_captures,
+    read_captures,
+    require_files,
+)
 from flowsieve.sources.tables import read_table
 from flowsieve.storage import materialize
 
@@ -47,25 +59,63 @@ def find_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     cell makes a column unfit as a feature. Overlong lines and repeats of the header are not looked at.
     """
     files = capture_files(read_table(spark, data_dir, "capture_lines"))
-    lines = files.data_lines().where((F.col("surplus") <= 0) & ~F.col("repeats_header"))
-    kinds = F.concat(cell_kinds(F.col("cells")), F.array_repeat(F.lit(MISSING), -F.col("surplus")))
-    tallies = {"numeric_cells": NUMERIC, "missing_cells": MISSING, "text_cells": TEXT}
-    counts = (
-        lines.select("file_path", computed_once(kinds).alias("kinds"))
-        .select("file_path", F.posexplode("kinds").alias("cell_no", "kind"))
-        .groupBy("file_path", "cell_no")
-        .agg(*[F.count_if(F.col("kind") == kind).alias(name) for name, kind in tallies.items()])
-    )
+    counts = count_cell_kinds(files)
     header_cells = F.posexplode(split_cells(F.col("header_text"))).alias("cell_no", "cell")
     return files.headers.select("file_path", header_cells).join(counts, ["file_path", "cell_no"], "left").select(
         "file_path",
         "cell_no",
         strip("cell").alias("column_name"),
-        *[or_zero(name).alias(name) for name in tallies],
+        *[or_zero(name).alias(name) for name in CELL_COUNTS],
         ((or_zero("text_cells") == 0) & (strip("cell") != LABEL_HEADER)).alias("is_numeric"),
     )
 
 
+def discover_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build a clean feature matrix from captures whose columns are not known beforehand.
+
+    Columns that hold more numbers than text are the features, in order of their names; the others are dropped,
+    and each row names those of its file. A line needs a finite number for every feature of its file, while
+    features that the file lacks are null. Of lines with equal values and label, the first stays.
+
+    Writes ``feature_matrix`` with a column per feature, ``feature_names``, overlong lines to ``quarantine``, and
+    a ``discovery_report`` with the dropped columns and the number of removed rows.
+    """
+    lines = read_table(spark, data_dir, "capture_lines")
+    features, dropped = map(sorted, discover_columns(lines))
+    files = capture_files(lines, features)
+    parsed, overlong = parse_captures(files)
+    finite = F.size(F.filter("features", lambda value: is_finite(value)))
+    stays = (finite == F.size(F.array_compact(feature_positions()))).alias("stays")
+    keys = ["file_path", "line_no", "label"]
+    rows = materialize(parsed.where(~F.col("repeats_header")).select(*keys, "features", stays))
+    firsts = first_of_each_content(rows.where("stays"), "file_path", "line_no")
+    clean = firsts.withColumn("features", narrow("features"))
+
+    columns = _distinct_names(features, keys)
+    with publish(spark, output_dir) as output:
+        output.export(overlong, "quarantine.parquet")
+        write_names(output, features)
+        matrix = output.table(clean.select(*keys, *as_columns("features", columns)), "feature_matrix")
+        report = matrix.agg(F.count("*").alias("kept_rows"), (rows.count() - F.count("*")).alias("removed_rows"))
+        output.export(report.withColumn("dropped_columns", constant(dropped, "string")), "discovery_report.json")
+
+    own_dropped = F.filter("names", lambda name: F.array_contains(constant(dropped, "string"), name))
+    by_file = Lookup.of(files.headers.select("file_path", own_dropped.alias("dropped_columns")))
+    vectors = matrix.select(*keys, F.array(*map(quoted, columns)).alias("features"))
+    return by_file.attach(vectors, "file_path", salt_of("line_no"))
+
+
+def _distinct_names(names: Sequence[str], reserved: Sequence[str]) -> list[str]:
+    """``names`` as column names, with ``_`` appended to those that are empty or, in any case, already in use."""
+    taken, columns = {"", *reserved}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(name)
+    return columns
+
+
 def merge_capture_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge capture files into one typed table, matching their columns by name.
 

@@ -55,3 +55,32 @@ LOAD_CAPTURE_FLOWS = f"""
 SELECT row_number() OVER (ORDER BY file_path, line_no) - 1 AS flow_id, file_path, line_no, label
 FROM ({MERGE_CAPTURE_FILES})
 """
+
+DISCOVER_FEATURE_MATRIX = f"""
+WITH {_CAPTURES},
+usable AS (FROM data_lines WHERE surplus <= 0 AND NOT is_header),
+contents AS (
+    SELECT name, {stripped("coalesce(cells[at_cell], '')")} AS content
+    FROM header_names JOIN usable USING (file_path) WHERE name <> 'Label'
+),
+kept AS (
+    SELECT list(name ORDER BY name) AS wanted FROM (
+        SELECT name FROM contents WHERE content NOT IN ('', 'NaN')
+        GROUP BY name HAVING avg(regexp_full_match(content, '{NUMBER_PATTERN}')::INT) > 0.5
+    )
+),
+picked AS (
+    SELECT file_path, line_no, names, wanted, cells[list_position(names, 'Label')] AS label_cell,
+        list_transform(wanted, lambda name: cells[list_position(names, name)]) AS found
+    FROM usable JOIN named USING (file_path), kept
+),
+parsed AS (
+    SELECT *, coalesce(nullif({stripped("label_cell")}, ''), 'nan') AS label,
+        list_transform(found, lambda cell: {decimal("cell")} + 0.0) AS numbers
+    FROM picked
+)
+SELECT file_path, line_no, label, numbers::FLOAT[] AS features,
+    list_filter(names, lambda name: name <> 'Label' AND NOT list_contains(wanted, name)) AS dropped_columns
+FROM parsed WHERE len(list_filter(numbers, lambda x: isfinite(x))) = len(list_intersect(wanted, names))
+QUALIFY row_number() OVER (PARTITION BY label, numbers ORDER BY file_path, line_no) = 1
+"""

@@ -1,4 +1,4 @@
-"""Judging the logged predictions of past runs.
+"""Judging the logged predictions of past runs, and saved detectors on new captures.
 
 A prediction logged twice counts once, and one without a binary truth or a probability is skipped.
 """
@@ -6,6 +6,10 @@ A prediction logged twice counts once, and one without a binary truth or a proba
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.functions.verdicts import shown, sigmoid
+from flowsieve.models.examples import example_logits, real_examples
+from flowsieve.models.saved import load_detectors, load_scaler
+from flowsieve.operators.cleaning import drop_incomplete
 from flowsieve.operators.evaluation import (
     GROUP_KEY,
     class_report,
@@ -16,9 +20,17 @@ from flowsieve.operators.evaluation import (
     usable_predictions,
     verdict_changes,
 )
+from flowsieve.operators.labels import binary_label
+from flowsieve.operators.ordering import number_lines
+from flowsieve.schema import MISSING_LABEL
+from flowsieve.settings import WindowShape
 from flowsieve.sinks.outputs import publish
 from flowsieve.sinks.results import write_evaluation
+from flowsieve.sources.captures import read_captures
 from flowsieve.sources.tables import read_table
+from flowsieve.storage import materialize
+
+ALL_FILES = "all"
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,6 +42,40 @@ def evaluate_predictions(spark: SparkSession, data_dir: str, output_dir: str | N
         return write_evaluation(output, evaluate(_predictions(spark, data_dir), GROUP_KEY), per=["run_id"])
 
 
+def evaluate_on_captures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Test the saved detectors on newly captured, labelled traffic: per file, and pooled as the file ``all``.
+
+    Lines with a label and finite values for all of the model's features are scaled by the saved scaler and
+    judged singly (``tabular``) and in sliding windows within their file (``sequence``). The ROC area ranks the
+    probabilities as they are shown, to six decimals. Writes these rows as ``capture_metrics``, the result files
+    of the pooled evaluation, and overlong lines to ``quarantine``.
+    """
+    scaler, detectors = load_scaler(spark, model_dir or data_dir), load_detectors(spark, model_dir or data_dir)
+    rows, overlong = read_captures(read_table(spark, data_dir, "capture_lines"), scaler.headers)
+    counted = drop_incomplete(rows.where(F.col("label") != MISSING_LABEL)).withColumns(
+        {"features": scaler.scale("features"), "label_binary": binary_label(F.col("label"))}
+    )
+    window = WindowShape(max(detector.window.length for detector in detectors.values()))
+    examples = real_examples(number_lines(materialize(counted)), window, "file_path")
+    scores = example_logits(examples, detectors).select(
+        F.explode(F.array("series", F.lit(ALL_FILES))).alias("file_path"),
+        "stage",
+        "head",
+        "label_binary",
+        sigmoid(F.col("logit")).alias("attack_probability"),
+    )
+    evaluation = evaluate(scores.withColumn("shown", shown("attack_probability")), scores.columns[:3], "shown")
+    with publish(spark, output_dir) as output:
+        output.export(overlong, "quarantine.parquet")
+        stored = output.table(evaluation, "capture_metrics")
+        output.export(stored, "capture_metrics.csv")
+        pooled = stored.where(F.col("file_path") == ALL_FILES).drop("file_path")
+        write_evaluation(output, pooled.withColumn("eval_set", F.concat(F.lit("captures_"), "head")))
+    return stored
+
+
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all four confusion cells of every run, stage and set, each with its weight within its row."""
     return confusion_cells(confusion_counts(_predictions(spark, data_dir), GROUP_KEY), GROUP_KEY)

@@ -1,5 +1,9 @@
 """What the evaluation jobs return, in DuckDB's SQL."""
 
+from flowsieve.plans.captures_sql import MERGE_CAPTURE_FILES
+from flowsieve.plans.shared_sql import last_rows, texts
+from flowsieve.schema import FEATURE_HEADERS
+
 CONFUSION_COUNTS = """
     usable AS (
         SELECT DISTINCT run_id, stage, eval_set, example_id, scored_at, label_binary AS actual,
@@ -15,6 +19,10 @@ CONFUSION_COUNTS = """
         FROM usable GROUP BY ALL
     )"""
 
+_RATES = """tp / greatest(tp + fp, 1) AS precision, tp / greatest(tp + fn, 1) AS recall,
+    2 * tp / greatest(2 * tp + fp + fn, 1) AS f1, roc_auc,
+    fp / greatest(fp + tn, 1) AS false_positive_rate, fn / greatest(fn + tp, 1) AS false_negative_rate"""
+
 EVALUATE_PREDICTIONS = f"""
 WITH {CONFUSION_COUNTS},
 areas AS (
@@ -22,9 +30,7 @@ areas AS (
     FROM usable attack JOIN usable benign USING (run_id, stage, eval_set)
     WHERE attack.actual = 1 AND benign.actual = 0 GROUP BY ALL
 )
-SELECT counts.*, tp / greatest(tp + fp, 1) AS precision, tp / greatest(tp + fn, 1) AS recall,
-    2 * tp / greatest(2 * tp + fp + fn, 1) AS f1, roc_auc,
-    fp / greatest(fp + tn, 1) AS false_positive_rate, fn / greatest(fn + tp, 1) AS false_negative_rate
+SELECT counts.*, {_RATES}
 FROM counts LEFT JOIN areas USING (run_id, stage, eval_set)
 """
 
@@ -80,3 +86,40 @@ SELECT run_id, eval_set, count(*) FILTER (was_right AND is_right) AS both_right,
     avg(is_right::INT - was_right::INT) AS accuracy_gain
 FROM pairs GROUP BY run_id, eval_set
 """
+
+EVALUATE_ON_CAPTURES = f"""
+WITH cells AS (
+    SELECT file_path, line_no, (label <> 'BENIGN')::INT AS actual,
+        unnest(features) AS x, unnest({texts(FEATURE_HEADERS)}) AS header_name
+    FROM ({MERGE_CAPTURE_FILES}) WHERE label <> 'nan'
+),
+scaled AS (
+    SELECT file_path, line_no, actual, list((x - center) / spread ORDER BY feature_no) AS features
+    FROM cells JOIN model_features USING (header_name)
+    WHERE isfinite(x) GROUP BY ALL HAVING count(*) = (SELECT count(*) FROM model_features)
+),
+windowed AS (SELECT *, flatten({last_rows("features", 10, "file_path", "line_no")}) AS joined FROM scaled),
+logits AS (
+    SELECT file_path, stage, actual, unnest(['tabular', 'sequence']) AS head, unnest([
+        row_bias + list_dot_product(features, row_weights), window_bias + list_dot_product(joined, window_weights)
+    ]) AS logit
+    FROM windowed, detectors
+),
+scores AS (
+    SELECT unnest([file_path, 'all']) AS file_path, stage, head, actual, 1 / (1 + exp(-logit)) AS p
+    FROM logits WHERE logit IS NOT NULL
+),
+counts AS (
+    SELECT file_path, stage, head,
+        count(*) FILTER (actual = 0 AND p < 0.5) AS tn, count(*) FILTER (actual = 0 AND p >= 0.5) AS fp,
+        count(*) FILTER (actual = 1 AND p < 0.5) AS fn, count(*) FILTER (actual = 1 AND p >= 0.5) AS tp,
+        avg((actual = (p >= 0.5)::INT)::INT) AS accuracy
+    FROM scores GROUP BY ALL
+),
+areas AS (
+    SELECT file_path, stage, head, avg((sign(round(attack.p, 6) - round(benign.p, 6)) + 1) / 2) AS roc_auc
+    FROM scores attack JOIN scores benign USING (file_path, stage, head)
+    WHERE attack.actual = 1 AND benign.actual = 0 GROUP BY ALL
+)
+SELECT counts.*, {_RATES} FROM counts LEFT JOIN areas USING (file_path, stage, head)
+"""

@@ -14,6 +14,7 @@ from flowsieve.models.stealth import replay_weights
 from flowsieve.schema import BASELINE, ERROR_RATES, LOSSES, METRICS, ROBUST, SPLITS, STAGES
 from flowsieve.sinks.outputs import publish, publish_table
 from flowsieve.sources.run_files import (
+    ATTACKER_STATE_FILE,
     CONFUSION_SUFFIX,
     FEEDBACK_FILE,
     HISTORY_SUFFIX,
@@ -33,6 +34,7 @@ from flowsieve.sources.tables import read_table
 
 _HISTORY_FILES = {stage: stage + HISTORY_SUFFIX for stage in STAGES}
 _SUMMARY_COLUMNS = ("stage", "split", *METRICS)
+_ATTACKER_SETTINGS = {"noise_size": "int", "epochs": "int", "learning_rate": "double"}
 
 
 def collect_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,6 +120,37 @@ def stealth_weight_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_attacker_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Report how each run's attacker fared: detection rate and loss per feedback step, and its final state.
+
+    Writes an ``attacker_report`` per run as JSON, with the attacker's training settings if the run saved
+    its state, and lists the runs whose feedback log is missing or empty in ``runs_without_attacker``.
+    """
+    texts = latest_texts(read_table(spark, data_dir, "run_files"), log=FEEDBACK_FILE, state=ATTACKER_STATE_FILE)
+    state = json_object(F.col("state"), list(_ATTACKER_SETTINGS))
+    histories = texts.select(
+        "run_id",
+        _decimals(F.col("log"), "detection_rate").alias("detection_rates"),
+        _decimals(F.col("log"), "attacker_loss").alias("attacker_losses"),
+        *[as_number(state[name], kind).alias(name) for name, kind in _ATTACKER_SETTINGS.items()],
+    )
+    steps = {
+        "detection_rate": F.col("detection_rates"),
+        "attacker_loss": F.col("attacker_losses"),
+        "stealth_weight": replay_weights("detection_rates"),
+    }
+    finals = ("final_detection_rate", "final_loss", "stealth_weight")
+    last = {name: F.try_element_at(values, F.lit(-1)) for name, values in zip(finals, steps.values(), strict=True)}
+    history = F.arrays_zip(*steps.values()).cast(f"array<struct<{', '.join(f'{name}: double' for name in steps)}>>")
+    with publish(spark, output_dir) as output:
+        runs = output.table(histories.withColumns({"rounds": F.size("detection_rates"), **last}), "attacker_runs")
+        played = runs.where("rounds > 0")
+        reports = played.select("run_id", "rounds", *finals, *_ATTACKER_SETTINGS, history.alias("feedback_history"))
+        output.report(reports, "attacker_report.json", per=["run_id"])
+        output.export(runs.where("rounds = 0").select("run_id"), "runs_without_attacker.csv")
+    return played.select("run_id", "rounds", "detection_rates", "attacker_losses", *finals)
+
+
 def align_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up each run's baseline and robust validation loss by epoch. Where one is unknown, it shows 0."""
     histories = read_table(spark, data_dir, "run_files").where(F.col("file_name").isin(*_HISTORY_FILES.values()))

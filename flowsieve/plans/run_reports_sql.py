@@ -95,6 +95,18 @@ steps(run_id, step_no, detection_rate, stealth_weight) AS (
 SELECT * FROM steps WHERE step_no > 0
 """
 
+REPORT_ATTACKER_RUNS = f"""
+WITH {LATEST_FILES},
+losses AS (
+    SELECT run_id, line_no AS step_no, {decimal(_cell("attacker_loss"))} AS loss
+    FROM data_lines WHERE file_name = 'attacker_feedback.csv'
+)
+SELECT run_id, count(*)::INT AS rounds, list(detection_rate ORDER BY step_no) AS detection_rates,
+    list(loss ORDER BY step_no) AS attacker_losses, detection_rates[-1] AS final_detection_rate,
+    attacker_losses[-1] AS final_loss, max_by(stealth_weight, step_no) AS stealth_weight
+FROM ({STEALTH_WEIGHT_SCHEDULE}) JOIN losses USING (run_id, step_no) GROUP BY run_id
+"""
+
 ALIGN_LOSS_CURVES = f"""
 WITH histories AS ({COLLECT_LOSS_HISTORIES})
 SELECT run_id, epoch, {each("coalesce(@.tabular_validation_loss, 0) AS @_loss", STAGES)},

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from flowsieve.plans import evaluation_sql
-from flowsieve.plans.evaluation import approx_roc_auc, evaluate_predictions
-from tests.made_up import START
-from tests.support import part_lines, roc_area, run_sql, write_tables
+from flowsieve.plans.evaluation import approx_roc_auc, evaluate_on_captures, evaluate_predictions
+from flowsieve.plans.run_reports import collect_confusion_files, collect_metric_summaries, collect_run_metrics
+from flowsieve.schema import METRICS
+from tests.made_up import START, lines_of, one_feature_model
+from tests.support import assert_same_rows, csv_table, part_lines, roc_area, run_sql, stored, write_tables
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -37,11 +39,12 @@ def test_result_files(spark, tmp_path):
     cases = [(0, 0.1), (0, 0.6), *[(1, 0.9)] * 31]
     rows = [(7, "baseline", "test_tabular", n, *case, START) for n, case in enumerate(cases)]
     rows += [(7, "robust", "test_adversarial_tabular", 1, 1, 0.9, START)]
+    rows += [(8, "baseline", "test_tabular", 1, 0, 0.9, START)]
     evaluate_predictions(spark, write_tables(tmp_path, predictions=rows), str(tmp_path / "out"))
     folder = tmp_path / "out" / "v0001"
 
     def document(name, result):
-        ((line,),) = part_lines(folder / name / f"result={result}")
+        ((line,),) = part_lines(folder / name / "run_id=7" / f"result={result}")
         return json.loads(line)
 
     report = document("classification_report.json", "baseline_test_tabular")
@@ -49,8 +52,44 @@ def test_result_files(spark, tmp_path):
     assert report["macro avg"]["precision"] == pytest.approx(63 / 64) and report["accuracy"] == pytest.approx(32 / 33)
     assert "0" not in document("classification_report.json", "robust_test_adversarial_tabular")
     assert document("metrics.json", "robust_test_adversarial_tabular")["roc_auc"] is None
-    assert part_lines(folder / "confusion_matrix.csv" / "result=baseline_test_tabular") == [
-        ["run_id,actual,pred_0,pred_1", "7,actual_0,1,1", "7,actual_1,0,31"]
+    assert part_lines(folder / "confusion_matrix.csv" / "run_id=7" / "result=baseline_test_tabular") == [
+        [",pred_0,pred_1", "actual_0,1,1", "actual_1,0,31"]
     ]
     (summary,) = part_lines(folder / "metrics_summary.csv" / "run_id=7")
     assert len(summary) == 3 and [summary] == part_lines(folder / "final_report.csv" / "run_id=7")
+
+
+def test_the_latest_evaluation_of_many_runs_reads_back(spark, awkward_dir, tmp_path):
+    replaced = write_tables(tmp_path / "old", predictions=[(99, "robust", "test_tabular", 1, 1, 0.9, START)])
+    evaluate_predictions(spark, replaced, f"{tmp_path}/runs")
+    result = evaluate_predictions(spark, awkward_dir, f"{tmp_path}/runs")
+    columns = ["run_id", "stage", "eval_set", *METRICS]
+    for collect in (collect_run_metrics, collect_metric_summaries):
+        assert_same_rows(collect(spark, str(tmp_path)).select(columns), result.select(columns))
+    matrices = collect_confusion_files(spark, str(tmp_path))
+    cells = matrices.select("run_id", "matrix_name", "actual", "predicted", "examples")
+    assert sorted(map(tuple, cells.collect())) == sorted(
+        (row.run_id, f"{row.stage}_{row.eval_set}", f"actual_{cell // 2}", f"pred_{cell % 2}", row[name])
+        for row in result.collect()
+        for cell, name in enumerate(("tn", "fp", "fn", "tp"))
+    )
+
+
+def test_saved_detectors_on_new_captures(spark, tmp_path):
+    # The detectors flag a duration of 10 or more in the last row.
+    long = ["Label,Flow Duration", *["BENIGN,4"] * 8, "BENIGN,12", "Sweep,10", "Sweep,8", ",99", "Sweep,inf", "a,1,2"]
+    files = {"day/long.csv": long, "short.csv": ["Flow Duration,Label", "14,Benign"]}
+    data_dir = write_tables(tmp_path, capture_lines=lines_of(files), **one_feature_model())
+    result = evaluate_on_captures(spark, data_dir, data_dir).where("stage = 'robust'")
+    assert sorted(map(tuple, result.select("file_path", "head", "tn", "fp", "fn", "tp", "roc_auc").collect())) == [
+        ("all", "sequence", 0, 0, 1, 1, None),
+        ("all", "tabular", 8, 1, 1, 2, 25 / 27),
+        ("day/long.csv", "sequence", 0, 0, 1, 1, None),
+        ("day/long.csv", "tabular", 8, 1, 1, 1, 16 / 18),
+        ("short.csv", "tabular", 0, 0, 0, 1, None),
+    ]
+    folder = tmp_path / "v0001"
+    matrix = part_lines(folder / "confusion_matrix.csv" / "result=robust_captures_tabular")
+    assert matrix == [[",pred_0,pred_1", "actual_0,8,1", "actual_1,1,2"]]
+    assert len(csv_table(folder / "metrics_summary.csv")) == 4
+    assert list(stored(folder, "quarantine").line_text) == ["a,1,2"]

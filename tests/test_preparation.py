@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 
 from flowsieve.plans import captures_sql
+from flowsieve.plans.captures import discover_feature_matrix
 from flowsieve.plans.preparation import prepare_train_fitted_set, prepare_training_set
 from flowsieve.schema import FEATURE_COLUMNS, FEATURE_HEADERS
 from flowsieve.settings import PrepareOptions, WindowShape
 from tests.made_up import CAPTURE_HEADER, capture_line, lines_of
-from tests.support import assert_proportional, assert_same_rows, part_lines, run_sql, stored, write_tables
+from tests.support import assert_proportional, assert_same_rows, json_lines, part_lines, run_sql, stored, write_tables
 
 
 def test_prepare_training_set(spark, sample_dir, tmp_path):
@@ -60,10 +61,36 @@ def test_other_balance_and_scaling_options(spark, tmp_path, balance, sizes):
 
 
 def test_features_can_be_taken_from_the_headers(spark, tmp_path):
-    files = {"b.csv": ["Label,y.z,x,same", "A,1,2,0", "B,3,5,0"], "a.csv": [" x,same,Label,y.z", "7,0,A,1", "9,0,B,8"]}
+    files = {
+        "b.csv": ["Label,y.z,x,same,Note", "A,1,2,0,fine", "B,3,5,0,"],
+        "a.csv": [" x,same,Label,y.z", "7,0,A,1", "9,0,B,8"],
+    }
     data_dir = write_tables(tmp_path, capture_lines=lines_of(files))
     assert prepare_training_set(spark, data_dir, data_dir, options=PrepareOptions(feature_headers=())).count() == 4
     assert part_lines(tmp_path / "v0001" / "feature_names.txt") == [["x", "y.z"]]
+    assert part_lines(tmp_path / "v0001" / "dropped_columns.txt") == [["Note"]]
+
+
+def test_a_feature_matrix_is_discovered(spark, tmp_path):
+    first = ["Note,b,Label,B", "x,1,A,0", "y,1,A,-0", "Note,b,Label,B", "3,inf,A,1", "z,2,A", "z,oops,A,1", "1,2,3,4,5"]
+    files = {"1.csv": first, "2.csv": ["b,tie,label", "1,7,5", "4,seven,5"]}
+    data_dir = write_tables(tmp_path, capture_lines=lines_of(files))
+    assert sorted(map(tuple, discover_feature_matrix(spark, data_dir, data_dir).collect())) == [
+        ("1.csv", 1, "A", [0.0, 1.0, None], ["Note"]),
+        ("2.csv", 1, "nan", [None, 1.0, 5.0], ["tie"]),
+        ("2.csv", 2, "nan", [None, 4.0, 5.0], ["tie"]),
+    ]
+    folder = tmp_path / "v0001"
+    assert part_lines(folder / "feature_names.txt") == [["B", "b", "label"]]
+    assert list(stored(folder, "feature_matrix").columns[3:]) == ["B", "b_", "label_"]
+    assert list(stored(folder, "quarantine").line_no) == [7]
+    report = json_lines(folder / "discovery_report.json")
+    assert report == [{"kept_rows": 3, "removed_rows": 4, "dropped_columns": ["Note", "tie"]}]
+
+
+def test_captures_without_a_numeric_column_give_no_matrix(spark, tmp_path):
+    with pytest.raises(ValueError, match="no numeric feature"):
+        discover_feature_matrix(spark, write_tables(tmp_path, capture_lines=lines_of({"a.csv": ["x,Label", "a,b"]})))
 
 
 @pytest.mark.parametrize(
