@@ -22,7 +22,6 @@ from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,7 @@ from flowsieve.functions.arrays import constant
 from flowsieve.llm.buffers import cut, edges_of, flat_bytes
 from flowsieve.llm.corpus import doc_id, map_slices, text_key, whole_text
 from flowsieve.llm.pieces import PACKED_ID, SLICE_BYTES, Encoder, encoder_maker
-from flowsieve.storage import has_content, materialize, qualified_uri
+from flowsieve.storage import arrow_location, has_content, materialize, qualified_uri
 
 _INDEX = (
     "shard int, file string, offset long, plane_bits int, frame_sizes array<int>, start long, n_ids int, "
@@ -130,7 +129,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
 
 
 def _shard_folder(spark: SparkSession, path: str) -> str:
-    return qualified_uri(spark, f"{path}/shards").replace("s3a://", "s3://", 1)
+    return qualified_uri(spark, f"{path}/shards")
 
 
 def _cut_blocks(
@@ -165,7 +164,7 @@ def _write_shard(
     shard = TaskContext.get().partitionId()
     name = f"{shard:06d}-{uuid.uuid4().hex}.planes"
     compressor = zstandard.ZstdCompressor(block_format.level, write_checksum=True)
-    file_system, location = pyarrow.fs.FileSystem.from_uri(folder)
+    file_system, location = arrow_location(folder)
     file_system.create_dir(location)
     blocks, start = _cut_blocks(chain([first], slices), make_encoder(), end_id, block_format.block_ids), 0
     with file_system.open_output_stream(f"{location}/{name}") as file:
@@ -179,7 +178,7 @@ def _write_shard(
 
 def _read_blocks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
     """Each index entry with the ids of its block."""
-    file_system, location = pyarrow.fs.FileSystem.from_uri(folder)
+    file_system, location = arrow_location(folder)
     decompress = zstandard.ZstdDecompressor().decompress
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         edges = edges_of(entry["frame_sizes"]).tolist()
