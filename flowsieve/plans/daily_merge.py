@@ -10,7 +10,7 @@ from flowsieve.functions.times import utc_day
 from flowsieve.operators.cleaning import fingerprint, labelled_flows
 from flowsieve.sinks.outputs import publish, published_versions
 from flowsieve.sources.tables import read_table
-from flowsieve.storage import fresh_path, materialize
+from flowsieve.storage import fresh_path, materialize, scratch_scope
 
 _SCHEMAS = {
     "clean_flows": (
@@ -34,15 +34,8 @@ def merge_daily_flows(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output_dir = output_dir or fresh_path(spark, "output")
     flows = labelled_flows(read_table(spark, data_dir, "flows")).withColumn("load_day", utc_day("received_at"))
-    arrivals = materialize(_new_arrivals(flows, read_merged(spark, output_dir, "loaded_flows")))
-    if not arrivals.isEmpty():
-        contents = materialize(_daily_contents(arrivals, read_merged(spark, output_dir)))
-        firsts = contents.where("is_inserted").select("flow_id", "fingerprint")
-        inserted = flows.select("load_day", "flow_id", "label", narrow("features").alias("features"))
-        with publish(spark, output_dir) as output:
-            output.export(arrivals.drop("fingerprint"), "loaded_flows.parquet")
-            output.export(_load_counts(contents), "load_counts.parquet")
-            output.export(inserted.join(firsts, "flow_id").sortWithinPartitions("load_day"), "clean_flows.parquet")
+    with scratch_scope(spark):
+        _load(flows, output_dir)
     return _load_log(read_merged(spark, output_dir, "load_counts"))
 
 
@@ -52,6 +45,20 @@ def read_merged(spark: SparkSession, output_dir: str, name: str = "clean_flows")
     return spark.read.schema(_SCHEMAS[name]).parquet(*paths) if paths else local_frame(spark, [], _SCHEMAS[name])
 
 
+def _load(flows: DataFrame, output_dir: str) -> None:
+    spark = flows.sparkSession
+    arrivals = materialize(_new_arrivals(flows, read_merged(spark, output_dir, "loaded_flows")))
+    if arrivals.isEmpty():
+        return
+    contents = materialize(_daily_contents(arrivals, read_merged(spark, output_dir)))
+    firsts = contents.where("is_inserted").select("flow_id", "fingerprint")
+    inserted = flows.select("load_day", "flow_id", "label", narrow("features").alias("features"))
+    with publish(spark, output_dir) as output:
+        output.export(arrivals.drop("fingerprint"), "loaded_flows.parquet")
+        output.export(_load_counts(contents), "load_counts.parquet")
+        output.export(inserted.join(firsts, "flow_id").sortWithinPartitions("load_day"), "clean_flows.parquet")
+
+
 def _new_arrivals(flows: DataFrame, loaded: DataFrame) -> DataFrame:
     """The flows that are not loaded yet, with the fingerprints of the complete ones in place of their content."""
     first_day, last_day = flows.agg(F.min("load_day"), F.max("load_day")).first()

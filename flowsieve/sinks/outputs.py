@@ -142,7 +142,7 @@ def run_once(
     if path:
         log.info("Skipping: %s is complete", path)
         return StageResult(path, skipped=True)
-    with publish(spark, output_dir) as output:
+    with storage.scratch_scope(spark), publish(spark, output_dir) as output:
         work(output)
     return StageResult(output.path, skipped=False)
 

@@ -3,13 +3,18 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.functions.arrays import quoted
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_PROPERTY = "flowsieve.scratch"
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
@@ -35,14 +40,29 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new folder for intermediate data, removed again when the application ends."""
-    path = fresh_path(spark, "scratch")
+    """A new folder for intermediate data, removed again when its ``scratch_scope`` or the application ends."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else fresh_path(spark, "scratch")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate data made inside the block in a new folder, and remove that folder afterwards."""
+    context, folder = spark.sparkContext, scratch_path(spark)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into the shared folder.
 
@@ -54,7 +74,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 def write_and_read(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as a new Parquet table and return the stored rows."""
     frame.write.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*map(quoted, frame.columns))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -2,11 +2,12 @@
 
 import json
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from flowsieve.frames import local_frame
+from flowsieve.frames import concurrently, local_frame
 from flowsieve.models.saved import load_label_names
 from flowsieve.plans import daily_merge_sql, splits_sql
 from flowsieve.plans.captures import inventory_capture_files, merge_capture_files
@@ -20,7 +21,7 @@ from flowsieve.schema import table_schema
 from flowsieve.sinks.batches import AppendTable, UpsertTable
 from flowsieve.sinks.outputs import Output, publish_table, published, run_once
 from flowsieve.sources.tables import read_table
-from flowsieve.storage import materialize, shared_folder
+from flowsieve.storage import materialize, scratch_scope, shared_folder
 from tests import made_up
 from tests.support import assert_same_rows, part_lines, run_sql, session_setting, write_tables
 
@@ -121,6 +122,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_the_intermediate_tables_made_in_it_and_no_others(spark):
+    def files_of_a_new_table() -> list[Path]:
+        return [Path(uri.removeprefix("file://")) for uri in materialize(spark.range(3)).inputFiles()]
+
+    before = files_of_a_new_table()
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, files_of_a_new_table)
+    assert all(map(Path.exists, before + files_of_a_new_table())) and not any(map(Path.exists, inside))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
