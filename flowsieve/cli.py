@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from flowsieve.jobs import all_jobs
 from flowsieve.session import build_session
@@ -15,11 +15,11 @@ _SHOWN_ROWS, _SHOWN_WIDTH = 20, 40
 type Reader = Callable[[argparse.Namespace], object]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show its first rows or store them all."""
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one of ``jobs``, by default of the flow jobs, and show its first rows or store them all."""
     parser = argparse.ArgumentParser(prog="flowsieve", description="Spark jobs on network flows and attack detectors.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder with the input tables or files")

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,8 +16,15 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                is_own = inspect.isfunction(member) and member.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = member
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one module defines, by name."""
+    own = {name: one for name, one in vars(module).items() if inspect.isfunction(one) and not name.startswith("_")}
+    return {
+        name: job
+        for name, job in own.items()
+        if job.__module__ == module.__name__ and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
