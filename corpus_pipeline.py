@@ -11,7 +11,7 @@ from flowsieve.llm.decontamination import drop_contaminated
 from flowsieve.llm.exact_dedup import drop_exact_duplicates
 from flowsieve.llm.language_id import keep_identified
 from flowsieve.llm.simhash import drop_near_duplicates
-from flowsieve.storage import materialize
+from flowsieve.storage import scratch_path, scratch_scope, write_and_read
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder. Each result is stored as Parquet in the shared folder."""
-    docs = queries.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents of a data folder."""
+    return _result_of(len(STAGES), spark, sf_dir)
+
+
+def _result_of(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the first ``stages`` leave, as Parquet in the shared folder. What led to it is removed once it is stored."""
+    if not stages:
+        return queries.read_corpus_table(spark, sf_dir)
+    name, stage = STAGES[stages - 1]
+    path = f"{scratch_path(spark)}/{name}"
+    with scratch_scope(spark):
+        return write_and_read(stage(spark, _result_of(stages - 1, spark, sf_dir), sf_dir), path)
