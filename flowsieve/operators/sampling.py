@@ -6,7 +6,6 @@ Rows below the band are only counted, the roughly sqrt(k) rows inside it are ran
 winning ticket known, the sample is a lookup and a filter.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
