@@ -66,7 +66,7 @@ def detector_loss_history(
 ) -> DataFrame:
     """Train the row and window detectors, and return their train and validation loss after every epoch.
 
-    Writes the history as CSV and the final models as ``detectors``.
+    Writes the history as CSV, and the final models as the baseline stage.
     """
     trained = _train_by_epochs(read_splits(spark, data_dir, TRAIN, VALIDATION), options)
     history = trained.history(spark)
