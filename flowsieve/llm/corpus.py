@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +22,7 @@ Kernel = Callable[[pa.Array], Sequence]
 BROADCAST_KEYS = 500_000
 
 _HOT_KEYS_PER_PARTITION = 4
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def whole_text(name: str = "text") -> Column:
@@ -45,6 +46,15 @@ def texts_of(docs: DataFrame, *carried: Column, name: str = "text") -> DataFrame
     return spread(rows, *(rows.columns if carried else ()))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen a size itself.
+
+    The default is 64 MB, of which the JVM and the worker each hold copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut between rows, so that the last column of each holds about ``limit`` bytes."""
     for batch in batches:
@@ -65,8 +75,11 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(text_slices(batches, limit)):
             yield pa.record_batch(list(columns), schema=fields)
-        pa.default_memory_pool().release_unused()
+        # The worker lives on for other tasks, so it gives back what Arrow and the C library have kept.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
+    limit_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(run, struct)
 
 

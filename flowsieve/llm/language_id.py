@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.frames import collect_bounded
 from flowsieve.llm.buffers import BLANK, bounded_slices, character_classes, edges_of, owners, spaced_words
-from flowsieve.llm.corpus import doc_id, map_slices, per_text, texts_of, whole_text
+from flowsieve.llm.corpus import doc_id, limit_arrow_batches, map_slices, per_text, texts_of, whole_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -104,6 +104,7 @@ def keep_identified(
             accepted[rows] = pc.is_in(predictions, wanted).to_numpy(zero_copy_only=False) & (scores >= min_score)
         return pa.array(accepted)
 
+    limit_arrow_batches(docs.sparkSession)
     return docs.where(is_accepted(whole_text()))
 
 

@@ -32,7 +32,7 @@ from flowsieve.llm.buffers import (
 )
 
 PACKED_ID = np.dtype("<u4")
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 Encoder = Callable[[pa.Array], pa.Array]
 
