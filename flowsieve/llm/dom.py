@@ -63,9 +63,8 @@ _WORD_CUES = {
 }
 _N_CUES = len(TAG_GROUPS) + len(ATTRIBUTE_GROUPS)
 _CONTENT_CUES = _TAG_CUES["article"] | _TAG_CUES["main"] | _WORD_CUES["content"]
-_CLUTTER_CUES = sum(
-    {*_WORD_CUES.values(), *(_TAG_CUES[tag] for tag in ("nav", "header", "footer", "aside", "form"))}
-) & ~_CONTENT_CUES
+_CLUTTER_TAGS = ("nav", "header", "footer", "aside", "form")
+_CLUTTER_CUES = sum({*_WORD_CUES.values(), *map(_TAG_CUES.get, _CLUTTER_TAGS)}) & ~_CONTENT_CUES
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
@@ -95,36 +94,32 @@ def parse_pages(pages: list[str]) -> list[Node]:
 def node_features(nodes: list[Node]) -> np.ndarray:
     """A row of features per node, from its subtree, its tag and attributes, its ancestors and its siblings."""
     parents, cues, texts, link_chars = zip(*nodes, strict=True)
-    tree = _Forest(np.array(parents))
-    cues, own_chars = np.array(cues), np.fromiter(map(len, texts), np.int64)
-    is_text = own_chars > 0
-    element_cues = np.where(is_text, cues[tree.parents], cues)
-    marked = [cues >> bit & 1 for bit in range(_N_CUES)]
-
-    chars, blocks, size = tree.below(own_chars), tree.below(is_text), tree.stops - tree.numbers
-    link_density = _ratio(tree.below(np.array(link_chars)), chars)
-    page_share = _ratio(chars, chars[tree.pages])
-    titles = tree.below(cues & _TAG_CUES["h1"] > 0)
-    articles = tree.below(cues & _TAG_CUES["article"] > 0)
-    # Whatever it is called, an element around titled content is layout rather than clutter.
-    is_content = (cues & _CONTENT_CUES > 0) & (cues & _CLUTTER_CUES == 0)
-    wraps_story = tree.below(is_content & (titles > 0)) > 0
-    is_clutter = (cues & _CLUTTER_CUES > 0) & ~wraps_story
-    in_clutter = tree.above(is_clutter)
+    tree, cues, link_chars = _Forest(np.array(parents)), np.array(cues), np.array(link_chars)
+    own_chars = np.fromiter(map(len, texts), np.int64)
+    is_text, size, depth = own_chars > 0, tree.stops - tree.numbers, tree.above(np.ones(len(nodes)))
+    chars = tree.below(own_chars)
+    link_density, page_share = _ratio(tree.below(link_chars), chars), _ratio(chars, chars[tree.pages])
+    titles, articles, mains = (tree.below(cues & _TAG_CUES[tag] > 0) for tag in ("h1", "article", "main"))
+
+    # Whatever it is called, an element around the main part or around titled content is layout rather than clutter.
+    is_content = (cues & _CONTENT_CUES > 0) & ((cues & _CLUTTER_CUES == 0) | (articles * titles + mains > 0))
+    wraps_story = tree.below(is_content & (titles > 0)) + mains > 0
+    in_clutter = tree.above((cues & _CLUTTER_CUES > 0) & ~wraps_story)
     in_content = tree.above(is_content & (in_clutter == 0))
     content_chars = tree.below(own_chars * (in_content > 0) * (in_clutter == 0))
-    free_chars = tree.below((own_chars - np.array(link_chars)) * (in_clutter == 0))
-    siblings = np.bincount(tree.parents[~tree.is_page], minlength=len(nodes))[tree.parents]
+    free_chars = tree.below((own_chars - link_chars) * (in_clutter == 0))
 
-    subtree = [is_text, chars, blocks, _ratio(chars, size), link_density, page_share, titles, articles, wraps_story]
-    subtree += [content_chars > 0, free_chars > 0, _ratio(free_chars, free_chars[tree.pages])]
+    density = [is_text, chars, tree.below(is_text), _ratio(chars, size), link_density, page_share]
+    contents = [titles, articles, wraps_story, content_chars > 0, free_chars > 0]
+    element_cues = np.where(is_text, cues[tree.parents], cues)
     attributes = [element_cues >> bit & 1 for bit in range(_N_CUES)]
-    ancestors = [tree.above(np.ones(len(nodes))), in_clutter, in_content, *(tree.above(mark) > 0 for mark in marked)]
+    ancestors = [depth, in_clutter, in_content, *(tree.above(cues >> bit & 1) > 0 for bit in range(_N_CUES))]
+    siblings = np.bincount(tree.parents[~tree.is_page], minlength=len(nodes))[tree.parents]
     family = [siblings, _ratio(chars, chars[tree.parents]), _ratio(chars[tree.parents], siblings)]
-    family += [feature[tree.parents] for feature in (link_density, page_share, titles)]
-    family += [titles[tree.parents[tree.parents]], tree.above(titles > 0) - ancestors[0]]
-    page = [_ratio(tree.numbers - tree.pages, size[tree.pages]), content_chars[tree.pages] > 0]
-    return np.array([*subtree, *attributes, *ancestors, *family, *page], np.float32).T
+    family += [link_density[tree.parents], page_share[tree.parents], depth - tree.above(titles > 0)]
+    page = [_ratio(tree.numbers - tree.pages, size[tree.pages]), _ratio(free_chars, free_chars[tree.pages])]
+    page += [content_chars[tree.pages] > 0]
+    return np.array([*density, *contents, *attributes, *ancestors, *family, *page], np.float32).T
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

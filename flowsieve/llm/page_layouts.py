@@ -44,11 +44,16 @@ class _Layout:
 
     def page(self) -> str:
         top = self._some(0.6, "notice", "header", "menu", "advert")
-        middle = self._some(0.2, "sidebar", "menu") + self._story() + self._some(0.4, "advert", "comments", "sidebar")
+        story = self._story() if self._draw.random() < 0.94 else ""
+        middle = self._some(0.2, "sidebar", "menu") + story + self._some(0.4, "advert", "comments", "sidebar")
         for _ in range(self._draw.choice([0, 0, 1, 1, 2, 3])):
             middle = self._wrapper(middle)
         body = top + middle + self._some(0.2, "form", "notice") + self._some(0.9, "footer")
-        if self._names_content and self._draw.random() < 0.05:
+        if not story and self._draw.random() < 0.5:
+            body = self._clutter(self._draw.choice(["menu", "header", "footer", "notice", "advert", "form"]))
+        elif self._draw.random() < 0.04:
+            body = story
+        elif self._names_content and self._draw.random() < 0.05:
             body = f"<form>{body}</form>"
         return f"<html><head><title>{self._words(2, 8)}</title></head><body>{body}</body></html>"
 
@@ -119,12 +124,12 @@ class _Layout:
 
     def _clutter(self, group: str) -> str:
         heading = self._repeat(0, 1, lambda: f"<h3>{self._words(1, 4)}</h3>")
+        site_name = self._draw.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self._words(1, 5))
+        teaser = self._draw.choice([self._links, self._blurb, self._comment])
         inner = {
             "menu": self._links,
-            "header": lambda: self._draw.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self._words(1, 5))
-            + self._repeat(0, 1, self._blurb)
-            + self._some(0.4, "menu"),
-            "sidebar": lambda: heading + self._repeat(1, 2, self._draw.choice([self._links, self._blurb, self._comment])),
+            "header": lambda: site_name + self._repeat(0, 1, self._blurb) + self._some(0.4, "menu"),
+            "sidebar": lambda: heading + self._repeat(1, 2, teaser),
             "footer": lambda: self._repeat(0, 1, self._links) + self._blurb(),
             "comments": lambda: heading + self._repeat(1, 5, self._comment),
         }.get(group, lambda: self._repeat(1, 2, self._blurb))()

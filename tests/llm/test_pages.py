@@ -93,7 +93,8 @@ def test_hand_written_layouts_give_their_article(extract):
         <main><article><h1>Fish &amp; chips</h1><p>{one}<p>Short<br>and <b>bold</b>&nbsp;&#33;
         <div class="ad">Buy now</div><ul><li>first<li>second <a href=x>link</a> here</ul><p hidden>secret</p>
         <p>{two}</p><section id="comments"><article><p>{chat}</p></article></section></article>
-        <aside><p>{prose(5, 70)}</p></aside></main><form><p>Mail us</p><button>Go</button></form><footer>© us</footer>"""
+        <aside><p>{prose(5, 70)}</p></aside></main>
+        <form><p>Mail us</p><button>Go</button></form><footer>© us</footer>"""
     named = f"""<body class="has-sidebar"><div id="topMenu"><a>One</a> <a>Two</a></div><div class="wrap">
         <div class="post-content"><h1>Title</h1><p>{one}</p><h2>More</h2><p>{two}</p></div>
         <div class="reader-comments"><div><p>{chat}</p></div></div><div class=sidebar>{prose(6, 30)}</div></div>"""
