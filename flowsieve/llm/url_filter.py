@@ -53,10 +53,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     index = _index_by_rarest_token(_compile(rules), tokens)
     fitting = _look_up_tokens(tokens, index).where(F.regexp_like(address, F.col("expression")))
     winners = fitting.groupBy("page").agg(F.max("rank").alias("winner"))
+    verdict = F.coalesce("winner.action", F.lit(default)).alias("verdict")
     return (
         addresses.join(winners, "page", "left")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("page.*", "winner.rule", "winner.priority", F.coalesce("winner.action", F.lit(default)).alias("verdict"))
+        .select("page.*", "winner.rule", "winner.priority", verdict)
     )
 
 
@@ -90,7 +91,7 @@ def _compile(rules: DataFrame) -> DataFrame:
 
 
 def _index_by_rarest_token(literals: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """One row (token, rank, expression) per rule. A rule with a token that no URL has can never fit, and is left out."""
+    """One row (token, rank, expression) per rule. A rule with a token that no URL has is left out."""
     literals = materialize(literals)
     frequencies = _look_up_tokens(url_tokens, literals.select("token").distinct()).groupBy("token").count()
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("urls"), "token"))

@@ -69,7 +69,8 @@ def model(spark):
 
 def test_mixtures_get_their_languages_and_shares(spark, model):
     parts = {"ka": prose("a", 150), "ru": prose("b", 70, "ru"), "schr": prose("c", 30, "schr")}
-    texts = [" ".join(parts.values()), f"{prose('d', 200, 'ru')} kakita", prose("e", 2, "schr"), "日本語のテキスト " * 30]
+    texts = [" ".join(parts.values()), f"{prose('d', 200, 'ru')} kakita", prose("e", 2, "schr")]
+    texts.append("日本語のテキスト " * 30)
     found = {row.doc_id: row for row in identify_languages(corpus(spark, enumerate(texts)), model).collect()}
     assert model.languages == ("ka", "ru", "schr")
     assert [part.lang for part in found[0].mixture] == list(parts)
@@ -123,7 +124,8 @@ def leaky_corpus() -> tuple[list[tuple], list[tuple]]:
         *[(100 + n, f"{prose(n, 9)} {second}") for n in range(30)],
     ]
     clean = [(20, " ".join(first.split()[:6])), *[(200 + n, prose(-n - 1, 300)) for n in range(40)]]
-    return [*leaks, leaks[0], *clean, *odd_rows()], [(1, first), (2, second), (3, second), (4, None), (5, ""), (6, "ka")]
+    items = [(1, first), (2, second), (3, second), (4, None), (5, ""), (6, "ka")]
+    return [*leaks, leaks[0], *clean, *odd_rows()], items
 
 
 def test_edited_and_very_frequent_copies_are_found_and_clean_documents_left_alone(spark):
