@@ -9,7 +9,6 @@ Only chunk hashes and one copy per task of each shared chunk are shuffled, never
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,11 @@ _TIERS_PER_DOUBLING = 1024
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES, dictionary_bytes: int = DICTIONARY_BYTES
+    docs: DataFrame,
+    tokenizer_path: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    dictionary_bytes: int = DICTIONARY_BYTES,
+    decode: bool = False,
 ) -> DataFrame:
     """One row (doc_id, reused_bytes, ids) per row of ``docs``; ``ids`` are little-endian 32-bit integers.
 
@@ -47,12 +50,24 @@ def encode_documents(
     Chunks have ``chunk_bytes`` on average. The most widely shared ones, up to ``dictionary_bytes`` of text, are
     encoded once for the whole corpus, and ``reused_bytes`` says how much of a text they covered. All others
     are encoded in the tasks that meet them. Neither option changes an id.
+
+    ``decode`` adds the ``text`` that ``decode_documents`` would, without a second Python worker in every task.
     """
     vocabulary = load_byte_level(tokenizer_path)
-    texts = texts_of(docs, doc_id())
+    texts, tokens = texts_of(docs, doc_id()), _token_table(vocabulary)
     shared = _encode_shared_chunks(texts, vocabulary, chunk_bytes, dictionary_bytes)
-    make_kernel = partial(_encoding_kernel, vocabulary, _token_table(vocabulary), shared, chunk_bytes)
-    return per_text(texts, make_kernel, "reused_bytes long, ids binary", SLICE_BYTES)
+
+    def make_kernel() -> Kernel:
+        encode = _encoding_kernel(vocabulary, tokens, shared, chunk_bytes)
+
+        def round_trip(batch: pa.Array) -> list:
+            reused, ids = encode(batch)
+            return [reused, ids, _decode(tokens, ids)]
+
+        return round_trip if decode else encode
+
+    columns = "reused_bytes long, ids binary" + (", text string" if decode else "")
+    return per_text(texts, make_kernel, columns, SLICE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -66,8 +81,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for packed in batches:
             for rows in bounded_slices(pc.binary_length(packed), SLICE_BYTES):
-                spelled = _spell(tokens, packed[rows]).to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+                yield _decode(tokens, packed[rows])
 
     return encoded.withColumn("text", decode(F.coalesce("ids", F.lit(b""))))
 
@@ -107,6 +121,10 @@ def _spell(tokens: pa.Array, packed: pa.Array) -> pa.Array:
     return regroup(tokens.take(np.minimum(ids, len(tokens) - 1)), edges)
 
 
+def _decode(tokens: pa.Array, packed: pa.Array) -> pa.Array:
+    return pa.array([text.decode(errors="replace") for text in _spell(tokens, packed).to_pylist()], pa.string())
+
+
 def _chunk_keys(chunks: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, chunks.to_pylist()), np.uint64).view(np.int64)
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
-from flowsieve.llm.chunk_encoding import decode_documents, encode_documents
+from flowsieve.llm.chunk_encoding import encode_documents
 from flowsieve.llm.decontamination import mark_contaminated
 from flowsieve.llm.exact_dedup import exact_duplicates
 from flowsieve.llm.html_extraction import extract_main_text, train_node_model
@@ -122,7 +122,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document its packed ``token_ids``, their number and SHA-256, and the SHA-256 of the text they decode to."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
+    return encode_documents(docs, tokenizer, decode=True).select(
         "doc_id",
         _n_tokens(),
         F.sha2("ids", 256).alias("ids_sha256"),
