@@ -7,6 +7,7 @@ return the columns of the documents.
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.llm import queries
+from flowsieve.llm.corpus import read_corpus_table
 from flowsieve.llm.decontamination import drop_contaminated
 from flowsieve.llm.exact_dedup import drop_exact_duplicates
 from flowsieve.llm.language_id import keep_identified
@@ -31,7 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of an item of the folder's benchmark."""
-    return drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _result_of(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the first ``stages`` leave, as Parquet in the shared folder. What led to it is removed once it is stored."""
     if not stages:
-        return queries.read_corpus_table(spark, sf_dir)
+        return read_corpus_table(spark, sf_dir)
     name, stage = STAGES[stages - 1]
     path = f"{scratch_path(spark)}/{name}"
     with scratch_scope(spark):

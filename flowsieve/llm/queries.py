@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
 from flowsieve.llm.chunk_encoding import encode_documents
+from flowsieve.llm.corpus import read_corpus_table
 from flowsieve.llm.decontamination import mark_contaminated
 from flowsieve.llm.exact_dedup import exact_duplicates
 from flowsieve.llm.html_extraction import extract_main_text, train_node_model
@@ -46,11 +47,6 @@ BLOCKED_HOST_WORDS = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def is_held_out() -> Column:
     """Whether a document belongs to the quarter that the language model never sees. One without an id does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
