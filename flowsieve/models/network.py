@@ -94,10 +94,15 @@ class Network:
 
 
 def _standard_normal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distribution function to 1e-12, by a Taylor step from a grid as NumPy has no erf, and the density."""
+    """The distribution function and the density, by a Taylor step from a grid as NumPy has no erf.
+
+    Doubles are exact to 1e-12. For the 32-bit values of training, the first term is as good as their precision.
+    """
     clipped = np.clip(values, -_GRID_END, _GRID_END)
     index = np.rint((clipped + _GRID_END) / _GRID_STEP).astype(np.intp)
     point, cdf, density = (table.take(index, mode="clip") for table in _TABLES[values.dtype])
     step = clipped - point
+    if values.dtype == np.float32:
+        return cdf + density * step, density
     bend = step * (point * point - 1) / 2
     return cdf + density * step * (1 + step * (bend / 3 - point / 2)), density * (1 + step * (bend - point))

@@ -16,7 +16,7 @@ _SALTS = 1024
 class Lookup(NamedTuple):
     """A computed table of any size, such as one with a row per class, and its measured size."""
 
-    table: DataFrame
+    computed: DataFrame
     rows: int
     size: int
 
@@ -25,13 +25,18 @@ class Lookup(NamedTuple):
         """Compute ``table`` for repeated use. Up to ``LOCAL_ROWS`` rows become part of the plan; more are stored."""
         head = table.limit(LOCAL_ROWS + 1).toArrow()
         if head.num_rows <= LOCAL_ROWS:
-            return cls(table.sparkSession.createDataFrame(head, table.schema).coalesce(1), head.num_rows, head.nbytes)
+            return cls(table.sparkSession.createDataFrame(head, table.schema), head.num_rows, head.nbytes)
         stored = materialize(table)
         return cls(stored, *stored.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first())
 
+    @property
+    def table(self) -> DataFrame:
+        """The table. A small one is a single partition, on which further steps need no shuffle."""
+        return self.computed.coalesce(1) if self.rows <= LOCAL_ROWS else self.computed
+
     def attach(self, rows: DataFrame, key: str, salt: Column, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table, in which ``key`` is unique."""
-        return look_up(rows, self.table, [key], salt, self.size, how)
+        return look_up(rows, self.computed, [key], salt, self.size, how)
 
 
 def salt_of(*columns: Column | str) -> Column:
