@@ -40,24 +40,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     url = whole_text("url")
     host, path = _lower(F.regexp_extract(url, _ADDRESS, 1)), F.regexp_extract(url, _ADDRESS, 2)
-    # Repeated rows are judged once. What is left is spread by page id, whichever host or URL is frequent.
-    addresses = materialize(
-        pages.groupBy(F.struct("page_id", host.alias("host"), path.alias("path")).alias("page")).agg(
-            F.count("*").alias("copies")
-        )
-    )
-    address = F.concat("page.host", "page.path")
+    # Rows are spread by a stored number of their own, however frequent an id, a host or a whole row is.
+    row = F.monotonically_increasing_id().alias("row")
+    addresses = materialize(pages.select(row, "page_id", host.alias("host"), path.alias("path")))
+    address = F.concat("host", "path")
     url_tokens = F.array_union(F.split(address, f"[^{_TOKEN_CHARACTER}]+"), F.array(F.lit(_ANY_URL)))
-    tokens = addresses.select("page", F.explode(url_tokens).alias("token"))
+    tokens = addresses.select("row", "host", "path", F.explode(url_tokens).alias("token"))
 
     index = _index_by_rarest_token(_compile(rules), tokens)
     fitting = _look_up_tokens(tokens, index).where(F.regexp_like(address, F.col("expression")))
-    winners = fitting.groupBy("page").agg(F.max("rank").alias("winner"))
+    winners = fitting.groupBy("row").agg(F.max("rank").alias("winner"))
     verdict = F.coalesce("winner.action", F.lit(default)).alias("verdict")
-    return (
-        addresses.join(winners, "page", "left")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("page.*", "winner.rule", "winner.priority", verdict)
+    return addresses.join(winners, "row", "left").select(
+        "page_id", "host", "path", "winner.rule", "winner.priority", verdict
     )
 
 
@@ -108,4 +103,4 @@ def _look_up_tokens(url_tokens: DataFrame, table: DataFrame) -> DataFrame:
     """Join by broadcast if the table's measured size allows it, else with each token spread over salts."""
     table = materialize(table)
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_RULE)).first()[0]
-    return look_up(url_tokens, table, ["token"], salt_of("page"), size or 0)
+    return look_up(url_tokens, table, ["token"], salt_of("row"), size or 0)

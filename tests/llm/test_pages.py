@@ -15,6 +15,7 @@ from flowsieve.llm.page_layouts import example_page, layout_examples
 from flowsieve.llm.queries import TRAINING_LAYOUTS
 from flowsieve.llm.url_filter import RULE_SCHEMA, judge_urls
 from flowsieve.operators import joins
+from flowsieve.session import default_settings
 from tests.llm.made_up import corpus, in_any_order, prose
 
 URLS = "page_id long, url string"
@@ -75,6 +76,16 @@ def test_the_token_index_loses_no_rule(spark):
     assert found == dict(enumerate(wanted)) and len(set(wanted)) > 15
 
 
+def test_copies_of_one_row_are_not_gathered_in_one_task(spark):
+    pages = spark.range(40_000, numPartitions=4).selectExpr("bigint(NULL) AS page_id", "'http://a.org/x' AS url")
+    judged = judge_urls(pages, local_frame(spark, [("block", "org", "/", 0)], RULE_SCHEMA))
+    tasks = judged.where("verdict = 'block'").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    # Spark would merge partitions as small as these.
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 15_000
+
+
 @pytest.fixture(scope="module")
 def extract(spark):
     model = train_node_model(layout_examples(spark, TRAINING_LAYOUTS))
