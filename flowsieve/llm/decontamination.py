@@ -2,8 +2,9 @@
 
 The *seeds* of an item are its rare word n-grams. Rarity comes from the frequencies of the words over the whole
 corpus, not from that of the n-gram itself: an item that leaked a million times must not look too common to
-search for. Seeds are joined to the documents' n-grams, and the passage around each hit is scored against the
-item by Smith-Waterman alignment over words.
+search for. Seeds are joined to the documents' n-grams, and the passage around the hits is scored against the
+item by Smith-Waterman alignment over words. One hit of a full seed is enough for that. Seeds that are a word
+shorter survive denser editing but also meet by chance, so a passage needs two of them.
 
 The benchmark is broadcast in blocks of bounded size, each of which meets the whole corpus. Texts are never
 shuffled, so a passage that many documents share is no hot key.
@@ -12,7 +13,8 @@ shuffled, so a passage that many documents share is no hot key.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +37,7 @@ _WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
 # In scripts that are written without blanks, every character counts as a word.
 _LONE_CHARACTERS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}]"
 _HASH_BASE = 0x9E3779B97F4A7C15
+_SHORT_SEEDS_NEEDED = 2
 _LEAK = "item_id long, score double, start long, stop long"
 
 
@@ -42,8 +45,8 @@ _LEAK = "item_id long, score double, start long, stop long"
 class LeakRule:
     """Which n-grams are seeds, and which alignments are leaks.
 
-    An n-gram of ``seed_words`` words is a seed if its words together carry ``seed_bits`` of information, and so
-    is the rarer half of every item's n-grams. An alignment is a leak if it scores like an exact copy of
+    An n-gram of ``seed_words`` words, or one fewer, is a seed if its words carry ``seed_bits`` of information,
+    and so is the rarer half of every item's n-grams. An alignment is a leak if it scores like an exact copy of
     ``min_share`` of the item. At least ``min_words`` matching words are asked of an item that has so many, and
     ``sure_words`` are always enough.
     """
@@ -54,6 +57,12 @@ class LeakRule:
     min_words: int = 8
     sure_words: int = 13
 
+    @property
+    def seed_weights(self) -> dict[int, int]:
+        """For each length of seed, how many short seeds one hit counts for."""
+        weights = {self.seed_words: _SHORT_SEEDS_NEEDED, self.seed_words - 1: 1}
+        return {length: weight for length, weight in weights.items() if length}
+
     def min_score(self, item_words: int) -> float:
         """The alignment score from which an item of this length has leaked."""
         return MATCH * min(item_words, max(self.min_words, min(self.sure_words, self.min_share * item_words)))
@@ -66,7 +75,7 @@ def find_leaks(
 
     ``score`` is that of the best alignment, relative to an exact copy of the whole item; ``start`` and ``stop``
     give its span in code points. Case and punctuation do not matter. Items with the same text count as one,
-    under their smallest id. Null and empty texts, and items with fewer words than a seed, match nothing.
+    under their smallest id. Null and empty texts, and items with fewer words than a full seed, match nothing.
     Texts of any length are searched whole. Null ids and repeated rows pass through, an empty table on either
     side gives no rows, and other columns are ignored. ``block_bytes`` does not change the result.
 
@@ -179,44 +188,63 @@ def _word_bits(texts: DataFrame, classes: np.ndarray, vocabulary: np.ndarray) ->
     return np.log2(smoothed.sum() / smoothed[1:])
 
 
-def _choose_seeds(block: list[Row], texts: DataFrame, classes: np.ndarray, rule: LeakRule) -> dict:
-    """What a search needs to know of a block of items, as plain arrays."""
-    words = _words(classes, pa.array([item.text for item in block]))
-    vocabulary, numbers = np.unique(words.hashes, return_inverse=True)
-    word_bits = _word_bits(texts, classes, vocabulary)[numbers]
-    grams, firsts = _grams(words, rule.seed_words)
-    bits = sum(word_bits[firsts + offset] for offset in range(rule.seed_words))
+def _rare_grams(words: _Words, word_bits: np.ndarray, length: int, rule: LeakRule) -> np.ndarray:
+    """The seeds of one length as records (gram, item, weight)."""
+    grams, firsts = _grams(words, length)
+    bits = sum(word_bits[firsts + offset] for offset in range(length))
     items = owners(words.edges)[firsts]
     is_seed = bits >= rule.seed_bits
     for start, stop in pairwise(np.unique(np.searchsorted(firsts, words.edges))):
         is_seed[start:stop] |= bits[start:stop] >= np.median(bits[start:stop])
+    is_seed &= np.diff(words.edges)[items] >= rule.seed_words
+    weights = np.full(len(grams), rule.seed_weights[length], np.int8)
+    return np.rec.fromarrays([grams, items, weights], names=["gram", "item", "weight"])[is_seed]
 
-    pairs = np.unique(np.rec.fromarrays([grams[is_seed], items[is_seed]], names=["gram", "item"]))
+
+def _choose_seeds(block: list[Row], texts: DataFrame, classes: np.ndarray, rule: LeakRule) -> dict:
+    """What a search needs to know of a block of items, as plain arrays."""
+    words = _words(classes, pa.array([item.text for item in block]))
+    vocabulary, numbers = np.unique(words.hashes, return_inverse=True)
+    word_bits, item_lengths = _word_bits(texts, classes, vocabulary)[numbers], np.diff(words.edges)
+    pairs = np.unique(np.concatenate([_rare_grams(words, word_bits, length, rule) for length in rule.seed_weights]))
     seeds, seed_starts = np.unique(pairs["gram"], return_index=True)
     return {
-        "seed_words": rule.seed_words,
+        "seed_lengths": list(rule.seed_weights),
         "seeds": seeds,
+        "seed_weights": pairs["weight"][seed_starts],
         "seed_edges": np.append(seed_starts, len(pairs)),
         "seed_items": np.array(pairs["item"]),
         "item_ids": [item.item_id for item in block],
         "item_words": words.hashes,
         "item_edges": words.edges,
-        "min_scores": [rule.min_score(length) for length in np.diff(words.edges).tolist()],
+        # No alignment with a positive score is longer than this, so passages that reach so far lose none.
+        "item_reaches": item_lengths * (1 + MATCH // -GAP),
+        "min_scores": [rule.min_score(length) for length in item_lengths.tolist()],
     }
 
 
+def _seed_hits(words: _Words, known: pd.Index, lengths: list[int]) -> np.ndarray:
+    """The positions at which seeds start, in order, and below them the numbers of those seeds."""
+    found = []
+    for length in lengths:
+        grams, firsts = _grams(words, length)
+        seeds = known.get_indexer(grams)
+        found.append([firsts[seeds >= 0], seeds[seeds >= 0]])
+    hits = np.hstack(found)
+    return hits[:, np.argsort(hits[0], kind="stable")]
+
+
 def _search(classes: np.ndarray, shared: Broadcast, slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
     block = shared.value
     known = pd.Index(block["seeds"])
     for batch in slices:
         words = _words(classes, batch["text"])
-        grams, firsts = _grams(words, block["seed_words"])
-        seeds = known.get_indexer(grams)
-        firsts, seeds = firsts[seeds >= 0], seeds[seeds >= 0]
+        firsts, seeds = _seed_hits(words, known, block["seed_lengths"])
         hit_edges, leaks = np.searchsorted(firsts, words.edges), []
-        for text in np.flatnonzero(np.diff(hit_edges)):
+        for text in np.flatnonzero(np.diff(edges_of(block["seed_weights"][seeds])[hit_edges]) >= _SHORT_SEEDS_NEEDED):
             hits, own = slice(*hit_edges[text : text + 2]), slice(*words.edges[text : text + 2])
-            for item, score, found in _align_hits(block, words.hashes[own], firsts[hits] - own.start, seeds[hits]):
+            passages = _passages(block, firsts[hits] - own.start, seeds[hits])
+            for item, score, found in _align_passages(block, words.hashes[own], passages):
                 span = words.starts[own][found.start], words.stops[own][found.stop - 1]
                 leaks.append((text, block["item_ids"][item], score, *span))
         if leaks:
@@ -224,23 +252,26 @@ def _search(classes: np.ndarray, shared: Broadcast, slices: Iterator[pa.RecordBa
             yield [batch["doc_id"].take(rows), batch["text_key"].take(rows), *columns]
 
 
-def _align_hits(
-    block: dict, text: np.ndarray, positions: np.ndarray, seeds: np.ndarray
-) -> Iterator[tuple[int, float, Alignment]]:
-    """The items that leak into one text, each with its relative score and best alignment."""
+def _passages(block: dict, positions: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """A row (item, start, stop) for each stretch of one text that holds enough seeds of an item."""
     starts, stops = block["seed_edges"][seeds], block["seed_edges"][seeds + 1]
-    items, positions = block["seed_items"][ranges(starts, stops)], np.repeat(positions, stops - starts)
+    items = block["seed_items"][ranges(starts, stops)]
     order = np.argsort(items, kind="stable")
-    candidates, firsts = np.unique(items[order], return_index=True)
-    for item, hits in zip(candidates, np.split(positions[order], firsts[1:]), strict=True):
-        item_words = block["item_words"][slice(*block["item_edges"][item : item + 2])]
-        # No alignment with a positive score is longer than this, so passages that reach so far lose none.
-        reach = len(item_words) * (1 + MATCH // -GAP)
-        best = None
-        for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
-            start = max(0, near[0] - reach)
+    hits = owners(edges_of(stops - starts))[order]
+    items, positions, weights = items[order], positions[hits], block["seed_weights"][seeds[hits]]
+    reaches = block["item_reaches"][items]
+    opens = (np.diff(items, prepend=-1) > 0) | (np.diff(positions, prepend=0) > 2 * reaches)
+    passages = [items[opens], np.maximum(positions - reaches, 0)[opens], (positions + reaches)[np.roll(opens, -1)]]
+    return np.column_stack(passages)[np.bincount(np.cumsum(opens) - 1, weights) >= _SHORT_SEEDS_NEEDED]
+
+
+def _align_passages(block: dict, text: np.ndarray, passages: np.ndarray) -> Iterator[tuple[int, float, Alignment]]:
+    """The items that leak into one text, each with its relative score and best alignment."""
+    for item, own in groupby(passages.tolist(), itemgetter(0)):
+        item_words, best = block["item_words"][slice(*block["item_edges"][item : item + 2])], None
+        for _, start, stop in own:
             needed = best.score + 1 if best else block["min_scores"][item]
-            if found := align(item_words, text[start : near[-1] + reach], needed):
+            if found := align(item_words, text[start:stop], needed):
                 best = Alignment(found.score, start + found.start, start + found.stop)
         if best:
             yield item, best.score / (MATCH * len(item_words)), best

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowsieve.llm.alignment import align
-from flowsieve.llm.decontamination import drop_contaminated, find_leaks, mark_contaminated
+from flowsieve.llm.decontamination import LeakRule, drop_contaminated, find_leaks, mark_contaminated
 from flowsieve.llm.language_id import identify_languages, keep_identified, train_language_model
 from flowsieve.llm.licenses import Notice, scan_licenses
 from tests.llm.brute_force import edit_distance, local_alignment_score
@@ -139,6 +139,31 @@ def test_edited_and_very_frequent_copies_are_found_and_clean_documents_left_alon
     assert (leaked[10].score, leaked[11].score, leaked[12].n_items) == (1.0, (2 * 30 - 9) / 80, 2)
 
 
+def test_densely_edited_copies_score_as_in_a_search_without_seeds(spark):
+    items = {number: prose(f"item {number}", 30 + 2 * number).split() for number in range(10)}
+    texts, draw = [], random.Random(7)
+    for words in items.values():
+        without_three_in_a_row = ["other" if at % 3 == 2 else word for at, word in enumerate(words)]
+        shortened = [word for at, word in enumerate(words) if at % 3]
+        scattered = [draw.choice(["other", "", f"{word} more"]) if draw.random() < 0.3 else word for word in words]
+        unordered = draw.sample(words, len(words))
+        for edited in (without_three_in_a_row, shortened, scattered, unordered):
+            texts.append(f"{prose(len(texts), 20)} {' '.join(edited)}")
+    scores = {
+        (number, item): local_alignment_score(words, text.split())
+        for number, text in enumerate(texts)
+        for item, words in items.items()
+    }
+    wanted = [
+        (number, item, score / (2 * len(items[item])))
+        for (number, item), score in scores.items()
+        if score >= LeakRule().min_score(len(items[item]))
+    ]
+    benchmark = corpus(spark, [(item, " ".join(words)) for item, words in items.items()], ITEMS)
+    found = find_leaks(corpus(spark, enumerate(texts)), benchmark).select("doc_id", "item_id", "score")
+    assert in_any_order(found.collect()) == in_any_order(wanted) and len(wanted) == 3 * len(items)
+
+
 def test_blocks_of_the_benchmark_change_no_result(spark):
     rows, items = leaky_corpus()
     docs, benchmark = corpus(spark, rows), corpus(spark, items, ITEMS)
