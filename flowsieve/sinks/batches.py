@@ -21,32 +21,62 @@ _SNAPSHOT_EVERY = 16
 
 
 class AppendTable:
-    """A table whose rows are those of all its batches. It has one writer at a time."""
+    """A table whose rows are those of all its batches. It has one writer at a time, whose batch ids only grow.
+
+    Every finished hundred of batches is copied into one folder below ``_merged``, every hundred of those again,
+    and so on. A reader thus opens a few hundred folders at most, and the folders that were merged may be expired.
+    """
+
+    # How many batches a merged folder holds: powers of ten, largest first.
+    merge_spans: Sequence[int] = (1_000_000, 10_000, 100)
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark, self.path, self.schema = spark, path, T.DataType.fromDDL(schema)
-        markers = matching_paths(spark, path, "batch-*/*/_SUCCESS")
-        found = (re.fullmatch(r"(.*/batch-(\d+)/[^/]+)/_SUCCESS", marker) for marker in markers)
-        self._batches = {int(match[2]): match[1] for match in found}
+        self._folders: dict[int, str] = {}
+        self._merged = 0
+        for span in self.merge_spans:
+            while found := self._finished(_merged_name(self._merged, self._merged + span)):
+                self._folders[self._merged] = found[-1]
+                self._merged += span
+        # Merging comes before the next batch, so all later batches begin with the same digits.
+        digits = f"{self._merged:08d}"[: 1 - len(str(self.merge_spans[-1]))] if self._merged else ""
+        for folder in self._finished(f"batch-{digits}*"):
+            self._folders[int(re.search(r"(\d+)/[^/]+$", folder)[1])] = folder
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is stored."""
-        return batch_id in self._batches
+        return 0 <= batch_id < self._merged or batch_id in self._folders
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store ``rows`` as a batch, unless that batch is stored already, and return its stored rows."""
+        """Store ``rows`` as a batch, unless it is stored already. Returns its stored rows; none once it is merged."""
         if not self.has(batch_id):
-            attempt = f"{self.path}/batch-{batch_id:08d}/{uuid.uuid4().hex}"
-            rows.select(*self.schema.names).write.options(**_MARK_SUCCESS).parquet(attempt)
-            self._batches[batch_id] = attempt
-        return self._scan([batch_id])
+            self._merge_before(batch_id)
+            self._folders[batch_id] = self._store(rows, f"batch-{batch_id:08d}")
+        return self._scan([batch_id] if batch_id >= self._merged else [])
 
     def read(self) -> DataFrame:
         """The rows stored so far."""
-        return self._scan(self._batches)
-
-    def _scan(self, batch_ids: Iterable[int]) -> DataFrame:
-        paths = [self._batches[batch_id] for batch_id in batch_ids]
+        return self._scan(self._folders)
+
+    def _merge_before(self, batch_id: int) -> None:
+        while self.merge_spans and (stop := self._merged + self.merge_spans[-1]) <= batch_id:
+            first = stop - next(span for span in self.merge_spans if stop % span == 0)
+            parts = [part for part in self._folders if first <= part < stop]
+            merged = self._store(self._scan(parts), _merged_name(first, stop))
+            self._folders = {part: folder for part, folder in self._folders.items() if part not in parts}
+            self._folders[first], self._merged = merged, stop
+
+    def _store(self, rows: DataFrame, name: str) -> str:
+        attempt = f"{self.path}/{name}/{uuid.uuid4().hex}"
+        rows.select(*self.schema.names).write.options(**_MARK_SUCCESS).parquet(attempt)
+        return attempt
+
+    def _finished(self, pattern: str) -> list[str]:
+        markers = matching_paths(self.spark, self.path, f"{pattern}/*/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
+    def _scan(self, first_ids: Iterable[int]) -> DataFrame:
+        paths = [self._folders[batch_id] for batch_id in first_ids]
         if not paths:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -59,6 +89,8 @@ class UpsertTable(AppendTable):
     only a few batches, and the folders before the newest such snapshot may be expired.
     """
 
+    merge_spans = ()
+
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         super().__init__(spark, path, f"{schema}, batch_id bigint")
         self.key = key
@@ -72,7 +104,7 @@ class UpsertTable(AppendTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch."""
-        last = max(self._batches, default=-1) if before is None else before - 1
+        last = max(self._folders, default=-1) if before is None else before - 1
         return self._latest(self._since_snapshot(last)).drop("batch_id")
 
     def _since_snapshot(self, last: int) -> DataFrame:
@@ -81,3 +113,7 @@ class UpsertTable(AppendTable):
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.schema.names), "batch_id").alias("newest")
         return versions.groupBy(*self.key).agg(newest).select("newest.*")
+
+
+def _merged_name(first: int, stop: int) -> str:
+    return f"_merged/{first:08d}-{stop - 1:08d}"

@@ -176,6 +176,25 @@ def test_a_batch_counts_once_and_only_if_finished(spark, tmp_path):
     assert AppendTable(spark, str(tmp_path), "id bigint").read().count() == 5
 
 
+def test_old_batches_are_merged_without_losing_or_repeating_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(AppendTable, "merge_spans", (100, 10))
+
+    def table() -> AppendTable:
+        return AppendTable(spark, str(tmp_path), "id bigint")
+
+    stopped_merge = tmp_path / "_merged" / "00000000-00000009" / "stopped"
+    stopped_merge.mkdir(parents=True)
+    spark.range(100).toPandas().to_parquet(stopped_merge / "part-0.parquet")
+    batch_ids = [0, 1, 9, 10, 57, 99, 100, 109, 110, 111]
+    for count, batch_id in enumerate(batch_ids, start=1):
+        assert table().write(spark.range(batch_id, batch_id + 1), batch_id).collect() == [(batch_id,)]
+        assert sorted(row.id for row in table().read().collect()) == batch_ids[:count]
+    table().write(spark.range(50), 57)
+    assert table().read().count() == len(batch_ids) and not table().has(112)
+    opened = {path.split("/")[-3] for path in table().read().inputFiles()}
+    assert opened == {"00000000-00000099", "00000100-00000109", "batch-00000110", "batch-00000111"}
+
+
 def test_upserts_reach_across_snapshots(spark, tmp_path):
     schema, history = "key int, value int", [{}]
     table = UpsertTable(spark, str(tmp_path), schema, ["key"])
