@@ -111,7 +111,7 @@ def train_network_attacker(train: DataFrame, options: TrainOptions) -> tuple[Net
     learners = [Learner(Network.initial(sizes, start).parameters, _MOMENTUM) for sizes in shapes]
     attacks = train.where(F.col("label_binary") == 1).select("row_id", "label_id", "features")
     count, log = sum(classes.class_rows.values()), []
-    with sharded(attacks, count, ["row_id"], [], options.seed) as shards:
+    with sharded(attacks, count, ["row_id"], [], options) as shards:
         for epoch in range(1, options.attacker_epochs + 1):
             learners, totals = shards.run_epoch(epoch, learners, shard_pass)
             log.append((epoch, count, *(totals / count)))

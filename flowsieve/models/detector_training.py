@@ -75,7 +75,7 @@ def train_heads(
     start, losses = np.random.default_rng(options.seed), []
     learners = [Learner(Network.initial(fit.sizes, start).parameters) for fit in fits]
     first_rate = options.learning_rate or (_FIRST_NETWORK_RATE if hidden else _FIRST_LINEAR_RATE)
-    with sharded(stretches, train.total, ["series", "stretch"], ["row_no"], options.seed, "held_out") as shards:
+    with sharded(stretches, train.total, ["series", "stretch"], ["row_no"], options, "held_out") as shards:
         # A pass measures the model it starts from while it trains, so the last pass only measures.
         for epoch in range(options.epochs + 1):
             shard_pass = partial(_shard_pass, fits, first_rate * (1 - epoch / options.epochs), options.batch_size)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from flowsieve.frames import cached
 from flowsieve.functions.draws import draw
 from flowsieve.operators.folding import fold_partitions
+from flowsieve.settings import TrainOptions
 
 # Mini-batches are drawn from this many consecutive rows of a shard.
 _CHUNK_ROWS = 8192
@@ -87,14 +88,14 @@ class Shards:
 
 @contextmanager
 def sharded(
-    examples: DataFrame, rows: int, unit: Sequence[str], order: Sequence[str], seed: int, *last: str
+    examples: DataFrame, rows: int, unit: Sequence[str], order: Sequence[str], options: TrainOptions, *last: str
 ) -> Iterator[Shards]:
     """Cache about ``rows`` examples in random shards. Rows of one ``unit`` stay together, in ``order``.
 
     Rows that a flag in ``last`` marks follow all others, and so cannot change how those are batched.
-    Shards grow in number and in size alike: a billion rows make a thousand shards.
+    Unless the options fix it, their number grows like their size: a billion rows make a thousand shards.
     """
-    count = math.isqrt(rows) // 32 + 2
+    count, seed = options.shards or math.isqrt(rows) // 32 + 2, options.seed
     place = [*last, draw(seed, "shard", *unit), *unit, *order]
     arranged = examples.repartition(count, *unit).sortWithinPartitions(*place)
     with cached(arranged.drop(*unit, *order)) as kept:

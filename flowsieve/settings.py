@@ -69,12 +69,14 @@ class TrainOptions:
     The ``profile`` attacker needs one pass over the data, the ``network`` attacker ``attacker_epochs`` more, and
     makes a sample of ``noise_size`` random values. The detectors' learning rate falls from ``learning_rate`` to 0;
     without one, each kind starts at its own. ``synthetic_ratio`` is the number of synthetic attacks per real one.
+    Each epoch averages the models of ``shards`` tasks; without a number, more rows get more of them.
     """
 
     seed: int = SEED
     detector: str = NETWORK
     epochs: int = 18
     batch_size: int = 64
+    shards: int | None = None
     learning_rate: float | None = None
     attacker: str = PROFILE
     attacker_epochs: int = 40
@@ -87,6 +89,8 @@ class TrainOptions:
     def __post_init__(self) -> None:
         if min(self.epochs, self.attacker_epochs, self.feedback_rounds, self.batch_size, self.noise_size) < 1:
             raise ValueError("Epochs, feedback rounds, batch size and noise size must be at least 1.")
+        if self.shards is not None and self.shards < 1:
+            raise ValueError("Training needs at least one shard.")
         _check_choice(self.detector, DETECTORS)
         _check_choice(self.attacker, ATTACKERS)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from flowsieve.models.epochs import Shards
+from flowsieve.models.epochs import Shards, sharded
 from flowsieve.models.network import Network
 from flowsieve.plans.scoring import score_raw_flows, score_with_network, weighted_log_loss
 from flowsieve.plans.training import (
@@ -124,6 +124,12 @@ def test_the_arrow_batch_size_changes_no_loss(spark, sample_dir):
         assert detector_loss_history(spark, sample_dir, options=TrainOptions(epochs=1)).collect() == usual
 
 
+def test_a_chosen_number_of_shards_holds_at_every_size(spark):
+    for rows in (10, 10**9):
+        with sharded(spark.range(10).selectExpr("id", "id AS x"), rows, ["id"], [], TrainOptions(shards=5)) as shards:
+            assert shards.count == shards.examples.rdd.getNumPartitions() == 5
+
+
 def test_averaging_in_a_tree_changes_no_loss(spark, monkeypatch):
     def history():
         return detector_loss_history(spark, data_folder("sf0.1"), options=TrainOptions(epochs=1)).toPandas()
