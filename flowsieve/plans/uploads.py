@@ -6,6 +6,7 @@ Their values are taken to be scaled already, unless ``raw_values`` asks for the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.frames import cached
 from flowsieve.functions.arrays import as_columns
 from flowsieve.functions.numeric import percent
 from flowsieve.functions.verdicts import confidence_text, is_flagged, limit_probability, threat_level, verdict
@@ -18,6 +19,8 @@ from flowsieve.sources.tables import read_table
 from flowsieve.sources.uploads import read_picked_files, read_upload_folder
 from flowsieve.storage import materialize
 
+_ROW_KEY = ("file_path", "row_no")
+
 
 def align_upload_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Bring uploaded rows into the model's feature order, and count the gaps that were filled with 0."""
@@ -39,14 +42,17 @@ def score_upload_folder(
     Each run publishes a whole new version, which replaces the earlier results.
     """
     headers, detector = _load_model(spark, model_dir or data_dir, raw_values)
-    rows, overlong = read_upload_folder(read_table(spark, data_dir, "upload_lines", upload_dir), headers)
-    with publish(spark, output_dir) as output:
+    rows, overlong = read_upload_folder(read_table(spark, data_dir, "upload_lines", upload_dir), headers, stored=True)
+    scored = detector.score(number_lines(rows.select("file_path", "line_no", "features")), ["file_path"])
+    with cached(in_order(scored, *_ROW_KEY)) as arranged, publish(spark, output_dir) as output:
         output.export(overlong, "quarantine.parquet")
-        scored = output.table(detector.score(_numbered(rows), ["file_path"]), "scores")
-        scored_rows = in_order(scored, "file_path", "row_no").select(
+        scores = output.table(arranged.drop("features"), "scores")
+        # A writer that does not know of the cached order would sort again, by file alone.
+        ordered = arranged.sortWithinPartitions(*_ROW_KEY)
+        scored_rows = ordered.select(
             "file_path", *as_columns("features", headers), "predicted_binary_label", "attack_probability"
         )
-        scored_windows = in_order(scored.dropna(subset="window_label"), "file_path", "row_no").selectExpr(
+        scored_windows = ordered.dropna(subset="window_label").selectExpr(
             "file_path",
             "row_no AS window_end_row",
             "window_label AS predicted_binary_label",
@@ -54,7 +60,7 @@ def score_upload_folder(
         )
         output.export(scored_rows, "scored_rows.csv", ["file_path"])
         output.export(scored_windows, "scored_windows.csv", ["file_path"])
-    return scored.select("file_path", "row_no", *SCORE_COLUMNS)
+    return scores.select(*_ROW_KEY, *SCORE_COLUMNS)
 
 
 def export_upload_verdicts(
@@ -83,7 +89,7 @@ def export_upload_verdicts(
     )
     with publish(spark, output_dir) as output:
         stored = output.table(verdicts, "verdicts")
-        files = in_order(stored, "file_path", "row_no").toDF("file_path", "Row", "Prediction", "Confidence", "Status")
+        files = in_order(stored, *_ROW_KEY).toDF("file_path", "Row", "Prediction", "Confidence", "Status")
         output.export(files, "verdicts.csv", ["file_path"])
         output.export(stored.where("confidence IS NULL").select("file_path", "row_no"), "undecided_rows.csv")
         usable = stored.where(F.col("row_no") == 1)

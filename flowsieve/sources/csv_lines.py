@@ -94,3 +94,14 @@ class CsvFiles:
             .withColumn("surplus", computed_once(cell_count(F.col("cells")) - F.col("header_cells")))
             .withColumn("repeats_header", F.sha2("line_text", 256) == F.col("header_digest"))
         )
+
+
+def set_overlong_aside(data_lines: DataFrame, columns: Sequence[str], stored: bool) -> tuple[DataFrame, DataFrame]:
+    """The ``columns`` of the lines that fit their header, and the text of the others, both by file and line.
+
+    With ``stored``, the lines are parsed once and both results come from one table, which is cheap to read again.
+    """
+    line, text = ["file_path", "line_no"], F.col("line_text")
+    parsed = data_lines.select(*line, *columns, "surplus", F.when(F.col("surplus") > 0, text).alias("line_text"))
+    parsed = materialize(parsed) if stored else parsed
+    return parsed.where("surplus <= 0").select(*line, *columns), parsed.where("surplus > 0").select(*line, text)

@@ -7,30 +7,28 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.cells import numbers_at
 from flowsieve.functions.numeric import or_zero
-from flowsieve.sources.csv_lines import CsvFiles, HeaderRule
+from flowsieve.sources.csv_lines import CsvFiles, HeaderRule, set_overlong_aside
 
 
-def read_upload_folder(lines: DataFrame, feature_headers: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def read_upload_folder(
+    lines: DataFrame, feature_headers: Sequence[str], stored: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The aligned rows of the files ending in ``.csv``, and the lines with surplus cells.
 
     Header names must match exactly. Infinities stay; any other unusable or missing cell becomes 0 and
     is counted, in ``absent_features`` if the header lacks the feature, else in ``defaulted_cells``.
+    With ``stored``, the lines are parsed once however often the results are read.
     """
     csv_lines = lines.where(F.col("file_path").endswith(".csv"))
     data_lines = CsvFiles(csv_lines, HeaderRule(stripped=False), feature_headers).data_lines()
     present = F.size(F.array_compact("positions"))
-    rows = (
-        data_lines.where(F.col("surplus") <= 0)
-        .withColumn("values", numbers_at(F.col("cells"), F.col("positions")))
-        .select(
-            "file_path",
-            "line_no",
-            zero_filled(F.col("values")).alias("features"),
-            (len(feature_headers) - present).alias("absent_features"),
-            (present - F.size(F.array_compact("values"))).alias("defaulted_cells"),
-        )
-    )
-    return rows, data_lines.where(F.col("surplus") > 0).select("file_path", "line_no", "line_text")
+    aligned = {
+        "features": zero_filled(F.col("values")),
+        "absent_features": len(feature_headers) - present,
+        "defaulted_cells": present - F.size(F.array_compact("values")),
+    }
+    parsed = data_lines.withColumn("values", numbers_at(F.col("cells"), F.col("positions"))).withColumns(aligned)
+    return set_overlong_aside(parsed, list(aligned), stored)
 
 
 def read_picked_files(lines: DataFrame, feature_headers: Sequence[str]) -> DataFrame:

@@ -48,6 +48,16 @@ def test_ten_uploaded_rows_give_a_scored_file_and_one_window(written):
     ]
 
 
+def test_long_uploads_keep_their_order_and_set_overlong_lines_aside(written):
+    values = [number * 37 % 1000 for number in range(1000)]
+    lines = ["Flow Duration", *map(str, values[:500]), "1,2", *map(str, values[500:])]
+    folder = written(score_upload_folder, upload_lines=lines_of({"a.csv": lines, "b.csv": lines}))
+    for name in ("file_path=a.csv", "file_path=b.csv"):
+        assert csv_table(folder / "scored_rows.csv" / name)["Flow Duration"].tolist() == values
+        assert csv_table(folder / "scored_windows.csv" / name).window_end_row.tolist() == list(range(9, 1000))
+    assert sorted(stored(folder, "quarantine").to_numpy().tolist()) == [["a.csv", 501, "1,2"], ["b.csv", 501, "1,2"]]
+
+
 def test_summary_and_export_agree_on_overflowing_cells(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
