@@ -6,6 +6,7 @@ A node is the page, a block element, or a *text block*: a run of visible text be
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ TAG_GROUPS = {
     "inset": "blockquote pre figure figcaption details summary",
     "box": "div section center",
 }
-# Words in class, id and role attributes that tell what an element is for.
+# Words in classes, ids, roles, short labels and custom tags that tell what an element is for.
 ATTRIBUTE_GROUPS = {
     "content": "article body content entry main post prose story text",
     "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination skip toc toolbar",
@@ -39,6 +40,14 @@ ATTRIBUTE_GROUPS = {
     "form": "login newsletter search signup subscribe",
     "comments": "comment comments discussion disqus replies reply respond responses",
 }
+# Words that say nothing themselves, but are often run together with those above, as in "commentlist".
+NEUTRAL_WORDS = "area bar block bottom box container item links list page section site slot top unit wrap wrapper"
+# Opening headings that give away a box without a telling name.
+HEADING_GROUPS = {
+    "comments": r"(\d+ |reader )?(comments|replies)( \(\d+\))?|\d+ (comment|reply|responses?)|leave a (comment|reply)",
+    "sidebar": r"(more|popular|recent|related) (articles|posts|stories)|share this",
+    "advert": r"advertisements?|sponsored( content| links)?",
+}
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FORMATTING = frozenset("b big body code em font head html i s small strike strong tt u".split())
@@ -61,11 +70,18 @@ _TAG_CUES = {tag: 1 << bit for bit, tags in enumerate(TAG_GROUPS.values()) for t
 _WORD_CUES = {
     word: 1 << bit for bit, words in enumerate(ATTRIBUTE_GROUPS.values(), len(TAG_GROUPS)) for word in words.split()
 }
+_NAME_PARTS = dict.fromkeys(["", *NEUTRAL_WORDS.split()], 0) | _WORD_CUES
+_COMPOUND_CUES = {a + b: _NAME_PARTS[a] | _NAME_PARTS[b] for a, b in product(_NAME_PARTS, repeat=2)} | _WORD_CUES
+_GROUP_CUES = {group: 1 << bit for bit, group in enumerate(ATTRIBUTE_GROUPS, len(TAG_GROUPS))}
 _N_CUES = len(TAG_GROUPS) + len(ATTRIBUTE_GROUPS)
 _CONTENT_CUES = _TAG_CUES["article"] | _TAG_CUES["main"] | _WORD_CUES["content"]
 _CLUTTER_TAGS = ("nav", "header", "footer", "aside", "form")
 _CLUTTER_CUES = sum({*_WORD_CUES.values(), *map(_TAG_CUES.get, _CLUTTER_TAGS)}) & ~_CONTENT_CUES
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as "tag-social" or "has-comments" tell a subject or a state, not what the element is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic)-(?!cloud|list)\S+")
+_TELLING_HEADING = re.compile("|".join(f"(?P<{group}>{text})" for group, text in HEADING_GROUPS.items()), re.IGNORECASE)
+_LABEL_WORDS = 2
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -108,9 +124,11 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     in_content = tree.above(is_content & (in_clutter == 0))
     content_chars = tree.below(own_chars * (in_content > 0) * (in_clutter == 0))
     free_chars = tree.below((own_chars - link_chars) * (in_clutter == 0))
+    is_story = (cues & _TAG_CUES["article"] > 0) & (titles > 0) & (in_clutter == 0)
+    beside_story = (tree.below(is_story)[tree.pages] > 0) & (tree.below(is_story) + tree.above(is_story) == 0)
 
     density = [is_text, chars, tree.below(is_text), _ratio(chars, size), link_density, page_share]
-    contents = [titles, articles, wraps_story, content_chars > 0, free_chars > 0]
+    contents = [titles, articles, wraps_story, beside_story, content_chars > 0, free_chars > 0]
     element_cues = np.where(is_text, cues[tree.parents], cues)
     attributes = [element_cues >> bit & 1 for bit in range(_N_CUES)]
     ancestors = [depth, in_clutter, in_content, *(tree.above(cues >> bit & 1) > 0 for bit in range(_N_CUES))]
@@ -173,17 +191,21 @@ class _BlockParser(HTMLParser):
             self.handle_endtag(tag)
             return
         cues, is_hidden = _read_attributes(attrs)
+        # A custom element is a box if its name tells what it is for, and otherwise part of the running text.
+        own_cues = _name_cues(tag) if "-" in tag else 0
+        tag_cues = own_cues | _TAG_CUES["div"] if own_cues else _TAG_CUES.get(tag, 0)
+        is_hidden = is_hidden or (tag in ("ins", "span") and cues & _GROUP_CUES["advert"] > 0)
         if tag in _TAG_CUES:
             ended = ("p", *_ENDED_BY.get(tag, ()))
             while self._stack[-1].block_tag in ended:
                 self.handle_endtag(self._stack[-1].block_tag)
         _, block, block_tag, is_invisible = self._stack[-1]
         is_invisible = is_invisible or is_hidden or tag in _INVISIBLE
-        if tag in _TAG_CUES and not is_invisible:
+        if tag_cues and not is_invisible:
             self._end_text()
-            self._nodes.append(Node(block, cues | _TAG_CUES[tag]))
+            self._nodes.append(Node(block, cues | tag_cues))
             block = len(self._nodes) - 1
-        self._stack.append(_Open(tag, block, tag if tag in _TAG_CUES or tag in _INVISIBLE else block_tag, is_invisible))
+        self._stack.append(_Open(tag, block, tag if tag_cues or tag in _INVISIBLE else block_tag, is_invisible))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -216,17 +238,35 @@ class _BlockParser(HTMLParser):
 
     def _end_text(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
+            self._name_box_by_heading(text)
             self._nodes.append(Node(self._stack[-1].block, 0, text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
+    def _name_box_by_heading(self, text: str) -> None:
+        """If ``text`` is a telling heading with which a box begins, give that box the cue."""
+        block = self._stack[-1].block
+        heading = self._nodes[block]
+        if heading.cues & _TAG_CUES["h2"] and heading.parent == block - 1:
+            box = self._nodes[heading.parent]
+            if box.cues & _TAG_CUES["div"] and (found := _TELLING_HEADING.fullmatch(text.rstrip(":"))):
+                self._nodes[heading.parent] = box._replace(cues=box.cues | _GROUP_CUES[found.lastgroup])
+
+
+def _name_cues(name: str) -> int:
+    cues = 0
+    for word in _ATTRIBUTE_WORD.findall(_DESCRIPTIVE_NAME.sub("", name)):
+        cues |= _COMPOUND_CUES.get(word.lower(), 0)
+    return cues
+
 
 def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, bool]:
     """The cues among an element's attributes, and whether they hide it."""
     cues, is_hidden = 0, False
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop"):
-            for word in _ATTRIBUTE_WORD.findall(value or ""):
-                cues |= _WORD_CUES.get(word.lower(), 0)
+            cues |= _name_cues(value or "")
+        elif name == "aria-label" and value and len(value.split()) <= _LABEL_WORDS:
+            cues |= _name_cues(value)
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             is_hidden = True
     return cues, is_hidden

@@ -45,6 +45,8 @@ class _Layout:
     def page(self) -> str:
         top = self._some(0.6, "notice", "header", "menu", "advert")
         story = self._story() if self._draw.random() < 0.94 else ""
+        if story.startswith("<article><h1>"):
+            story = self._repeat(0, 1, self._nameless) + story + self._repeat(0, 2, self._nameless)
         middle = self._some(0.2, "sidebar", "menu") + story + self._some(0.4, "advert", "comments", "sidebar")
         for _ in range(self._draw.choice([0, 0, 1, 1, 2, 3])):
             middle = self._wrapper(middle)
@@ -68,7 +70,8 @@ class _Layout:
         return self._draw.choice(ATTRIBUTE_GROUPS[group].split())
 
     def _wrapper(self, inner: str) -> str:
-        kinds = ["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]
+        left, below = (self._repeat(0, 1, lambda: f"<td>{self._links()}</td>") for _ in range(2))
+        kinds = ["<div>{}</div>", "<div>{}</div>", f"<table><tr>{left}<td>{{}}</td></tr><tr>{below}</tr></table>"]
         if self._names_content:
             kinds += ["<main>{}</main>", '<div id="content">{}</div>', '<div class="with-sidebar">{}</div>']
         return self._draw.choice(kinds).format(inner)
@@ -112,7 +115,8 @@ class _Layout:
 
     def _links(self) -> str:
         if self._draw.random() < 0.3:
-            return self._repeat(2, 7, lambda: f"<a>{self._words(1, 3)}</a> | ")
+            between = self._draw.choice([" | ", "<br>"])
+            return self._repeat(1, 7, lambda: f"<a>{self._words(1, 3)}</a>{between}")
         return f"<ul>{self._repeat(1, 6, lambda: f'<li><a>{self._words(1, 6)}</a></li>')}</ul>"
 
     def _blurb(self, most: int = 60) -> str:
@@ -122,6 +126,11 @@ class _Layout:
         kinds = ['<div class="comment">{}</div>', "<article>{}</article>", '<div class="text">{}</div>', "<li>{}</li>"]
         return self._draw.choice(kinds).format(self._repeat(1, 2, lambda: self._blurb(150)))
 
+    def _nameless(self) -> str:
+        """Prose that nothing gives away but its place beside an article with a title."""
+        heading = self._repeat(0, 1, lambda: f"<h3>{self._words(1, 4)}</h3>")
+        return f"<div>{heading}{self._repeat(1, 3, lambda: self._blurb(150))}</div>"
+
     def _clutter(self, group: str) -> str:
         heading = self._repeat(0, 1, lambda: f"<h3>{self._words(1, 4)}</h3>")
         site_name = self._draw.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self._words(1, 5))

@@ -118,6 +118,27 @@ def test_hand_written_layouts_give_their_article(extract):
     ]
 
 
+# STORY stands for a title and two paragraphs, ONE and TWO for those paragraphs, and NOISE for other prose.
+AWKWARD_LAYOUTS = {
+    "nameless prose beside an article": "<div>NOISE</div><article>STORY</article><div class=x1><p>NOISE<p>NOISE</div>",
+    "comments known by their heading": "<main>STORY<section><h2>3 Comments</h2><div><p>NOISE</div></section></main>",
+    "names run together": "<div id=maincontent>STORY</div><ol class=commentlist><li>NOISE</ol><p id=cookiebar>NOISE",
+    "inline adverts": "<article><h1>Title</h1><p>ONE <span class=ad>NOISE</span><p>TWO</p><ins class=ads>NOISE</ins>",
+    "custom elements": "<cookie-banner>NOISE</cookie-banner><main>STORY<amp-ad>NOISE</amp-ad></main>",
+    "labels for screen readers": "<main>STORY<div aria-label=Advertisement>NOISE</div></main>",
+    "a layout table": "<table><tr><td><a>One</a><br><a>Two</a></td><td>STORY</td></tr><tr><td><a>About</a></table>",
+    "subjects as classes": "<div class='post tag-social has-comments'><h2>Title</h2><p>ONE<p>TWO</div><footer>NOISE",
+    "names within a sentence": "<main><h1>Title</h1><p><span class=comment>ONE</span><p><x-term>TWO</x-term></main>",
+}
+
+
+@pytest.mark.parametrize("layout", AWKWARD_LAYOUTS)
+def test_awkward_layouts_give_their_article(extract, layout):
+    one, two = prose(1, 60), prose(2, 45)
+    page = AWKWARD_LAYOUTS[layout].replace("STORY", "<h1>Title</h1><p>ONE</p><p>TWO</p>").replace("NOISE", prose(3, 50))
+    assert extract(page.replace("ONE", one).replace("TWO", two)) == [f"Title\n{one}\n{two}"]
+
+
 def test_held_out_layouts_are_extracted_exactly(extract):
     pages, wanted = zip(*(example_page(f"held out {number}") for number in range(300)), strict=True)
     assert sum(map(str.__eq__, extract(*pages), wanted)) >= 0.9 * len(pages)
