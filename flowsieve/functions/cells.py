@@ -19,6 +19,8 @@ NUMERIC, MISSING, TEXT = range(3)
 _INNER_COMMA = "\n"
 _PADDING = WHITE_SPACE.replace(_INNER_COMMA, "")
 _MISSING_TEXTS = ("", "NaN")
+# Parsing holds several copies of every cell, and a worker keeps the memory that it once needed.
+_LINES_AT_ONCE = 512
 
 
 def plain_cells(line: Column) -> Column:
@@ -42,8 +44,7 @@ def numbers_at(cells: Column, positions: Column, infinities: bool = True) -> Col
     """The values of the cells at ``positions``; null for a null position, a missing cell or other text."""
     pattern = NUMBER if infinities else DECIMAL
 
-    @F.arrow_udf("array<double>")
-    def parse(lines: pa.Array, wanted: pa.Array) -> pa.Array:
+    def parse_block(lines: pa.Array, wanted: pa.Array) -> pa.Array:
         split = pc.split_pattern(lines, ",")
         bounds = split.offsets.to_numpy()
         places = bounds[:-1, None] + to_matrix(wanted)
@@ -53,6 +54,11 @@ def numbers_at(cells: Column, positions: Column, infinities: bool = True) -> Col
         values = pc.if_else(_matches(bare, pattern), bare, None).cast(pa.float64())
         return pa.FixedSizeListArray.from_arrays(values, places.shape[1]).cast(pa.list_(pa.float64()))
 
+    @F.arrow_udf("array<double>")
+    def parse(lines: pa.Array, wanted: pa.Array) -> pa.Array:
+        blocks = [slice(start, start + _LINES_AT_ONCE) for start in range(0, len(lines), _LINES_AT_ONCE)]
+        return pa.concat_arrays([parse_block(lines[block], wanted[block]) for block in blocks])
+
     return parse(cells, positions)
 
 

@@ -122,13 +122,13 @@ class NetworkHead(Head):
         return self.network.sizes[-1]
 
     def terms(self, rows: np.ndarray) -> np.ndarray:
-        return self.network.run(rows)[0]
+        return self.network.outputs(rows)
 
     def logit(self, values: Column | str) -> Column:
         network, length = self.network, self.length
 
         def total(windows: np.ndarray) -> np.ndarray:
-            terms = network.run(windows.reshape(-1, network.sizes[0]))[0]
+            terms = network.outputs(windows.reshape(-1, network.sizes[0]))
             return terms.reshape(-1, length, length).trace(axis1=1, axis2=2)[:, None]
 
         return map_vectors(values, total)[0]

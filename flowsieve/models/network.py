@@ -12,6 +12,8 @@ from flowsieve.frames import local_frame
 from flowsieve.schema import table_schema
 
 _NORM_EPSILON = 1e-5
+# The hidden values of this many rows stay in a core's cache.
+_BLOCK_ROWS = 192
 _GRID_STEP, _GRID_END = 1 / 256, 9.0
 _GRID = np.arange(-_GRID_END, _GRID_END + _GRID_STEP, _GRID_STEP)
 _GRID_CDF = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in _GRID])
@@ -62,6 +64,11 @@ class Network:
         units = [(number, *unit) for number, layer in enumerate(exact.layers, 1) for unit in zip(*layer, strict=True)]
         return local_frame(spark, [(index, *unit) for index, unit in enumerate(units)], table_schema("network_units"))
 
+    def outputs(self, values: np.ndarray) -> np.ndarray:
+        """The outputs alone, a block at a time, so that the working memory is the same for any number of rows."""
+        starts = range(0, max(len(values), 1), _BLOCK_ROWS)
+        return np.concatenate([self.run(values[start : start + _BLOCK_ROWS])[0] for start in starts])
+
     def run(self, values: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]:
         """The outputs, and a function from a loss's slopes at them to its slopes at (parameters, inputs)."""
         trace = []
