@@ -34,10 +34,15 @@ def play_rounds(
     """Let the attacker adapt, sample like the validation attacks, and be judged. The detector never changes."""
     validation = census.rows[VALIDATION]
     shares, count, seed = validation.attack_classes, validation.synthetic_rows(), options.seed
+
+    def stored_samples(purpose: str) -> DataFrame:
+        # A task that both drew and scored samples would hold two Python workers at once.
+        return materialize(attacker.sample(spark, count, seed, purpose, shares))
+
     played = []
     for round_id in range(1, options.feedback_rounds + 1):
-        attacker = attacker.adapted_to(detector, attacker.sample(spark, count, seed, f"probe {round_id}", shares))
-        scored = attacker.sample(spark, count, seed, f"feedback {round_id}", shares).select(
+        attacker = attacker.adapted_to(detector, stored_samples(f"probe {round_id}"))
+        scored = stored_samples(f"feedback {round_id}").select(
             F.lit(round_id).alias("round_id"), "*", detector.probability("features").alias("attack_probability")
         )
         samples = materialize(scored)

@@ -6,8 +6,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from flowsieve.functions.cells import numbers_at
+from flowsieve.models.attacker import Attacker
+from flowsieve.models.feedback import play_rounds
 from flowsieve.models.heads import NetworkHead
 from flowsieve.models.network import Network
+from flowsieve.operators.census import Census
+from flowsieve.settings import TrainOptions
+from flowsieve.storage import materialize
 
 
 def test_scoring_a_batch_takes_less_memory_than_the_batch():
@@ -27,3 +32,27 @@ def test_lines_keep_their_own_positions_across_parsing_blocks(spark):
     lines = spark.range(1300, numPartitions=1).selectExpr("concat(id, ',', -id) AS cells", "array(int(id % 3)) AS at")
     parsed = lines.select(numbers_at(F.col("cells"), F.col("at"))[0]).collect()
     assert [row[0] for row in parsed] == [(number, -number, None)[number % 3] for number in range(1300)]
+
+
+def test_feedback_rounds_take_one_python_worker_per_task(spark, monkeypatch, capsys):
+    python_steps = []
+
+    def watched(action):
+        def run(frame, *arguments):
+            frame.explain()
+            python_steps.append(capsys.readouterr().out.count("ArrowEvalPython"))
+            return action(frame, *arguments)
+
+        return run
+
+    monkeypatch.setattr("flowsieve.models.feedback.materialize", watched(materialize))
+    rows = spark.range(40).selectExpr(
+        "if(id < 20, 'train', 'validation') AS split_name",
+        "id % 2 AS label_id",
+        "int(id % 2) AS label_binary",
+        "array(float(id / 40), float(id % 2)) AS features",
+    )
+    monkeypatch.setattr(type(rows), "collect", watched(type(rows).collect))
+    detector = NetworkHead(Network.initial((2, 4, 1), np.random.default_rng(1)))
+    (played,) = play_rounds(spark, Attacker.learn(rows), detector, Census.of(rows), TrainOptions(feedback_rounds=1))
+    assert played.samples.count() == 10 and max(python_steps) == 1
