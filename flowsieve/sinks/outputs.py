@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from flowsieve import storage
 from flowsieve.frames import shuffle_partitions
+from flowsieve.sinks.keyed_files import write_keyed_files
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ class Output:
 
     def export(self, frame: DataFrame, file_name: str, partition_by: Sequence[str] = (), **options: str) -> None:
         """Write ``frame`` alongside the job's further work, in the format that ``file_name`` ends with."""
-        kind = file_name.rpartition(".")[2].replace("txt", "text")
+        kind = _format_of(file_name)
         writer = frame.write.format(kind).options(**_FORMAT_OPTIONS[kind] | options).partitionBy(*partition_by)
         self.alongside(partial(writer.save, self.claim(file_name)))
 
@@ -65,8 +66,12 @@ class Output:
     ) -> None:
         """Export a table with a row per feature, class or epoch as one ordered file, or one ``per`` key."""
         gathered = frame.repartition(shuffle_partitions(self.spark) if per else 1, *per)
-        ordered = gathered.sortWithinPartitions(*per, *order_by) if order_by else gathered
-        self.export(ordered, file_name, per, **options)
+        ordered = gathered.sortWithinPartitions(*per, *order_by) if per or order_by else gathered
+        if per:
+            kind, path = _format_of(file_name), self.claim(file_name)
+            self.alongside(partial(write_keyed_files, ordered, path, kind, per, _FORMAT_OPTIONS[kind] | options))
+        else:
+            self.export(ordered, file_name, **options)
 
     def state(self, frame: DataFrame, name: str) -> None:
         """Export a table of saved state, such as a scaler or a model, as a single Parquet file."""
@@ -147,6 +152,10 @@ def run_once(
     return StageResult(output.path, skipped=False)
 
 
+def _format_of(file_name: str) -> str:
+    return file_name.rpartition(".")[2].replace("txt", "text")
+
+
 def _listed_outputs(spark: SparkSession, path: str) -> list[str] | None:
     marker = f"{path}/{_MARKER}"
     lines = storage.read_note(spark, marker).splitlines() if storage.exists(spark, marker) else []
