@@ -24,6 +24,25 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | None = None) -
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def pack_vectors(vectors: Column | str) -> Column:
+    """Each vector as the bytes of its 32-bit floats, which Spark caches and sends without visiting every element."""
+
+    @F.arrow_udf("binary")
+    def packed(batch: pa.Array) -> pa.Array:
+        matrix = to_matrix(batch, np.float32)
+        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix[0].nbytes
+        return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix)])
+
+    return packed(vectors)
+
+
+def unpack_vectors(packed: pa.Array) -> np.ndarray:
+    """A non-empty column of ``pack_vectors`` as a matrix."""
+    even = packed.cast(pa.binary(len(packed[0].as_py())))
+    own = even.buffers()[1].slice(even.offset * even.type.byte_width, len(even) * even.type.byte_width)
+    return np.frombuffer(own, np.float32).reshape(len(even), -1)
+
+
 def map_vectors(vectors: Column | str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a row-wise matrix-to-matrix ``function`` to an array column, one Arrow batch at a time."""
 

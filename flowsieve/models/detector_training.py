@@ -5,7 +5,7 @@ Windows are never built as data: a task reads them in place from consecutive row
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
-from flowsieve.functions.matrices import to_matrix
+from flowsieve.functions.matrices import pack_vectors, unpack_vectors
 from flowsieve.models.detectors import Detector
 from flowsieve.models.epochs import Learner, log_loss, mini_batches, sharded
 from flowsieve.models.examples import EXAMPLE_FLAGS
@@ -67,7 +67,7 @@ def train_heads(
         "series",
         "stretch",
         "row_no",
-        "features",
+        pack_vectors("features").alias("features"),
         "label_binary",
         (F.col("series") == VALIDATION).alias("held_out"),
         *[(F.col(fit.flag) & ~F.col("borrowed")).alias(fit.flag) for fit in fits],
@@ -97,7 +97,7 @@ class _Fit:
     def length(self) -> int:
         return self.sizes[-1]
 
-    @property
+    @cached_property
     def step_scales(self) -> np.ndarray:
         return np.append(np.full(self.length - 1, _CONTEXT_SCALE), 1.0)
 
@@ -108,21 +108,32 @@ class _Fit:
         last.bias[:] *= self.step_scales
         return NetworkHead(network) if hidden else LinearHead(float(last.bias.sum()), last.weights)
 
-    def cost(
-        self, network: Network, rows: np.ndarray, ends: np.ndarray, labels: np.ndarray
-    ) -> tuple[float, Callable[[], np.ndarray]]:
-        """The summed loss of the examples that end at the rows ``ends``, and a function for its mean gradient."""
+    def cost(self, network: Network, rows: np.ndarray, ends: np.ndarray, labels: np.ndarray) -> float:
+        """The summed loss of the examples that end at the rows ``ends``."""
+        inputs, cells = self._inputs(rows, ends)
+        logits = network.outputs(inputs).take(cells) @ self.step_scales
+        return log_loss(logits, labels, self.train.attack_weight)[0].sum()
+
+    def gradient(self, network: Network, rows: np.ndarray, ends: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The mean gradient of ``cost``, with that of the ridge penalty."""
+        inputs, cells = self._inputs(rows, ends)
+        terms, backward = network.run(inputs)
+        _, slopes = log_loss(terms.take(cells) @ self.step_scales, labels, self.train.attack_weight)
+        at_terms = np.zeros(terms.shape, terms.dtype)
+        at_terms.put(cells, (slopes / len(ends))[:, None] * self.step_scales)
+        gradient, _ = backward(at_terms, to_inputs=False)
+        gradient += network.parameters * (_PRIOR_EXAMPLES / self.train.total)
+        return gradient
+
+    def _inputs(self, rows: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that the examples use, each once, and where each example's steps lie in their flat outputs."""
         steps = np.arange(self.length)
-        used, places = np.unique(ends[:, None] + steps - steps[-1], return_inverse=True)
-        terms, backward = network.run(rows[used])
-        costs, slopes = log_loss(terms[places, steps] @ self.step_scales, labels, self.train.attack_weight)
-
-        def gradient() -> np.ndarray:
-            at_terms = np.zeros_like(terms)
-            at_terms[places, steps] = np.outer(slopes / len(ends), self.step_scales)
-            return backward(at_terms)[0] + network.parameters * (_PRIOR_EXAMPLES / self.train.total)
-
-        return costs.sum(), gradient
+        wanted = ends[:, None] + (steps - steps[-1])
+        is_used, starts = np.zeros(len(rows), bool), np.empty(len(rows), np.intp)
+        is_used[wanted] = True
+        (used,) = is_used.nonzero()
+        starts[used] = np.arange(0, len(used) * self.length, self.length)
+        return rows.take(used, axis=0), starts[wanted] + steps
 
 
 def _shard_pass(
@@ -140,13 +151,13 @@ def _shard_pass(
     carried = max(fit.length for fit in fits) - 1
     rows = np.zeros((carried, fits[0].sizes[0]), np.float32)
     for batch in batches:
-        rows = np.concatenate([rows[len(rows) - carried :], to_matrix(batch["features"], np.float32)])
+        rows = np.concatenate([rows[len(rows) - carried :], unpack_vectors(batch["features"])])
         labels, held_out = np.asarray(batch["label_binary"]), np.asarray(batch["held_out"])
         for index, fit in enumerate(fits):
             sides = [np.flatnonzero(np.asarray(batch[fit.flag]) & (held_out == side)) for side in (False, True)]
             for side, at in enumerate(sides):
-                totals[:, side, index] += fit.cost(starts[index], rows, at + carried, labels[at])[0], len(at)
+                totals[:, side, index] += fit.cost(starts[index], rows, at + carried, labels[at]), len(at)
             for at in mini_batches(sides[0], batch_size, generator, min(fit.length, _WINDOWS_PER_RUN)) if rate else ():
-                _, gradient = fit.cost(networks[index], rows, at + carried, labels[at])
-                learners[index].step(gradient(), rate, len(at))
+                gradient = fit.gradient(networks[index], rows, at + carried, labels[at])
+                learners[index].step(gradient, rate, len(at))
     return totals

@@ -44,10 +44,17 @@ class Learner:
         parameters, direction, scale = self.state
         self.steps += 1
         self.examples += examples
-        direction += (1 - self.momentum) * (gradient - direction)
-        scale += 0.001 * (gradient * gradient - scale)
+        spare = gradient - direction
+        spare *= 1 - self.momentum
+        direction += spare
+        np.square(gradient, out=spare)
+        spare -= scale
+        spare *= 0.001
+        scale += spare
         warm_up = math.sqrt(1 - 0.999**self.steps) / (1 - self.momentum**self.steps)
-        parameters -= rate * warm_up * direction / (np.sqrt(scale) + 1e-8)
+        np.sqrt(scale, out=spare)
+        spare += 1e-8
+        parameters -= np.divide(rate * warm_up * direction, spare, out=spare)
 
     def mixed_with(self, other: "Learner") -> "Learner":
         """The average of two copies, weighted by the examples that each saw in this epoch."""

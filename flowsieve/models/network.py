@@ -18,7 +18,9 @@ _GRID_STEP, _GRID_END = 1 / 256, 9.0
 _GRID = np.arange(-_GRID_END, _GRID_END + _GRID_STEP, _GRID_STEP)
 _GRID_CDF = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in _GRID])
 _GRID_DENSITY = np.exp(-_GRID * _GRID / 2) / math.sqrt(2 * math.pi)
-_TABLES = {np.dtype(kind): np.array([_GRID, _GRID_CDF, _GRID_DENSITY], kind) for kind in (np.float32, np.float64)}
+_NARROW_CDF, _NARROW_DENSITY = np.array([_GRID_CDF, _GRID_DENSITY], np.float32)
+# From here on, 32-bit floats lie one grid step apart: adding it rounds to the grid, and the low bits count the steps.
+_GRID_ROUNDER = np.float32(2**23 * _GRID_STEP)
 
 
 class Layer(NamedTuple):
@@ -69,47 +71,73 @@ class Network:
         starts = range(0, max(len(values), 1), _BLOCK_ROWS)
         return np.concatenate([self.run(values[start : start + _BLOCK_ROWS])[0] for start in starts])
 
-    def run(self, values: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]:
-        """The outputs, and a function from a loss's slopes at them to its slopes at (parameters, inputs)."""
+    def run(self, values: np.ndarray) -> tuple[np.ndarray, Callable[..., tuple[np.ndarray, np.ndarray | None]]]:
+        """The outputs, and a function from a loss's slopes at them to its slopes at (parameters, inputs).
+
+        Passes over the hidden values cost more than the products. So they are changed in place, and what only
+        the slopes need is left to that function.
+        """
         trace = []
         for layer in self.layers[:-1]:
-            sums = values @ layer.weights.T + layer.bias
-            sums -= sums.mean(axis=1, keepdims=True)
-            deviation = np.sqrt(np.square(sums).mean(axis=1, keepdims=True) + _NORM_EPSILON)
-            normal = sums / deviation
-            level = normal * layer.gain + layer.offset
+            normal = values @ layer.weights.T
+            normal += layer.bias
+            normal -= _row_means(normal)
+            level = np.square(normal)
+            deviation = np.sqrt(_row_means(level) + _NORM_EPSILON)
+            normal /= deviation
+            np.multiply(normal, layer.gain, out=level)
+            level += layer.offset
             cdf, density = _standard_normal(level)
-            trace.append((values, deviation, normal, cdf + level * density))
+            trace.append((layer, values, deviation, normal, level, cdf, density))
             values = level * cdf
 
-        def backward(slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            gradient = Network(self.sizes, np.zeros_like(self.parameters))
-            slopes, inputs = slopes.astype(values.dtype), values
-            for layer, part, step in reversed([*zip(self.layers, gradient.layers, [*trace, None], strict=True)]):
-                if step is not None:
-                    inputs, deviation, normal, steepness = step
-                    slopes = slopes * steepness
-                    part.gain[:], part.offset[:] = (slopes * normal).sum(axis=0), slopes.sum(axis=0)
-                    slopes = slopes * layer.gain
-                    along_normal = normal * (slopes * normal).mean(axis=1, keepdims=True)
-                    slopes = (slopes - slopes.mean(axis=1, keepdims=True) - along_normal) / deviation
-                part.weights[:], part.bias[:] = slopes.T @ inputs, slopes.sum(axis=0)
-                slopes = slopes @ layer.weights
-            return gradient.parameters, slopes
+        def backward(slopes: np.ndarray, to_inputs: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
+            slopes, weights = slopes.astype(values.dtype), self.layers[-1].weights
+            parts = [(slopes.T @ values).ravel(), slopes.sum(axis=0), np.zeros(2 * len(weights), values.dtype)]
+            for layer, inputs, deviation, normal, level, cdf, density in reversed(trace):
+                slopes, weights, spare = _through(slopes, weights), layer.weights, level * density
+                spare += cdf
+                slopes *= spare
+                at_gain, at_offset = np.multiply(slopes, normal, out=spare).sum(axis=0), slopes.sum(axis=0)
+                slopes *= layer.gain
+                along_normal = _row_means(np.multiply(slopes, normal, out=spare))
+                slopes -= _row_means(slopes)
+                slopes -= np.multiply(normal, along_normal, out=spare)
+                slopes /= deviation
+                parts[:0] = (slopes.T @ inputs).ravel(), slopes.sum(axis=0), at_gain, at_offset
+            return np.concatenate(parts, dtype=self.parameters.dtype), _through(slopes, weights) if to_inputs else None
 
         return values @ self.layers[-1].weights.T + self.layers[-1].bias, backward
 
 
+def _row_means(values: np.ndarray) -> np.ndarray:
+    return np.add.reduce(values, axis=1, keepdims=True) / values.shape[1]
+
+
+def _through(slopes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The slopes at a layer's inputs. For a single unit, NumPy's matrix product would be the slower way."""
+    return slopes * weights if len(weights) == 1 else slopes @ weights
+
+
 def _standard_normal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distribution function and the density, by a Taylor step from a grid as NumPy has no erf.
 
     Doubles are exact to 1e-12. For the 32-bit values of training, the first term is as good as their precision.
     """
-    clipped = np.clip(values, -_GRID_END, _GRID_END)
-    index = np.rint((clipped + _GRID_END) / _GRID_STEP).astype(np.intp)
-    point, cdf, density = (table.take(index, mode="clip") for table in _TABLES[values.dtype])
-    step = clipped - point
+    step = values.clip(-_GRID_END, _GRID_END)
     if values.dtype == np.float32:
-        return cdf + density * step, density
+        point = step + _GRID_END
+        point += _GRID_ROUNDER
+        index = point.view(np.int32).astype(np.intp)
+        index -= _GRID_ROUNDER.view(np.int32)
+        point -= _GRID_ROUNDER + _GRID_END
+        cdf, density = _NARROW_CDF.take(index, mode="clip"), _NARROW_DENSITY.take(index, mode="clip")
+        step -= point
+        step *= density
+        cdf += step
+        return cdf, density
+    index = np.rint((step + _GRID_END) / _GRID_STEP).astype(np.intp)
+    point, cdf, density = (table.take(index, mode="clip") for table in (_GRID, _GRID_CDF, _GRID_DENSITY))
+    step -= point
     bend = step * (point * point - 1) / 2
     return cdf + density * step * (1 + step * (bend / 3 - point / 2)), density * (1 + step * (bend - point))
