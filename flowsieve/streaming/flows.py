@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.frames import cached
 from flowsieve.functions.arrays import narrow
 from flowsieve.functions.times import period_start
 from flowsieve.functions.verdicts import is_flagged, shown
@@ -82,9 +81,9 @@ def stream_alert_counts(
                 F.max("chance").alias("max_probability"),
             )
         )
-        with cached(flows):
-            late.write(flows.where(is_late), batch_id)
-            counts.write(windows, batch_id)
+        # Cached flows are several times the size of their files, so each table reads the files instead.
+        late.write(flows.where(is_late), batch_id)
+        counts.write(windows, batch_id)
 
     stream.run("flows", "received_at", lambda flows: [Sink(counts, flows, store=store)])
     return counts.read().groupBy("host_id", "window_start").agg(

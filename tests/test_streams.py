@@ -113,3 +113,16 @@ def test_a_watching_stream_takes_files_as_they_come(spark, awkward_dir, tmp_path
         finally:
             query.stop()
     assert sorted(row.run_id for row in running.result().collect()) == [0, 1, 2]
+
+
+def test_alert_counts_keep_no_unpacked_copy_of_a_batch(deliver, monkeypatch, capsys):
+    write = AppendTable.write
+
+    def explained(table, rows, batch_id):
+        rows.explain()
+        return write(table, rows, batch_id)
+
+    monkeypatch.setattr(AppendTable, "write", explained)
+    assert deliver(stream_alert_counts, "flows", made_up.awkward_tables()["flows"]).count()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "InMemory" not in plans
