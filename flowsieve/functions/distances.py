@@ -9,6 +9,7 @@ import numpy as np
 SLACK = 1e-10
 
 _DISTANCES_AT_ONCE = 1 << 19
+_STRANDS_PER_FIND = 48
 
 
 def squared_distances(vectors: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -42,7 +43,7 @@ def closest(
         norms, limit = np.square(vectors[part]).sum(axis=1), radius[part] ** 2
         shortlist = squared <= (limit + SLACK * (limit + norms))[:, None]
         if np.count_nonzero(shortlist) > 4 * count * len(squared):
-            limit = np.minimum(limit, np.partition(squared, count, axis=1)[:, count])
+            limit = np.fmin(limit, _reach(squared, count))
             shortlist = squared <= (limit + SLACK * (limit + norms))[:, None]
         seeker, point = np.divmod(np.flatnonzero(shortlist) + part.start * len(points), len(points))
         others = ids[seeker] != point_ids[point]
@@ -52,3 +53,14 @@ def closest(
         best = np.lexsort((point_ids[point], distance, seeker))[rank < count]
         results.append((seeker[best], point[best], distance[best], rank[rank < count]))
     return Finds(*map(np.concatenate, zip(*results, strict=True)))
+
+
+def _reach(squared: np.ndarray, count: int) -> np.ndarray:
+    """Per row, a small value that more than ``count`` of its entries do not exceed.
+
+    Only the minima of interleaved strands of a row are ranked, which is nearly as tight as ranking all of it.
+    """
+    rows, points = squared.shape
+    strands = min(points, _STRANDS_PER_FIND * (count + 1))
+    minima = np.fmin.reduce(squared[:, : points - points % strands].reshape(rows, -1, strands), axis=1)
+    return np.partition(minima, count, axis=1)[:, count]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.frames import local_frame
+from flowsieve.functions.distances import closest
 from flowsieve.operators.neighbours import nearest_neighbours
 from flowsieve.operators.pivots import exact_search
 from flowsieve.operators.projection_trees import forest_search
@@ -130,3 +131,19 @@ def test_rebalance_binary_train(spark, tmp_path, benign, attacks, expected):
             assert_interpolated(items, "row_id", real)
         else:
             assert items.row_id.is_unique and items.gap.isna().all()
+
+
+@pytest.mark.parametrize("size", [3, 100, 1501])
+def test_the_shortlist_ranks_few_distances_and_loses_no_nearest_point(monkeypatch, size):
+    points, ids = np.random.default_rng(size).integers(0, 9, (size, 3)).astype(float), np.arange(size)
+    distances = np.linalg.norm(points[:, None] - points, axis=2)
+    np.fill_diagonal(distances, np.inf)
+    expected = np.argsort(distances, axis=1, kind="stable")[:, : min(5, size - 1)]
+    partition = np.partition
+
+    def narrow_partition(values, *arguments, **options):
+        assert values.shape[1] < 500
+        return partition(values, *arguments, **options)
+
+    monkeypatch.setattr(np, "partition", narrow_partition)
+    assert np.array_equal(closest(points, ids, points, ids, 5, np.full(size, np.inf)).point, expected.ravel())
