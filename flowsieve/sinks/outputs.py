@@ -53,7 +53,8 @@ class Output:
     def export(self, frame: DataFrame, file_name: str, partition_by: Sequence[str] = (), **options: str) -> None:
         """Write ``frame`` alongside the job's further work, in the format that ``file_name`` ends with."""
         kind = _format_of(file_name)
-        writer = frame.write.format(kind).options(**_FORMAT_OPTIONS[kind] | options).partitionBy(*partition_by)
+        usual = storage.parquet_options(frame) if kind == "parquet" else _FORMAT_OPTIONS[kind]
+        writer = frame.write.format(kind).options(**usual | options).partitionBy(*partition_by)
         self.alongside(partial(writer.save, self.claim(file_name)))
 
     def report(

@@ -8,12 +8,14 @@ from urllib.parse import unquote
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from flowsieve.functions.arrays import quoted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCOPE_PROPERTY = "flowsieve.scratch"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -73,10 +75,27 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 
 def write_and_read(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as a new Parquet table and return the stored rows."""
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.options(**parquet_options(frame)).partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*map(quoted, frame.columns))
 
 
+def parquet_options(frame: DataFrame) -> dict[str, str]:
+    """The writer options that keep a table of feature vectors or windows small; none for other tables.
+
+    Overlapping windows repeat whole vectors. Zstandard stores such a repeat in a few bytes, unless the bit-packed
+    codes of a dictionary hide it. A codec that the session names is kept.
+    """
+    options = {}
+    for field in frame.schema:
+        kind, leaf = field.dataType, field.name
+        while isinstance(kind, T.ArrayType):
+            kind, leaf = kind.elementType, f"{leaf}.list.element"
+        if leaf != field.name and isinstance(kind, T.FloatType | T.DoubleType):
+            options[f"parquet.enable.dictionary#{leaf}"] = "false"
+            options["compression"] = frame.sparkSession.conf.get(_CODEC_SETTING, None) or "zstd"
+    return options
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     file_system, location = _locate(spark, path)
